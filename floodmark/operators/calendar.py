@@ -1,0 +1,30 @@
+"""Series with at most one row per group and day or month, so that the calendar bounds a group."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def cumulative(value: Column | str, group: Sequence[str], period: str) -> Column:
+    """The sum of ``value`` over a group's periods so far."""
+    periods = Window.partitionBy(*group).orderBy(period)
+    return F.sum(value).over(periods.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def fill_gaps(
+    series: DataFrame, group: Sequence[str], period: str, unit: str, through: date
+) -> DataFrame:
+    """Repeat each row for every ``unit`` (day or month) until the next row, or ``through``.
+
+    The repeats have ``is_gap`` set. No ``period`` of the series may lie after ``through``.
+    """
+    next_period = F.lead(period).over(Window.partitionBy(*group).orderBy(period))
+    periods = F.sequence(period, "_until", F.expr(f"interval 1 {unit}"))
+    return (
+        series.withColumn("_until", F.coalesce(F.date_sub(next_period, 1), F.lit(through)))
+        .withColumn("_period", F.explode(periods))
+        .withColumns({"is_gap": F.col("_period") != F.col(period), period: F.col("_period")})
+        .drop("_until", "_period")
+    )
