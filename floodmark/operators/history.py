@@ -20,7 +20,8 @@ def states_of(start: DataFrame, writes: DataFrame, key: str) -> DataFrame:
 def final_states(start: DataFrame, writes: DataFrame, key: str) -> DataFrame:
     """Each key's last write, or else its starting row. Only the writes are sorted."""
     keyed = writes.where(present(key)).select(*start.columns, *COMMIT_ORDER)
-    return overlay(start, latest_per_key(keyed, [key], COMMIT_ORDER), [key], replaced=keyed)
+    last_writes = latest_per_key(keyed, [key], COMMIT_ORDER)
+    return overlay(start, last_writes, [key], replaced=keyed.select(key).distinct())
 
 
 def changes_in(states: DataFrame, key: str, tracked: Sequence[str]) -> OrderedGroups:

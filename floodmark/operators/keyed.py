@@ -56,10 +56,14 @@ def overlay(
 def newer_than(
     rows: DataFrame, stored: DataFrame, key: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
-    """The latest of ``rows`` per key, unless ``stored`` holds one as great by ``order``."""
-    versions = stored.select(*_renamed(key), F.struct(*order).alias("_version"))
-    is_outdated = _same_key(key, len(key) > 1) & (F.struct(*order) <= F.col("_version"))
-    return latest_per_key(rows, key, order).join(versions, is_outdated, "left_anti")
+    """The latest of ``rows`` per key, unless ``stored`` holds one as great by ``order``.
+
+    Of ``stored`` only the key and order are read, and only the rows with a rival are sorted.
+    """
+    rivals = with_keys(stored.select(*key, *order), rows.select(*key).distinct(), key)
+    contest = rows.unionByName(rivals.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
+    winners = latest_per_key(contest, key, [*order, "_stored"])
+    return winners.where(F.isnull("_stored")).drop("_stored")
 
 
 def lookup(

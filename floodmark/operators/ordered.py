@@ -16,7 +16,6 @@ from pyspark.sql.types import ArrayType
 
 from floodmark.functions.columns import computed_once, or_zero, present
 from floodmark.functions.payloads import LOSSLESS_JSON
-from floodmark.operators.keyed import lookup
 from floodmark.session import cached
 from floodmark.storage.scratch import materialize
 
@@ -88,14 +87,20 @@ class OrderedGroups:
     rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool
+    cuts: Column | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Sample ``rows`` and slice their large groups. ``order`` must be unique in a group."""
-        cuts = _find_cuts(rows, group, order)
-        sliced = rows if cuts is None else _assign_slices(rows, group, order, *cuts)
-        return cls(sliced, group, order, is_sliced=cuts is not None)
+        found = _find_cuts(rows, group, order)
+        if found is None:
+            return cls(rows, group, order)
+        cuts, count = found
+        return cls(_assign_slices(rows, group, order, cuts, count), group, order, cuts)
+
+    @property
+    def is_sliced(self) -> bool:
+        return self.cuts is not None
 
     def add(self, **scans: Scan) -> "OrderedGroups":
         """Add a column for each scan."""
@@ -105,7 +110,7 @@ class OrderedGroups:
         if not self.is_sliced:
             return replace(self, rows=rows)
         # Only groups with a cut have summaries, so there are at most 2 * MAX_SLICES of them.
-        rows = lookup(rows, F.broadcast(self._across_slices(scans)), *slice_key, match_nulls=True)
+        rows = rows.join(F.broadcast(self._across_slices(scans)), "_slice", "left")
         received = F.col("_received")
         values = {name: scan.combine(F.col(name), received[name]) for name, scan in scans.items()}
         return replace(self, rows=rows.withColumns(values).drop("_received"))
@@ -125,13 +130,15 @@ class OrderedGroups:
 
     def _across_slices(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
-        slices = Window.partitionBy(*self.group).orderBy("_slice")
+        summaries = [scan.summary(position).alias(name) for name, scan in scans.items()]
+        slices = Window.partitionBy("_group").orderBy("_slice")
         received = [scan.across(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
             self.rows.where(present("_slice"))
-            .groupBy(*self.group, "_slice")
-            .agg(*(scan.summary(position).alias(name) for name, scan in scans.items()))
-            .select(*self.group, "_slice", F.struct(*received).alias("_received"))
+            .groupBy("_slice")
+            .agg(*summaries)
+            .withColumn("_group", _group_of_slice(self.cuts))
+            .select("_slice", F.struct(*received).alias("_received"))
         )
 
 
@@ -187,18 +194,25 @@ def _find_cuts(
     return F.sort_array(cuts), count
 
 
+def _group_of_slice(cuts: Column) -> Column:
+    """Slices 2n + 1 and 2n + 2 are those before and after cut n, counted from 0."""
+    return F.get(cuts, F.shiftright(F.col("_slice") - 1, 1))["group"]
+
+
 def _assign_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Column, count: int
 ) -> DataFrame:
-    """Add ``_slice`` by binary search over the cuts; it is null in groups without a cut."""
-    place, passed = F.col("_place"), F.col("_passed")
+    """Add ``_slice``, a number unique across groups that is null in a group without a cut.
 
-    def advance(found: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, found + stride - 1) <= place, found + stride).otherwise(found)
-
-    strides = F.lit([1 << power for power in reversed(range(count.bit_length()))])
-    located = rows.withColumn("_place", _place(group, order))
-    located = computed_once(located, _passed=F.aggregate(strides, F.lit(0), advance))
-    cut_before, cut_after = F.get(cuts, passed - 1), F.get(cuts, passed)
-    is_cut = (cut_before["group"] == place["group"]) | (cut_after["group"] == place["group"])
-    return located.withColumn("_slice", F.when(is_cut, passed)).drop("_place", "_passed")
+    The binary search takes one projection per step, which keeps it inside generated code.
+    """
+    place, passed = F.col("_place"), F.col("_passed")
+    located = rows.withColumns({"_place": _place(group, order), "_passed": F.lit(0)})
+    for power in reversed(range(count.bit_length())):
+        stride = 1 << power
+        is_past = F.get(cuts, passed + (stride - 1)) <= place
+        located = located.withColumn("_passed", passed + F.when(is_past, stride).otherwise(0))
+    follows_own_cut = F.get(cuts, passed - 1)["group"] == place["group"]
+    precedes_own_cut = F.get(cuts, passed)["group"] == place["group"]
+    number = F.when(follows_own_cut, 2 * passed).when(precedes_own_cut, 2 * passed + 1)
+    return computed_once(located, _slice=number).drop("_place", "_passed")

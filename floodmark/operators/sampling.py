@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from floodmark.operators.keyed import lookup
+from floodmark.storage.scratch import materialize
 
 # A stratum is cut into 16 ** BUCKET_DIGITS buckets by the leading digits of the digest.
 BUCKET_DIGITS = 3
@@ -20,6 +21,7 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, one_in:
     digested = rows.withColumn("_digest", F.sha2(key, 256))
     digested = digested.withColumn("_bucket", F.substring("_digest", 1, BUCKET_DIGITS))
 
+    is_within_quota = F.col("_before") * one_in < F.col("stratum_size")
     stratum = Window.partitionBy(*strata)
     buckets = digested.groupBy(*strata, "_bucket").count()
     buckets = buckets.select(
@@ -28,12 +30,13 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], key: str, one_in:
         F.sum("count").over(stratum).alias("stratum_size"),
         (F.sum("count").over(stratum.orderBy("_bucket")) - F.col("count")).alias("_before"),
     )
-    needed = buckets.where(F.col("_before") * one_in < F.col("stratum_size"))
+    # Once written, the buckets have a known size, and Spark broadcasts them if that is small.
+    needed = materialize(buckets.where(is_within_quota), "sample-buckets").rows
 
     rank = F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_digest"))
     return (
         lookup(digested, needed, *strata, "_bucket", how="inner", match_nulls=True)
         .withColumn("_before", F.col("_before") + rank - 1)
-        .where(F.col("_before") * one_in < F.col("stratum_size"))
+        .where(is_within_quota)
         .select(*rows.columns, "stratum_size")
     )

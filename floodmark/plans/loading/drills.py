@@ -3,9 +3,8 @@
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import datetime, timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodmark.datasets import (
@@ -18,7 +17,7 @@ from floodmark.datasets import (
 )
 from floodmark.functions.columns import present
 from floodmark.operators.incremental import LoadOptions, load_table
-from floodmark.operators.keyed import latest_per_key, without_keys
+from floodmark.operators.keyed import latest_per_key
 from floodmark.plans.loading.loads import Sources, load_all, load_in_turn, working_copy
 from floodmark.session import small_frame
 from floodmark.sources.exports import Exports
@@ -97,6 +96,32 @@ def versions_by_run(table: DataFrame, writes: DataFrame, runs: Sequence[datetime
     return seen.select(*TRANSACTION_COLUMNS, "first_run", next_run.alias("next_run"))
 
 
+def missed_per_run(versions: DataFrame, upserts: Sequence[DataFrame]) -> Row:
+    """For each run, how many of the rows that it saw are afterwards not stored with their stamp.
+
+    ``upserts`` are the raw records at the start, then those of each run. One grouping by key
+    serves all runs.
+    """
+    # The least bigint stands for a null stamp, so that null can mean that there is no row.
+    stamp = F.coalesce(F.unix_micros("stamp"), F.lit(-(2**63)))
+    seen = versions.select("txn_id", "updated_at", F.concat(F.lit("seen_"), "first_run"))
+    events = seen.toDF("record_key", "stamp", "event")
+    for run_no, records in enumerate(upserts):
+        events = events.union(records.select("record_key", "stamp", F.lit(f"stored_{run_no}")))
+    names = [f"{side}_{run_no}" for side in ("seen", "stored") for run_no in range(len(upserts))]
+    stamps = [F.max(F.when(F.col("event") == name, stamp)).alias(name) for name in names]
+
+    def after(run_no: int, side: str) -> Column:
+        return F.coalesce(*(f"{side}_{number}" for number in range(run_no, -1, -1)))
+
+    def missed(run_no: int) -> Column:
+        source, raw = after(run_no, "seen"), after(run_no, "stored")
+        return F.count_if(source.isNotNull() & ~source.eqNullSafe(raw))
+
+    per_key = events.groupBy("record_key").agg(*stamps)
+    return per_key.agg(*map(missed, range(1, len(upserts)))).first()
+
+
 def replay_scheduled_loads(
     spark: SparkSession, data_dir: str, runs: Sequence[datetime] = WEEKLY_RUNS
 ) -> DataFrame:
@@ -106,18 +131,17 @@ def replay_scheduled_loads(
     versions = versions_by_run(exports.transactions(), exports.table("transaction_changes"), runs)
     versions = materialize(versions, "versions").rows
 
-    def run(run_no: int) -> DataFrame:
+    rows, upserts = [], [raw.records()]
+    for run_no in range(1, len(runs) + 2):
         is_current = (F.col("first_run") <= run_no) & (F.col("next_run") > run_no)
-        source = versions.where(is_current).select(*TRANSACTION_COLUMNS)
-        load = load_table(raw, source)
-        stamps = source.select("txn_id", "updated_at").toDF("record_key", "stamp")
-        return without_keys(stamps, raw.records(), stamps.columns).agg(
-            F.lit(run_no).alias("run_no"),
-            F.lit(load.before.watermark).alias("watermark"),
-            F.lit(load.inserted).cast("bigint").alias("inserted"),
-            F.lit(load.updated).cast("bigint").alias("updated"),
-            F.lit(load.after.row_count).cast("bigint").alias("rows_after"),
-            F.count("*").alias("missed"),
-        )
-
-    return reduce(DataFrame.union, [run(run_no) for run_no in range(1, len(runs) + 2)])
+        version = raw.table.version()
+        load = load_table(raw, versions.where(is_current).select(*TRANSACTION_COLUMNS))
+        upserts.append(raw.table.upserted_since(version))
+        counts = load.inserted, load.updated, load.after.row_count
+        rows.append((run_no, load.before.watermark, *counts))
+    missed = missed_per_run(versions, upserts)
+    schema = """
+        run_no int, watermark timestamp, inserted bigint, updated bigint, rows_after bigint,
+        missed bigint
+    """
+    return small_frame(spark, [(*row, n) for row, n in zip(rows, missed, strict=True)], schema)

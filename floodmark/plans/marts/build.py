@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from floodmark.datasets import PLANS, TRANSACTIONS
 from floodmark.plans.marts.models import Models, with_owner
 from floodmark.session import in_parallel
 from floodmark.sources.exports import Exports
@@ -19,6 +20,11 @@ def mart_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, MART_KEYS[name])
 
 
+def fact_inputs(warehouse: Warehouse) -> dict[str, int]:
+    """The current versions of the raw tables that the fact is made of."""
+    return {each.name: warehouse.raw(each).table.version() for each in (TRANSACTIONS, PLANS)}
+
+
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` available to the session's SQL under ``name``."""
     rows.createOrReplaceTempView(name)
@@ -42,8 +48,9 @@ class MartBuilder:
         plans = publish_view("stg_savings_plans", self.models.plans)
         return self._store("dim_savings_plans", plans)
 
-    def build_fact(self, **notes: int) -> DataFrame:
-        """Build the plan dimension, then the fact from it. ``notes`` go into the fact's commit."""
+    def build_fact(self) -> DataFrame:
+        """Build the plan dimension, then the fact, noting the raw versions that it reflects."""
+        notes = fact_inputs(self.warehouse) if self.models.raw is self.warehouse else {}
         plans = self.build_plans()
         transactions = publish_view("stg_savings_transactions", self.models.transactions)
         return self._store("fct_transactions", with_owner(transactions, plans), **notes)

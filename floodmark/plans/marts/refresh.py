@@ -5,11 +5,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodmark.datasets import EXPORT_TIME, LOAD_ORDER, PLANS, TRANSACTIONS
+from floodmark.datasets import EXPORT_TIME, LOAD_ORDER, PLANS, TRANSACTIONS, Dataset
 from floodmark.operators.incremental import load_table
 from floodmark.operators.keyed import flag_keys, without_keys
 from floodmark.plans.loading.loads import Sources, load_all, working_copy
-from floodmark.plans.marts.build import MartBuilder, mart_table
+from floodmark.plans.marts.build import MartBuilder, fact_inputs, mart_table
 from floodmark.plans.marts.models import handed_over, typed_plans, typed_transactions, with_owner
 from floodmark.session import in_parallel
 from floodmark.sources.exports import Exports
@@ -39,19 +39,18 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
     load since the last one, and after a failure it can simply be run again. A fact without such
     a note is built in full.
     """
-    raw = {each.name: warehouse.raw(each).table for each in (TRANSACTIONS, PLANS)}
-    versions = {name: table.version() for name, table in raw.items()}
-    fact = mart_table(warehouse, "fct_transactions")
+    fact, versions = mart_table(warehouse, "fct_transactions"), fact_inputs(warehouse)
     reflected = fact.commit().notes if fact.exists() else {}
     if not reflected:
-        built = MartBuilder(warehouse).build_fact(**versions)
-        return built.withColumn("change_kind", F.lit("inserted"))
+        return MartBuilder(warehouse).build_fact().withColumn("change_kind", F.lit("inserted"))
+
+    def loaded(dataset: Dataset) -> DataFrame:
+        return warehouse.raw(dataset).table.upserted_since(reflected[dataset.name])
 
-    loaded = {name: table.upserted_since(reflected[name]) for name, table in raw.items()}
     dimension = mart_table(warehouse, "dim_savings_plans")
-    plans = dimension.stage(typed_plans(loaded[PLANS.name]))
+    plans = dimension.stage(typed_plans(loaded(PLANS)))
     dimension.upsert(plans)
-    transactions = typed_transactions(loaded[TRANSACTIONS.name])
+    transactions = typed_transactions(loaded(TRANSACTIONS))
     changes = fact.stage(fact_changes(fact.read(), transactions, plans.rows, dimension.read()))
     fact.upsert(changes, **versions)
     return changes.rows

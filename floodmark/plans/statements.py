@@ -5,21 +5,30 @@ Each file is one SELECT over the exported tables, for a connection whose time zo
 """
 
 import re
+from functools import cache
 from pathlib import Path
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    return set(_texts())
+
+
 def statement(name: str) -> str:
     """The file ``<name>.sql`` as a complete query, with all that it uses as table expressions."""
-    texts = {path.stem: path.read_text() for path in Path(__file__).parents[1].rglob("*.sql")}
     ordered: dict[str, str] = {}
 
     def include(part: str) -> None:
-        for line in _USES.findall(texts[part]):
+        for line in _USES.findall(_texts()[part]):
             for used in line.split(", "):
                 include(used)
-        ordered.setdefault(part, f"{part} AS (\n{texts[part]})")
+        ordered.setdefault(part, f"{part} AS (\n{_texts()[part]})")
 
     include(name)
     return "WITH " + ",\n".join(ordered.values()) + f"\nSELECT * FROM {name}"
+
+
+@cache
+def _texts() -> dict[str, str]:
+    return {path.stem: path.read_text() for path in Path(__file__).parents[1].rglob("*.sql")}

@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floodmark.operators.keyed import without_keys
+from floodmark.session import small_frame
 from floodmark.storage.files import Folder
 
 
+def commit_days(writes: DataFrame) -> list[date]:
+    return writes.agg(F.collect_set(F.to_date("committed_at"))).first()[0]
+
+
 class DailyArchive:
     """Holds every ``change_id`` once, however often and however late it is delivered.
 
@@ -31,14 +36,13 @@ class DailyArchive:
         if days is None:
             return reader.parquet(self._folder.path)
         names = [f"commit_day={day}" for day in days]
-        return reader.parquet(*(self._folder / name for name in names if self._folder.has(name)))
+        paths = [self._folder / name for name in names if self._folder.has(name)]
+        return reader.parquet(*paths) if paths else small_frame(self.spark, [], self._schema)
 
-    def append_new(self, writes: DataFrame) -> list[date]:
-        """Append the writes that the archive lacks, and return the days that the batch touches."""
+    def append_new(self, writes: DataFrame, days: Sequence[date]) -> None:
+        """Append those of ``writes``, all committed on ``days``, that the archive lacks."""
         writes = writes.select(*self._columns, F.to_date("committed_at").alias("commit_day"))
-        days = writes.agg(F.collect_set("commit_day")).first()[0]
         unseen = without_keys(writes.distinct(), self.read(days), ["change_id"])
         # Rebalancing gives a quiet day one file and still spreads a busy one over many tasks.
         writer = unseen.hint("rebalance", "commit_day").write.partitionBy("commit_day")
         writer.parquet(self._folder.path, mode="append")
-        return days

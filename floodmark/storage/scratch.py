@@ -8,12 +8,15 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from floodmark.storage.layout import Layout
+
 
 @dataclass(frozen=True)
 class Written:
     """Rows that now lie in files, with what was measured while writing them."""
 
     path: str
+    layout: Layout
     rows: DataFrame
     count: int
     measures: dict[str, Any]
@@ -31,14 +34,20 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/floodmark/{context.applicationId}/{label}-{uuid4().hex}"
 
 
-def write_new(rows: DataFrame, path: str, **measures: Column) -> Written:
-    """Write ``rows`` to a folder that must not exist, taking aggregates in the same pass."""
+def write_new(
+    rows: DataFrame, path: str, layout: Layout = Layout(), /, **measures: Column
+) -> Written:
+    """Write ``rows`` to a folder that must not exist, taking aggregates in the same pass.
+
+    They are taken in the last stage, where a task that is run again is not counted twice.
+    """
     observation = Observation()
     aggregates = [measure.alias(name) for name, measure in measures.items()]
-    rows.observe(observation, F.count("*").alias("_count"), *aggregates).write.parquet(path)
+    count = F.count("*").alias("_count")
+    layout.write(layout.arrange(rows).observe(observation, count, *aggregates), path)
     measured = observation.get
-    stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
-    return Written(path, stored, measured.pop("_count"), measured)
+    stored = layout.read(rows.sparkSession, rows.schema, path)
+    return Written(path, layout, stored, measured.pop("_count"), measured)
 
 
 def materialize(rows: DataFrame, label: str, **measures: Column) -> Written:

@@ -3,6 +3,7 @@
 Spark writes rows to a new folder under ``data``. They count only once a small numbered file under
 ``commits`` names that folder, so a failed write changes nothing and readers are never disturbed.
 An upsert writes just its batch, which a read lays over the last full write with an anti-join.
+If the full write is bucketed by the key, that join and every merge leave it unshuffled.
 A table has one writer at a time.
 """
 
@@ -18,9 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floodmark.operators.keyed import latest_per_key, overlay
+from floodmark.session import as_struct, small_frame
 from floodmark.storage.files import Folder
+from floodmark.storage.layout import Layout
 from floodmark.storage.scratch import Written, write_new
 
+# The session setting for the number of buckets of a keyed table's full writes; 0 means none.
+BUCKETS_SETTING = "spark.floodmark.buckets"
 # Upserted batches are folded together once there are more than this many.
 MAX_BATCHES = 8
 # They are folded into the full write only once they have reached this share of its size.
@@ -37,6 +42,7 @@ class Commit:
     base: str | None = None
     batches: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    buckets: int = 0
 
     @property
     def folders(self) -> list[str]:
@@ -74,7 +80,10 @@ class Table:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given version, by default the last. Later commits do not alter them."""
         commit = self.commit(version)
-        rows = self._scan(commit, commit.base)
+        if commit.base is None:
+            return self._scan(commit)
+        schema, layout = StructType.fromJson(commit.schema), Layout(self.key, commit.buckets)
+        rows = layout.read(self.spark, schema, self._folder / f"data/{commit.base}")
         if commit.batches:
             keys = self._scan(commit, *commit.batches)
             rows = overlay(rows, self._newest(commit, commit.batches), self.key, replaced=keys)
@@ -90,8 +99,7 @@ class Table:
 
     def create_if_missing(self, schema: StructType | str) -> None:
         if not self.exists():
-            struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._publish(Commit(1, "create", struct.jsonValue()))
+            self._publish(Commit(1, "create", as_struct(schema).jsonValue()))
 
     def fill_if_missing(self, rows: DataFrame) -> None:
         if not self.exists():
@@ -99,13 +107,14 @@ class Table:
 
     def stage(self, rows: DataFrame, **measures: Column) -> Written:
         """Write rows that no reader sees until they are passed to ``replace`` or ``upsert``."""
-        return write_new(rows, self._folder / f"data/{uuid4().hex}", **measures)
+        is_first = not (self.exists() and self.commit().base)
+        return self._write(rows, is_first, **measures)
 
     def replace(self, rows: DataFrame | Written, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        staged = rows if isinstance(rows, Written) else self.stage(rows)
-        schema = staged.rows.schema.jsonValue()
-        self._publish(Commit(self.version() + 1, "replace", schema, _name(staged), notes=notes))
+        staged = rows if isinstance(rows, Written) else self._write(rows, True)
+        commit = Commit(self.version() + 1, "replace", staged.rows.schema.jsonValue(), notes=notes)
+        self._publish(_based_on(commit, staged))
         return staged.rows
 
     def upsert(self, rows: DataFrame | Written, **notes: Any) -> None:
@@ -115,9 +124,12 @@ class Table:
         if not staged.count:
             return
         last = self.commit()
-        base, *batches = *last.folders, _name(staged)
-        self._publish(Commit(last.version + 1, "upsert", last.schema, base, batches, notes))
-        if len(batches) > MAX_BATCHES:
+        commit = replace(last, version=last.version + 1, action="upsert", notes=notes)
+        if last.base is None:
+            self._publish(_based_on(commit, staged))
+        else:
+            self._publish(replace(commit, batches=[*last.batches, _name(staged)]))
+        if len(last.batches) >= MAX_BATCHES:
             self.compact()
 
     def compact(self) -> None:
@@ -126,13 +138,12 @@ class Table:
         if not last.batches:
             return
         base_size, *batch_sizes = (self._folder.size_of(f"data/{name}") for name in last.folders)
+        commit = replace(last, version=last.version + 1, action="compact")
         if sum(batch_sizes) < REWRITE_SHARE * base_size:
-            base, batches = last.base, [_name(self.stage(self._newest(last, last.batches)))]
+            folded = self._write(self._newest(last, last.batches), False)
+            self._publish(replace(commit, batches=[_name(folded)]))
         else:
-            base, batches = _name(self.stage(self.read())), []
-        self._publish(
-            replace(last, version=last.version + 1, action="compact", base=base, batches=batches)
-        )
+            self._publish(_based_on(commit, self._write(self.read(), True)))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed writes, for a retention job to look at."""
@@ -140,9 +151,19 @@ class Table:
         unused = [name for name in self._folder.subfolders("data") if name not in used]
         return [self._folder / f"data/{name}" for name in unused]
 
-    def _scan(self, commit: Commit, *names: str | None) -> DataFrame:
-        paths = [self._folder / f"data/{name}" for name in names if name]
-        return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
+    def _write(self, rows: DataFrame, in_full: bool, /, **measures: Column) -> Written:
+        # Buckets would not serve the null-safe joins on a key of several columns.
+        wants_buckets = in_full and len(self.key) == 1
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0")) if wants_buckets else 0
+        path = self._folder / f"data/{uuid4().hex}"
+        return write_new(rows, path, Layout(self.key, buckets), **measures)
+
+    def _scan(self, commit: Commit, *names: str) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        if not names:
+            return small_frame(self.spark, [], schema)
+        paths = [self._folder / f"data/{name}" for name in names]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _newest(self, commit: Commit, batches: Sequence[str]) -> DataFrame:
         if len(batches) < 2:
@@ -157,6 +178,10 @@ class Table:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
 
 
+def _based_on(commit: Commit, staged: Written) -> Commit:
+    return replace(commit, base=_name(staged), batches=[], buckets=staged.layout.buckets)
+
+
 def _commit_file(version: int) -> str:
     return f"commits/{version:010d}.json"
 

@@ -1,6 +1,6 @@
 """Sinks that take each write exactly once: an archive, an enriched journal and hourly counts."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +11,8 @@ from floodmark.functions.money import is_live
 from floodmark.functions.payloads import schema_of
 from floodmark.plans.marts.build import MartBuilder, mart_table
 from floodmark.plans.marts.models import in_model_types, modelled, with_owner
-from floodmark.session import cached
 from floodmark.sources.exports import SCHEMAS, Exports
-from floodmark.storage.archive import DailyArchive
+from floodmark.storage.archive import DailyArchive, commit_days
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.feeds import replay, writes_of
 
@@ -30,7 +29,7 @@ class PlanArchiveSink:
         self.archive = DailyArchive(warehouse.spark, path, SCHEMAS["plan_changes"])
 
     def apply(self, batch: DataFrame) -> None:
-        self.archive.append_new(writes_of(batch, *self.feeds))
+        self.archive.append_new(writes_of(batch, *self.feeds), commit_days(batch))
 
     def read(self) -> DataFrame:
         return self.archive.read().select("change_id", "committed_at", "commit_day", *PLAN_COLUMNS)
@@ -49,8 +48,7 @@ class EnrichedTransactionSink:
 
     def apply(self, batch: DataFrame) -> None:
         writes = in_model_types(writes_of(batch, *self.feeds).where(present("txn_id")))
-        with cached(with_owner(writes, self.plans.read())) as enriched:
-            self.archive.append_new(enriched)
+        self.archive.append_new(with_owner(writes, self.plans.read()), commit_days(writes))
 
     def read(self) -> DataFrame:
         return self.archive.read().drop("commit_day")
@@ -71,6 +69,7 @@ class HourlyCountSink:
         schema = f"change_id bigint, committed_at timestamp, hour_start timestamp, {flags}"
         self.journal = DailyArchive(warehouse.spark, f"{warehouse.path}/counted_writes", schema)
         self.counts = warehouse.table("hourly_change_counts", "commit_day", "hour_start")
+        self.counts.create_if_missing(self._count(days=[]).schema)
 
     def apply(self, batch: DataFrame) -> None:
         writes = writes_of(batch, *self.feeds).where(present("updated_at"))
@@ -82,14 +81,9 @@ class HourlyCountSink:
                 "is_late": F.col("committed_at") > F.col("updated_at") + LATE_AFTER,
             }
         )
-        touched = self.journal.read(self.journal.append_new(flagged))
-        self.counts.upsert(
-            touched.groupBy(*self.counts.key).agg(
-                F.count("*").alias("write_count"),
-                *(F.count_if(f"is_{kind}").alias(f"{kind}_count") for kind in self.kinds),
-                F.max("committed_at").alias("last_committed_at"),
-            )
-        )
+        days = commit_days(writes)
+        self.journal.append_new(flagged, days)
+        self.counts.upsert(self._count(days))
 
     def read(self) -> DataFrame:
         counts = [f"{kind}_count" for kind in ("write", *self.kinds)]
@@ -97,6 +91,14 @@ class HourlyCountSink:
         hours = self.counts.read().groupBy("hour_start")
         return hours.agg(*(F.sum(name).alias(name) for name in counts), last_commit)
 
+    def _count(self, days: list[date]) -> DataFrame:
+        hours = self.journal.read(days).groupBy(*self.counts.key)
+        return hours.agg(
+            F.count("*").alias("write_count"),
+            *(F.count_if(f"is_{kind}").alias(f"{kind}_count") for kind in self.kinds),
+            F.max("committed_at").alias("last_committed_at"),
+        )
+
 
 def stream_archive_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
