@@ -11,12 +11,25 @@ from floodmark.catalog import jobs, summary
 from floodmark.datasets import LOAD_ORDER
 from floodmark.plans.loading.live import load_live
 from floodmark.plans.loading.loads import report_table
-from floodmark.plans.marts.build import MART_KEYS, MartBuilder, mart_table
+from floodmark.plans.marts.build import MartBuilder, StoredModels
 from floodmark.plans.marts.refresh import refresh_fact
 from floodmark.plans.quality.integrity import mart_check_results
 from floodmark.session import cached
 from floodmark.settings import read_sources
 from floodmark.storage.warehouse import Warehouse
+from floodmark.streaming import derived_tables, journals, raw_tables
+from floodmark.streaming.feeds import follow, read_landed
+
+SINKS = {
+    "raw-transactions": raw_tables.RawTransactionSink,
+    "raw-users": raw_tables.RawUserSink,
+    "plan-archive": journals.PlanArchiveSink,
+    "enriched-transactions": journals.EnrichedTransactionSink,
+    "hourly-counts": journals.HourlyCountSink,
+    "fact": derived_tables.FactSink,
+    "balances": derived_tables.BalanceSink,
+    "orphan-alerts": derived_tables.OrphanAlertSink,
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -51,13 +64,28 @@ def _build(arguments: argparse.Namespace) -> None:
 
 def _check(arguments: argparse.Namespace) -> int:
     """Test the stored marts; the exit status is 1 if a check fails."""
-    warehouse = Warehouse(_spark(), arguments.warehouse)
-    marts = [mart_table(warehouse, name).read() for name in MART_KEYS]
-    with cached(mart_check_results(*marts)) as results:
+    marts = StoredModels(Warehouse(_spark(), arguments.warehouse))
+    with cached(mart_check_results(marts)) as results:
         results.show(truncate=False)
         return 0 if results.where("not passed").isEmpty() else 1
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    """Keep a table current from the feed files that arrive in a landing folder."""
+    warehouse = Warehouse(_spark(), arguments.warehouse)
+    sink = SINKS[arguments.sink](warehouse)
+    stream = read_landed(warehouse.spark, arguments.landing, *sink.feeds)
+    trigger = {"processingTime": arguments.every} if arguments.every else {}
+    follow(stream, sink, f"{warehouse.path}/progress/{arguments.sink}", **trigger).awaitTermination()
+
+
+def _unused(arguments: argparse.Namespace) -> None:
+    """List the folders that no table's current version uses. Nothing is removed."""
+    for table in Warehouse(_spark(), arguments.warehouse).tables():
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the jobs that run over a folder of exports."""
     for name, job in sorted(jobs().items()):
@@ -81,18 +109,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floodmark")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for command in (_load, _build, _check, _list, _run):
+    for command in (_load, _build, _check, _stream, _unused, _list, _run):
         name = command.__name__.lstrip("_")
         commands[name] = subparsers.add_parser(name, help=command.__doc__)
         commands[name].set_defaults(command=command)
-    for name in ("load", "build", "check"):
+    for name in ("load", "build", "check", "stream", "unused"):
         commands[name].add_argument("warehouse", help="the folder of the raw tables and marts")
 
-    load, build, run = commands["load"], commands["build"], commands["run"]
+    load, build, stream, run = (commands[name] for name in ("load", "build", "stream", "run"))
     load.add_argument("sources", help="a TOML file that describes the sources")
     load.add_argument("--only", nargs="+", choices=[each.name for each in LOAD_ORDER])
     load.add_argument("--lookback-hours", type=float, default=0, help="reread this far back")
     build.add_argument("--incremental", action="store_true", help="write only changed fact rows")
+    stream.add_argument("sink", choices=SINKS)
+    stream.add_argument("landing", help="the folder with one subfolder of Parquet files per feed")
+    stream.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from 'list'")
     run.add_argument("data_dir", help="the folder of exported tables")
     run.add_argument("--warehouse", help="keep the job's tables here, not in scratch space")

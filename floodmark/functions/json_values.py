@@ -43,11 +43,6 @@ def member(value: Column, name: str) -> Column:
     return F.variant_get(value, f'$["{name}"]', "variant")
 
 
-def has_value(value: Column) -> Column:
-    """Whether a variant is neither absent nor JSON null."""
-    return value.isNotNull() & ~F.is_variant_null(value)
-
-
 def json_type(value: Column) -> Column:
     """One of object, array, string, boolean, null and number; SQL null for an absent value."""
     types = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
 from floodmark.functions.columns import computed_once, quoted
-from floodmark.functions.times import INSTANT_FORMAT, WALL_CLOCK_FORMAT, iso_text
+from floodmark.functions.times import INSTANT_FORMAT, WALL_CLOCK_FORMAT, iso_text, without_utc_offset
 
 # By default Spark would leave out null fields and cut nested times to milliseconds.
 LOSSLESS_JSON = {
@@ -72,7 +72,9 @@ def read_fields(payloads: DataFrame, fields: Sequence[Field], *also: Column | st
 
 
 def _typed(field: Field) -> Column:
-    value = F.col("_parsed")[field.source].cast(field.type)
+    value = F.col("_parsed")[field.source]
+    if field.is_temporal:
+        return without_utc_offset(value).cast(field.type)
     if not field.is_decimal:
         return value
     # The JSON reader would take the string "12,50" for 1250; a variant cast refuses it.

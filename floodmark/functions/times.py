@@ -14,9 +14,14 @@ WALL_CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 INSTANT_FORMAT = WALL_CLOCK_FORMAT + "xxx"
 
 
+def without_utc_offset(text: Column) -> Column:
+    """The same time without its ``+00:00``. Reading a zone is the slowest part of a cast."""
+    return F.replace(text, F.lit("+00:00"), F.lit(""))
+
+
 def instant(text: Column) -> Column:
     """The instant that an ISO-8601 date and time names; null for any other text."""
-    return F.when(text.rlike(_ISO_TIME), text.try_cast("timestamp"))
+    return F.when(text.rlike(_ISO_TIME), without_utc_offset(text).try_cast("timestamp"))
 
 
 def offset_minutes(text: Column) -> Column:

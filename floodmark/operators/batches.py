@@ -69,12 +69,12 @@ def is_accepted() -> Column:
     return F.col("problem").isNull()
 
 
-def screen(raw: RawTable, batch: DataFrame) -> DataFrame:
-    """Set a batch's refused records aside, if it has any, and return the others."""
-    refused = batch.where(~is_accepted())
-    if refused.count():
-        raw.set_aside(refused)
-    return batch.where(is_accepted())
+def screen(raw: RawTable, batch: DataFrame) -> DataFrame | None:
+    """Set a batch's refused records aside, and return the accepted ones if there are any."""
+    accepted, refused = batch.agg(F.count_if(is_accepted()), F.count("problem")).first()
+    if refused:
+        raw.set_aside(batch.where(~is_accepted()))
+    return batch.where(is_accepted()) if accepted else None
 
 
 def _change_id(from_feed: bool) -> Column:

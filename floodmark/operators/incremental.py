@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodmark.datasets import Dataset
-from floodmark.operators.batches import document_batch, row_batch, screen, stamp_of
+from floodmark.operators.batches import document_batch, is_accepted, row_batch, screen, stamp_of
 from floodmark.operators.documents import backfill_stamps, inspect_documents, lacks_stamp
 from floodmark.operators.keyed import latest_per_key, without_keys
 from floodmark.session import cached
@@ -64,8 +64,7 @@ def load_table(raw: RawTable, rows: DataFrame, options: LoadOptions = LoadOption
     raw.create_if_missing()
     before = raw.extent()
     due = rows.where(options.selects(stamp_of(rows, raw.dataset), before.watermark))
-    batch = row_batch(due, raw.dataset, require_stamp=False)
-    return _merge(raw, before, screen(raw, batch), options.before_merge)
+    return _merge(raw, before, row_batch(due, raw.dataset), options.before_merge)
 
 
 def load_documents(
@@ -82,17 +81,16 @@ def load_documents(
     is_faulty = F.col("record_key").isNull() | F.col("stamp").isNull()
     relevant = documents.where(is_faulty | options.selects(F.col("stamp"), before.watermark))
     with cached(document_batch(relevant, raw.dataset)) as batch:
-        accepted = screen(raw, batch)
-        first_seen = without_keys(accepted.where(lacks_stamp()), raw.records(), ["record_key"])
-        due = accepted.where(~lacks_stamp()).union(first_seen)
-        return _merge(raw, before, due, options.before_merge)
+        is_backfilled = is_accepted() & lacks_stamp()
+        first_seen = without_keys(_latest(batch.where(is_backfilled)), raw.records(), ["record_key"])
+        return _merge(raw, before, batch.where(~is_backfilled).union(first_seen), options.before_merge)
 
 
 def merge_rows(raw: RawTable, writes: DataFrame) -> LoadReport:
     """Upsert a feed of typed writes as one batch, without a watermark or version check."""
     raw.create_if_missing()
     batch = row_batch(writes, raw.dataset, from_feed=True, require_stamp=False)
-    return _merge(raw, raw.extent(), screen(raw, batch))
+    return _merge(raw, raw.extent(), batch)
 
 
 def merge_documents(raw: RawTable, writes: DataFrame) -> LoadReport:
@@ -101,15 +99,18 @@ def merge_documents(raw: RawTable, writes: DataFrame) -> LoadReport:
     documents = inspect_documents(writes, raw.dataset)
     batch = document_batch(documents, raw.dataset, from_feed=True, require_stamp=False)
     with cached(batch):
-        return _merge(raw, raw.extent(), screen(raw, batch))
+        return _merge(raw, raw.extent(), batch)
 
 
-def _merge(
-    raw: RawTable, before: Extent, records: DataFrame, gate: BatchGate | None = None
-) -> LoadReport:
-    if records.isEmpty():
+def _latest(records: DataFrame) -> DataFrame:
+    return latest_per_key(records, ["record_key"], ["stamp", "position", "data"])
+
+
+def _merge(raw: RawTable, before: Extent, batch: DataFrame, gate: BatchGate | None = None) -> LoadReport:
+    accepted = screen(raw, batch)
+    if accepted is None:
         return LoadReport(raw.dataset, before, before, merged=0)
-    staged = raw.stage(latest_per_key(records, ["record_key"], ["stamp", "position", "data"]))
+    staged = raw.stage(_latest(accepted))
     if gate:
         gate(raw.dataset, staged.rows)
     return LoadReport(raw.dataset, before, raw.merge(staged), staged.count)

@@ -1,9 +1,9 @@
 """Score how unusual each transaction is for its customer.
 
 A score adds up three surprises, each a negative log-likelihood: of the amount, the time of day
-and the currency. A transaction is judged by the customer's other transactions, so that it cannot
-vouch for itself. Those are blended with the habits of all customers, so that a newcomer is judged
-by what is common.
+and the currency. A transaction is set against the customer's other transactions, so that it cannot
+vouch for itself. Those are blended with the habits of all customers, so that a newcomer is
+measured by what is common.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from floodmark.datasets import TRANSACTION_FIELDS, TRANSACTIONS, USER_FIELDS, USERS
 from floodmark.functions.payloads import field_count, read_fields
 from floodmark.operators.incremental import merge_documents, merge_rows
-from floodmark.operators.keyed import flag_keys, lookup
+from floodmark.operators.keyed import flag_keys, overlay
 from floodmark.plans.loading.loads import working_copy
 from floodmark.sources.exports import Exports
 from floodmark.storage.warehouse import RawTable
@@ -14,15 +14,11 @@ from floodmark.storage.warehouse import RawTable
 
 def with_merge_actions(raw: RawTable, since_version: int) -> DataFrame:
     """The raw records, each marked as inserted, replaced or kept since the given version."""
-    merged = raw.table.upserted_since(since_version).select("record_key")
-    merged = flag_keys(merged, raw.table.read(since_version), "record_key", into="existed")
-    action = (
-        F.when(F.col("existed").isNull(), "kept")
-        .when(F.col("existed"), "replaced")
-        .otherwise("inserted")
-    )
-    records = lookup(raw.records(), merged, "record_key")
-    return records.withColumn("merge_action", action).drop("existed")
+    before, merged = raw.table.read(since_version), raw.table.upserted_since(since_version)
+    action = F.when(F.col("existed"), "replaced").otherwise("inserted")
+    marked = flag_keys(merged, before, "record_key", into="existed").withColumn("merge_action", action)
+    kept = before.withColumn("merge_action", F.lit("kept"))
+    return overlay(kept, marked.drop("existed"), ["record_key"], replaced=merged)
 
 
 def merge_transaction_batch(

@@ -1,19 +1,22 @@
-"""Mend what a load by watermark cannot see: documents without stamps, and removed rows."""
+"""Mend what a load by watermark cannot see: missing stamps, removed rows and late edits."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from floodmark.datasets import EXPORT_TIME, PLANS, TRANSACTIONS, USERS, Dataset
+from floodmark.datasets import EXPORT_TIME, PLANS, TRANSACTION_FIELDS, TRANSACTIONS, USERS, Dataset
 from floodmark.functions.columns import present, quoted
 from floodmark.functions.json_values import with_members
 from floodmark.functions.payloads import Field, read_fields
 from floodmark.functions.times import iso_text
+from floodmark.operators.batches import row_batch
 from floodmark.operators.documents import backfill_stamps, inspect_documents, lacks_stamp
-from floodmark.operators.keyed import without_keys
+from floodmark.operators.keyed import with_keys, without_keys
 from floodmark.plans.loading.loads import working_copy
+from floodmark.plans.quality.reconciliation import missed_changes
 from floodmark.session import in_parallel
 from floodmark.sources.exports import Exports
 from floodmark.storage.scratch import materialize
@@ -52,6 +55,20 @@ def mark_removed(raw: RawTable, source: DataFrame, run_time: datetime) -> DataFr
     )
 
 
+def reload_missed(raw: RawTable, source: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Upsert the source rows that differ from their payloads but lie behind the watermark.
+
+    Returns their keys with the cause of each miss. Pending rows are left to the next load, so the
+    watermark does not rise.
+    """
+    key, stored = raw.dataset.key, read_fields(raw.payloads(), fields)
+    missed = missed_changes(source, stored, key, raw.extent().watermark)
+    missed = materialize(missed.where(F.col("cause") != "removed_at_source"), "missed")
+    if missed.count:
+        raw.merge(raw.stage(row_batch(with_keys(source, missed.rows, [key]), raw.dataset)))
+    return missed.rows.select(key, "cause")
+
+
 def backfill_document_stamps(
     spark: SparkSession,
     data_dir: str,
@@ -80,3 +97,14 @@ def propagate_hard_deletes(
         partial(mark_removed, warehouse.raw(TRANSACTIONS), exports.transactions(), run_time),
     )
     return plans.union(transactions)
+
+
+def repair_missed_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Reload the transactions that no incremental load will reach, and list them as now stored."""
+    exports = Exports(spark, data_dir)
+    raw = working_copy(exports, [TRANSACTIONS], warehouse_dir).raw(TRANSACTIONS)
+    version = raw.table.version()
+    causes = reload_missed(raw, exports.transactions(), TRANSACTION_FIELDS)
+    return read_fields(raw.table.upserted_since(version), TRANSACTION_FIELDS).join(causes, "txn_id")

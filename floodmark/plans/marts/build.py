@@ -20,11 +20,20 @@ def mart_table(warehouse: Warehouse, name: str) -> Table:
     return warehouse.table(name, MART_KEYS[name])
 
 
-def fact_inputs(warehouse: Warehouse) -> dict[str, int]:
+def raw_versions(warehouse: Warehouse) -> dict[str, int]:
     """The current versions of the raw tables that the fact is made of."""
     return {each.name: warehouse.raw(each).table.version() for each in (TRANSACTIONS, PLANS)}
 
 
+class StoredModels(Models):
+    """The marts as last built, so that reports on a warehouse parse no payloads."""
+
+    def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
+        self.users, self.plans, self.fact = (mart_table(warehouse, name).read() for name in MART_KEYS)
+        self.transactions = self.fact.drop("user_id")
+
+
 def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Make ``rows`` available to the session's SQL under ``name``."""
     rows.createOrReplaceTempView(name)
@@ -49,9 +58,11 @@ class MartBuilder:
         return self._store("dim_savings_plans", plans)
 
     def build_fact(self) -> DataFrame:
-        """Build the plan dimension, then the fact, noting the raw versions that it reflects."""
-        notes = fact_inputs(self.warehouse) if self.models.raw is self.warehouse else {}
+        """Build the plan dimension, then the fact, noting its inputs for later refreshes."""
+        notes = raw_versions(self.warehouse) if self.models.raw is self.warehouse else {}
         plans = self.build_plans()
+        if notes:
+            notes["dimension"] = mart_table(self.warehouse, "dim_savings_plans").version()
         transactions = publish_view("stg_savings_transactions", self.models.transactions)
         return self._store("fct_transactions", with_owner(transactions, plans), **notes)
 

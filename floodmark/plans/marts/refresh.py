@@ -9,25 +9,25 @@ from floodmark.datasets import EXPORT_TIME, LOAD_ORDER, PLANS, TRANSACTIONS, Dat
 from floodmark.operators.incremental import load_table
 from floodmark.operators.keyed import flag_keys, without_keys
 from floodmark.plans.loading.loads import Sources, load_all, working_copy
-from floodmark.plans.marts.build import MartBuilder, fact_inputs, mart_table
+from floodmark.plans.marts.build import MartBuilder, mart_table, raw_versions
 from floodmark.plans.marts.models import handed_over, typed_plans, typed_transactions, with_owner
 from floodmark.session import in_parallel
 from floodmark.sources.exports import Exports
+from floodmark.storage.scratch import materialize
+from floodmark.storage.table import Table
 from floodmark.storage.warehouse import Warehouse
 
 
-def fact_changes(
-    fact: DataFrame, loaded_transactions: DataFrame, loaded_plans: DataFrame, plans: DataFrame
-) -> DataFrame:
+def fact_changes(fact: DataFrame, loaded: DataFrame, plans: Table, since_version: int) -> DataFrame:
     """The fact rows that a load makes necessary, each with its ``change_kind``.
 
-    These are the loaded transactions (inserted or updated), and the older transactions of loaded
-    plans that now belong to someone else (owner_changed). ``plans`` is the dimension afterwards.
+    These are the ``loaded`` transactions (inserted or updated), and the older transactions of plans
+    that have changed hands since the given version of the plan dimension (owner_changed).
     """
-    loaded = flag_keys(with_owner(loaded_transactions, plans), fact, "txn_id", into="_is_known")
+    owned = flag_keys(with_owner(loaded, plans.read()), fact, "txn_id", into="_is_known")
     kind = F.when(F.col("_is_known"), "updated").otherwise("inserted")
-    older = without_keys(handed_over(fact, loaded_plans), loaded_transactions, ["txn_id"])
-    return loaded.select(*fact.columns, kind.alias("change_kind")).union(
+    older = without_keys(handed_over(fact, plans, since_version), loaded, ["txn_id"])
+    return owned.select(*fact.columns, kind.alias("change_kind")).union(
         older.select(*fact.columns, F.lit("owner_changed"))
     )
 
@@ -35,24 +35,23 @@ def fact_changes(
 def refresh_fact(warehouse: Warehouse) -> DataFrame:
     """Bring the plan dimension and the fact up to the raw tables, and return the rows written.
 
-    The fact's commit notes which versions of the raw tables it reflects. So a refresh covers every
-    load since the last one, and after a failure it can simply be run again. A fact without such
-    a note is built in full.
+    The fact's commit notes which versions of its inputs it reflects. So a refresh covers every
+    load since the last one, and after a failure it can simply be run again. The fact is built in
+    full if it has no such note, or if the dimension was rebuilt without it.
     """
-    fact, versions = mart_table(warehouse, "fct_transactions"), fact_inputs(warehouse)
+    fact, versions = mart_table(warehouse, "fct_transactions"), raw_versions(warehouse)
+    dimension = mart_table(warehouse, "dim_savings_plans")
     reflected = fact.commit().notes if fact.exists() else {}
-    if not reflected:
+    if not reflected or dimension.replaced_since(reflected["dimension"]):
         return MartBuilder(warehouse).build_fact().withColumn("change_kind", F.lit("inserted"))
 
     def loaded(dataset: Dataset) -> DataFrame:
         return warehouse.raw(dataset).table.upserted_since(reflected[dataset.name])
 
-    dimension = mart_table(warehouse, "dim_savings_plans")
-    plans = dimension.stage(typed_plans(loaded(PLANS)))
-    dimension.upsert(plans)
-    transactions = typed_transactions(loaded(TRANSACTIONS))
-    changes = fact.stage(fact_changes(fact.read(), transactions, plans.rows, dimension.read()))
-    fact.upsert(changes, **versions)
+    dimension.upsert(typed_plans(loaded(PLANS)))
+    transactions = materialize(typed_transactions(loaded(TRANSACTIONS)), "loaded").rows
+    changes = fact.stage(fact_changes(fact.read(), transactions, dimension, reflected["dimension"]))
+    fact.upsert(changes, **versions, dimension=dimension.version())
     return changes.rows
 
 

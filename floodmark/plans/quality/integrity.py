@@ -46,9 +46,9 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mart_check_results(users: DataFrame, plans: DataFrame, fact: DataFrame) -> DataFrame:
+def mart_check_results(models: Models) -> DataFrame:
     """Run the ten checks of the three marts. A failing check does not stop the others."""
-    uids = users.select("uid")
+    uids = models.users.select("uid")
     user_checks = [
         Check("key_invalid", "user_id", not_null=True, unique=True),
         Check("uid_null", "uid", not_null=True),
@@ -62,21 +62,20 @@ def mart_check_results(users: DataFrame, plans: DataFrame, fact: DataFrame) -> D
     fact_checks = [
         Check("key_invalid", "txn_id", not_null=True, unique=True),
         Check("plan_null", "plan_id", not_null=True),
-        Check("plan_unknown", "plan_id", among=plans.select("plan_id")),
+        Check("plan_unknown", "plan_id", among=models.plans.select("plan_id")),
         Check("user_unknown", "user_id", among=uids),
     ]
     results = {
-        "dim_users": run_checks(users, user_checks),
-        "dim_savings_plans": run_checks(plans, plan_checks),
-        "fct_transactions": run_checks(fact, fact_checks),
+        "dim_users": run_checks(models.users, user_checks),
+        "dim_savings_plans": run_checks(models.plans, plan_checks),
+        "fct_transactions": run_checks(models.fact, fact_checks),
     }
     return labelled_union("model", results)
 
 
 def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test the marts for missing values, repeated keys and broken relationships."""
-    models = Models(Exports(spark, data_dir))
-    return mart_check_results(models.users, models.plans, models.fact)
+    return mart_check_results(Models(Exports(spark, data_dir)))
 
 
 def profile_mart_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ due AS (
     FROM numbered
     WHERE ends <= last_day
 ),
-judged AS (
+settled AS (
     SELECT *, EXISTS (
         FROM deposits
         WHERE plan_id = due.plan_id AND txn_timestamp::DATE >= begins AND txn_timestamp::DATE < ends
@@ -25,5 +25,5 @@ SELECT
     count(begins) AS due_count,
     count(*) FILTER (is_paid) AS paid_count,
     min(begins) FILTER (NOT is_paid) AS first_missed_date
-FROM schedules LEFT JOIN judged USING (plan_id)
+FROM schedules LEFT JOIN settled USING (plan_id)
 GROUP BY ALL

@@ -24,8 +24,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
-# Unless the session says otherwise, a join splits hot keys sooner than Spark would.
+# These apply unless the session has set them.
 DEFAULT_SETTINGS = {
+    # JSON payloads shrink far more than with the default codec, in about the same time.
+    "spark.sql.parquet.compression.codec": "zstd",
+    # A join splits hot keys sooner than Spark would.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
 }

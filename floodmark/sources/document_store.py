@@ -22,7 +22,7 @@ class DocumentStore:
         """Whole documents as lines (``line_id``, ``doc``), less those known to be unchanged.
 
         The store holds back only documents whose ``stamp`` is a date up to ``since``. Stamps
-        that are absent or written as text are left for the loader to judge. A collection has each
+        that are absent or written as text are left to the loader. A collection has each
         id once, so its lines need no order.
         """
         reader = spark.read.format(self.format).options(**self.options).schema("doc string")

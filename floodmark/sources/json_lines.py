@@ -16,7 +16,7 @@ def read_json_lines(spark: SparkSession, path: str, column: str = "doc") -> Data
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("line"),
     )
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         line_id.alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),
         F.col("value").alias(column),

@@ -39,6 +39,7 @@ class Commit:
     version: int
     action: str
     schema: dict
+    key: Sequence[str]
     base: str | None = None
     batches: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
@@ -50,7 +51,7 @@ class Commit:
 
 
 class Table:
-    """The table at ``path``. Upserts need a ``key``; see ``operators.keyed`` for how it matches."""
+    """The table at ``path``. Whoever creates it gives the ``key`` that upserts match on."""
 
     def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
         self.spark = spark
@@ -82,28 +83,30 @@ class Table:
         commit = self.commit(version)
         if commit.base is None:
             return self._scan(commit)
-        schema, layout = StructType.fromJson(commit.schema), Layout(self.key, commit.buckets)
+        schema, layout = StructType.fromJson(commit.schema), Layout(commit.key, commit.buckets)
         rows = layout.read(self.spark, schema, self._folder / f"data/{commit.base}")
         if commit.batches:
             keys = self._scan(commit, *commit.batches)
-            rows = overlay(rows, self._newest(commit, commit.batches), self.key, replaced=keys)
+            rows = overlay(rows, self._newest(commit, commit.batches), commit.key, replaced=keys)
         return rows
 
+    def replaced_since(self, version: int) -> bool:
+        return bool(self._commits_since(version, "replace"))
+
     def upserted_since(self, version: int) -> DataFrame:
         """The current row of every key that was upserted after the given version."""
-        last = self.commit()
-        later = [self.commit(number) for number in range(version + 1, last.version + 1)]
-        if any(commit.action == "replace" for commit in later):
+        if self.replaced_since(version):
             raise ValueError(f"{self._folder.path} was replaced whole after version {version}")
-        return self._newest(last, [each.folders[-1] for each in later if each.action == "upsert"])
+        batches = [commit.folders[-1] for commit in self._commits_since(version, "upsert")]
+        return self._newest(self.commit(), batches)
 
     def create_if_missing(self, schema: StructType | str) -> None:
         if not self.exists():
-            self._publish(Commit(1, "create", as_struct(schema).jsonValue()))
+            self._publish(Commit(1, "create", as_struct(schema).jsonValue(), self.key))
 
-    def fill_if_missing(self, rows: DataFrame) -> None:
+    def fill_if_missing(self, rows: DataFrame, **notes: Any) -> None:
         if not self.exists():
-            self.replace(rows)
+            self.replace(rows, **notes)
 
     def stage(self, rows: DataFrame, **measures: Column) -> Written:
         """Write rows that no reader sees until they are passed to ``replace`` or ``upsert``."""
@@ -113,7 +116,8 @@ class Table:
     def replace(self, rows: DataFrame | Written, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
         staged = rows if isinstance(rows, Written) else self._write(rows, True)
-        commit = Commit(self.version() + 1, "replace", staged.rows.schema.jsonValue(), notes=notes)
+        schema = staged.rows.schema.jsonValue()
+        commit = Commit(self.version() + 1, "replace", schema, self.key, notes=notes)
         self._publish(_based_on(commit, staged))
         return staged.rows
 
@@ -151,6 +155,10 @@ class Table:
         unused = [name for name in self._folder.subfolders("data") if name not in used]
         return [self._folder / f"data/{name}" for name in unused]
 
+    def _commits_since(self, version: int, action: str) -> list[Commit]:
+        later = map(self.commit, range(version + 1, self.version() + 1))
+        return [commit for commit in later if commit.action == action]
+
     def _write(self, rows: DataFrame, in_full: bool, /, **measures: Column) -> Written:
         # Buckets would not serve the null-safe joins on a key of several columns.
         wants_buckets = in_full and len(self.key) == 1
@@ -172,7 +180,7 @@ class Table:
             self._scan(commit, name).withColumn("_batch", F.lit(number))
             for number, name in enumerate(batches)
         ]
-        return latest_per_key(reduce(DataFrame.union, numbered), self.key, ["_batch"]).drop("_batch")
+        return latest_per_key(reduce(DataFrame.union, numbered), commit.key, ["_batch"]).drop("_batch")
 
     def _publish(self, commit: Commit) -> None:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))

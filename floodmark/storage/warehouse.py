@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodmark.datasets import Dataset
-from floodmark.functions.times import from_micros, instant
+from floodmark.functions.times import from_micros, without_utc_offset
 from floodmark.operators.keyed import without_keys
 from floodmark.session import configure
+from floodmark.storage.files import Folder
 from floodmark.storage.scratch import Written, scratch_path
 from floodmark.storage.table import Table
 
@@ -50,11 +51,11 @@ def extent_of(records: DataFrame) -> Extent:
 
 
 def index_payloads(payloads: DataFrame, dataset: Dataset) -> DataFrame:
-    """The records of a raw table that is given as just its ``data`` column."""
+    """The records of a raw table that is given as just its ``data`` column, whose stamps are valid."""
     texts = F.json_tuple("data", dataset.key, dataset.stamp).alias("record_key", "stamp")
     return payloads.select(texts, "data").select(
         "record_key",
-        instant(F.col("stamp")).alias("stamp"),
+        without_utc_offset(F.col("stamp")).cast("timestamp").alias("stamp"),
         F.lit(None).cast("bigint").alias("change_id"),
         "data",
     )
@@ -107,11 +108,13 @@ class RawTable:
         self.table.upsert(self.stage(records), **self.table.commit().notes)
 
     def set_aside(self, refused: DataFrame) -> None:
-        """Keep refused records with their ``position`` and ``problem``, each only once."""
-        kept = ["position", "problem", "data"]
-        reject_id = F.sha2(F.to_json(F.struct(*kept)), 256).alias("reject_id")
-        rows = refused.withColumn("position", F.col("position").cast("string"))
-        rows = rows.select(reject_id, *kept).distinct()
+        """Keep refused records with their ``problem`` and the ``position`` first seen at.
+
+        A record is known by its content, since every export brings it again at another position.
+        """
+        reject_id = F.sha2(F.to_json(F.struct("problem", "data")), 256).alias("reject_id")
+        position = F.min("position").cast("string").alias("position")
+        rows = refused.groupBy(reject_id, "problem", "data").agg(position)
         if not self.rejects.exists():
             self.rejects.replace(rows)
             return
@@ -139,6 +142,10 @@ class Warehouse:
     def table(self, name: str, *key: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}", key)
 
+    def tables(self) -> list[Table]:
+        found = map(self.table, Folder(self.spark, self.path).subfolders())
+        return [table for table in found if table.exists()]
+
 
 def _newest_micros() -> Column:
     return F.unix_micros(F.max("stamp"))

@@ -12,6 +12,7 @@ from floodmark.operators.keyed import latest_per_key, lookup, newer_than, with_k
 from floodmark.plans.marts.models import handed_over, in_model_types, with_owner
 from floodmark.plans.reports.balances import ACCOUNT
 from floodmark.sources.exports import Exports
+from floodmark.storage.scratch import materialize
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.feeds import replay, writes_of
 
@@ -35,10 +36,12 @@ class FactSink:
         """Create the tables that do not exist yet from an export."""
         owners = _before_all_writes(plans.select("plan_id", "customer_uid"))
         self.owners.fill_if_missing(owners)
-        self.fact.fill_if_missing(self._as_fact(_before_all_writes(transactions)))
+        fact = self._as_fact(_before_all_writes(transactions))
+        self.fact.fill_if_missing(fact, owners=self.owners.version())
         return self
 
     def apply(self, batch: DataFrame) -> None:
+        """Update the owners, then the fact, which notes the version of the owners that it shows."""
         plan_writes = writes_of(batch, "plan_changes").where(present("plan_id"))
         plan_writes = plan_writes.select("plan_id", "customer_uid", *COMMIT_ORDER)
         self.owners.upsert(newer_than(plan_writes, self.owners.read(), ["plan_id"], COMMIT_ORDER))
@@ -46,9 +49,9 @@ class FactSink:
         fact = self.fact.read()
         writes = writes_of(batch, "transaction_changes").where(present("txn_id"))
         written = self._as_fact(newer_than(writes, fact, ["txn_id"], COMMIT_ORDER))
-        # All of the batch's plans are looked at, in case a first try stored only their owners.
-        moved = handed_over(fact, with_keys(self.owners.read(), plan_writes, ["plan_id"]))
-        self.fact.upsert(latest_per_key(written.unionByName(moved), ["txn_id"], COMMIT_ORDER))
+        moved = handed_over(fact, self.owners, self.fact.commit().notes["owners"])
+        changes = latest_per_key(written.unionByName(moved), ["txn_id"], COMMIT_ORDER)
+        self.fact.upsert(changes, owners=self.owners.version())
 
     def read(self) -> DataFrame:
         return self.fact.read().drop(*COMMIT_ORDER)
@@ -85,6 +88,7 @@ class BalanceSink:
         if newer.count and self.balances.commit().notes.get("posted_from") != version:
             taken_back = self._postings(with_keys(states, newer.rows, ["txn_id"]), -1)
             postings = self._summed(self._postings(newer.rows, 1).union(taken_back))
+            postings = materialize(postings, "postings").rows
             touched = with_keys(self.balances.read(), postings, ACCOUNT)
             self.balances.upsert(self._summed(touched.union(postings)), posted_from=version)
         self.states.upsert(newer)
@@ -142,8 +146,8 @@ class OrphanAlertSink:
         arrived = writes_of(batch, "transaction_changes").where(present("plan_id"))
         arrived = arrived.select(*self.columns).distinct().withColumn("was_open", F.lit(False))
         waiting = with_keys(self.read(), first_writes, ["plan_id"]).withColumn("was_open", F.lit(True))
-        judged = self._unknown_at(arrived.union(waiting), F.col("committed_at") + self.grace)
-        changed = judged.where(F.col("is_open") != F.col("was_open"))
+        decided = self._unknown_at(arrived.union(waiting), F.col("committed_at") + self.grace)
+        changed = decided.where(F.col("is_open") != F.col("was_open"))
         self.alerts.upsert(changed.select(*self.columns, "is_open"))
 
     def read(self) -> DataFrame:

@@ -48,7 +48,7 @@ class EnrichedTransactionSink:
 
     def apply(self, batch: DataFrame) -> None:
         writes = in_model_types(writes_of(batch, *self.feeds).where(present("txn_id")))
-        self.archive.append_new(with_owner(writes, self.plans.read()), commit_days(writes))
+        self.archive.append_new(with_owner(writes.distinct(), self.plans.read()), commit_days(writes))
 
     def read(self) -> DataFrame:
         return self.archive.read().drop("commit_day")

@@ -18,8 +18,10 @@ from floodmark.streaming.feeds import replay, writes_of
 def merge_newer(raw: RawTable, batch: DataFrame) -> None:
     """Upsert the records that beat the stored ones by stamp, and then by ``change_id``."""
     raw.create_if_missing()
-    newer = newer_than(screen(raw, batch), raw.records(), ["record_key"], ["stamp", "change_id"])
-    raw.table.upsert(raw.stage(newer))
+    accepted = screen(raw, batch)
+    if accepted is not None:
+        newer = newer_than(accepted, raw.records(), ["record_key"], ["stamp", "change_id"])
+        raw.table.upsert(raw.stage(newer))
 
 
 class RawTransactionSink:

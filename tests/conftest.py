@@ -9,8 +9,9 @@ from tests.support import write_exports
 
 @pytest.fixture(scope="session")
 def spark():
+    """A local session that, like a cluster, gives a failed task another try."""
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*, 2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -44,7 +44,7 @@ FIRST_DAY = date(2025, 6, 3)
 
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def export(request, awkward_dir, empty_dir):
-    """Whether the export is large enough to judge accuracy by, and its folder."""
+    """Whether the export is large enough to measure accuracy on, and its folder."""
     folders = {"sample": data_dir("sf0.1"), "awkward": awkward_dir, "empty": empty_dir}
     return request.param == "sample", folders[request.param]
 

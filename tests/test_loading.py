@@ -4,13 +4,18 @@ from datetime import date, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from floodmark.datasets import TRANSACTIONS, USERS, Dataset
 from floodmark.functions.times import EPOCH
+from floodmark.operators.batches import row_batch
 from floodmark.operators.incremental import LoadOptions, load_documents, load_table, merge_rows
 from floodmark.plans.loading.files import ingest, quarantine_transaction_lines
 from floodmark.plans.loading.loads import load_all_sources, read_back
-from floodmark.plans.loading.repairs import mark_removed, stamped_copy
+from floodmark.plans.loading.repairs import mark_removed, repair_missed_changes, stamped_copy
+from floodmark.sources.exports import Exports
+from floodmark.sources.json_lines import read_json_lines
 from floodmark.storage.warehouse import Warehouse, extent_of
 from tests.support import at, files_under, frame, records, tuples
 
@@ -138,6 +143,25 @@ def test_a_failure_before_the_merge_leaves_no_trace_in_the_table(spark, raw):
     assert notes(raw) == {"1": "a", "3": "c"}
 
 
+def test_tasks_that_are_run_again_are_counted_once(spark, raw):
+    def fail_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    rows = spark.range(0, 1000, 1, 4).withColumn("at", F.lit(NOON))
+    flaky = rows.mapInArrow(fail_first_try, rows.schema)
+    assert raw.stage(row_batch(flaky, THINGS)).count == 1000
+    assert load_table(raw, flaky).after == extent_of(raw.records())
+    assert raw.extent().row_count == 1000
+
+
+def test_a_repair_leaves_only_removed_and_pending_rows_different(spark, awkward_dir, warehouse):
+    assert records(repair_missed_changes(spark, awkward_dir, warehouse.path))
+    assert not records(repair_missed_changes(spark, awkward_dir, warehouse.path))
+    assert warehouse.watermark(TRANSACTIONS) <= Exports(spark, awkward_dir).watermark(TRANSACTIONS)
+
+
 def test_backfilling_a_stamped_copy_changes_nothing(spark):
     unstamped, null = {"_id": {"$oid": "a"}, "tags": [{}]}, {"_id": 2, "last_updated_at": None}
     copy = stamped_copy(export_of(spark, unstamped, null), USERS, NOON).select("line_id", "doc")
@@ -160,12 +184,15 @@ def test_removed_rows_are_marked_once_and_keep_their_other_fields(spark, warehou
     assert raw.extent() == extent == extent_of(raw.records())
 
 
-def test_ingesting_sets_bad_lines_aside_unchanged(spark, warehouse):
+def test_ingesting_files_sets_bad_lines_aside_unchanged(spark, warehouse, tmp_path):
+    # The bad line is made up for the test.
     bad = ' {"txn_id": "b",  "amount": "12,50"}'
-    lines = frame(spark, "transaction_lines", (1, "f", '{"txn_id": "a"}'), (2, "f", bad))
-    assert tuples(ingest(warehouse, lines), "txn_id") == [("a",)]
+    file = tmp_path / "day.jsonl"
+    file.write_text("\n".join(['{"txn_id": "a", "side": "sell"}', bad, '{"txn_id": "a", "side": "buy"}']))
+    typed = ingest(warehouse, read_json_lines(spark, str(file), "body"))
+    assert tuples(typed, "txn_id", "side", "line_count") == [("a", "buy", 2)]
     stored = warehouse.table("quarantined_transaction_lines").read()
-    assert tuples(stored) == [(2, "f", "bad_amount", bad)]
+    assert tuples(stored.drop("line_id")) == [("day.jsonl", "bad_amount", bad)]
 
 
 def test_quarantining_again_adds_no_line_twice(spark, awkward_dir, tmp_path):

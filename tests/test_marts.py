@@ -6,10 +6,11 @@ import pytest
 
 from floodmark.datasets import PLANS, TRANSACTIONS
 from floodmark.operators.incremental import load_table
-from floodmark.plans.marts.build import build_marts, dim_savings_plans, mart_table
+from floodmark.plans.marts.build import MartBuilder, StoredModels, build_marts, dim_savings_plans, mart_table
 from floodmark.plans.marts.export import MonthlyExport
 from floodmark.plans.marts.models import Models
 from floodmark.plans.marts.refresh import refresh_fact
+from floodmark.plans.reports.customers import customer_summary, user_summaries
 from tests.support import at, files_under, frame, tuples, write_exports
 
 
@@ -33,6 +34,11 @@ def test_building_twice_replaces_the_marts(spark, awkward_dir, warehouse):
     assert spark.sql(joined.format("user_id")).first()[0] == 0
 
 
+def test_reports_give_the_same_on_stored_marts(spark, awkward_dir, warehouse):
+    build_marts(spark, awkward_dir, warehouse.path)
+    assert tuples(user_summaries(StoredModels(warehouse))) == tuples(customer_summary(spark, awkward_dir))
+
+
 def test_an_incremental_refresh_covers_all_loads_since_the_last(spark, warehouse):
     def load(day, owners, transactions):
         stamp = {"updated_at": at("2025-01-01T00:00:00") + timedelta(days=day)}
@@ -52,7 +58,12 @@ def test_an_incremental_refresh_covers_all_loads_since_the_last(spark, warehouse
         ("6", "di", "inserted"),
     ]
     assert tuples(refresh_fact(warehouse)) == []
-    assert tuples(mart_table(warehouse, "fct_transactions").read()) == tuples(Models(warehouse).fact)
+    assert tuples(warehouse.table("fct_transactions").read()) == tuples(Models(warehouse).fact)
+
+    load(3, {"s": "eve"}, {})
+    MartBuilder(warehouse).build_plans()
+    refresh_fact(warehouse)
+    assert tuples(warehouse.table("fct_transactions").read()) == tuples(Models(warehouse).fact)
 
 
 def test_one_month_of_the_export_is_replaced_alone(spark, tmp_path):

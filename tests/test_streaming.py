@@ -1,13 +1,14 @@
 """Sinks must end in the same tables whatever the order, copies, batches and failures."""
 
 from contextlib import suppress
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from floodmark.cli import main
 from floodmark.plans.statements import statement
-from floodmark.sources.exports import Exports
 from floodmark.storage.archive import DailyArchive
 from floodmark.storage.table import Table
 from floodmark.streaming import derived_tables, journals, raw_tables
@@ -86,6 +87,19 @@ def test_a_stream_resumes_where_it_stopped_and_redoes_a_failed_batch(spark, tmp_
     assert sink.batches == [[(1,)], [(2,)], [(2,)]]
 
 
+def test_the_command_line_follows_a_landing_folder(spark, warehouse, tmp_path, capsys):
+    movement = {"txn_id": "t", "plan_id": "p", "side": "buy", "amount": Decimal(5)}
+    sink = derived_tables.BalanceSink(warehouse).start_from(frame(spark, "savings_transaction", movement))
+    moved = {**movement, "plan_id": "q", "change_id": 1, "committed_at": at("2025-07-01T00:00:00")}
+    for delivery in ("first", "copy"):
+        path = tmp_path / "landing/transaction_changes" / delivery
+        frame(spark, "transaction_changes", moved).write.parquet(str(path))
+        main(["stream", warehouse.path, "balances", str(tmp_path / "landing")])
+        assert tuples(sink.read()) == [("q", None, 1, Decimal(5))]
+    main(["unused", warehouse.path])
+    assert capsys.readouterr().out.count("live_contributions") == 1
+
+
 def test_an_alert_is_withdrawn_only_by_a_plan_committed_in_time(spark, warehouse):
     sink = derived_tables.OrphanAlertSink(warehouse).start_from(frame(spark, "savings_plan"))
 
