@@ -11,7 +11,7 @@ from floodmark.functions.columns import computed_once, quoted
 from floodmark.functions.times import INSTANT_FORMAT, WALL_CLOCK_FORMAT, iso_text, without_utc_offset
 
 # By default Spark would leave out null fields and cut nested times to milliseconds.
-LOSSLESS_JSON = {
+_LOSSLESS = {
     "ignoreNullFields": "false",
     "timestampFormat": INSTANT_FORMAT,
     "timestampNTZFormat": WALL_CLOCK_FORMAT,
@@ -52,7 +52,7 @@ def pack(columns: Iterable[StructField]) -> Column:
             value = iso_text(value, zoned=isinstance(column.dataType, TimestampType))
         return value.alias(column.name)
 
-    return F.to_json(F.struct(*map(packed, columns)), LOSSLESS_JSON)
+    return F.to_json(F.struct(*map(packed, columns)), _LOSSLESS)
 
 
 def read_fields(payloads: DataFrame, fields: Sequence[Field], *also: Column | str) -> DataFrame:

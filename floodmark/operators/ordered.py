@@ -3,8 +3,10 @@
 A plain window sorts a whole group in one task, which fails for a pooled plan or a main currency.
 Here a sample finds the large groups and picks rows at which to cut them into slices. Windows run
 per slice, and what crosses a cut comes from a table with one summary row per slice. The cuts fall
-on the full sort order, so rows that tie on their time are split as well. They are fixed as a
-literal, so a task that is run again puts every row in the same slice.
+on the full sort order, so rows that tie on their time are split as well. They are written out
+once, so a task that is run again puts every row in the same slice.
+
+Cuts and summaries are broadcast. Both have one row per slice, and ``MAX_SLICES`` bounds those.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,17 +14,16 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from floodmark.functions.columns import computed_once, or_zero, present
-from floodmark.functions.payloads import LOSSLESS_JSON
+from floodmark.functions.columns import or_zero, present
+from floodmark.operators.keyed import lookup
 from floodmark.session import cached
-from floodmark.storage.scratch import materialize
+from floodmark.storage.scratch import Written, materialize
 
 # The session setting for the rows that a slice aims at, and its default.
 SLICE_ROWS_SETTING = "spark.floodmark.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
-# Slices grow beyond that size rather than beyond this number, which bounds the cuts and summaries.
+# The sample is thinned so that slices grow beyond that size rather than beyond about this number.
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 
@@ -87,20 +88,14 @@ class OrderedGroups:
     rows: DataFrame
     group: Sequence[str]
     order: Sequence[str]
-    cuts: Column | None = None
+    is_sliced: bool
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
         """Sample ``rows`` and slice their large groups. ``order`` must be unique in a group."""
-        found = _find_cuts(rows, group, order)
-        if found is None:
-            return cls(rows, group, order)
-        cuts, count = found
-        return cls(_assign_slices(rows, group, order, cuts, count), group, order, cuts)
-
-    @property
-    def is_sliced(self) -> bool:
-        return self.cuts is not None
+        cuts = _find_cuts(rows, group, order)
+        sliced = rows if cuts is None else _assign_slices(rows, group, order, cuts)
+        return cls(sliced, group, order, is_sliced=cuts is not None)
 
     def add(self, **scans: Scan) -> "OrderedGroups":
         """Add a column for each scan."""
@@ -109,7 +104,6 @@ class OrderedGroups:
         rows = self.rows.withColumns({name: scan.within(window) for name, scan in scans.items()})
         if not self.is_sliced:
             return replace(self, rows=rows)
-        # Only groups with a cut have summaries, so there are at most 2 * MAX_SLICES of them.
         rows = rows.join(F.broadcast(self._across_slices(scans)), "_slice", "left")
         received = F.col("_received")
         values = {name: scan.combine(F.col(name), received[name]) for name, scan in scans.items()}
@@ -126,18 +120,17 @@ class OrderedGroups:
         return OrderedGroups.of(materialize(rows, "reordered").rows, self.group, order)
 
     def frame(self) -> DataFrame:
-        return self.rows.drop("_slice")
+        return self.rows.drop("_first", "_slice")
 
     def _across_slices(self, scans: dict[str, Scan]) -> DataFrame:
         position = F.struct(*self.order)
         summaries = [scan.summary(position).alias(name) for name, scan in scans.items()]
-        slices = Window.partitionBy("_group").orderBy("_slice")
+        slices = Window.partitionBy("_first").orderBy("_slice")
         received = [scan.across(F.col(name), slices).alias(name) for name, scan in scans.items()]
         return (
             self.rows.where(present("_slice"))
             .groupBy("_slice")
-            .agg(*summaries)
-            .withColumn("_group", _group_of_slice(self.cuts))
+            .agg(F.min("_first").alias("_first"), *summaries)
             .select("_slice", F.struct(*received).alias("_received"))
         )
 
@@ -164,55 +157,53 @@ def _up_to(window: WindowSpec, last: int) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, last)
 
 
-def _place(group: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.struct(*group).alias("group"), F.struct(*order).alias("position"))
+def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> Written | None:
+    """One row per slice of each large ``group``, or nothing if no group is large.
 
-
-def _find_cuts(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str]
-) -> tuple[Column, int] | None:
-    """The places that begin a new slice, as a sorted constant array, and their number."""
+    A slice has a ``number``, and takes the rows from ``position`` on. The numbers of a group run
+    up from ``first``, whose slice also takes all earlier rows.
+    """
     slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
     step = min(SAMPLES_PER_SLICE, slice_rows)
-    places = rows.select(*group, *order).sample(step / slice_rows, seed=1)
-    places = places.select(_place(group, order).alias("place"))
-    with cached(places):
-        sampled = places.count()
+    sample = rows.select(*group, *order).sample(step / slice_rows, seed=1)
+    with cached(sample):
+        sampled = sample.count()
         if sampled <= step:
             return None
-        bounded = places.sample(min(1.0, step * MAX_SLICES / sampled), seed=2)
-        rank = F.row_number().over(Window.partitionBy("place.group").orderBy("place.position"))
-        text, count = (
-            bounded.withColumn("rank", rank)
-            .where(F.col("rank") % step == 0)
-            .agg(F.to_json(F.collect_list("place"), LOSSLESS_JSON), F.count("*"))
-            .first()
+        members = Window.partitionBy(*group)
+        ranked = sample.sample(min(1.0, step * MAX_SLICES / sampled), seed=2).select(
+            F.struct(*group).alias("group"),
+            (F.row_number().over(members.orderBy(*order)) - 1).alias("rank"),
+            F.struct(*order).alias("position"),
+            F.count("*").over(members).alias("size"),
         )
-    if not count:
-        return None
-    cuts = F.from_json(F.lit(text), ArrayType(places.schema["place"].dataType), LOSSLESS_JSON)
-    return F.sort_array(cuts), count
-
-
-def _group_of_slice(cuts: Column) -> Column:
-    """Slices 2n + 1 and 2n + 2 are those before and after cut n, counted from 0."""
-    return F.get(cuts, F.shiftright(F.col("_slice") - 1, 1))["group"]
+        first = F.col("number") - (F.col("cut.rank") / step).cast("int")
+        numbered = (
+            ranked.where((F.col("size") > step) & (F.col("rank") % step == 0))
+            .agg(F.sort_array(F.collect_list(F.struct("group", "rank", "position"))).alias("cuts"))
+            .select(F.posexplode("cuts").alias("number", "cut"))
+            .select("number", first.alias("first"), "cut.group", "cut.position")
+        )
+        cuts = materialize(numbered, "cuts", most_in_a_group=F.max(F.col("number") - F.col("first")))
+    return cuts if cuts.count else None
 
 
 def _assign_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Column, count: int
+    rows: DataFrame, group: Sequence[str], order: Sequence[str], cuts: Written
 ) -> DataFrame:
-    """Add ``_slice``, a number unique across groups that is null in a group without a cut.
+    """Add each row's ``_slice`` and its group's ``_first`` one; both are null in a small group.
 
-    The binary search takes one projection per step, which keeps it inside generated code.
+    This is a binary search, in which every step probes the same broadcast table of cuts.
     """
-    place, passed = F.col("_place"), F.col("_passed")
-    located = rows.withColumns({"_place": _place(group, order), "_passed": F.lit(0)})
-    for power in reversed(range(count.bit_length())):
-        stride = 1 << power
-        is_past = F.get(cuts, passed + (stride - 1)) <= place
-        located = located.withColumn("_passed", passed + F.when(is_past, stride).otherwise(0))
-    follows_own_cut = F.get(cuts, passed - 1)["group"] == place["group"]
-    precedes_own_cut = F.get(cuts, passed)["group"] == place["group"]
-    number = F.when(follows_own_cut, 2 * passed).when(precedes_own_cut, 2 * passed + 1)
-    return computed_once(located, _slice=number).drop("_place", "_passed")
+    firsts = cuts.rows.where("number = first").select("group.*", F.col("first").alias("_first"))
+    by_number = cuts.rows.select("number", F.struct("first", "position")).toDF("_number", "_cut")
+    is_reached = (F.col("_cut.first") == F.col("_first")) & (F.col("_cut.position") <= F.struct(*order))
+    located = lookup(rows, F.broadcast(firsts), *group, match_nulls=True)
+    located = located.withColumn("_slice", F.col("_first"))
+    for power in reversed(range(cuts.measures["most_in_a_group"].bit_length())):
+        located = (
+            located.join(F.broadcast(by_number), F.col("_number") == F.col("_slice") + 2**power, "left")
+            .withColumn("_slice", F.when(is_reached, F.col("_number")).otherwise(F.col("_slice")))
+            .drop("_number", "_cut")
+        )
+    return located

@@ -15,13 +15,15 @@ from floodmark.datasets import (
     TRANSACTIONS,
     Dataset,
 )
-from floodmark.functions.columns import present
+from floodmark.functions.columns import labelled_union, present
+from floodmark.functions.times import EPOCH
 from floodmark.operators.incremental import LoadOptions, load_table
 from floodmark.operators.keyed import latest_per_key
 from floodmark.plans.loading.loads import Sources, load_all, load_in_turn, working_copy
 from floodmark.session import small_frame
 from floodmark.sources.exports import Exports
 from floodmark.storage.scratch import materialize
+from floodmark.storage.warehouse import RawTable
 
 WEEKLY_RUNS = tuple(EXPORT_TIME + timedelta(weeks=week) for week in range(4))
 
@@ -68,17 +70,24 @@ def resume_interrupted_load(
         "stopped": (run_time, LoadOptions(before_merge=fail)),
         "resumed": (run_time + timedelta(hours=1), LoadOptions()),
     }
-    rows = []
+    observed = {}
     for phase, (start, options) in attempts.items():
         merged = dict.fromkeys(LOAD_ORDER, 0)
         with suppress(PlannedFailure):
             for load in load_in_turn(warehouse, sources, start, options):
                 merged[load.dataset] = load.merged
-        for dataset in LOAD_ORDER:
-            extent = warehouse.raw(dataset).extent()
-            rows.append((phase, dataset.name, merged[dataset], extent.row_count, extent.watermark))
-    schema = "phase string, dataset string, merged bigint, row_count bigint, watermark timestamp"
-    return small_frame(spark, rows, schema)
+        tables = {each.name: _as_read(warehouse.raw(each), merged[each]) for each in LOAD_ORDER}
+        observed[phase] = labelled_union("dataset", tables)
+    return labelled_union("phase", observed)
+
+
+def _as_read(raw: RawTable, merged: int) -> DataFrame:
+    """What a reader who opens the raw table now will find in its files."""
+    return raw.records().agg(
+        F.lit(merged).cast("bigint").alias("merged"),
+        F.count("*").alias("row_count"),
+        F.coalesce(F.max("stamp"), F.lit(EPOCH)).alias("watermark"),
+    )
 
 
 def versions_by_run(table: DataFrame, writes: DataFrame, runs: Sequence[datetime]) -> DataFrame:

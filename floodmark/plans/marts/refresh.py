@@ -24,7 +24,7 @@ def fact_changes(fact: DataFrame, loaded: DataFrame, plans: Table, since_version
     These are the ``loaded`` transactions (inserted or updated), and the older transactions of plans
     that have changed hands since the given version of the plan dimension (owner_changed).
     """
-    owned = flag_keys(with_owner(loaded, plans.read()), fact, "txn_id", into="_is_known")
+    owned = with_owner(flag_keys(loaded, fact, "txn_id", into="_is_known"), plans.read())
     kind = F.when(F.col("_is_known"), "updated").otherwise("inserted")
     older = without_keys(handed_over(fact, plans, since_version), loaded, ["txn_id"])
     return owned.select(*fact.columns, kind.alias("change_kind")).union(

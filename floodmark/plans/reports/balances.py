@@ -18,8 +18,8 @@ from floodmark.functions.money import (
     total,
 )
 from floodmark.functions.times import micros_between, month_of
-from floodmark.operators.calendar import cumulative, fill_gaps
 from floodmark.operators.ordered import OrderedGroups, last_known, running_total
+from floodmark.operators.periods import cumulative, fill_gaps
 from floodmark.sources.exports import Exports
 
 # A plan keeps one account per currency, whose entries are ordered by time and then by id.

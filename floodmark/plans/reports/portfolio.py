@@ -9,7 +9,7 @@ from floodmark.datasets import EXPORT_DATE
 from floodmark.functions.columns import code, or_zero, present
 from floodmark.functions.money import is_deposit, is_live, total
 from floodmark.functions.times import months_apart
-from floodmark.operators.calendar import cumulative, fill_gaps
+from floodmark.operators.periods import cumulative, fill_gaps
 from floodmark.sources.exports import Exports
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodmark.datasets import PLAN_FIELDS, TRANSACTION_FIELDS, Dataset
 from floodmark.functions.payloads import schema_of
 from floodmark.session import configure
+from floodmark.storage.files import parquet_extent
 from floodmark.storage.warehouse import extent_of, index_payloads
 
 _WRITE = "change_id bigint, committed_at timestamp"
@@ -62,21 +63,10 @@ class Exports:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """One task reads a whole row group, but it should not have to parse all of it too."""
-    spark, files = rows.sparkSession, rows.inputFiles()
+    spark, files = rows.sparkSession, rows._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(files) * 2 > cores:
+    if not 0 < len(files) * 2 <= cores:
         return rows
-    groups = [size for file in files for size in _row_group_sizes(spark, file)]
-    tasks = min(cores, sum(groups) // _TEXTS_PER_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * len(groups) else rows
-
-
-def _row_group_sizes(spark: SparkSession, file: str) -> list[int]:
-    jvm = spark._jvm
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(file))
-    open_file = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
-    reader = open_file(spark._jsc.hadoopConfiguration(), path)
-    try:
-        return [group.getRowCount() for group in reader.getRowGroups()]
-    finally:
-        reader.close()
+    row_counts, group_counts = zip(*(parquet_extent(spark, file) for file in files), strict=True)
+    tasks = min(cores, sum(row_counts) // _TEXTS_PER_TASK)
+    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * sum(group_counts) else rows

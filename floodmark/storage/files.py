@@ -1,17 +1,27 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def parquet_extent(spark: SparkSession, uri: str) -> tuple[int, int]:
+    """The number of rows and of row groups in a Parquet file, from its footer."""
+    jvm = spark._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
+    open_file = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
+    with closing(open_file(spark._jsc.hadoopConfiguration(), path)) as reader:
+        return reader.getRecordCount(), reader.getRowGroups().size()
+
+
 class Folder:
     """A folder, which need not exist yet. Nothing here removes or overwrites a file."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._fs = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path = self._fs.makeQualified(self._hadoop_path(path)).toString()
 
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
@@ -30,20 +40,14 @@ class Folder:
         return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._hadoop_path(self / name))
-        try:
+        with closing(self._fs.open(self._hadoop_path(self / name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f"{name}.{uuid4().hex}.draft"
-        stream = self._fs.create(self._hadoop_path(self / draft), False)
-        try:
+        with closing(self._fs.create(self._hadoop_path(self / draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.rename(draft, name)
 
     def make(self, name: str) -> None:

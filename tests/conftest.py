@@ -6,6 +6,14 @@ from floodmark.storage.warehouse import Warehouse
 from tests.awkward import Awkward
 from tests.support import write_exports
 
+# The tests spend their time planning and compiling, not on rows.
+MANY_SMALL_QUERIES = {
+    "spark.driver.memory": "3g",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -15,6 +23,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=MANY_SMALL_QUERIES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")

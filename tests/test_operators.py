@@ -37,7 +37,8 @@ def random_rows(seed, count):
 def test_scans_do_not_depend_on_the_slicing(spark, set_conf, slice_rows):
     set_conf(SLICE_ROWS_SETTING, slice_rows)
     rows = random_rows(seed=slice_rows, count=400)
-    groups = OrderedGroups.of(frame(spark, "g string, t int, n int, v int", *rows), ["g"], ["t", "n"])
+    table = frame(spark, "g string, t int, n int, v int", *rows).repartition(3)
+    groups = OrderedGroups.of(table, ["g"], ["t", "n"])
     scanned = groups.add(
         total=running_total(F.col("n")),
         known=last_known(F.col("v")),
