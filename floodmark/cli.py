@@ -33,8 +33,12 @@ SINKS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = _parser().parse_args(argv)
-    return arguments.command(arguments) or 0
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    try:
+        return arguments.command(arguments) or 0
+    except FileNotFoundError as missing:
+        parser.error(str(missing))
 
 
 def _spark() -> SparkSession:

@@ -10,7 +10,7 @@ from floodmark.functions.columns import computed_once, quoted
 # How the name of a variant's type begins, for every JSON type but numbers.
 _JSON_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "VO": "null"}
 
-_JSON_SPACE = " \t\r\n"
+_OBJECT_START = r"^\s*\{"
 _JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 
 # A number format with enough optional places for the smallest double.
@@ -27,7 +27,7 @@ def parse_objects(lines: DataFrame, column: str, into: str = "document") -> Data
     seal = F.xxhash64(line).cast("string")
     array = F.concat(F.lit("["), line, F.lit(',"'), seal, F.lit('"]'))
     is_whole = F.try_variant_get(wrapped, "$[1]", "string") == seal
-    is_object = F.ltrim(line, F.lit(_JSON_SPACE)).startswith("{")
+    is_object = line.rlike(_OBJECT_START)
     return (
         computed_once(lines, _wrapped=F.try_parse_json(array))
         .transform(

@@ -17,13 +17,14 @@ from pyspark.sql import functions as F
 
 from floodmark.functions.columns import or_zero, present
 from floodmark.operators.keyed import lookup
-from floodmark.session import cached
+from floodmark.session import cached, shuffle_partitions
 from floodmark.storage.scratch import Written, materialize
 
-# The session setting for the rows that a slice aims at, and its default.
+# The session setting for the fewest rows that are worth a slice, and its default.
 SLICE_ROWS_SETTING = "spark.floodmark.sliceRows"
-DEFAULT_SLICE_ROWS = 100_000
-# The sample is thinned so that slices grow beyond that size rather than beyond about this number.
+DEFAULT_SLICE_ROWS = 20_000
+# With more data, slices grow in size rather than beyond about these numbers.
+SLICES_PER_PARTITION = 8
 MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 20
 
@@ -163,15 +164,17 @@ def _find_cuts(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> W
     A slice has a ``number``, and takes the rows from ``position`` on. The numbers of a group run
     up from ``first``, whose slice also takes all earlier rows.
     """
-    slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    spark = rows.sparkSession
+    slice_rows = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+    slices = min(MAX_SLICES, SLICES_PER_PARTITION * shuffle_partitions(spark))
     step = min(SAMPLES_PER_SLICE, slice_rows)
     sample = rows.select(*group, *order).sample(step / slice_rows, seed=1)
     with cached(sample):
-        sampled = sample.count()
-        if sampled <= step:
+        sampled, largest = sample.groupBy(*group).count().agg(F.sum("count"), F.max("count")).first()
+        if not sampled or largest <= max(step, sampled / slices):
             return None
         members = Window.partitionBy(*group)
-        ranked = sample.sample(min(1.0, step * MAX_SLICES / sampled), seed=2).select(
+        ranked = sample.sample(min(1.0, step * slices / sampled), seed=2).select(
             F.struct(*group).alias("group"),
             (F.row_number().over(members.orderBy(*order)) - 1).alias("rank"),
             F.struct(*order).alias("position"),

@@ -10,7 +10,11 @@ from floodmark.sources.exports import Exports
 def sample_transactions_for_audit(
     spark: SparkSession, data_dir: str, one_in: int = 100
 ) -> DataFrame:
-    """Draw 1% of every month and currency, by a rule that an auditor can apply again."""
+    """Pick one transaction in a hundred from every month and currency, for the auditors.
+
+    The pick is by the SHA-256 of the id, so anyone can repeat it and nobody can steer it.
+    Soft-deleted rows take part, and even the smallest stratum gives one row.
+    """
     month = month_of("txn_timestamp").alias("month_start")
     transactions = Exports(spark, data_dir).transactions()
     rows = transactions.select("txn_id", "plan_id", "amount", month, "currency")

@@ -80,7 +80,11 @@ def hot_plans(transactions: DataFrame, share: float = 0.005) -> DataFrame:
 def approx_active_savers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store a customer sketch per day, and estimate active customers from the stored sketches."""
+    """Estimate how many different customers transact per day, per month and overall.
+
+    One HyperLogLog sketch per day is stored. Longer periods are merged from those, so they never
+    read the transactions again.
+    """
     exports = Exports(spark, data_dir)
     sketches = daily_customer_sketches(exports.transactions(), exports.plans())
     table = Warehouse(spark, warehouse_dir).table("daily_customer_sketches")
@@ -88,10 +92,17 @@ def approx_active_savers(
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the lower quartile, the median and two upper percentiles of amounts per currency."""
+    """Estimate typical and large transaction amounts per currency.
+
+    The 25th, 50th, 90th and 99th percentiles of live amounts, each well within a thousandth of its
+    true rank.
+    """
     return amount_quantiles(Exports(spark, data_dir).transactions())
 
 
 def approx_hot_plans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the plans that hold half a percent or more of all transactions."""
+    """Spot the plans that cause skew: those with half a percent or more of all transactions.
+
+    Counts are estimates, and a plan a little under the line may be listed too.
+    """
     return hot_plans(Exports(spark, data_dir).transactions())

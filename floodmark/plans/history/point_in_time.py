@@ -44,7 +44,11 @@ def restore_transactions_as_of(
     warehouse_dir: str | None = None,
     moment: datetime = EXPORT_TIME + timedelta(weeks=2),
 ) -> DataFrame:
-    """Rebuild and store the transaction table as it stood at ``moment``."""
+    """Store the transaction table as it was at a past moment, for audits and recovery.
+
+    Each transaction takes its last write committed by ``moment``, named in ``last_change_id``, or
+    else keeps its exported row. Stamps play no part.
+    """
     exports = Exports(spark, data_dir)
     writes = exports.table("transaction_changes")
     restored = table_as_of(exports.transactions(), writes, "txn_id", moment)
@@ -52,7 +56,11 @@ def restore_transactions_as_of(
 
 
 def transaction_owner_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attribute each transaction write to whoever owned the plan when it was committed."""
+    """Show who owned the plan when each transaction write was committed, and who does now.
+
+    The fact knows only today's owner, which misattributes the past of a plan that changed hands.
+    One row per distinct write that has a transaction id.
+    """
     exports = Exports(spark, data_dir)
     writes, plan_writes = exports.table("transaction_changes"), exports.table("plan_changes")
     return owners_at_commit(writes, exports.plans(), plan_writes)

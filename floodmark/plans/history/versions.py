@@ -48,20 +48,32 @@ def status_transitions(plans: DataFrame, writes: DataFrame) -> DataFrame:
 
 
 def plan_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store every version of each plan with its period of validity."""
+    """Store the plan dimension with its past: one row per plan and version.
+
+    A version opens when a write changes anything but the stamp, and is valid from that commit until
+    the next. The exported row has no start, and the current version no end.
+    """
     exports = Exports(spark, data_dir)
     history = plan_versions(exports.plans(), exports.table("plan_changes"))
     return Warehouse(spark, warehouse_dir).table("plan_history").replace(history)
 
 
 def user_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Store every version of each user with its period of validity."""
+    """Store the user dimension with its past: one row per user and version.
+
+    A version opens when a document changes the business id, a name, the occupation or the state.
+    The raw payload has no start, and the current version no end.
+    """
     exports = Exports(spark, data_dir)
     history = user_versions(exports.payloads(USERS), exports.json_table("user_changes"))
     return Warehouse(spark, warehouse_dir).table("user_history").replace(history)
 
 
 def plan_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How plans move between statuses from day to day."""
+    """Count status changes per day, to follow pausing, cancelling and completing.
+
+    One row per day of commit, old status and new status. Null is a status too, and a plan's first
+    state is not a change.
+    """
     exports = Exports(spark, data_dir)
     return status_transitions(exports.plans(), exports.table("plan_changes"))

@@ -113,6 +113,10 @@ def _amount_surprise() -> Column:
 
 
 def score_unusual_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score transactions against their customers' usual amounts, times and currencies."""
+    """Rank transactions by how far they depart from their customer's habits.
+
+    A higher ``score`` is more unusual, and ``main_reason`` says whether amount, time of day or
+    currency contributed most.
+    """
     exports = Exports(spark, data_dir)
     return unusualness(exports.transactions(), exports.plans())

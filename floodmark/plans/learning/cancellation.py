@@ -90,7 +90,12 @@ def score(model: LogisticRegressionModel | None, signals: DataFrame) -> DataFram
 def predict_plan_cancellation(
     spark: SparkSession, data_dir: str, model_dir: str | None = None
 ) -> DataFrame:
-    """Train and store the model, then score the held-out and the active plans."""
+    """Estimate from its first 30 days how likely each active plan is to be cancelled.
+
+    A logistic regression learns from cancelled and completed plans and is stored in ``model_dir``.
+    The held-out quarter of those plans is scored too, with its true label, so that accuracy can be
+    measured.
+    """
     exports = Exports(spark, data_dir)
     signals = materialize(early_signals(exports.plans(), exports.transactions()), "signals").rows
     model = train(signals, model_dir or scratch_path(spark, "cancellation-model"))

@@ -67,7 +67,11 @@ def forecast(transactions: DataFrame, first_day: date, days: int = HORIZON_DAYS)
 def forecast_daily_deposits(
     spark: SparkSession, data_dir: str, first_day: date = EXPORT_DATE - timedelta(HORIZON_DAYS)
 ) -> DataFrame:
-    """Forecast four weeks from ``first_day`` and set what actually happened beside it."""
+    """Backtest a four-week forecast of how many deposits each currency gets a day.
+
+    Only deposits before ``first_day`` are learned from. Every forecast day has the actual count
+    beside it.
+    """
     transactions = Exports(spark, data_dir).transactions()
     actual = daily_deposits(transactions.where(F.col("txn_timestamp") >= F.lit(first_day)))
     return (

@@ -54,6 +54,10 @@ def assign_segments(habits: DataFrame, segments: int = 5, seed: int = 7) -> Data
 
 
 def segment_savers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every customer into one of five segments."""
+    """Sort customers into five kinds of saver, for targeting and planning.
+
+    They are clustered by their numbers of live plans, buys, sells and active months. A segment's
+    number has no meaning of its own.
+    """
     exports = Exports(spark, data_dir)
     return assign_segments(saving_habits(exports.plans(), exports.transactions()))

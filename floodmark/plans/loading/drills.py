@@ -35,7 +35,11 @@ class PlannedFailure(Exception):
 def rerun_without_changes(
     spark: SparkSession, data_dir: str, run_time: datetime = EXPORT_TIME
 ) -> DataFrame:
-    """Load the same sources on two days running; the second run should write nothing."""
+    """Prove that a needless second run is harmless.
+
+    The same sources are loaded on two days running. Per run and dataset, ``wrote`` tells whether
+    the raw table got a new version, which on the second day it should not.
+    """
     exports = Exports(spark, data_dir)
     warehouse, sources = working_copy(exports, LOAD_ORDER), Sources.exported(exports)
     rows = []
@@ -58,7 +62,11 @@ def resume_interrupted_load(
     run_time: datetime = EXPORT_TIME,
     fail_at: Dataset = TRANSACTIONS,
 ) -> DataFrame:
-    """Fail a load between staging and merging one dataset, and start it again an hour later."""
+    """Prove that a failed run only needs to be started again.
+
+    The first attempt is made to fail after ``fail_at`` is staged but before it is merged; the
+    second begins an hour later. After each, all raw tables are read as any reader would find them.
+    """
 
     def fail(dataset: Dataset, _batch: DataFrame) -> None:
         if dataset == fail_at:
@@ -134,7 +142,12 @@ def missed_per_run(versions: DataFrame, upserts: Sequence[DataFrame]) -> Row:
 def replay_scheduled_loads(
     spark: SparkSession, data_dir: str, runs: Sequence[datetime] = WEEKLY_RUNS
 ) -> DataFrame:
-    """Load a changing source at each of ``runs`` and once more; count what is loaded and missed."""
+    """Try a load schedule against the recorded feed, to see what it would have missed.
+
+    Transactions are loaded at each of ``runs`` and once more at the end, from the source as it then
+    stood. ``missed`` counts the rows that a run could see but that are afterwards not stored with
+    their stamp.
+    """
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [TRANSACTIONS]).raw(TRANSACTIONS)
     versions = versions_by_run(exports.transactions(), exports.table("transaction_changes"), runs)

@@ -56,7 +56,11 @@ def ingest(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 def ingest_transaction_files(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the latest valid version of each transaction in the extracts."""
+    """Turn unvalidated extracts into a typed table with one row per transaction.
+
+    Bad lines go to the quarantine. Of the good lines of an id the newest wins; ``file_name`` says
+    where it came from and ``line_count`` how many there were.
+    """
     lines = Exports(spark, data_dir).json_table("transaction_lines")
     return ingest(Warehouse(spark, warehouse_dir), lines)
 
@@ -64,6 +68,10 @@ def ingest_transaction_files(
 def quarantine_transaction_lines(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store and list the lines that cannot be taken in, with a reason for their sender."""
+    """Keep and list the extract lines that fail validation, so that they can be sent back.
+
+    Each line is unchanged and has the first reason that applies: it is no JSON object, has no id,
+    or has an amount, rate or time that does not convert.
+    """
     lines = Exports(spark, data_dir).json_table("transaction_lines")
     return quarantine(Warehouse(spark, warehouse_dir), validate_transactions(lines))

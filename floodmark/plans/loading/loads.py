@@ -106,7 +106,11 @@ def load_all_sources(
     warehouse_dir: str | None = None,
     run_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """Load all three sources and report each one's watermarks and counts."""
+    """The nightly run: bring all three raw tables up to date and report on each.
+
+    One row per dataset, in load order, with the watermark on either side of the run and how many
+    distinct keys were new or replaced. Each table commits by itself.
+    """
     exports = Exports(spark, data_dir)
     warehouse = working_copy(exports, LOAD_ORDER, warehouse_dir)
     return report_table(spark, load_all(warehouse, Sources.exported(exports), run_time))
@@ -119,7 +123,12 @@ def load_user_documents(
     run_time: datetime = EXPORT_TIME,
     lines: DataFrame | None = None,
 ) -> DataFrame:
-    """Load new and changed user documents, from ``lines`` if given, and return the raw table."""
+    """Take changed user documents into their raw table, and show that table.
+
+    The documents come from ``lines`` if given, else from the export. Of several versions of an id
+    the newest stamp wins, then the later line. The result has each stored user's modelled fields
+    and how many fields the payload holds in all.
+    """
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [USERS], warehouse_dir).raw(USERS)
     load_documents(raw, exports.user_documents() if lines is None else lines, run_time)
@@ -129,7 +138,11 @@ def load_user_documents(
 def load_savings_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load new and changed transactions and return the raw table in the source's types."""
+    """Take changed transactions into their raw table, and show that table.
+
+    The result reads every stored payload back in the source's own types, so any loss of digits,
+    microseconds or nulls on the way in would show.
+    """
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [TRANSACTIONS], warehouse_dir).raw(TRANSACTIONS)
     load_table(raw, exports.transactions())
@@ -139,7 +152,10 @@ def load_savings_transactions(
 def load_savings_plans(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Load new and changed plans and return the raw table in the source's types."""
+    """Take changed plans into their raw table, and show that table.
+
+    The result reads every stored payload back in the source's own types, with its number of fields.
+    """
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [PLANS], warehouse_dir).raw(PLANS)
     load_table(raw, exports.plans())
@@ -152,7 +168,11 @@ def load_into_empty_warehouse(
     warehouse_dir: str | None = None,
     run_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """The first run: create the raw tables, load every source in full, and list what is stored."""
+    """Fill a new warehouse from nothing, and list the key and stamp of all it then holds.
+
+    This is the ordinary load: an empty raw table has the epoch as its watermark, so every record
+    with a usable stamp is due.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     load_all(warehouse, Sources.exported(Exports(spark, data_dir)), run_time)
 
@@ -170,7 +190,11 @@ def load_with_lookback(
     warehouse_dir: str | None = None,
     lookback: timedelta = timedelta(days=7),
 ) -> DataFrame:
-    """Load transactions from ``lookback`` before the watermark, and show what that recovered."""
+    """Load transactions with an overlap, to pick up rows that were committed after their stamp.
+
+    One row per transaction read, saying whether it was inserted, changed or unchanged.
+    ``recovered`` marks the real changes that a load without ``lookback`` would have passed over.
+    """
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [TRANSACTIONS], warehouse_dir).raw(TRANSACTIONS)
     version = raw.table.version()

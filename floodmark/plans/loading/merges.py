@@ -24,7 +24,12 @@ def with_merge_actions(raw: RawTable, since_version: int) -> DataFrame:
 def merge_transaction_batch(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the newest write of each transaction, setting writes without a key aside."""
+    """Apply the whole transaction feed to the raw table in one upsert.
+
+    Per id the write with the newest stamp, then the greatest ``change_id``, replaces the payload
+    even if that is newer. Writes without an id are set aside. Every stored transaction is returned
+    with what the merge did to it.
+    """
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [TRANSACTIONS], warehouse_dir).raw(TRANSACTIONS)
     version = raw.table.version()
@@ -35,7 +40,11 @@ def merge_transaction_batch(
 def merge_user_batch(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the newest document of each user whole, setting unusable documents aside."""
+    """Apply the whole user feed to the raw table in one upsert.
+
+    A document may lack a stamp here, and then ranks lowest; one that is broken, has no id or has an
+    unreadable stamp is set aside. Every stored user is returned with what the merge did to it.
+    """
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [USERS], warehouse_dir).raw(USERS)
     version = raw.table.version()

@@ -75,7 +75,12 @@ def backfill_document_stamps(
     warehouse_dir: str | None = None,
     run_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """Store a copy of the user export in which no document lacks a stamp, and list its stamps."""
+    """Store a copy of the user export in which unstamped documents carry the run time.
+
+    Without a stamp a document is invisible to any reader that goes by watermark. One row per line
+    that has an id, with the state its stamp was in; null and unreadable stamps are reported but
+    left as they are.
+    """
     copy = stamped_copy(Exports(spark, data_dir).user_documents(), USERS, run_time)
     stored = Warehouse(spark, warehouse_dir).table("stamped_user_documents").replace(copy)
     names = {"record_key": "user_id", "stamp": "last_updated_at"}
@@ -88,7 +93,11 @@ def propagate_hard_deletes(
     warehouse_dir: str | None = None,
     run_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """Mark raw plans and transactions as deleted once their source no longer has them."""
+    """Soft-delete the raw plans and transactions that have vanished from their source.
+
+    An upsert never hears of removals, so such rows would count as live for ever. One row per
+    vanished key; ``newly_marked`` is false where ``deleted_at`` was already set.
+    """
     exports = Exports(spark, data_dir)
     warehouse = working_copy(exports, [PLANS, TRANSACTIONS], warehouse_dir)
     plans, transactions = in_parallel(
@@ -102,7 +111,11 @@ def propagate_hard_deletes(
 def repair_missed_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Reload the transactions that no incremental load will reach, and list them as now stored."""
+    """Reload the transactions that no incremental load will reach.
+
+    This acts on what ``find_missed_changes`` reports, except for removals. One row per repaired
+    transaction, as now stored, with the cause of the miss.
+    """
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [TRANSACTIONS], warehouse_dir).raw(TRANSACTIONS)
     version = raw.table.version()

@@ -113,26 +113,41 @@ def stg_savings_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_users(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Rebuild the user dimension: the current state of every user document."""
+    """Rebuild the user dimension, with one row per raw document.
+
+    ``user_id`` is the document's id and ``uid`` the business id that plans refer to, which may be
+    null or shared. The view ``stg_users`` is published on the way.
+    """
     return _builder(spark, data_dir, warehouse_dir).build_users()
 
 
 def dim_savings_plans(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the plan dimension: the current state of every plan, soft-deleted or not."""
+    """Rebuild the plan dimension, with one row per raw plan, soft-deleted or not.
+
+    Amounts have two decimals and times are as written. The view ``stg_savings_plans`` is published
+    on the way.
+    """
     return _builder(spark, data_dir, warehouse_dir).build_plans()
 
 
 def fct_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Rebuild the fact: every raw transaction, typed, with the owner of its plan."""
+    """Rebuild the plan dimension and then the fact, with one row per raw transaction.
+
+    ``user_id`` is the owner of the transaction's plan, and null where that plan is unknown.
+    """
     return _builder(spark, data_dir, warehouse_dir).build_fact()
 
 
 def build_marts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the three views, rebuild the three marts, and describe all six."""
+    """Publish the three views and rebuild the three marts.
+
+    The result describes all six as a reader finds them: columns, rows, soft-deleted rows and the
+    newest change.
+    """
     builder = _builder(spark, data_dir, warehouse_dir)
     builder.build_all()
     return builder.describe()

@@ -60,7 +60,11 @@ def control_totals(exported: DataFrame) -> DataFrame:
 def export_fact_by_month(
     spark: SparkSession, data_dir: str, export_dir: str | None = None
 ) -> DataFrame:
-    """Write the fact month by month and return the control totals of the written folders."""
+    """Hand the fact to downstream readers in monthly folders.
+
+    The result is the manifest: counts, a control sum and the time range of each month, taken from
+    the files as written. Rows without a time go to the month ``unknown``.
+    """
     fact = Models(Exports(spark, data_dir)).fact
     export = MonthlyExport(spark, export_dir or scratch_path(spark, "export"))
     return export.publish(fact).drop("folder")

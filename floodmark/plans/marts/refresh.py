@@ -61,7 +61,11 @@ def refresh_warehouse(
     warehouse_dir: str | None = None,
     run_time: datetime = EXPORT_TIME,
 ) -> DataFrame:
-    """Load all three sources incrementally, rebuild the marts, and return the new fact."""
+    """Go from sources to marts in one run, and return the new fact.
+
+    All three sources are loaded incrementally, and the marts are rebuilt from the raw tables as
+    stored.
+    """
     exports = Exports(spark, data_dir)
     warehouse = working_copy(exports, LOAD_ORDER, warehouse_dir)
     load_all(warehouse, Sources.exported(exports), run_time)
@@ -71,7 +75,11 @@ def refresh_warehouse(
 def refresh_fact_incrementally(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the fact, load transactions and plans, and upsert only the fact rows that change."""
+    """Load transactions and plans, and write only the fact rows that this changes.
+
+    The fact is first built if the warehouse has none. The rows written are returned with their
+    ``change_kind``; afterwards the stored fact equals a full rebuild.
+    """
     exports = Exports(spark, data_dir)
     warehouse = working_copy(exports, [TRANSACTIONS, PLANS], warehouse_dir)
     refresh_fact(warehouse)

@@ -34,5 +34,9 @@ def wide_transactions(models: Models) -> DataFrame:
 
 
 def transactions_with_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction with its plan's product and status and its owner's details."""
+    """One wide row per transaction, so that analysts need not find the join keys themselves.
+
+    It adds the plan's product and status and the owner's id, occupation and state. ``is_live`` is
+    false if the transaction or its plan is soft-deleted.
+    """
     return wide_transactions(Models(Exports(spark, data_dir)))

@@ -59,10 +59,19 @@ def user_groups(payloads: DataFrame) -> DataFrame:
 
 
 def find_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments that were posted again within a minute under another id."""
+    """Flag live payments that repeat another within a minute under an id of their own.
+
+    Payments repeat if plan, amount, currency and side agree. In a run of them every one but the
+    first is listed, with the one before it.
+    """
     return double_postings(Exports(spark, data_dir).transactions())
 
 
 def link_duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group users who share a business id, email or phone, directly or through a chain."""
+    """Find the user documents that probably describe one person.
+
+    Documents are linked by an equal business id, email or phone, ignoring padding and the case of
+    an email, and links are followed to any length. Every user gets the least id and the size of
+    their group.
+    """
     return user_groups(Exports(spark, data_dir).payloads(USERS))

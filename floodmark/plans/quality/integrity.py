@@ -15,7 +15,11 @@ from floodmark.sources.exports import Exports
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Null and repeated keys in the user export and in the plan and transaction feeds."""
+    """Report keys that would make a merge ambiguous, before it runs.
+
+    Looks at the user export and at the plan and transaction feeds. One row per input and null or
+    repeated key; a line without a readable id counts under the null key.
+    """
     exports = Exports(spark, data_dir)
     documents = identify_documents(exports.user_documents(), USERS)
     violations = {
@@ -27,7 +31,11 @@ def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source transactions whose plan is missing, and source plans whose owner is missing."""
+    """Report source rows that point at a plan or an owner who is not there.
+
+    The sources are exported one by one, so nothing guarantees these links. A null link is no fault,
+    and ids must match exactly.
+    """
 
     def orphans(dataset: Dataset, rows: DataFrame, column: str, parents: DataFrame) -> DataFrame:
         return dangling(rows, column, parents).select(
@@ -74,12 +82,19 @@ def mart_check_results(models: Models) -> DataFrame:
 
 
 def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test the marts for missing values, repeated keys and broken relationships."""
+    """Run the marts' data tests: one row per test, with the rows checked and failed.
+
+    The tests cover each mart's key, null and shared business ids, and the links from fact to plan
+    to user.
+    """
     return mart_check_results(Models(Exports(spark, data_dir)))
 
 
 def profile_mart_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nulls, distinct values, the commonest value's count, blanks and lengths per mart column."""
+    """Describe the values of every mart column, to spot what is empty, skewed or oversized.
+
+    All figures are exact. Blanks and lengths are given for text columns only.
+    """
     models = Models(Exports(spark, data_dir))
     profiles = {
         "dim_users": profile_columns(models.users),

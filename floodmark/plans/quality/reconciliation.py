@@ -83,21 +83,33 @@ def daily_control_totals(source: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def find_missed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Transactions that are wrong in the raw table and that the next load will not repair."""
+    """Explain why transactions are wrong in the raw table and will stay so.
+
+    Rows that the next load will take are left out. The ``cause`` of each other difference is a
+    removal, an unusable stamp, a late insert or update, or an edit that did not move the stamp.
+    """
     exports = Exports(spark, data_dir)
     raw = read_fields(exports.payloads(TRANSACTIONS), TRANSACTION_FIELDS)
     return missed_changes(exports.transactions(), raw, "txn_id", exports.watermark(TRANSACTIONS))
 
 
 def reconcile_plan_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Source plans against their raw payloads, column by column."""
+    """List each plan whose raw payload is missing, left over or out of date.
+
+    Values are compared by meaning, so another offset or a number in quotes is no difference.
+    ``next_load_fixes`` tells plain backlog from real loss.
+    """
     exports = Exports(spark, data_dir)
     raw = read_fields(exports.payloads(PLANS), PLAN_FIELDS)
     return field_differences(exports.plans(), raw, "plan_id", exports.watermark(PLANS))
 
 
 def reconcile_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals of source and raw transactions per day and currency."""
+    """Check that source and raw transactions add up alike on every day and in every currency.
+
+    Soft-deleted rows are left out, days are UTC, and amounts are summed unrounded whatever their
+    side.
+    """
     exports = Exports(spark, data_dir)
     raw = read_fields(exports.payloads(TRANSACTIONS), TRANSACTION_FIELDS)
     return daily_control_totals(exports.transactions(), raw)

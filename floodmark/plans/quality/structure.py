@@ -35,7 +35,11 @@ def schema_drift(lines: DataFrame, column: str, payloads: DataFrame) -> DataFram
 
 
 def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fields and types of incoming users and transactions against those of the raw tables."""
+    """Warn of fields and JSON types that arrive now but that the raw tables have not seen.
+
+    One row per dataset, top-level field and type, counted on both sides. ``drift`` also marks what
+    only the raw table still has.
+    """
     exports = Exports(spark, data_dir)
     lines = exports.json_table("transaction_lines")
     drifts = {
@@ -46,7 +50,10 @@ def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flatten_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every value in the raw user documents, however deeply nested, with its path and type."""
+    """Make the unmodelled parts of user documents queryable, as one row per leaf value.
+
+    Paths are JSON Pointers, and wrappers such as ``$oid`` are ordinary objects.
+    """
     payloads, document = Exports(spark, data_dir).payloads(USERS), F.col("document")
     users = computed_once(payloads, document=F.parse_json("data"))
     users = users.withColumn("user_id", member(document, USERS.key).cast("string"))

@@ -78,7 +78,11 @@ def offset_audit(payloads: DataFrame, field: str) -> DataFrame:
 
 
 def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each raw table lags its source, and how many records no load can reach."""
+    """Say what is waiting to be loaded, without loading it.
+
+    One row per dataset: how far its newest source stamp is past the watermark, how many records are
+    pending, and how many have a stamp that no load can select.
+    """
     exports = Exports(spark, data_dir)
     documents = inspect_documents(exports.user_documents(), USERS).where(present("record_key"))
     stamps = {
@@ -92,7 +96,11 @@ def load_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_write_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late the writes of both feeds are committed, to choose a lookback for the loads."""
+    """Show how far commits trail their stamps, which is what a lookback has to cover.
+
+    One row per feed and class of delay, with its share of the feed's distinct writes and its
+    longest delay.
+    """
     exports = Exports(spark, data_dir)
     feeds = {
         name: exports.table(name).select("change_id", "updated_at", "committed_at")
@@ -102,5 +110,9 @@ def late_write_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_timestamp_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the marts' wall-clock transaction times depart from the true instants."""
+    """Count the transactions that the marts put on another day or month than UTC would.
+
+    The marts drop a time's offset instead of applying it. One row per offset found in the raw
+    table.
+    """
     return offset_audit(Exports(spark, data_dir).payloads(TRANSACTIONS), "txn_timestamp")

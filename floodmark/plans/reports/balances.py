@@ -129,23 +129,38 @@ def _match(overlap: Column) -> list[Column | str]:
 
 
 def plan_balances(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current balance of every plan in each currency, with its owner."""
+    """What every live plan holds now, per currency: buys less sells.
+
+    Soft-deleted transactions and sides other than buy and sell do not count. A plan on which
+    nothing has moved is listed once, with zeros.
+    """
     exports = Exports(spark, data_dir)
     return current_balances(exports.plans(), exports.transactions())
 
 
 def running_plan_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account statements: the plan's balance after each of its transactions."""
+    """A statement per plan and currency: every buy and sell with the balance that it left.
+
+    Entries are numbered by time, then by id. The pooled plan's statement is computed in slices.
+    """
     return statements(Exports(spark, data_dir).transactions())
 
 
 def month_end_balances(
     spark: SparkSession, data_dir: str, reporting_date: date = EXPORT_DATE
 ) -> DataFrame:
-    """Each plan's balance at every month end, carried through months without transactions."""
+    """The closing balance of every plan and currency for each month, for trend reports.
+
+    An account's months run without gaps from its first movement until ``reporting_date``; a quiet
+    month repeats the balance before it.
+    """
     return monthly_balances(Exports(spark, data_dir).transactions(), reporting_date)
 
 
 def match_sells_to_buys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sell with the buys that it uses up, their holding times and both rates."""
+    """Pair sells with the buys they draw on, oldest first, as the basis for gains and holding times.
+
+    One row per pair that shares an amount. A sell may draw on later buys, which shows as a negative
+    holding time, and what stays uncovered is not listed.
+    """
     return fifo_matches(Exports(spark, data_dir).transactions())

@@ -133,22 +133,36 @@ def velocity(
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user with the number of their plans and transactions."""
+    """An overview of every user: plans held, transactions made, and when.
+
+    Soft-deleted plans and transactions are not counted, but live transactions on a soft-deleted
+    plan are.
+    """
     return user_summaries(Models(Exports(spark, data_dir)))
 
 
 def top_savers_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten customers with the greatest net savings in each state and currency."""
+    """A top ten of customers by buys less sells, for each state and currency.
+
+    Ties go to the smaller business id. Customers without a known state are left out.
+    """
     return top_savers(Models(Exports(spark, data_dir)))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers of each monthly cohort keep paying in."""
+    """Follow customers from the month of their first deposit, to see who keeps saving.
+
+    One row per cohort and later month in which any member deposited, with the share that did.
+    """
     exports = Exports(spark, data_dir)
     return retention(exports.transactions(), exports.plans())
 
 
 def customer_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much each transaction's owner moved in the 24 hours up to it, for limit monitoring."""
+    """Trailing 24-hour count and volume at every transaction, to check limits against.
+
+    They cover the owner's live transactions in that currency on all plans, in absolute amounts.
+    Transactions of the same instant count for each other; one exactly 24 hours older does not.
+    """
     exports = Exports(spark, data_dir)
     return velocity(exports.transactions(), exports.plans())

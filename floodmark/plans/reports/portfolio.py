@@ -122,7 +122,12 @@ def idle_plans(
 def contribution_adherence(
     spark: SparkSession, data_dir: str, reporting_date: date = EXPORT_DATE
 ) -> DataFrame:
-    """Each plan's schedule against the deposits actually made."""
+    """Check whether daily, weekly and monthly plans are paid into as agreed.
+
+    A period is due once it has run out, within the plan's term and by ``reporting_date``, and paid
+    if a deposit falls in it. One row per live plan with such a schedule, with the start of its
+    first unpaid period.
+    """
     exports = Exports(spark, data_dir)
     return adherence(exports.plans(), exports.transactions(), reporting_date)
 
@@ -130,13 +135,21 @@ def contribution_adherence(
 def open_plans_per_day(
     spark: SparkSession, data_dir: str, reporting_date: date = EXPORT_DATE
 ) -> DataFrame:
-    """How many plans are in their term on each day before the reporting date, per product."""
+    """The size of the book over time: plans running, starting and ending per day and product.
+
+    A live plan runs from its start date through its end date, if it has one, whatever its status.
+    Days go up to the one before ``reporting_date``.
+    """
     return open_plans(Exports(spark, data_dir).plans(), reporting_date - timedelta(days=1))
 
 
 def dormant_plans(
     spark: SparkSession, data_dir: str, reporting_date: date = EXPORT_DATE
 ) -> DataFrame:
-    """Active plans on which nothing has moved for 90 days."""
+    """List the active plans that have lain idle for 90 days or more, for follow-up.
+
+    Idleness counts from the last live transaction before ``reporting_date``, or from the start date
+    if there was none.
+    """
     exports = Exports(spark, data_dir)
     return idle_plans(exports.plans(), exports.transactions(), reporting_date)

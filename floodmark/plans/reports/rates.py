@@ -52,10 +52,18 @@ def filled_rates(transactions: DataFrame) -> DataFrame:
 
 
 def daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A daily rate table per currency."""
+    """Derive each currency's rate per day from the transactions themselves.
+
+    Live transactions with a positive rate count. The weighted rate goes by absolute amounts, and is
+    null on a day when those are all zero or null.
+    """
     return rate_bars(Exports(spark, data_dir).transactions())
 
 
 def fill_missing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each transaction without a usable rate the last rate seen for its currency."""
+    """Propose a rate for live transactions whose own is null, zero or negative.
+
+    It is the latest positive rate in the same currency up to that moment, on any plan. Its
+    transaction and age are given so that stale rates can be refused.
+    """
     return filled_rates(Exports(spark, data_dir).transactions())

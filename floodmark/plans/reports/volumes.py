@@ -56,10 +56,18 @@ def volume_with_subtotals(models: Models) -> DataFrame:
 
 
 def daily_transaction_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Money in, money out and active plans per day and currency."""
+    """Daily inflow and outflow per currency, with the number of plans that moved.
+
+    Soft-deleted transactions are left out. Those that are neither buy nor sell are counted apart
+    and add to no sum.
+    """
     return daily_volume(Exports(spark, data_dir).transactions())
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume and distinct customers by currency, product and state, with subtotals."""
+    """Totals per currency, broken down by product, by the owner's state, and by both.
+
+    ``grouped_by`` names a row's level, which tells a subtotal from a group whose product or state
+    is null. Customers are counted exactly at each level.
+    """
     return volume_with_subtotals(Models(Exports(spark, data_dir)))

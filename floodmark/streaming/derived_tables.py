@@ -73,25 +73,25 @@ class BalanceSink:
     def start_from(self, transactions: DataFrame) -> "BalanceSink":
         """Create the tables that do not exist yet from an export."""
         self.states.fill_if_missing(self._contributions(_before_all_writes(transactions)))
-        self.balances.fill_if_missing(self._summed(self._postings(self.states.read(), 1)))
+        balances = self._summed(self._postings(self.states.read(), 1))
+        self.balances.fill_if_missing(balances, states=self.states.version())
         return self
 
     def apply(self, batch: DataFrame) -> None:
-        """Post the batch to the balances, and only then store its states.
+        """Store the newer states, then post all that the balances have not seen yet.
 
-        The balances note which version of the states they moved on from. If a failure falls between
-        the two commits, the repeated batch finds that note and is not posted again.
+        The balances note the version of the states that they show. So a failure between the two
+        commits is made good by the next batch, and nothing is posted twice.
         """
-        version, states = self.states.version(), self.states.read()
         writes = self._contributions(writes_of(batch, *self.feeds).where(present("txn_id")))
-        newer = self.states.stage(newer_than(writes, states, ["txn_id"], COMMIT_ORDER))
-        if newer.count and self.balances.commit().notes.get("posted_from") != version:
-            taken_back = self._postings(with_keys(states, newer.rows, ["txn_id"]), -1)
-            postings = self._summed(self._postings(newer.rows, 1).union(taken_back))
-            postings = materialize(postings, "postings").rows
-            touched = with_keys(self.balances.read(), postings, ACCOUNT)
-            self.balances.upsert(self._summed(touched.union(postings)), posted_from=version)
-        self.states.upsert(newer)
+        self.states.upsert(newer_than(writes, self.states.read(), ["txn_id"], COMMIT_ORDER))
+
+        shown = self.balances.commit().notes["states"]
+        newer = self.states.upserted_since(shown)
+        taken_back = self._postings(with_keys(self.states.read(shown), newer, ["txn_id"]), -1)
+        postings = materialize(self._summed(self._postings(newer, 1).union(taken_back)), "postings").rows
+        touched = with_keys(self.balances.read(), postings, ACCOUNT)
+        self.balances.upsert(self._summed(touched.union(postings)), states=self.states.version())
 
     def read(self) -> DataFrame:
         return self.balances.read().where(F.col("movement_count") > 0)
@@ -163,7 +163,11 @@ class OrphanAlertSink:
 def stream_maintain_fact(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep the fact current from the transaction and plan feeds."""
+    """Keep a copy of the fact up to date from the transaction and plan feeds.
+
+    Each record takes its last write in commit order, however the writes arrive. The stored fact is
+    returned.
+    """
     exports = Exports(spark, data_dir)
     sink = FactSink(Warehouse(spark, warehouse_dir))
     return replay(exports, sink.start_from(exports.transactions(), exports.plans()))
@@ -172,7 +176,11 @@ def stream_maintain_fact(
 def stream_plan_balances(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Keep balances current while transactions are added, corrected, moved and soft-deleted."""
+    """Keep a running balance per plan and currency from the transaction feed.
+
+    A write may correct, move or soft-delete an earlier transaction. Accounts that are left without
+    any movement drop out.
+    """
     exports = Exports(spark, data_dir)
     sink = BalanceSink(Warehouse(spark, warehouse_dir))
     return replay(exports, sink.start_from(exports.transactions()))
@@ -181,7 +189,11 @@ def stream_plan_balances(
 def stream_orphan_alerts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Flag transaction writes whose plan is not committed within an hour of them."""
+    """Raise an alert for transaction writes that name a plan which does not exist in time.
+
+    A plan is in time if it is in the export, or is committed at most an hour after the write. The
+    alerts that still stand are returned.
+    """
     exports = Exports(spark, data_dir)
     sink = OrphanAlertSink(Warehouse(spark, warehouse_dir))
     return replay(exports, sink.start_from(exports.plans()))

@@ -103,14 +103,21 @@ class HourlyCountSink:
 def stream_archive_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Land the plan feed exactly once in an archive with one folder per day."""
+    """Keep a permanent record of plan writes, free of the copies that delivery adds.
+
+    The archive has one folder per day of commit and is only ever appended to. All of it is
+    returned.
+    """
     return replay(Exports(spark, data_dir), PlanArchiveSink(Warehouse(spark, warehouse_dir)))
 
 
 def stream_enrich_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Store the plan dimension, then add its owners to transaction writes as they arrive."""
+    """Journal every version of every transaction in the fact's form, owner included.
+
+    Owners come from the plan dimension, which is built first and is not updated by the stream.
+    """
     exports, warehouse = Exports(spark, data_dir), Warehouse(spark, warehouse_dir)
     MartBuilder(warehouse, exports).build_plans()
     return replay(exports, EnrichedTransactionSink(warehouse))
@@ -119,5 +126,9 @@ def stream_enrich_transactions(
 def stream_hourly_change_counts(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Monitor the transaction feed: writes, soft deletes, keyless and late writes per hour."""
+    """Watch the health of the transaction feed, hour by hour of the writes' stamps.
+
+    Counts distinct writes, and among them soft deletes, missing ids and commits more than an hour
+    late. An hour is never closed, so late writes still reach it.
+    """
     return replay(Exports(spark, data_dir), HourlyCountSink(Warehouse(spark, warehouse_dir)))

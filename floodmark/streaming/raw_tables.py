@@ -60,7 +60,11 @@ class RawUserSink:
 def stream_upsert_transactions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream the transaction feed into the raw table and return that table."""
+    """Stream the transaction feed into the raw table, and show that table.
+
+    The newest stamp wins whenever it arrives. On a tie a write beats the starting payload, and the
+    greater ``change_id`` beats the lesser.
+    """
     exports = Exports(spark, data_dir)
     return replay(exports, RawTransactionSink(working_copy(exports, [TRANSACTIONS], warehouse_dir)))
 
@@ -68,6 +72,10 @@ def stream_upsert_transactions(
 def stream_load_user_documents(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Stream the user feed into the raw table and return that table."""
+    """Stream the user feed into the raw table, and show that table.
+
+    Documents are stored whole and compete by stamp, as transactions do. Those without an id or with
+    a null or unreadable stamp are set aside.
+    """
     exports = Exports(spark, data_dir)
     return replay(exports, RawUserSink(working_copy(exports, [USERS], warehouse_dir)))

@@ -130,6 +130,12 @@ def test_from_sources_to_checked_marts_on_the_command_line(spark, database, ware
     assert main(["check", warehouse.path]) == 1
 
 
+def test_missing_marts_are_told_apart_from_failed_checks(warehouse, capsys):
+    with pytest.raises(SystemExit, match="2"):
+        main(["check", warehouse.path])
+    assert "There is no table" in capsys.readouterr().err
+
+
 def test_jobs_are_listed_and_run_by_name(spark, awkward_dir, tmp_path, capsys):
     main(["list"])
     assert "dormant_plans" in capsys.readouterr().out

@@ -87,6 +87,20 @@ def test_a_stream_resumes_where_it_stopped_and_redoes_a_failed_batch(spark, tmp_
     assert sink.batches == [[(1,)], [(2,)], [(2,)]]
 
 
+def test_balances_catch_up_after_a_crash_whatever_batch_comes_next(spark, warehouse, monkeypatch):
+    def deposit(number):
+        write = {"change_id": number, "committed_at": at("2025-07-01T00:00:00"), "txn_id": str(number)}
+        movement = {"plan_id": "p", "side": "buy", "amount": Decimal(number)}
+        return merge_feeds({"transaction_changes": frame(spark, "transaction_changes", write | movement)})
+
+    sink = derived_tables.BalanceSink(warehouse).start_from(frame(spark, "savings_transaction"))
+    with monkeypatch.context() as patch, pytest.raises(Crash):
+        patch.setattr(Table, "upsert", crash_after(Table.upsert))
+        sink.apply(deposit(1))
+    sink.apply(deposit(2))
+    assert tuples(sink.read()) == [("p", None, 2, Decimal(3))]
+
+
 def test_the_command_line_follows_a_landing_folder(spark, warehouse, tmp_path, capsys):
     movement = {"txn_id": "t", "plan_id": "p", "side": "buy", "amount": Decimal(5)}
     sink = derived_tables.BalanceSink(warehouse).start_from(frame(spark, "savings_transaction", movement))
