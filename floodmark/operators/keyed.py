@@ -33,11 +33,13 @@ def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> Data
     return _filter_by_key(rows, others, key, "left_anti")
 
 
-def flag_keys(rows: DataFrame, table: DataFrame, key: str, into: str) -> DataFrame:
-    """Add whether each row's key occurs in ``table``, which has unique keys and is far larger.
+def needed_by(table: DataFrame, batch: DataFrame, *key: str) -> DataFrame:
+    """The rows of a large table that a batch refers to, so that a join need not shuffle the rest."""
+    return with_keys(table, batch.select(*key).distinct(), key)
 
-    The table is first cut down to the keys of ``rows``, so that only ``rows`` need be moved.
-    """
+
+def flag_keys(rows: DataFrame, table: DataFrame, key: str, into: str) -> DataFrame:
+    """Add whether each row's key occurs in the far larger ``table``. Both have unique keys."""
     found = with_keys(table.select(key), rows, [key]).withColumn(into, F.lit(True))
     return lookup(rows, found, key).withColumn(into, F.col(into).isNotNull())
 
@@ -60,7 +62,7 @@ def newer_than(
 
     Of ``stored`` only the key and order are read, and only the rows with a rival are sorted.
     """
-    rivals = with_keys(stored.select(*key, *order), rows.select(*key).distinct(), key)
+    rivals = needed_by(stored.select(*key, *order), rows, *key)
     contest = rows.unionByName(rivals.withColumn("_stored", F.lit(True)), allowMissingColumns=True)
     winners = latest_per_key(contest, key, [*order, "_stored"])
     return winners.where(F.isnull("_stored")).drop("_stored")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from floodmark.datasets import EXPORT_TIME, LOAD_ORDER, PLANS, TRANSACTIONS, Dataset
 from floodmark.operators.incremental import load_table
-from floodmark.operators.keyed import flag_keys, without_keys
+from floodmark.operators.keyed import flag_keys, needed_by, without_keys
 from floodmark.plans.loading.loads import Sources, load_all, working_copy
 from floodmark.plans.marts.build import MartBuilder, mart_table, raw_versions
 from floodmark.plans.marts.models import handed_over, typed_plans, typed_transactions, with_owner
@@ -24,7 +24,8 @@ def fact_changes(fact: DataFrame, loaded: DataFrame, plans: Table, since_version
     These are the ``loaded`` transactions (inserted or updated), and the older transactions of plans
     that have changed hands since the given version of the plan dimension (owner_changed).
     """
-    owned = with_owner(flag_keys(loaded, fact, "txn_id", into="_is_known"), plans.read())
+    flagged = flag_keys(loaded, fact, "txn_id", into="_is_known")
+    owned = with_owner(flagged, needed_by(plans.read(), loaded, "plan_id"))
     kind = F.when(F.col("_is_known"), "updated").otherwise("inserted")
     older = without_keys(handed_over(fact, plans, since_version), loaded, ["txn_id"])
     return owned.select(*fact.columns, kind.alias("change_kind")).union(

@@ -3,7 +3,7 @@
 Spark writes rows to a new folder under ``data``. They count only once a small numbered file under
 ``commits`` names that folder, so a failed write changes nothing and readers are never disturbed.
 An upsert writes just its batch, which a read lays over the last full write with an anti-join.
-If the full write is bucketed by the key, that join and every merge leave it unshuffled.
+A large table is bucketed by its key, so that this join and every merge leave it unshuffled.
 A table has one writer at a time.
 """
 
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floodmark.operators.keyed import latest_per_key, overlay
-from floodmark.session import as_struct, small_frame
+from floodmark.session import as_struct, shuffle_partitions, small_frame
 from floodmark.storage.files import Folder
 from floodmark.storage.layout import Layout
 from floodmark.storage.scratch import Written, write_new
 
-# The session setting for the number of buckets of a keyed table's full writes; 0 means none.
+# A table of this size is rewritten once, at its first upsert, with a bucket per shuffle partition.
+LARGE_TABLE_BYTES = 4 * 2**30
+# The session setting that instead gives every full write so many buckets; 0 means none.
 BUCKETS_SETTING = "spark.floodmark.buckets"
 # Upserted batches are folded together once there are more than this many.
 MAX_BATCHES = 8
@@ -111,11 +113,11 @@ class Table:
     def stage(self, rows: DataFrame, **measures: Column) -> Written:
         """Write rows that no reader sees until they are passed to ``replace`` or ``upsert``."""
         is_first = not (self.exists() and self.commit().base)
-        return self._write(rows, is_first, **measures)
+        return self._write(rows, self._buckets_for() if is_first else 0, **measures)
 
     def replace(self, rows: DataFrame | Written, **notes: Any) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        staged = rows if isinstance(rows, Written) else self._write(rows, True)
+        staged = rows if isinstance(rows, Written) else self._write(rows, self._buckets_for())
         schema = staged.rows.schema.jsonValue()
         commit = Commit(self.version() + 1, "replace", schema, self.key, notes=notes)
         self._publish(_based_on(commit, staged))
@@ -133,21 +135,23 @@ class Table:
             self._publish(_based_on(commit, staged))
         else:
             self._publish(replace(commit, batches=[*last.batches, _name(staged)]))
-        if len(last.batches) >= MAX_BATCHES:
-            self.compact()
+            if not last.buckets and self._buckets_for(last.base):
+                self.compact(in_full=True)
+            elif len(last.batches) >= MAX_BATCHES:
+                self.compact()
 
-    def compact(self) -> None:
+    def compact(self, in_full: bool = False) -> None:
         """Fold the upserted batches together, or into the full write once they are large."""
         last = self.commit()
         if not last.batches:
             return
-        base_size, *batch_sizes = (self._folder.size_of(f"data/{name}") for name in last.folders)
         commit = replace(last, version=last.version + 1, action="compact")
-        if sum(batch_sizes) < REWRITE_SHARE * base_size:
-            folded = self._write(self._newest(last, last.batches), False)
-            self._publish(replace(commit, batches=[_name(folded)]))
+        if in_full or self._size_of(*last.batches) >= REWRITE_SHARE * self._size_of(last.base):
+            rewritten = self._write(self.read(), self._buckets_for(*last.folders))
+            self._publish(_based_on(commit, rewritten))
         else:
-            self._publish(_based_on(commit, self._write(self.read(), True)))
+            folded = self._write(self._newest(last, last.batches), 0)
+            self._publish(replace(commit, batches=[_name(folded)]))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed writes, for a retention job to look at."""
@@ -159,10 +163,18 @@ class Table:
         later = map(self.commit, range(version + 1, self.version() + 1))
         return [commit for commit in later if commit.action == action]
 
-    def _write(self, rows: DataFrame, in_full: bool, /, **measures: Column) -> Written:
-        # Buckets would not serve the null-safe joins on a key of several columns.
-        wants_buckets = in_full and len(self.key) == 1
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, "0")) if wants_buckets else 0
+    def _size_of(self, *names: str) -> int:
+        return sum(self._folder.size_of(f"data/{name}") for name in names)
+
+    def _buckets_for(self, *names: str) -> int:
+        """The buckets for a full write, of the rows in the named folders if those are known."""
+        if len(self.key) != 1:
+            # Buckets would not serve the null-safe joins on a key of several columns.
+            return 0
+        by_size = shuffle_partitions(self.spark) if self._size_of(*names) >= LARGE_TABLE_BYTES else 0
+        return int(self.spark.conf.get(BUCKETS_SETTING, str(by_size)))
+
+    def _write(self, rows: DataFrame, buckets: int, /, **measures: Column) -> Written:
         path = self._folder / f"data/{uuid4().hex}"
         return write_new(rows, path, Layout(self.key, buckets), **measures)
 

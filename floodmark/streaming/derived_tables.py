@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floodmark.datasets import COMMIT_ORDER, TRANSACTION_COLUMNS
 from floodmark.functions.columns import present
 from floodmark.functions.money import is_movement, signed_amount, total
-from floodmark.operators.keyed import latest_per_key, lookup, newer_than, with_keys
+from floodmark.operators.keyed import latest_per_key, lookup, needed_by, newer_than, with_keys
 from floodmark.plans.marts.models import handed_over, in_model_types, with_owner
 from floodmark.plans.reports.balances import ACCOUNT
 from floodmark.sources.exports import Exports
@@ -36,7 +36,7 @@ class FactSink:
         """Create the tables that do not exist yet from an export."""
         owners = _before_all_writes(plans.select("plan_id", "customer_uid"))
         self.owners.fill_if_missing(owners)
-        fact = self._as_fact(_before_all_writes(transactions))
+        fact = self._as_fact(_before_all_writes(transactions), self.owners.read())
         self.fact.fill_if_missing(fact, owners=self.owners.version())
         return self
 
@@ -48,7 +48,8 @@ class FactSink:
 
         fact = self.fact.read()
         writes = writes_of(batch, "transaction_changes").where(present("txn_id"))
-        written = self._as_fact(newer_than(writes, fact, ["txn_id"], COMMIT_ORDER))
+        owners = needed_by(self.owners.read(), writes, "plan_id")
+        written = self._as_fact(newer_than(writes, fact, ["txn_id"], COMMIT_ORDER), owners)
         moved = handed_over(fact, self.owners, self.fact.commit().notes["owners"])
         changes = latest_per_key(written.unionByName(moved), ["txn_id"], COMMIT_ORDER)
         self.fact.upsert(changes, owners=self.owners.version())
@@ -56,9 +57,10 @@ class FactSink:
     def read(self) -> DataFrame:
         return self.fact.read().drop(*COMMIT_ORDER)
 
-    def _as_fact(self, transactions: DataFrame) -> DataFrame:
+    @staticmethod
+    def _as_fact(transactions: DataFrame, owners: DataFrame) -> DataFrame:
         typed = in_model_types(transactions.select(*TRANSACTION_COLUMNS, *COMMIT_ORDER))
-        return with_owner(typed, self.owners.read())
+        return with_owner(typed, owners)
 
 
 class BalanceSink:
@@ -140,22 +142,22 @@ class OrphanAlertSink:
     def apply(self, batch: DataFrame) -> None:
         plan_writes = writes_of(batch, "plan_changes").where(present("plan_id"))
         first_writes = plan_writes.groupBy("plan_id").agg(F.min("committed_at").alias("committed_at"))
-        earlier = self._unknown_at(first_writes, F.col("committed_at")).where("is_open")
+        earlier = self._unknown_at(first_writes, F.col("committed_at"), batch).where("is_open")
         self.plans.upsert(earlier.select("plan_id", F.col("committed_at").alias("known_since")))
 
         arrived = writes_of(batch, "transaction_changes").where(present("plan_id"))
         arrived = arrived.select(*self.columns).distinct().withColumn("was_open", F.lit(False))
         waiting = with_keys(self.read(), first_writes, ["plan_id"]).withColumn("was_open", F.lit(True))
-        decided = self._unknown_at(arrived.union(waiting), F.col("committed_at") + self.grace)
+        decided = self._unknown_at(arrived.union(waiting), F.col("committed_at") + self.grace, batch)
         changed = decided.where(F.col("is_open") != F.col("was_open"))
         self.alerts.upsert(changed.select(*self.columns, "is_open"))
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("is_open").select(*self.columns)
 
-    def _unknown_at(self, rows: DataFrame, moment: Column) -> DataFrame:
-        """Add ``is_open``: whether the row's plan had not been committed by ``moment``."""
-        plans = self.plans.read().withColumn("is_stored", F.lit(True))
+    def _unknown_at(self, rows: DataFrame, moment: Column, batch: DataFrame) -> DataFrame:
+        """Add ``is_open``: whether the row's plan, one named in ``batch``, was unknown at ``moment``."""
+        plans = needed_by(self.plans.read(), batch, "plan_id").withColumn("is_stored", F.lit(True))
         came_later = F.coalesce(F.col("known_since") > moment, F.lit(False))
         return lookup(rows, plans, "plan_id").withColumn("is_open", F.isnull("is_stored") | came_later)
 

@@ -4,6 +4,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from floodmark.operators.keyed import newer_than, without_keys
 from floodmark.storage.archive import DailyArchive, commit_days
 from floodmark.storage.files import Folder
 from floodmark.storage.scratch import materialize, scratch_path
@@ -52,6 +53,31 @@ def test_a_bucketed_table_is_read_without_shuffling_it(spark, table, set_conf):
     assert not [each for each in spark.catalog.listTables() if not each.isTemporary]
 
 
+def test_a_large_table_is_bucketed_once_at_its_first_upsert(spark, table, monkeypatch):
+    monkeypatch.setattr("floodmark.storage.table.LARGE_TABLE_BYTES", 100)
+    table.replace(frame(spark, PAIRS, (1, 0), (2, 0)))
+    assert table.commit().buckets == 0
+    table.upsert(frame(spark, PAIRS, (1, 1)))
+    bucketed = table.commit()
+    table.upsert(frame(spark, PAIRS, (3, 2)))
+    assert bucketed.buckets == 8 and table.commit().base == bucketed.base
+    assert tuples(table.read()) == [(1, 1), (2, 0), (3, 2)]
+    assert tuples(table.upserted_since(1)) == [(1, 1), (3, 2)]
+
+
+def test_looking_up_a_batch_does_not_shuffle_a_bucketed_table(spark, table, set_conf):
+    set_conf(BUCKETS_SETTING, 8)
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    table.replace(spark.range(1000).selectExpr("int(id) k", "0 v"))
+    table.upsert(frame(spark, PAIRS, (1, 1)))
+    batch = frame(spark, PAIRS, (1, 1), (2, 1))
+    for rows in (newer_than(batch, table.read(), ["k"], ["v"]), without_keys(table.read(), batch, ["k"])):
+        plan = final_plan(rows).splitlines()
+        scan = next(number for number, line in enumerate(plan) if "Bucketed: true" in line)
+        joins = [number for number in range(scan) if "SortMergeJoin" in plan[number]]
+        assert "Exchange" not in "".join(plan[joins[-2] : scan])
+
+
 def test_failed_and_staged_writes_stay_invisible(spark, table):
     table.replace(frame(spark, PAIRS, (1, 1)))
     table.stage(frame(spark, PAIRS, (1, 2)))
