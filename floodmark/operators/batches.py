@@ -4,6 +4,8 @@ A batch has the columns of a raw record, plus ``position``, which breaks ties be
 of a key, and ``problem``, which says why a record is refused and is null for all others.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -13,6 +15,8 @@ from floodmark.functions.columns import quoted
 from floodmark.functions.payloads import pack
 from floodmark.functions.times import instant
 from floodmark.operators.documents import normalized
+from floodmark.session import in_parallel
+from floodmark.storage.scratch import Written
 from floodmark.storage.warehouse import RawTable
 
 
@@ -69,12 +73,20 @@ def is_accepted() -> Column:
     return F.col("problem").isNull()
 
 
-def screen(raw: RawTable, batch: DataFrame) -> DataFrame | None:
-    """Set a batch's refused records aside, and return the accepted ones if there are any."""
+def stage_winners(
+    raw: RawTable, batch: DataFrame, winners: Callable[[DataFrame], DataFrame]
+) -> Written | None:
+    """Stage the ``winners`` among a batch's accepted records, while setting the others aside.
+
+    The batch is counted first, so that nothing is written for a kind of record that it lacks.
+    """
     accepted, refused = batch.agg(F.count_if(is_accepted()), F.count("problem")).first()
-    if refused:
-        raw.set_aside(batch.where(~is_accepted()))
-    return batch.where(is_accepted()) if accepted else None
+    staged, _ = in_parallel(
+        batch.sparkSession,
+        lambda: raw.stage(winners(batch.where(is_accepted()))) if accepted else None,
+        lambda: raw.set_aside(batch.where(~is_accepted())) if refused else None,
+    )
+    return staged
 
 
 def _change_id(from_feed: bool) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodmark.datasets import Dataset
-from floodmark.operators.batches import document_batch, is_accepted, row_batch, screen, stamp_of
+from floodmark.operators.batches import document_batch, is_accepted, row_batch, stage_winners, stamp_of
 from floodmark.operators.documents import backfill_stamps, inspect_documents, lacks_stamp
 from floodmark.operators.keyed import latest_per_key, without_keys
 from floodmark.session import cached
@@ -107,10 +107,9 @@ def _latest(records: DataFrame) -> DataFrame:
 
 
 def _merge(raw: RawTable, before: Extent, batch: DataFrame, gate: BatchGate | None = None) -> LoadReport:
-    accepted = screen(raw, batch)
-    if accepted is None:
+    staged = stage_winners(raw, batch, _latest)
+    if staged is None:
         return LoadReport(raw.dataset, before, before, merged=0)
-    staged = raw.stage(_latest(accepted))
     if gate:
         gate(raw.dataset, staged.rows)
     return LoadReport(raw.dataset, before, raw.merge(staged), staged.count)

@@ -1,6 +1,7 @@
 """Read change feeds as streams, run a sink over them, and replay stored feeds."""
 
 from collections.abc import Mapping
+from functools import partial
 from typing import Any, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floodmark.functions.columns import or_zero
+from floodmark.session import in_parallel
 from floodmark.sources.exports import SCHEMAS, Exports
 from floodmark.storage.files import Folder
 from floodmark.storage.scratch import scratch_path
@@ -62,9 +64,12 @@ def replay(exports: Exports, sink: Sink, deliveries: int = 3) -> DataFrame:
     and resumes from its saved progress, as it does when a scheduler starts it now and then.
     """
     folder = Folder(exports.spark, scratch_path(exports.spark, "replay"))
-    for feed in sink.feeds:
+
+    def prepare(feed: str) -> None:
         _split(exports.table(feed), deliveries, folder / f"pending/{feed}")
         folder.make(f"landed/{feed}")
+
+    in_parallel(exports.spark, *(partial(prepare, feed) for feed in sink.feeds))
     stream = read_landed(exports.spark, folder / "landed", *sink.feeds)
     for number in range(deliveries):
         for delivery in (f"{feed}/delivery={number}" for feed in sink.feeds):
@@ -75,6 +80,7 @@ def replay(exports: Exports, sink: Sink, deliveries: int = 3) -> DataFrame:
 
 
 def _split(feed: DataFrame, deliveries: int, path: str) -> None:
+    """Write one folder per delivery, each with the next stretch of the rows of every file."""
     position = F.col("_metadata.row_index")
     longest_file = feed.select(position).agg(or_zero(F.max("row_index")) + 1).first()[0]
     numbered = feed.withColumn("delivery", F.floor(position * deliveries / longest_file))

@@ -1,11 +1,13 @@
 """Keep the raw tables current, without letting a late old version overwrite a newer one."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodmark.datasets import TRANSACTION_FIELDS, TRANSACTIONS, USER_FIELDS, USERS
 from floodmark.functions.payloads import field_count, read_fields
-from floodmark.operators.batches import document_batch, row_batch, screen
+from floodmark.operators.batches import document_batch, row_batch, stage_winners
 from floodmark.operators.documents import backfill_stamps, inspect_documents
 from floodmark.operators.keyed import newer_than
 from floodmark.plans.loading.loads import working_copy
@@ -18,10 +20,10 @@ from floodmark.streaming.feeds import replay, writes_of
 def merge_newer(raw: RawTable, batch: DataFrame) -> None:
     """Upsert the records that beat the stored ones by stamp, and then by ``change_id``."""
     raw.create_if_missing()
-    accepted = screen(raw, batch)
-    if accepted is not None:
-        newer = newer_than(accepted, raw.records(), ["record_key"], ["stamp", "change_id"])
-        raw.table.upsert(raw.stage(newer))
+    newer = partial(newer_than, stored=raw.records(), key=["record_key"], order=["stamp", "change_id"])
+    staged = stage_winners(raw, batch, newer)
+    if staged is not None:
+        raw.table.upsert(staged)
 
 
 class RawTransactionSink:

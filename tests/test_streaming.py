@@ -65,6 +65,7 @@ def test_a_stream_resumes_where_it_stopped_and_redoes_a_failed_batch(spark, tmp_
             self.batches = []
 
         def apply(self, batch):
+            assert batch.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
             self.batches.append(tuples(batch, "change_id"))
             if len(self.batches) == 2:
                 raise Crash
