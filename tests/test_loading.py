@@ -1,3 +1,5 @@
+"""Loads, merges and repairs on tiny sources. The broken lines are made up for the tests."""
+
 import json
 from datetime import date, timedelta
 

@@ -1,3 +1,5 @@
+"""Building, refreshing and exporting the marts."""
+
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path

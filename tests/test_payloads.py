@@ -1,3 +1,5 @@
+"""Packing, parsing and converting JSON. All malformed values are made up for the tests."""
+
 import json
 from datetime import UTC, date, datetime
 from decimal import Decimal

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from floodmark.cli import main
 from floodmark.datasets import PLANS, TRANSACTION_FIELDS, TRANSACTIONS
 from floodmark.functions.payloads import read_fields
+from floodmark.operators.incremental import load_table
 from floodmark.plans.loading.live import LiveSources, load_live
+from floodmark.plans.loading.steps import extract
 from floodmark.plans.marts.build import mart_table
 from floodmark.settings import read_sources
 from floodmark.sources.database import Database, uuid_bounds
@@ -55,6 +57,18 @@ def test_the_watermark_is_applied_inside_the_database(spark, database):
     assert tuples(changed, "txn_id") == [("after",)]
 
 
+def test_an_extract_replaces_the_one_before(spark, database, warehouse):
+    def extracted(txn_id, stamp):
+        insert(spark, database, TRANSACTIONS, {"txn_id": txn_id, "updated_at": stamp})
+        return extract(warehouse, database.read(spark, TRANSACTIONS.name, "txn_id"), warehouse, TRANSACTIONS)
+
+    raw = warehouse.raw(TRANSACTIONS)
+    raw.create_if_missing()
+    load_table(raw, extracted("first", NOW))
+    extracted("second", NOW + TICK)
+    assert tuples(warehouse.table("savings_transaction_extract").read(), "txn_id") == [("second",)]
+
+
 def test_a_write_during_a_live_load_does_not_hide_an_earlier_one(spark, database, warehouse):
     def load(run_time):
         load_live(warehouse, LiveSources(database, users=""), run_time, datasets=[TRANSACTIONS])

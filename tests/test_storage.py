@@ -1,3 +1,5 @@
+"""Tables that commit all or nothing, their buckets, scratch space and the archive."""
+
 import random
 from datetime import date
 
