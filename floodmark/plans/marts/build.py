@@ -48,22 +48,22 @@ class MartBuilder:
 
     def __init__(self, warehouse: Warehouse, raw: RawTables | None = None):
         self.warehouse = warehouse
-        self.models = Models(raw or warehouse)
+        self.raw = raw or warehouse
 
     def build_users(self) -> DataFrame:
-        return self._store("dim_users", publish_view("stg_users", self.models.users))
+        return self._store("dim_users", publish_view("stg_users", Models(self.raw).users))
 
     def build_plans(self) -> DataFrame:
-        plans = publish_view("stg_savings_plans", self.models.plans)
+        plans = publish_view("stg_savings_plans", Models(self.raw).plans)
         return self._store("dim_savings_plans", plans)
 
     def build_fact(self) -> DataFrame:
         """Build the plan dimension, then the fact, noting its inputs for later refreshes."""
-        notes = raw_versions(self.warehouse) if self.models.raw is self.warehouse else {}
+        notes = raw_versions(self.warehouse) if self.raw is self.warehouse else {}
         plans = self.build_plans()
         if notes:
             notes["dimension"] = mart_table(self.warehouse, "dim_savings_plans").version()
-        transactions = publish_view("stg_savings_transactions", self.models.transactions)
+        transactions = publish_view("stg_savings_transactions", Models(self.raw).transactions)
         return self._store("fct_transactions", with_owner(transactions, plans), **notes)
 
     def build_all(self) -> DataFrame:

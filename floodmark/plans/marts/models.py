@@ -87,7 +87,7 @@ def handed_over(fact: DataFrame, plans: Table, since_version: int) -> DataFrame:
 
 @dataclass
 class Models:
-    """The typed models over one set of raw tables."""
+    """The typed models over one set of raw tables, each as it stands when first asked for."""
 
     raw: RawTables
 

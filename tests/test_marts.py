@@ -36,6 +36,14 @@ def test_building_twice_replaces_the_marts(spark, awkward_dir, warehouse):
     assert spark.sql(joined.format("user_id")).first()[0] == 0
 
 
+def test_a_builder_sees_the_loads_between_its_builds(spark, warehouse):
+    builder = MartBuilder(warehouse)
+    for day in (1, 2):
+        plan = {"plan_id": f"p{day}", "updated_at": at(f"2025-01-0{day}T00:00:00")}
+        load_table(warehouse.raw(PLANS), frame(spark, "savings_plan", plan))
+        assert builder.build_plans().count() == day
+
+
 def test_reports_give_the_same_on_stored_marts(spark, awkward_dir, warehouse):
     build_marts(spark, awkward_dir, warehouse.path)
     assert tuples(user_summaries(StoredModels(warehouse))) == tuples(customer_summary(spark, awkward_dir))
