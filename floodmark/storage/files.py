@@ -36,6 +36,12 @@ class Folder:
         entries = self._fs.listStatus(self._hadoop_path(self / name))
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def files(self, name: str = ".") -> dict[str, int]:
+        """The size of each data file directly inside ``name``, by its name."""
+        entries = [entry for entry in self._fs.listStatus(self._hadoop_path(self / name)) if entry.isFile()]
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {file: size for file, size in sizes.items() if not file.startswith(("_", "."))}
+
     def size_of(self, name: str) -> int:
         return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
 
