@@ -23,9 +23,10 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """
 
     def scan(numbers: Column, first: Column) -> Column:
-        return F.aggregate(
-            numbers, F.array(first), lambda seen, number: F.concat(seen, F.array(combine(F.element_at(seen, -1), number)))
-        )
+        def extend(seen: Column, number: Column) -> Column:
+            return F.concat(seen, F.array(combine(F.element_at(seen, -1), number)))
+
+        return F.aggregate(numbers, F.array(first), extend)
 
     def blocks_of(numbers: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(numbers) + 1, F.lit(_SCAN_BLOCK))
@@ -80,13 +81,14 @@ def replace_spans(text: Column, spans: Column, replacement: Callable[[Column], C
     """Replace spans sorted by start. Overlapping ones become the replacement of the first."""
 
     def between(wide: Column, start: Column, end: Column) -> Column:
-        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+        characters = F.substring(wide, 4 * start + 1, 4 * (end - start))
+        return F.decode(F.concat(F.lit(_BYTE_ORDER_MARK), characters), "UTF-32")
 
     def rewrite(found: Column, wide: Column, reach: Column) -> Column:
-        parts = F.transform(
-            found,
-            lambda span, at: F.when(span.start >= reach[at], F.concat(between(wide, reach[at], span.start), replacement(span))),
-        )
+        def up_to_end(span: Column, at: Column) -> Column:
+            return F.when(span.start >= reach[at], F.concat(between(wide, reach[at], span.start), replacement(span)))
+
+        parts = F.transform(found, up_to_end)
         return F.concat(F.array_join(parts, ""), between(wide, F.array_max(found["end"]), F.length(text)))
 
     def replaced(found: Column) -> Column:

@@ -14,8 +14,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from floodmark.functions.columns import present
 from floodmark.llm.arrays import bounds, flat_bytes, ranges, rank_in_run, runs, starts_run
@@ -47,7 +48,7 @@ def nearest_codes(
     dealt_items = _dealt(index.rows, "shard", shards, "block", blocks)
     dealt_queries = _dealt(asked.rows, "block", blocks, "shard", shards)
     matches = dealt_queries.cogroup(dealt_items).applyInArrow(
-        lambda block, shard: _search_shard(block, shard, k), "query long, query_id long, neighbour_id long, distance int"
+        lambda block, shard: _search_shard(block, shard, k), from_arrow_schema(_MATCHES)
     )
     rank = F.row_number().over(Window.partitionBy("query").orderBy("distance", "neighbour_id"))
     ranked = matches.withColumn("rank", rank).where(F.col("rank") <= k)
@@ -91,7 +92,9 @@ class MultiIndex:
             keys.append((key >> (-end % 8)) & ((1 << (end - start)) - 1))
         return keys
 
-    def _candidates(self, table: int, radius: int, askers: np.ndarray, keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _candidates(
+        self, table: int, radius: int, askers: np.ndarray, keys: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Pairs of asker and row whose segments differ in exactly ``radius`` bits, in bounded lots."""
         rows, edges = self._tables[table]
         flips = np.flatnonzero(np.bitwise_count(np.arange(len(edges) - 1)) == radius)
@@ -124,7 +127,7 @@ def _usable(rows: DataFrame) -> DataFrame:
     return coded.where(present("id") & (F.length("code") > 0)).distinct()
 
 
-def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int):
+def _dealt(rows: DataFrame, own: str, own_count: int, other: str, other_count: int) -> GroupedData:
     """Group rows by their own part, once for each part of the other side."""
     parts = {
         own: bucket(own_count, "id", "code").cast("int"),

@@ -32,7 +32,9 @@ ENDED_BY = {
 
 # What pages call the furniture around an article: elements, roles, and words in a class or id.
 FURNITURE_TAGS = frozenset("aside dialog footer form menu nav search".split())
-FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split())
+FURNITURE_ROLES = frozenset(
+    "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search".split()
+)
 FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert adverts advertisement advertising banner breadcrumb breadcrumbs comment commentlist "
     "comments consent cookie cookies copyright disclaimer discussion disqus foot footer gdpr login masthead menu "

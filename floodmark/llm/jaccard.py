@@ -145,7 +145,7 @@ class JaccardJoin:
         members = lookup(banded, hubs.where("needed"), "shingle", "band", how="inner")
         members = members.select("hub", "band", "row").distinct()
         sizes = members.groupBy("hub", "band").agg(F.count("row").alias("members"))
-        return lookup(members, sizes, "hub", "band").select("hub", "band", "row", self._blocks("members").alias("blocks"))
+        return lookup(members, sizes, "hub", "band").withColumn("blocks", self._blocks("members")).drop("members")
 
     def _common(self, texts: DataFrame) -> Broadcast:
         """The shingles that recur most within batches, sorted, and the magnitude of their counts."""

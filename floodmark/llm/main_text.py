@@ -6,6 +6,7 @@ a region of the page, so that an article keeps its headings and short paragraphs
 """
 
 from collections import Counter
+from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     def extract(html: pa.Array) -> pa.Array:
         return pa.array(map(main_text, strings(html)), pa.string())
 
-    return prepared(pages).withColumn("text", extract("html")).withColumn("n_chars", F.length("text").cast("long")).drop("html")
+    texts = prepared(pages).withColumn("text", extract("html"))
+    return texts.withColumn("n_chars", F.length("text").cast("long")).drop("html")
 
 
 def main_text(html: str) -> str:
@@ -84,7 +86,8 @@ def _furniture(elements: list[Element], prose: np.ndarray) -> np.ndarray:
 def _link_lists(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """Lines that are mostly links, unless they are headings or a lone paragraph."""
     tags = [elements[line.element].tag for line in lines]
-    linked = np.array([line.link_characters > 0.6 * len(line.text) and tag not in HEADINGS for line, tag in zip(lines, tags)])
+    linked = np.array([line.link_characters > 0.6 * len(line.text) for line in lines])
+    linked &= np.array([tag not in HEADINGS for tag in tags])
     beside = np.append(linked[1:], False) | np.append(False, linked[:-1])
     return linked & (beside | (np.array(tags) != "p"))
 
@@ -132,7 +135,8 @@ def _with_twins(elements: list[Element], number: int) -> tuple[int, int]:
     chosen = elements[number]
     if not chosen.classes and chosen.tag != "section":
         return chosen.first, chosen.end
-    twins = [other for other in elements if (other.parent, other.tag, other.classes) == (chosen.parent, chosen.tag, chosen.classes)]
+    markup = attrgetter("parent", "tag", "classes")
+    twins = [other for other in elements if markup(other) == markup(chosen)]
     return twins[0].first, twins[-1].end
 
 

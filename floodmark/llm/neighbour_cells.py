@@ -42,10 +42,13 @@ def project(batches: Iterator[pa.RecordBatch], dtype: str, seeds: range) -> Iter
                 sides = vectors @ np.random.default_rng(seed).normal(size=(vectors.shape[1], depth)) > 0
                 path = sides @ (1 << np.arange(depth)) + (seed << depth)
                 leaves.append((path.astype(np.uint64) * HASH_MULTIPLIER).view(np.int64) ^ space)
-            yield pa.record_batch({"node": np.tile(nodes["node"].to_numpy(), len(seeds)), "leaf": np.concatenate(leaves)})
+            ids = np.tile(nodes["node"].to_numpy(), len(seeds))
+            yield pa.record_batch({"node": ids, "leaf": np.concatenate(leaves)})
 
 
-def count_true_links(batches: Iterator[pa.RecordBatch], dtype: str, threshold: float, probes: Broadcast) -> Iterator[pa.RecordBatch]:
+def count_true_links(
+    batches: Iterator[pa.RecordBatch], dtype: str, threshold: float, probes: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """By brute force, how many of a partition's nodes each probe links with."""
     links = {space: np.zeros(len(ids), np.int64) for space, (ids, _) in probes.value.items()}
     for batch in batches:
@@ -98,7 +101,8 @@ def count_tiles(batches: Iterator[pa.RecordBatch], dtype: str, threshold: float)
 
 
 def _edges(nodes: np.ndarray, peers: np.ndarray, cosines: np.ndarray | float, is_tie: bool) -> Columns:
-    return {"node": nodes, "peer": peers, "cosine": np.broadcast_to(cosines, len(nodes)), "is_tie": np.full(len(nodes), is_tie)}
+    count = len(nodes)
+    return {"node": nodes, "peer": peers, "cosine": np.full(count, cosines), "is_tie": np.full(count, is_tie)}
 
 
 def _least_connected(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:

@@ -145,7 +145,8 @@ class _Descent:
             for space, own, vectors in by_space(batch, self.kernel["dtype"])
         }
         count = partial(count_true_links, **self.kernel, probes=nodes.sparkSession.sparkContext.broadcast(probes))
-        totals = nodes.mapInArrow(count, "node long, links long").groupBy("node").agg(F.sum("links").alias("true_links"))
+        partial_counts = nodes.mapInArrow(count, "node long, links long")
+        totals = partial_counts.groupBy("node").agg(F.sum("links").alias("true_links"))
         return nodes.sparkSession.createDataFrame(totals.toArrow())
 
     def _leaves(self, seeds: range) -> DataFrame:
@@ -182,7 +183,7 @@ class _Descent:
     def _merge(self, proposals: DataFrame, graph: Written | None, truth: DataFrame) -> Written:
         """Each node's list, with the capacity and the floor that proposals must meet in the next pass."""
         options = self.options
-        entries = proposals.select("node", "peer", "cosine", F.lit(True).alias("new"), F.lit(options.neighbours).alias("capacity"))
+        entries = proposals.drop("is_tie").withColumns({"new": F.lit(True), "capacity": F.lit(options.neighbours)})
         if graph is not None:
             entries = entries.unionByName(_entries(graph.rows, "capacity").withColumn("new", F.lit(False)))
         entries = entries.groupBy("node", "peer").agg(
@@ -209,7 +210,8 @@ class _Descent:
 
         # There are at most audit_nodes true counts.
         audited = lists.join(F.broadcast(truth), "node", "left")
-        found = F.sum(links / F.least("true_links", F.lit(options.most_neighbours)) * F.col("true_links").isNotNull().cast("int"))
+        listable = F.when(F.col("true_links") > 0, F.least("true_links", F.lit(options.most_neighbours)))
+        found = F.sum(links / listable)
         new_links = F.size(F.filter("entries", lambda one: one.new & (one.cosine >= options.threshold)))
         probes = truth.count()
         return materialize(
@@ -237,9 +239,8 @@ class _Descent:
             return F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), tile)
 
         answering, asking = tiles(False, "answering", "asking"), tiles(True, "asking", "answering")
-        dealt = lookup(members, self.nodes.select("node", "vector"), "node").select(
-            "node", "copies", "vector", F.inline(F.when(F.col("saturated"), F.concat(answering, asking)).otherwise(answering))
-        )
+        roles = F.inline(F.when(F.col("saturated"), F.concat(answering, asking)).otherwise(answering))
+        dealt = lookup(members, self.nodes.select("node", "vector"), "node").select("node", "copies", "vector", roles)
         return grouped(dealt, "cell").mapInArrow(partial(count_tiles, **self.kernel), "node long, links long")
 
 

@@ -40,7 +40,8 @@ class PiiModel:
     def reliabilities(self) -> dict[str, dict[str, float]]:
         """How often each kind's labelers were estimated to be right."""
         return {
-            kind.name: dict(zip(kind.labelers, self.classifiers[kind.name].reliabilities.tolist())) for kind in VOTED_KINDS
+            kind.name: dict(zip(kind.labelers, self.classifiers[kind.name].reliabilities.tolist()))
+            for kind in VOTED_KINDS
         }
 
     def spans(self, text: Column) -> Column:
@@ -52,16 +53,22 @@ class PiiModel:
 
         def found(kind: BaseKind | VotedKind, proposed: Column) -> Column:
             is_base = isinstance(kind, BaseKind)
-            accepted = F.filter(proposed, lambda span: kind.is_valid(span.value) if is_base else self._accepts(kind, span))
+            accepted = F.filter(
+                proposed, lambda span: kind.is_valid(span.value) if is_base else self._accepts(kind, span)
+            )
             return F.transform(accepted, lambda span: _sortable(span, kind.name, is_base))
 
         def uncovered(spans: Column) -> Column:
-            return let(reach_before(spans), lambda reach: F.filter(spans, lambda span, at: ~span.voted | (span.end > reach[at])))
+            def beyond(reach: Column) -> Column:
+                return F.filter(spans, lambda span, at: ~span.voted | (span.end > reach[at]))
+
+            return let(reach_before(spans), beyond)
+
+        def public(span: Column) -> Column:
+            return span.dropFields("brevity", "voted").withField("base", ~span.voted)
 
         kept = let(F.sort_array(_of_all_kinds(text, (*BASE_KINDS, *VOTED_KINDS), found)), uncovered)
-        return F.transform(
-            kept, lambda span: F.struct(*(span[name].alias(name) for name in ("start", "end", "kind")), (~span.voted).alias("base"))
-        )
+        return F.transform(kept, public)
 
     def find(self, docs: DataFrame) -> DataFrame:
         """Every row of ``docs``, repeated or not, with ``spans`` in place of any column of that name."""
@@ -73,7 +80,7 @@ class PiiModel:
         Overlapping spans become one marker. A null text stays null, and ``n_chars`` follows the text.
         """
         text = F.col("text")
-        redacted = replace_spans(text, self.spans(text), lambda span: F.concat(F.lit("["), F.upper(span.kind), F.lit("]")))
+        redacted = replace_spans(text, self.spans(text), lambda span: F.format_string("[%s]", F.upper(span.kind)))
         return with_current_length(prepared(docs).withColumn("text", redacted))
 
     def _accepts(self, kind: VotedKind, span: Column) -> Column:
@@ -90,9 +97,8 @@ def fit_pii_model(docs: DataFrame) -> PiiModel:
     """
 
     def ballots(kind: VotedKind, proposed: Column) -> Column:
-        return F.transform(
-            proposed, lambda span: F.struct(F.lit(kind.name).alias("kind"), F.array(*_evidence(kind, span)).alias("evidence"))
-        )
+        name = F.lit(kind.name).alias("kind")
+        return F.transform(proposed, lambda span: F.struct(name, F.array(*_evidence(kind, span)).alias("evidence")))
 
     cast = prepared(docs).select(F.inline(_of_all_kinds(F.col("text"), VOTED_KINDS, ballots)))
     tallies = sorted(cast.groupBy("kind", "evidence").count().collect())

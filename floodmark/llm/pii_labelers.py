@@ -30,6 +30,7 @@ IMPERSONAL_WORDS = """
     Inc Institute Island Library License Ltd Museum Park Public River Road School Square Station Street University
 """.split()
 MAIL_PROVIDERS = "aol gmail gmx hotmail icloud mail orange outlook proton protonmail web yahoo".split()
+TOP_DOMAINS = "com de edu es eu fr gov info io net org uk".split()
 ROLE_ACCOUNTS = "admin contact info noreply postmaster sales support webmaster".split()
 IBAN_COUNTRIES = "AT BE CH CZ DE DK ES FI FR GB GR IE IT LU NL NO PL PT SE".split()
 # How the numbers of the large card networks begin, and the access keys of well-known services.
@@ -37,7 +38,15 @@ CARD_PREFIXES = "2[2-7] 3[04-8] 4 5[1-5] 6011 62 65".split()
 KEY_PREFIXES = "AIza AKIA ASIA ghp_ gho_ github_pat_ glpat- sk- sk_live_ xoxb- xoxp-".split()
 
 # Context: words that announce a number which says nothing about a person.
-REFERENCE_CUES = "article build code invoice isbn item model order part ref reference serial sku ticket tracking version".split()
+REFERENCE_CUES = """
+    article build code invoice isbn item model order part ref reference serial sku ticket tracking version
+""".split()
+# Words that announce a phone number, titles before a name, and capitalised words that are no part of one.
+PHONE_CUES = """
+    anruf appelez call cell fax handy llame mobile móvil phone tel telefon teléfono telephone téléphone
+""".split()
+TITLES = "Dear Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra".split()
+OPENERS = "Call Contact Hello Hi The".split()
 
 
 @dataclass(frozen=True)
@@ -78,9 +87,11 @@ def _passes_luhn(value: Column, least: int, most: int) -> Column:
 
 
 def _passes_mod_97(value: Column) -> Column:
+    def append(rest: Column, sign: Column) -> Column:
+        return F.concat(rest.cast("string"), F.conv(sign, 36, 10)).cast("int") % 97
+
     signs = F.regexp_extract_all(F.regexp_replace(value, "^(.{4})(.*)", "$2$1"), F.lit("[A-Z0-9]"), 0)
-    rest = F.aggregate(signs, F.lit(0), lambda so_far, sign: F.concat(so_far.cast("string"), F.conv(sign, 36, 10)).cast("int") % 97)
-    return rest == 1
+    return F.aggregate(signs, F.lit(0), append) == 1
 
 
 def _check(passes: Callable[[Column], Column]) -> Labeler:
@@ -100,7 +111,8 @@ def _patterns(field: str, favour: str | None = None, against: str | None = None)
 def _cues(favour: list[str] | str, against: list[str] | str = REFERENCE_CUES) -> Labeler:
     """Vote by a cue among the last words before the span."""
     filler = _any("address at de est es id is ist me my no nr number numéro número on us")
-    return _patterns("before", *(rf"(?iu)(?<!\p{{L}}){_any(cues)}(?:\P{{L}}+{filler}){{0,3}}\P{{L}}*$" for cues in (favour, against)))
+    tail = rf"(?:\P{{L}}+{filler}){{0,3}}\P{{L}}*$"
+    return _patterns("before", *(rf"(?iu)(?<!\p{{L}}){_any(cues)}{tail}" for cues in (favour, against)))
 
 
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -131,23 +143,28 @@ VOTED_KINDS = (
         r"[\[({]",
         rf"(?<!{_MAILBOX}){_MAILBOX}++{_AT}[A-Za-z0-9-]++(?:(?:{_DOT}|\.)[A-Za-z0-9-]++)++",
         {
-            "regex": _patterns("value", favour=r"\W(?:com|de|edu|es|eu|fr|gov|info|io|net|org|uk)$", against=r"\W[0-9]+$"),
-            "gazetteer": _patterns("value", favour=rf"{_AT}{_any(MAIL_PROVIDERS)}\b", against=f"^{_any(ROLE_ACCOUNTS)}{_AT}"),
+            "regex": _patterns("value", favour=rf"\W{_any(TOP_DOMAINS)}$", against=r"\W[0-9]+$"),
+            "gazetteer": _patterns(
+                "value", favour=rf"{_AT}{_any(MAIL_PROVIDERS)}\b", against=f"^{_any(ROLE_ACCOUNTS)}{_AT}"
+            ),
             "context": _cues("contact correo courriel email kontakt mail reach to write"),
         },
     ),
     VotedKind(
         "local_phone",
         "[0-9]",
-        r"(?=[0-9(])(?<![\w.+/-])(?<![0-9] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])[0-9]{2,8}+(?:[ .-][0-9]{2,4}+){0,3}+(?![\w/]|[ .-][0-9])",
+        r"(?=[0-9(])(?<![\w.+/-])(?<![0-9] )(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])"
+        r"[0-9]{2,8}+(?:[ .-][0-9]{2,4}+){0,3}+(?![\w/]|[ .-][0-9])",
         {
             "regex": _patterns(
                 "value",
-                favour=r"^(?:\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}|0[1-9](?:[ .][0-9]{2}){4})$",
-                against=r"^(?:[0-9]{4}[./-][0-9]{2}[.-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[.-][0-9]{4}|[12][0-9]{3}[ /-][12][0-9]{3})\b",
+                favour=r"^(?:\([0-9]{3}\) ?[0-9]{3}[ .-][0-9]{4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}"
+                r"|0[1-9](?:[ .][0-9]{2}){4})$",
+                against=r"^(?:[0-9]{4}[./-][0-9]{2}[.-][0-9]{2}|[0-9]{2}[./-][0-9]{2}[.-][0-9]{4}"
+                r"|[12][0-9]{3}[ /-][12][0-9]{3})\b",
             ),
             "length": lambda span: F.when(F.length(_digits(span.value)).between(7, 13), 0).otherwise(-1),
-            "context": _cues("anruf appelez call cell fax handy llame mobile móvil phone tel telefon telephone teléfono téléphone"),
+            "context": _cues(PHONE_CUES),
         },
     ),
     VotedKind(
@@ -196,14 +213,15 @@ VOTED_KINDS = (
     VotedKind(
         "person",
         "",
-        rf"(?=[A-Z\xC0-\xDE])(?<![\p{{L}}\p{{N}}])(?!(?:Contact|Dear|Frau|Hello|Herr|Hi|Madame|Monsieur|Señor|Señora|The) ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}(?![\p{{L}}\p{{N}}])",
+        rf"(?=[A-Z\xC0-\xDE])(?<![\p{{L}}\p{{N}}])(?!{_any(TITLES + OPENERS)} )"
+        rf"{_CAPITALISED}(?: {_CAPITALISED}){{1,2}}(?![\p{{L}}\p{{N}}])",
         {
             "regex": _patterns("value", against=r"^(\S+) \1\b"),
             "given_name": _patterns("value", favour=f"(?:^| ){_any(GIVEN_NAMES)} "),
             "family_name": _patterns("value", favour=f" {_any(FAMILY_NAMES)}$", against=f" {_any(IMPERSONAL_WORDS)}$"),
             "context": _patterns(
                 "before",
-                favour=rf"\b{_any('Dear Dr Frau Herr Madame Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra')}\.? $|\b[Nn]ame(?: is|:) $",
+                favour=rf"\b{_any(TITLES)}\.? $|\b[Nn]ame(?: is|:) $",
                 against=r"\b(?:[Tt]he|Lake|Mount|Saint|St\.) $",
             ),
         },

@@ -169,7 +169,8 @@ def _held_out_bins(examples: DataFrame, fourier: FourierFeatures, fold_weights:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             by_fold = fourier(_statistics(batch)) @ fold_weights.T
-            yield pa.record_batch({"score": by_fold[np.arange(len(batch)), batch["fold"].to_numpy()], "label": batch["label"]})
+            own = by_fold[np.arange(len(batch)), batch["fold"].to_numpy()]
+            yield pa.record_batch({"score": own, "label": batch["label"]})
 
     bins = (
         examples.mapInArrow(score, "score double, label double")

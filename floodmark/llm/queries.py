@@ -41,7 +41,8 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     docs = read_table(spark, data_dir, "documents")
     pieces = pack_documents(docs, vocabulary_file(PACKING_TOKENIZER, tokenizer_dir))
-    return pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,5 +120,6 @@ def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10, query_st
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's chance of being of quality, and whether its label was held out."""
     docs = read_table(spark, data_dir, "documents")
-    scored = docs.select("doc_id", is_held_out().alias("held_out"), quality_model(docs, data_dir).score().alias("score"))
+    model = quality_model(docs, data_dir)
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score().alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -21,8 +21,15 @@ from xxhash import xxh3_64_intdigest
 
 from floodmark.llm.arrays import HASH_MULTIPLIER, bounds, byte_strings, flat_bytes, rank_in_run, starts_run
 from floodmark.llm.expressions import let
-from floodmark.llm.frames import Numbered, bucket, ceil_div, document_columns, grouped, numbered_documents
-from floodmark.llm.frames import with_current_length
+from floodmark.llm.frames import (
+    Numbered,
+    bucket,
+    ceil_div,
+    document_columns,
+    grouped,
+    numbered_documents,
+    with_current_length,
+)
 from floodmark.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from floodmark.operators.keyed import lookup
 from floodmark.storage.scratch import materialize

@@ -53,7 +53,9 @@ def overlap(left: np.ndarray, right: np.ndarray) -> int:
 class Tile:
     """Sets in order of size, with signatures of one width. Equal labels are known to be connected."""
 
-    def __init__(self, sizes: Sequence[int], signatures: Sequence[np.ndarray], labels: Sequence[int], threshold: Fraction):
+    def __init__(
+        self, sizes: Sequence[int], signatures: Sequence[np.ndarray], labels: Sequence[int], threshold: Fraction
+    ):
         self._sizes, self._signatures, self._labels = np.array(sizes), np.array(signatures), np.array(labels)
         self._least, self._of = threshold.as_integer_ratio()
         self._reach = np.searchsorted(self._sizes * self._least, self._sizes * self._of, "right")

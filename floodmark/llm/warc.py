@@ -77,8 +77,9 @@ def write_archives(
     percent-encoded. Null ids come last, and of repeated rows the first is the response. Other
     columns are ignored, and no rows give no archive.
     """
-    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b"")).alias("payload")
-    stored = numbered(pages.select(F.col("page_id").cast("long"), "url", payload).withColumn("digest", F.unhex(F.sha2("payload", 256))).withColumn("size", F.length("payload")), "pages")
+    payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    described = {"payload": payload, "digest": F.unhex(F.sha2(payload, 256)), "size": F.length(payload)}
+    stored = numbered(pages.select(F.col("page_id").cast("long"), "url").withColumns(described), "pages")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     record = partial(_page_record, date=date, namespace=uuid.uuid4())
     dictionary = _train_dictionary(stored, record, sample_records)
@@ -128,7 +129,8 @@ def _revisits(pages: DataFrame, least_bytes: int) -> DataFrame:
 def _train_dictionary(pages: Numbered, record: partial, limit: int) -> bytes:
     """A dictionary from a bounded sample of records, or none if they are too few to train on."""
     chosen = pages.rows.where(bucket(max(1, pages.count // limit), "row") == 0)
-    heads = chosen.select("row", "page_id", F.left("url", F.lit(_SAMPLE_BYTES)).alias("url"), F.substring("payload", 1, _SAMPLE_BYTES).alias("payload"))
+    shortened = (F.substring(name, 1, _SAMPLE_BYTES).alias(name) for name in ("url", "payload"))
+    heads = chosen.select("row", "page_id", *shortened)
     samples = [record(page) for page in heads.orderBy(F.hash("row")).limit(limit).toArrow().to_pylist()]
     try:
         return zstandard.train_dictionary(_DICTIONARY_BYTES, samples, k=512, d=8).as_bytes()
