@@ -65,7 +65,7 @@ def user_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     The raw payload has no start, and the current version no end.
     """
     exports = Exports(spark, data_dir)
-    history = user_versions(exports.payloads(USERS), exports.json_table("user_changes"))
+    history = user_versions(exports.payloads(USERS), exports.table("user_changes"))
     return Warehouse(spark, warehouse_dir).table("user_history").replace(history)
 
 

@@ -40,8 +40,11 @@ def saving_habits(plans: DataFrame, transactions: DataFrame) -> DataFrame:
     )
 
 
-def assign_segments(habits: DataFrame, segments: int = 5, seed: int = 7) -> DataFrame:
-    """Add each customer's ``segment``, by the logarithms of the counts scaled to variance 1."""
+def assign_segments(habits: DataFrame, segments: int = 5, seed: int = 7, most_passes: int = 1000) -> DataFrame:
+    """Add each customer's ``segment``, by the logarithms of the counts scaled to variance 1.
+
+    The job fails if the centres have not come to rest before ``most_passes``.
+    """
     stored = materialize(habits, "habits", **{name: F.stddev_pop(F.log1p(name)) for name in HABITS})
     if not stored.count:
         return stored.rows.withColumn("segment", F.lit(0))
@@ -49,7 +52,9 @@ def assign_segments(habits: DataFrame, segments: int = 5, seed: int = 7) -> Data
     weights = {name: 1 / spread if spread > 1e-9 else 0.0 for name, spread in stored.measures.items()}
     point = array_to_vector(F.array(*(F.log1p(name) * weights[name] for name in HABITS)))
     points = stored.rows.withColumn("features", point)
-    model = KMeans(k=segments, predictionCol="segment", maxIter=50, tol=0.01, seed=seed).fit(points)
+    model = KMeans(k=segments, predictionCol="segment", maxIter=most_passes, tol=0.01, seed=seed).fit(points)
+    if model.summary.numIter >= most_passes:
+        raise RuntimeError(f"The segments did not settle in {most_passes} passes")
     return model.transform(points).drop("features")
 
 

@@ -61,7 +61,7 @@ def ingest_transaction_files(
     Bad lines go to the quarantine. Of the good lines of an id the newest wins; ``file_name`` says
     where it came from and ``line_count`` how many there were.
     """
-    lines = Exports(spark, data_dir).json_table("transaction_lines")
+    lines = Exports(spark, data_dir).table("transaction_lines")
     return ingest(Warehouse(spark, warehouse_dir), lines)
 
 
@@ -73,5 +73,5 @@ def quarantine_transaction_lines(
     Each line is unchanged and has the first reason that applies: it is no JSON object, has no id,
     or has an amount, rate or time that does not convert.
     """
-    lines = Exports(spark, data_dir).json_table("transaction_lines")
+    lines = Exports(spark, data_dir).table("transaction_lines")
     return quarantine(Warehouse(spark, warehouse_dir), validate_transactions(lines))

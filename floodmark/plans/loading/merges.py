@@ -48,5 +48,5 @@ def merge_user_batch(
     exports = Exports(spark, data_dir)
     raw = working_copy(exports, [USERS], warehouse_dir).raw(USERS)
     version = raw.table.version()
-    merge_documents(raw, exports.json_table("user_changes"))
+    merge_documents(raw, exports.table("user_changes"))
     return read_fields(with_merge_actions(raw, version), USER_FIELDS, field_count(), "merge_action")

@@ -41,7 +41,7 @@ def detect_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     only the raw table still has.
     """
     exports = Exports(spark, data_dir)
-    lines = exports.json_table("transaction_lines")
+    lines = exports.table("transaction_lines")
     drifts = {
         USERS.name: schema_drift(exports.user_documents(), "doc", exports.payloads(USERS)),
         TRANSACTIONS.name: schema_drift(lines, "body", exports.payloads(TRANSACTIONS)),

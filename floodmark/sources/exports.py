@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from floodmark.datasets import PLAN_FIELDS, TRANSACTION_FIELDS, Dataset
 from floodmark.functions.payloads import schema_of
 from floodmark.session import configure
-from floodmark.storage.files import parquet_extent
 from floodmark.storage.warehouse import extent_of, index_payloads
 
 _WRITE = "change_id bigint, committed_at timestamp"
@@ -25,9 +24,6 @@ SCHEMAS = {
     "staging_savings_transaction": "data string",
 }
 
-# Fewer JSON texts than this are parsed sooner than they could be handed to another task.
-_TEXTS_PER_TASK = 5_000
-
 
 class Exports:
     """The tables in ``folder``, each a file or folder named ``<table>.parquet``. Never written."""
@@ -41,32 +37,17 @@ class Exports:
         reader = self.spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else self.spark.read
         return reader.parquet(f"{self.folder}/{name}.parquet")
 
-    def json_table(self, name: str) -> DataFrame:
-        """A table of JSON texts, spread over the cores if its files have too few row groups."""
-        return _spread(self.table(name))
-
     def payloads(self, dataset: Dataset) -> DataFrame:
-        return self.json_table(dataset.raw_table)
+        return self.table(dataset.raw_table)
 
     def watermark(self, dataset: Dataset) -> datetime:
         return extent_of(index_payloads(self.payloads(dataset), dataset)).watermark
 
     def user_documents(self) -> DataFrame:
-        return self.json_table("user_documents")
+        return self.table("user_documents")
 
     def plans(self) -> DataFrame:
         return self.table("savings_plan")
 
     def transactions(self) -> DataFrame:
         return self.table("savings_transaction")
-
-
-def _spread(rows: DataFrame) -> DataFrame:
-    """One task reads a whole row group, but it should not have to parse all of it too."""
-    spark, files = rows.sparkSession, rows._jdf.inputFiles()
-    cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) * 2 <= cores:
-        return rows
-    row_counts, group_counts = zip(*(parquet_extent(spark, file) for file in files), strict=True)
-    tasks = min(cores, sum(row_counts) // _TEXTS_PER_TASK)
-    return rows.repartition(tasks, rows.columns[0]) if tasks > 2 * sum(group_counts) else rows

@@ -6,15 +6,6 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def parquet_extent(spark: SparkSession, uri: str) -> tuple[int, int]:
-    """The number of rows and of row groups in a Parquet file, from its footer."""
-    jvm = spark._jvm
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(uri))
-    open_file = getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open
-    with closing(open_file(spark._jsc.hadoopConfiguration(), path)) as reader:
-        return reader.getRecordCount(), reader.getRowGroups().size()
-
-
 class Folder:
     """A folder, which need not exist yet. Nothing here removes or overwrites a file."""
 

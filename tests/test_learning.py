@@ -118,6 +118,12 @@ def test_segments_are_tighter_than_cuts_by_buys(spark, export):
     assert scatter(groups) <= 0.9 * scatter(np.array_split(points, 5))
 
 
+def test_segments_that_do_not_settle_fail_the_job(spark):
+    habits = spark.range(500).select(*((F.abs(F.hash("id", F.lit(name))) % 50).alias(name) for name in segments.HABITS))
+    with pytest.raises(RuntimeError, match="did not settle"):
+        segments.assign_segments(habits, most_passes=2)
+
+
 def test_the_forecast_beats_the_recent_mean(spark, export):
     is_large, folder = export
     deposits = defaultdict(dict)
