@@ -1,8 +1,12 @@
-"""Forecast daily deposits per currency from a weekly trend and the shape of the week."""
+"""Forecast daily deposits per currency from their level, a damped trend and the shape of the week.
+
+All of the history counts, with weights that fade week by week. Every estimate is a plain sum, in
+which a day without deposits needs no row to count as 0.
+"""
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodmark.datasets import EXPORT_DATE
@@ -11,7 +15,14 @@ from floodmark.functions.money import is_deposit
 from floodmark.sources.exports import Exports
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 12
+# The share of its weight that a week keeps as it ages by one. The level has to follow a step quickly.
+LEVEL_FADE = 0.5
+TREND_FADE = 0.92
+SHAPE_FADE = 0.95
+# The share of the trend that carries on into each further week.
+DAMPING = 0.9
+# A change between weeks beyond this share of their mean is a launch or a step, and enters the trend only so far.
+GRADUAL_CHANGE = 0.2
 # Each weekday starts with this many deposits, which keeps the week of a rare currency flat.
 WEEKDAY_PRIOR = 2.0
 
@@ -25,41 +36,65 @@ def daily_deposits(transactions: DataFrame) -> DataFrame:
 
 
 def fit(history: DataFrame, first_day: date) -> DataFrame:
-    """Per currency, a least-squares line through its last weekly totals, and each weekday's share.
+    """Per currency, a daily ``level``, its ``slope`` per week and each weekday's factor in ``shape``.
 
-    Weeks are counted from ``first_day``, so the last one of ``history`` is -1. Every estimate is a
-    plain sum, in which a day without deposits needs no row to count as 0.
+    Weeks and weekdays are counted from ``first_day``. Days before a currency's first deposit are
+    not days without deposits, and do not count.
     """
     offset = F.datediff("day", F.lit(first_day))
-    week = F.floor(offset / 7)
-    recent = F.when(week >= -HISTORY_WEEKS, F.col("deposits")).otherwise(0)
-    mean_week = -(HISTORY_WEEKS + 1) / 2
-    week_variation = HISTORY_WEEKS * (HISTORY_WEEKS**2 - 1) / 12
-    slope = F.sum((week - mean_week) * recent) / week_variation
-    shares = [
-        (or_zero(F.sum(F.when(F.pmod(offset, 7) == weekday, recent))) + WEEKDAY_PRIOR)
-        / (F.sum(recent) + 7 * WEEKDAY_PRIOR)
-        for weekday in range(7)
-    ]
-    return history.groupBy("currency").agg(
-        (F.sum(recent) / HISTORY_WEEKS - slope * mean_week).alias("level"),
-        slope.alias("slope"),
-        F.array(*shares).alias("shares"),
+    history = history.withColumn("age", -1 - F.floor(offset / 7))
+
+    def weighted(fade: float) -> Column:
+        return F.pow(fade, "age") * F.col("deposits")
+
+    def exposure(fade: float, weekday: Column | int) -> Column:
+        """The summed weights of a weekday's dates since the launch."""
+        return (1 - F.pow(fade, F.floor((weekday - F.col("launch")) / 7))) / (1 - fade)
+
+    by_weekday = [or_zero(F.sum(F.when(F.pmod(offset, 7) == day, weighted(SHAPE_FADE)))) for day in range(7)]
+    sums = history.groupBy("currency").agg(
+        F.min(offset).alias("launch"),
+        F.sum(weighted(LEVEL_FADE)).alias("recent"),
+        F.sum(weighted(SHAPE_FADE)).alias("overall"),
+        F.array(*by_weekday).alias("by_weekday"),
+    )
+    mean = F.col("overall") / sum(exposure(SHAPE_FADE, day) for day in range(7))
+    shape = F.transform(
+        "by_weekday", lambda seen, day: (seen + WEEKDAY_PRIOR) / (mean * exposure(SHAPE_FADE, day) + WEEKDAY_PRIOR)
+    )
+    level = F.col("recent") / sum(exposure(LEVEL_FADE, day) * F.col("shape")[day] for day in range(7))
+    levels = sums.withColumn("shape", shape).select("currency", level.alias("level"), "shape")
+    return levels.join(_slopes(history), "currency")
+
+
+def _slopes(history: DataFrame) -> DataFrame:
+    """The fading mean of the changes from week to week, each cut to what a trend could explain."""
+    later, earlier = (F.struct((F.col("age") - lag).alias("pair"), F.lit(1 - 2 * lag).alias("sign")) for lag in (0, 1))
+    pairs = (
+        history.select("currency", "deposits", F.inline(F.array(later, earlier)))
+        .where(F.col("pair") >= 0)
+        .groupBy("currency", "pair")
+        .agg(F.sum(F.col("sign") * F.col("deposits")).alias("change"), (F.sum("deposits") / 2).alias("mean"))
     )
+    change = F.signum("change") * F.least(F.abs("change"), GRADUAL_CHANGE * F.col("mean"))
+    weight = (1 - TREND_FADE) * F.pow(TREND_FADE, "pair")
+    return pairs.groupBy("currency").agg(F.sum(weight * change / 7).alias("slope"))
 
 
 def forecast(transactions: DataFrame, first_day: date, days: int = HORIZON_DAYS) -> DataFrame:
     """Expected deposits per currency and day, learned only from those before ``first_day``."""
     history = daily_deposits(transactions.where(F.col("txn_timestamp") < F.lit(first_day)))
     ahead = F.col("ahead")
-    weekly = F.greatest(F.col("level") + F.col("slope") * F.floor(ahead / 7), F.lit(0.0))
+    weeks_after_level = LEVEL_FADE / (1 - LEVEL_FADE) + 1 + F.floor(ahead / 7)
+    growth = F.col("slope") * DAMPING * (1 - F.pow(DAMPING, weeks_after_level)) / (1 - DAMPING)
+    expected = F.greatest(F.col("level") + growth, F.lit(0.0)) * F.get("shape", ahead % 7)
     return (
         fit(history, first_day)
         .withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
         .select(
             "currency",
             F.date_add(F.lit(first_day), ahead).alias("day"),
-            (weekly * F.get("shares", ahead % 7)).alias("forecast_count"),
+            F.round(expected, 4).alias("forecast_count"),
         )
     )
 

@@ -137,13 +137,43 @@ def test_the_forecast_beats_the_recent_mean(spark, export):
         if min(counts) < 0
     ]
     assert all(0 <= row[3] < math.inf for row in rows)
-    if is_large:
-        busiest = max(deposits, key=lambda currency: sum(deposits[currency].values()))
-        mean = sum(deposits[busiest].get(day, 0) for day in range(-28, 0)) / 28
-        actual, expected = np.array([row[2:] for row in rows if row[0] == busiest]).T
+    busy = [name for name, counts in deposits.items() if sum(counts.get(day, 0) for day in range(28)) >= 2800]
+    assert bool(busy) == is_large
+    for currency in busy:
+        mean = sum(deposits[currency].get(day, 0) for day in range(-28, 0)) / 28
+        actual, expected = np.array([row[2:] for row in rows if row[0] == currency]).T
         assert abs(actual - expected).sum() <= 0.9 * abs(actual - mean).sum()
 
 
+def test_the_forecast_is_not_thrown_by_a_launch_or_a_step(spark):
+    levels = {
+        "young": lambda day: 200 * (day >= -35),
+        "launched midweek": lambda day: 200 * (day >= -31),
+        "ten days old": lambda day: 200 * (day >= -10),
+        "tried once before its launch": lambda day: 200 * (day >= -35) + 5 * (day == -300),
+        "stepped up": lambda day: 300 if day >= -42 else 100,
+        "stepped down": lambda day: 150 if day >= -35 else 450,
+        "growing": lambda day: 400 + day,
+    }
+    week, chance = [1.3, 1.1, 1.0, 1.0, 1.3, 0.7, 0.6], np.random.default_rng(0)
+    counts = {
+        (name, day): int(chance.poisson(level(day) * week[day % 7]))
+        for name, level in levels.items()
+        for day in range(-364, 28)
+    }
+    days = [(name, FIRST_DAY + timedelta(day), count) for (name, day), count in counts.items()]
+    deposits = frame(spark, "currency string, day date, n int", *days).selectExpr(
+        "currency", "timestamp(day) txn_timestamp", "'buy' side", "NULL deleted_at", "explode(array_repeat(1, n)) amount"
+    )
+    rows = tuples(forecast.forecast(deposits, FIRST_DAY))
+    for name in levels:
+        recent, actual = (np.array([counts[name, first + day] for day in range(28)]) for first in (-28, 0))
+        expected = [row[2] for row in rows if row[0] == name]
+        assert abs(actual - expected).sum() <= 0.9 * abs(actual - recent.mean()).sum(), name
+    last_half_year = deposits.where(F.col("txn_timestamp") >= F.lit(FIRST_DAY - timedelta(182)))
+    assert tuples(forecast.forecast(last_half_year, FIRST_DAY)) != rows
+
+
 def test_the_forecast_does_not_see_its_own_days(spark):
     transactions = Exports(spark, data_dir("sf0.01")).transactions()
     past = transactions.where(F.col("txn_timestamp") < at("2025-06-03T00:00:00"))
