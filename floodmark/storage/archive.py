@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from floodmark.operators.keyed import without_keys
 from floodmark.session import small_frame
-from floodmark.storage.files import Folder
+from floodmark.storage.files import Folder, discard, new_path
 
 
 def commit_days(writes: DataFrame) -> list[date]:
@@ -20,7 +20,8 @@ class DailyArchive:
     """Holds every ``change_id`` once, however often and however late it is delivered.
 
     A copy has the commit time of its original, so only the folders of a batch's own days need be
-    searched. An append that fails halfway is completed by the next try.
+    searched. Each attempt writes to a hidden folder of its own, and only the files of a finished one
+    move into the days' folders. The next try sees exactly those that have moved, and adds the rest.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -45,4 +46,10 @@ class DailyArchive:
         unseen = without_keys(writes.distinct(), self.read(days), ["change_id"])
         # Rebalancing gives a quiet day one file and still spreads a busy one over many tasks.
         writer = unseen.hint("rebalance", "commit_day").write.partitionBy("commit_day")
-        writer.parquet(self._folder.path, mode="append")
+        writer.parquet(path := new_path(self._folder.path, "_attempt"))
+        attempt = path.rpartition("/")[2]
+        for day in self._folder.subfolders(attempt):
+            self._folder.make(day)
+            for file in self._folder.files(f"{attempt}/{day}"):
+                self._folder.rename(f"{attempt}/{day}/{file}", f"{day}/{file}")
+        discard(self.spark, path)

@@ -5,6 +5,24 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_OWN_PATHS: set[str] = set()
+
+
+def new_path(parent: str, prefix: str) -> str:
+    """A path under ``parent`` that nothing has used before, and that this run therefore owns."""
+    path = f"{parent}/{prefix}-{uuid4().hex}"
+    _OWN_PATHS.add(path)
+    return path
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if ``new_path`` named it in this run, and say so. Any other is left alone."""
+    if path not in _OWN_PATHS:
+        return False
+    _OWN_PATHS.remove(path)
+    own = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
 
 class Folder:
     """A folder, which need not exist yet. Nothing here removes or overwrites a file."""
@@ -33,9 +51,6 @@ class Folder:
         sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
         return {file: size for file, size in sizes.items() if not file.startswith(("_", "."))}
 
-    def size_of(self, name: str) -> int:
-        return self._fs.getContentSummary(self._hadoop_path(self / name)).getLength()
-
     def read_text(self, name: str) -> str:
         with closing(self._fs.open(self._hadoop_path(self / name))) as stream:
             return bytes(stream.readAllBytes()).decode()

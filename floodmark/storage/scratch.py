@@ -3,11 +3,11 @@
 import tempfile
 from dataclasses import dataclass
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from floodmark.storage.files import new_path
 from floodmark.storage.layout import Layout
 
 
@@ -31,7 +31,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="floodmark-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/floodmark/{context.applicationId}/{label}-{uuid4().hex}"
+    return new_path(f"{root.rstrip('/')}/floodmark/{context.applicationId}", label)
 
 
 def write_new(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from floodmark.operators.keyed import newer_than, without_keys
 from floodmark.storage.archive import DailyArchive, commit_days
-from floodmark.storage.files import Folder
+from floodmark.storage.files import Folder, discard
 from floodmark.storage.scratch import materialize, scratch_path
 from floodmark.storage.table import BUCKETS_SETTING, MAX_BATCHES, Table
 from tests.support import at, files_under, final_plan, frame, tuples
@@ -120,6 +120,12 @@ def test_scratch_lies_in_the_sessions_checkpoint_folder(spark):
     assert (written.count, written.measures) == (5, {"total": 10})
 
 
+def test_only_folders_made_in_this_run_are_discarded(spark, tmp_path):
+    own = materialize(spark.range(5), "numbers").path
+    assert discard(spark, own) and not Folder(spark, own).has(".")
+    assert not discard(spark, str(tmp_path)) and tmp_path.exists()
+
+
 def test_the_archive_searches_and_appends_only_the_days_of_a_batch(spark, tmp_path):
     schema = "change_id bigint, committed_at timestamp"
     archive = DailyArchive(spark, str(tmp_path), schema)

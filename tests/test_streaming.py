@@ -2,14 +2,17 @@
 
 from contextlib import suppress
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from floodmark.cli import main
 from floodmark.plans.statements import statement
 from floodmark.storage.archive import DailyArchive
+from floodmark.storage.files import Folder
 from floodmark.storage.table import Table
 from floodmark.streaming import derived_tables, journals, raw_tables
 from floodmark.streaming.feeds import follow, merge_feeds, read_landed
@@ -59,6 +62,35 @@ def test_a_sink_survives_bad_delivery(spark, awkward_dir, monkeypatch, job):
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement(job.__name__))
 
 
+def die_before_job_commit(write):
+    """Leave a write as a killed application does: its tasks committed, but not the job."""
+
+    def dying(writer, path, **options):
+        write(writer, f"{path}/_temporary/0/task_202507010000000000_0001_m_000000", **options)
+        assert list(Path(path.removeprefix("file:")).rglob("*.parquet"))
+        raise Crash
+
+    return dying
+
+
+def deliver_interrupted(exports, sink):
+    """One batch that dies inside its write, then while its files are being published, and is redone."""
+    writes = merge_feeds({feed: exports.table(feed) for feed in sink.feeds})
+    failures = [(DataFrameWriter, "parquet", die_before_job_commit), (Folder, "rename", crash_after)]
+    for owner, step, interrupt in failures:
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Crash):
+            patch.setattr(owner, step, interrupt(getattr(owner, step)))
+            sink.apply(writes)
+    sink.apply(writes)
+    return sink.read()
+
+
+@pytest.mark.parametrize("job", [job for job in JOBS if job.__module__ == journals.__name__])
+def test_an_interrupted_append_repeats_no_write(spark, awkward_dir, monkeypatch, job):
+    monkeypatch.setattr(journals, "replay", deliver_interrupted)
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, statement(job.__name__))
+
+
 def test_a_stream_resumes_where_it_stopped_and_redoes_a_failed_batch(spark, tmp_path):
     class Recorder:
         def __init__(self):
