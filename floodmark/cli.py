@@ -83,6 +83,13 @@ def _stream(arguments: argparse.Namespace) -> None:
     follow(stream, sink, f"{warehouse.path}/progress/{arguments.sink}", **trigger).awaitTermination()
 
 
+def _compact(arguments: argparse.Namespace) -> None:
+    """Rewrite tables with their upserts folded in, which makes reading them cheaper."""
+    warehouse = Warehouse(_spark(), arguments.warehouse)
+    for name in arguments.tables:
+        warehouse.table(name).compact(arguments.buckets)
+
+
 def _unused(arguments: argparse.Namespace) -> None:
     """List the folders that no table's current version uses. Nothing is removed."""
     for table in Warehouse(_spark(), arguments.warehouse).tables():
@@ -113,11 +120,11 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="floodmark")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     commands = {}
-    for command in (_load, _build, _check, _stream, _unused, _list, _run):
+    for command in (_load, _build, _check, _stream, _compact, _unused, _list, _run):
         name = command.__name__.lstrip("_")
         commands[name] = subparsers.add_parser(name, help=command.__doc__)
         commands[name].set_defaults(command=command)
-    for name in ("load", "build", "check", "stream", "unused"):
+    for name in ("load", "build", "check", "stream", "compact", "unused"):
         commands[name].add_argument("warehouse", help="the folder of the raw tables and marts")
 
     load, build, stream, run = (commands[name] for name in ("load", "build", "stream", "run"))
@@ -128,6 +135,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("sink", choices=SINKS)
     stream.add_argument("landing", help="the folder with one subfolder of Parquet files per feed")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
+    commands["compact"].add_argument("tables", nargs="+", help="names of the warehouse's tables")
+    commands["compact"].add_argument("--buckets", type=int, help="from now on use so many buckets, or 0 for none")
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from 'list'")
     run.add_argument("data_dir", help="the folder of exported tables")
     run.add_argument("--warehouse", help="keep the job's tables here, not in scratch space")

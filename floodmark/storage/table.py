@@ -3,62 +3,63 @@
 Spark writes rows to a new folder under ``data``. They count only once a small numbered file under
 ``commits`` names that folder, so a failed write changes nothing and readers are never disturbed.
 An upsert writes just its batch, which a read lays over the last full write with an anti-join.
-A large table is bucketed by its key, so that this join and every merge leave it unshuffled.
-A table has one writer at a time.
+Nothing is ever rewritten but by ``compact``. A table has one writer at a time.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
 from typing import Any
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floodmark.operators.keyed import latest_per_key, overlay
-from floodmark.session import as_struct, shuffle_partitions, small_frame
-from floodmark.storage.files import Folder
+from floodmark.operators.keyed import latest_per_key, newer_than, overlay, with_keys
+from floodmark.session import as_struct, small_frame
+from floodmark.storage.files import Folder, new_path
 from floodmark.storage.layout import Layout
 from floodmark.storage.scratch import Written, write_new
 
-# A table of this size is rewritten once, at its first upsert, with a bucket per shuffle partition.
-LARGE_TABLE_BYTES = 4 * 2**30
-# The session setting that instead gives every full write so many buckets; 0 means none.
+# The session setting for the buckets of tables yet to be created; with ".<table>" after it, of one.
 BUCKETS_SETTING = "spark.floodmark.buckets"
-# Upserted batches are folded together once there are more than this many.
-MAX_BATCHES = 8
-# They are folded into the full write only once they have reached this share of its size.
-REWRITE_SHARE = 0.25
+
+# Commit files and data folders begin with a version of this many digits.
+_DIGITS = 10
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its last full write and the batches upserted since, oldest first."""
+    """One version of a table: its last full write, the batches upserted since, and then the offers."""
 
     version: int
     action: str
     schema: dict
     key: Sequence[str]
+    buckets: int
     base: str | None = None
     batches: Sequence[str] = ()
+    offers: Sequence[str] = ()
+    order: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
-    buckets: int = 0
 
     @property
     def folders(self) -> list[str]:
-        return [self.base, *self.batches] if self.base else []
+        return [self.base, *self.batches, *self.offers] if self.base else []
 
 
 class Table:
-    """The table at ``path``. Whoever creates it gives the ``key`` that upserts match on."""
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
-        self.spark = spark
-        self.key = list(key)
-        self._folder = Folder(spark, path)
+    """The table at ``path``. Its ``key`` and buckets are fixed when it is created."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        on_commit: Callable[["Table"], None] = lambda table: None,
+    ):
+        self.spark, self.key, self.name = spark, list(key), path.rpartition("/")[2]
+        self._folder, self._on_commit = Folder(spark, path), on_commit
 
     def version(self) -> int:
         """The number of the last commit, or 0 if the table does not exist."""
@@ -86,40 +87,51 @@ class Table:
         if commit.base is None:
             return self._scan(commit)
         schema, layout = StructType.fromJson(commit.schema), Layout(commit.key, commit.buckets)
-        rows = layout.read(self.spark, schema, self._folder / f"data/{commit.base}")
+        rows = layout.read(self.spark, schema, self.path_of(commit.base))
         if commit.batches:
             keys = self._scan(commit, *commit.batches)
             rows = overlay(rows, self._newest(commit, commit.batches), commit.key, replaced=keys)
+        if commit.offers:
+            winners = newer_than(self._scan(commit, *commit.offers), rows, commit.key, commit.order)
+            rows = overlay(rows, winners, commit.key)
         return rows
 
     def replaced_since(self, version: int) -> bool:
-        return bool(self._commits_since(version, "replace"))
+        return any(commit.action == "replace" for commit in self._commits_since(version))
 
     def upserted_since(self, version: int) -> DataFrame:
-        """The current row of every key that was upserted after the given version."""
-        if self.replaced_since(version):
+        """The current row of every key that was upserted or offered after the given version."""
+        later = self._commits_since(version)
+        actions = {commit.action for commit in later}
+        if "replace" in actions:
             raise ValueError(f"{self._folder.path} was replaced whole after version {version}")
-        batches = [commit.folders[-1] for commit in self._commits_since(version, "upsert")]
-        return self._newest(self.commit(), batches)
+        last, names = self.commit(), [each.folders[-1] for each in later if each.action in ("upsert", "offer")]
+        if "offer" in actions:
+            return with_keys(self.read(), self._scan(last, *names), last.key)
+        return self._newest(last, names)
 
-    def create_if_missing(self, schema: StructType | str) -> None:
-        if not self.exists():
-            self._publish(Commit(1, "create", as_struct(schema).jsonValue(), self.key))
+    def create_if_missing(self, schema: StructType | str) -> bool:
+        """Create the table empty, and say whether it was missing."""
+        if missing := not self.exists():
+            self._publish(Commit(1, "create", as_struct(schema).jsonValue(), **asdict(self._layout())))
+        return missing
 
     def fill_if_missing(self, rows: DataFrame, **notes: Any) -> None:
         if not self.exists():
             self.replace(rows, **notes)
 
     def stage(self, rows: DataFrame, **measures: Column) -> Written:
-        """Write rows that no reader sees until they are passed to ``replace`` or ``upsert``."""
+        """Write rows that no reader sees until they are passed to ``replace``, ``upsert`` or ``offer``."""
         is_first = not (self.exists() and self.commit().base)
-        return self._write(rows, self._buckets_for() if is_first else 0, **measures)
+        return self._write(rows, self._layout() if is_first else Layout(), self.version() + 1, **measures)
 
     def replace(self, rows: DataFrame | Written, **notes: Any) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
-        staged = rows if isinstance(rows, Written) else self._write(rows, self._buckets_for())
-        schema = staged.rows.schema.jsonValue()
-        commit = Commit(self.version() + 1, "replace", schema, self.key, notes=notes)
+        """Make ``rows`` the whole table, in its own layout, and return them as stored."""
+        layout, version = self._layout(), self.version() + 1
+        if isinstance(rows, Written) and rows.layout != layout:
+            rows = rows.rows
+        staged = rows if isinstance(rows, Written) else self._write(rows, layout, version)
+        commit = Commit(version, "replace", staged.rows.schema.jsonValue(), **asdict(layout), notes=notes)
         self._publish(_based_on(commit, staged))
         return staged.rows
 
@@ -130,80 +142,79 @@ class Table:
         if not staged.count:
             return
         last = self.commit()
-        commit = replace(last, version=last.version + 1, action="upsert", notes=notes)
+        commit = replace(last, version=last.version + 1, action="upsert", offers=[], notes=notes)
         if last.base is None:
-            self._publish(_based_on(commit, staged))
-        else:
-            self._publish(replace(commit, batches=[*last.batches, _name(staged)]))
-            if not last.buckets and self._buckets_for(last.base):
-                self.compact(in_full=True)
-            elif len(last.batches) >= MAX_BATCHES:
-                self.compact()
-
-    def compact(self, in_full: bool = False) -> None:
-        """Fold the upserted batches together, or into the full write once they are large."""
+            return self._publish(_based_on(commit, staged))
+        if int(_name(staged)[:_DIGITS]) != commit.version:
+            raise ValueError(f"{self._folder.path} has changed since the batch was staged")
+        decided = []
+        if last.offers:
+            decided = [self._write(self.upserted_since(last.version - len(last.offers)), Layout(), last.version)]
+        self._publish(replace(commit, batches=[*last.batches, *map(_name, [*decided, staged])]))
+
+    def offer(self, staged: Written, order: Sequence[str]) -> None:
+        """Upsert only the rows that are greater by ``order``. Readers decide that, so nothing is read."""
         last = self.commit()
-        if not last.batches:
-            return
-        commit = replace(last, version=last.version + 1, action="compact")
-        if in_full or self._size_of(*last.batches) >= REWRITE_SHARE * self._size_of(last.base):
-            rewritten = self._write(self.read(), self._buckets_for(*last.folders))
-            self._publish(_based_on(commit, rewritten))
-        else:
-            folded = self._write(self._newest(last, last.batches), 0)
-            self._publish(replace(commit, batches=[_name(folded)]))
+        if last.base is None:
+            return self.upsert(staged)
+        offers = [*last.offers, _name(staged)]
+        self._publish(replace(last, version=last.version + 1, action="offer", offers=offers, order=order, notes={}))
+
+    def compact(self, buckets: int | None = None) -> None:
+        """Rewrite the table as one full write, so that reads join nothing; ``buckets`` changes its layout."""
+        last = self.commit()
+        layout = Layout(last.key, last.buckets if buckets is None else buckets)
+        if len(last.folders) > 1 or layout.buckets != last.buckets:
+            commit = replace(last, version=last.version + 1, action="compact", buckets=layout.buckets)
+            self._publish(_based_on(commit, self._write(self.read(), layout, commit.version)))
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and failed writes, for a retention job to look at."""
         used = self.commit().folders
-        unused = [name for name in self._folder.subfolders("data") if name not in used]
-        return [self._folder / f"data/{name}" for name in unused]
+        return [self.path_of(name) for name in self._folder.subfolders("data") if name not in used]
 
-    def _commits_since(self, version: int, action: str) -> list[Commit]:
-        later = map(self.commit, range(version + 1, self.version() + 1))
-        return [commit for commit in later if commit.action == action]
+    def path_of(self, name: str) -> str:
+        return self._folder / f"data/{name}"
 
-    def _size_of(self, *names: str) -> int:
-        return sum(self._folder.size_of(f"data/{name}") for name in names)
+    def _commits_since(self, version: int) -> list[Commit]:
+        return [self.commit(later) for later in range(version + 1, self.version() + 1)]
 
-    def _buckets_for(self, *names: str) -> int:
-        """The buckets for a full write, of the rows in the named folders if those are known."""
-        if len(self.key) != 1:
-            # Buckets would not serve the null-safe joins on a key of several columns.
-            return 0
-        by_size = shuffle_partitions(self.spark) if self._size_of(*names) >= LARGE_TABLE_BYTES else 0
-        return int(self.spark.conf.get(BUCKETS_SETTING, str(by_size)))
+    def _layout(self) -> Layout:
+        if self.exists():
+            last = self.commit()
+            return Layout(last.key, last.buckets)
+        buckets = self.spark.conf.get(f"{BUCKETS_SETTING}.{self.name}", self.spark.conf.get(BUCKETS_SETTING, "0"))
+        # Buckets would not serve the null-safe joins on a key of several columns.
+        return Layout(self.key, int(buckets) if len(self.key) == 1 else 0)
 
-    def _write(self, rows: DataFrame, buckets: int, /, **measures: Column) -> Written:
-        path = self._folder / f"data/{uuid4().hex}"
-        return write_new(rows, path, Layout(self.key, buckets), **measures)
+    def _write(self, rows: DataFrame, layout: Layout, version: int, /, **measures: Column) -> Written:
+        return write_new(rows, new_path(self._folder / "data", f"{version:0{_DIGITS}d}"), layout, **measures)
 
     def _scan(self, commit: Commit, *names: str) -> DataFrame:
         schema = StructType.fromJson(commit.schema)
         if not names:
             return small_frame(self.spark, [], schema)
-        paths = [self._folder / f"data/{name}" for name in names]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(schema).parquet(*map(self.path_of, names))
 
     def _newest(self, commit: Commit, batches: Sequence[str]) -> DataFrame:
+        """One scan, however many batches there are: a file's folder tells its version."""
+        rows = self._scan(commit, *batches)
         if len(batches) < 2:
-            return self._scan(commit, *batches)
-        numbered = [
-            self._scan(commit, name).withColumn("_batch", F.lit(number))
-            for number, name in enumerate(batches)
-        ]
-        return latest_per_key(reduce(DataFrame.union, numbered), commit.key, ["_batch"]).drop("_batch")
+            return rows
+        version = F.substring_index("_metadata.file_path", "/", -2).substr(1, _DIGITS).cast("long")
+        return latest_per_key(rows.withColumn("_version", version), commit.key, ["_version"]).drop("_version")
 
     def _publish(self, commit: Commit) -> None:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
+        self._on_commit(self)
 
 
 def _based_on(commit: Commit, staged: Written) -> Commit:
-    return replace(commit, base=_name(staged), batches=[], buckets=staged.layout.buckets)
+    return replace(commit, base=_name(staged) if staged.count else None, batches=[], offers=[])
 
 
 def _commit_file(version: int) -> str:
-    return f"commits/{version:010d}.json"
+    return f"commits/{version:0{_DIGITS}d}.json"
 
 
 def _name(staged: Written) -> str:

@@ -6,11 +6,12 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from floodmark.cli import main
 from floodmark.operators.keyed import newer_than, without_keys
 from floodmark.storage.archive import DailyArchive, commit_days
 from floodmark.storage.files import Folder, discard
 from floodmark.storage.scratch import materialize, scratch_path
-from floodmark.storage.table import BUCKETS_SETTING, MAX_BATCHES, Table
+from floodmark.storage.table import BUCKETS_SETTING, Table
 from tests.support import at, files_under, final_plan, frame, tuples
 
 PAIRS = "k int, v int"
@@ -22,27 +23,62 @@ def table(spark, tmp_path):
 
 
 @pytest.mark.parametrize("buckets", [0, 3])
-def test_upserts_behave_like_a_dict_across_compactions(spark, table, set_conf, buckets):
+def test_upserts_and_offers_behave_like_a_dict_across_compactions(spark, table, set_conf, buckets):
     set_conf(BUCKETS_SETTING, buckets)
-    chance, expected = random.Random(3), {}
-    for number in range(MAX_BATCHES + 3):
-        batch = dict.fromkeys(chance.sample(range(20), 5), number)
-        table.upsert(frame(spark, PAIRS, *batch.items()))
-        expected |= batch
+    chance, expected, touched = random.Random(3), {}, set()
+    table.create_if_missing(PAIRS)
+    for action in "offer upsert offer offer upsert upsert offer compact upsert offer upsert".split():
+        batch = {key: chance.randrange(100) for key in chance.sample(range(12), 5)}
+        if action == "compact":
+            table.compact()
+            assert len(table.commit().folders) == 1
+        elif action == "upsert":
+            table.upsert(frame(spark, PAIRS, *batch.items()))
+            expected |= batch
+        else:
+            table.offer(table.stage(frame(spark, PAIRS, *batch.items())), ["v"])
+            expected |= {key: value for key, value in batch.items() if value > expected.get(key, -1)}
         assert tuples(table.read()) == sorted(expected.items())
-        assert len(table.commit().batches) <= MAX_BATCHES
+        if table.version() > 7 and action != "compact":
+            touched |= batch.keys()
+    assert tuples(table.upserted_since(7)) == [(key, expected[key]) for key in sorted(touched)]
 
 
-def test_small_batches_are_folded_without_rewriting_the_table(spark, table):
-    table.replace(spark.range(20_000).selectExpr("int(id) k", "hash(id) v"))
-    base = table.commit().base
-    table.upsert(frame(spark, PAIRS, (1, 1), (-1, 1)))
+@pytest.mark.parametrize("buckets", [0, 3])
+def test_upserts_never_rewrite_the_base_and_replacing_keeps_the_layout(spark, table, set_conf, buckets):
+    set_conf(f"{BUCKETS_SETTING}.{table.name}", buckets)
+    table.create_if_missing(PAIRS)
+    set_conf(f"{BUCKETS_SETTING}.{table.name}", 5)
+    set_conf("spark.sql.shuffle.partitions", 7)
+    for _ in range(2):
+        table.replace(frame(spark, PAIRS, (-1, 0)))
+        replaced = table.commit()
+        table.upsert(spark.range(20_000).selectExpr("int(id) k", "hash(id) v"))
+        upserted = table.commit()
+        assert (upserted.version, upserted.base) == (replaced.version + 1, replaced.base)
+        assert replaced.buckets == upserted.buckets == buckets
+    assert table.read().count() == 20_001
+
+
+def test_plans_do_not_grow_with_the_number_of_commits(spark, table):
+    def plan_sizes():
+        return [final_plan(rows).count("Scan parquet") for rows in (table.read(), table.upserted_since(1))]
+
+    table.replace(frame(spark, PAIRS, (-1, 0)))
+    for number in range(12):
+        table.upsert(frame(spark, PAIRS, (number % 2, number)))
+        if number == 1:
+            early = plan_sizes()
+    assert plan_sizes() == early and table.commit().base == table.commit(1).base
+    assert tuples(table.upserted_since(1)) == [(0, 10), (1, 11)]
+
+
+def test_a_batch_staged_before_another_commit_is_refused(spark, table):
+    table.replace(frame(spark, PAIRS, (1, 0)))
+    overtaken = table.stage(frame(spark, PAIRS, (1, 1)))
     table.upsert(frame(spark, PAIRS, (1, 2)))
-    table.compact()
-    assert (table.commit().base, len(table.commit().batches)) == (base, 1)
-    assert tuples(table.read().where("k in (1, -1)")) == [(-1, 1), (1, 2)]
-    assert tuples(table.upserted_since(2)) == [(1, 2)]
-    assert len(table.unused_folders()) == 2
+    with pytest.raises(ValueError, match="has changed"):
+        table.upsert(overtaken)
 
 
 def test_a_bucketed_table_is_read_without_shuffling_it(spark, table, set_conf):
@@ -55,16 +91,17 @@ def test_a_bucketed_table_is_read_without_shuffling_it(spark, table, set_conf):
     assert not [each for each in spark.catalog.listTables() if not each.isTemporary]
 
 
-def test_a_large_table_is_bucketed_once_at_its_first_upsert(spark, table, monkeypatch):
-    monkeypatch.setattr("floodmark.storage.table.LARGE_TABLE_BYTES", 100)
+def test_the_command_line_compacts_a_table_into_another_layout(spark, warehouse):
+    table = warehouse.table("pairs", "k")
     table.replace(frame(spark, PAIRS, (1, 0), (2, 0)))
-    assert table.commit().buckets == 0
     table.upsert(frame(spark, PAIRS, (1, 1)))
+    main(["compact", warehouse.path, "pairs", "--buckets", "4"])
     bucketed = table.commit()
     table.upsert(frame(spark, PAIRS, (3, 2)))
-    assert bucketed.buckets == 8 and table.commit().base == bucketed.base
+    assert bucketed.buckets == 4 and table.commit().base == bucketed.base
     assert tuples(table.read()) == [(1, 1), (2, 0), (3, 2)]
     assert tuples(table.upserted_since(1)) == [(1, 1), (3, 2)]
+    assert len(table.unused_folders()) == 2
 
 
 def test_looking_up_a_batch_does_not_shuffle_a_bucketed_table(spark, table, set_conf):
