@@ -43,11 +43,11 @@ def schema_of(fields: Iterable[Field]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.type}" for field in fields)
 
 
-def pack(columns: Iterable[StructField]) -> Column:
-    """One JSON object of the given columns that keeps nulls, every digit and microseconds."""
+def pack(columns: Iterable[StructField], within: Column | None = None) -> Column:
+    """One JSON object of columns, or of a struct's fields, that keeps nulls, every digit and microseconds."""
 
     def packed(column: StructField) -> Column:
-        value = F.col(quoted(column.name))
+        value = F.col(quoted(column.name)) if within is None else within[column.name]
         if isinstance(column.dataType, (TimestampType, TimestampNTZType)):
             value = iso_text(value, zoned=isinstance(column.dataType, TimestampType))
         return value.alias(column.name)

@@ -1,22 +1,23 @@
 """Rows and documents on their way into a raw table, in one common form.
 
 A batch has the columns of a raw record, plus ``position``, which breaks ties between equal stamps
-of a key, and ``problem``, which says why a record is refused and is null for all others.
+of a key, and ``problem``, which says why a record is refused and is null for all others. Typed
+rows keep their ``data`` as a struct until they are stored, so only the winners are packed as JSON.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from floodmark.datasets import COMMIT_ORDER, Dataset
 from floodmark.functions.columns import quoted
 from floodmark.functions.payloads import pack
 from floodmark.functions.times import instant
 from floodmark.operators.documents import normalized
+from floodmark.operators.keyed import latest_per_key
 from floodmark.session import in_parallel
-from floodmark.storage.scratch import Written
+from floodmark.storage.files import discard
+from floodmark.storage.scratch import Written, materialize
 from floodmark.storage.warehouse import RawTable
 
 
@@ -33,7 +34,7 @@ def row_batch(
     """Typed rows as a batch. A feed's own columns order its writes and stay out of the payload."""
     key = F.col(quoted(dataset.key)).cast("string")
     stamp = stamp_of(rows, dataset)
-    columns = [each for each in rows.schema if not (from_feed and each.name in COMMIT_ORDER)]
+    columns = [quoted(name) for name in rows.columns if not (from_feed and name in COMMIT_ORDER)]
     problem = F.when(key.isNull(), "no_key")
     if require_stamp:
         problem = problem.when(stamp.isNull(), "no_stamp")
@@ -41,7 +42,7 @@ def row_batch(
         key.alias("record_key"),
         stamp.alias("stamp"),
         _change_id(from_feed).alias("change_id"),
-        pack(columns).alias("data"),
+        F.struct(*columns).alias("data"),
         _change_id(from_feed).alias("position"),
         problem.alias("problem"),
     )
@@ -73,21 +74,25 @@ def is_accepted() -> Column:
     return F.col("problem").isNull()
 
 
-def stage_winners(
-    raw: RawTable, batch: DataFrame, winners: Callable[[DataFrame], DataFrame]
-) -> Written | None:
-    """Stage the ``winners`` among a batch's accepted records, while setting the others aside.
+def packed(batch: DataFrame) -> DataFrame:
+    """The batch with its ``data`` as JSON text."""
+    kind = batch.schema["data"].dataType
+    return batch.withColumn("data", pack(kind, F.col("data"))) if isinstance(kind, StructType) else batch
+
+
+def stage_winners(raw: RawTable, batch: DataFrame) -> Written | None:
+    """Stage each key's latest accepted record, while setting the refused ones aside.
 
-    The batch is counted first, so that nothing is written for a kind of record that it lacks.
+    The source is read once, into scratch space. That write counts both kinds of record, so that
+    nothing is written to the warehouse for a kind that the batch lacks.
     """
-    accepted, refused = batch.agg(F.count_if(is_accepted()), F.count("problem")).first()
+    extract = materialize(batch, "batch", refused=F.count("problem"))
+    refused = extract.measures["refused"]
+    winners = latest_per_key(extract.rows.where(is_accepted()), ["record_key"], ["stamp", "position"])
     staged, _ = in_parallel(
         batch.sparkSession,
-        lambda: raw.stage(winners(batch.where(is_accepted()))) if accepted else None,
-        lambda: raw.set_aside(batch.where(~is_accepted())) if refused else None,
+        lambda: raw.stage(packed(winners)) if extract.count > refused else None,
+        lambda: raw.set_aside(packed(extract.rows.where(~is_accepted()))) if refused else None,
     )
+    discard(batch.sparkSession, extract.path)
     return staged
-
-
-def _change_id(from_feed: bool) -> Column:
-    return F.col("change_id") if from_feed else F.lit(None).cast("bigint")

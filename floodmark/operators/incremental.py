@@ -59,11 +59,19 @@ class LoadReport:
         return self.merged - self.inserted
 
 
+def due_rows(rows: DataFrame, dataset: Dataset, watermark: datetime, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """The rows of a source that a load takes."""
+    return rows.where(options.selects(stamp_of(rows, dataset), watermark))
+
+
 def load_table(raw: RawTable, rows: DataFrame, options: LoadOptions = LoadOptions()) -> LoadReport:
-    """Upsert the rows of any keyed table that are stamped strictly after the watermark."""
+    """Upsert the rows of any keyed table that are stamped strictly after the watermark.
+
+    Of rows with one key the newest wins, and of those with one stamp too, any one.
+    """
     raw.create_if_missing()
     before = raw.extent()
-    due = rows.where(options.selects(stamp_of(rows, raw.dataset), before.watermark))
+    due = due_rows(rows, raw.dataset, before.watermark, options)
     return _merge(raw, before, row_batch(due, raw.dataset), options.before_merge)
 
 
@@ -82,7 +90,8 @@ def load_documents(
     relevant = documents.where(is_faulty | options.selects(F.col("stamp"), before.watermark))
     with cached(document_batch(relevant, raw.dataset)) as batch:
         is_backfilled = is_accepted() & lacks_stamp()
-        first_seen = without_keys(_latest(batch.where(is_backfilled)), raw.records(), ["record_key"])
+        backfilled = latest_per_key(batch.where(is_backfilled), ["record_key"], ["position"])
+        first_seen = without_keys(backfilled, raw.records(), ["record_key"])
         return _merge(raw, before, batch.where(~is_backfilled).union(first_seen), options.before_merge)
 
 
@@ -98,16 +107,11 @@ def merge_documents(raw: RawTable, writes: DataFrame) -> LoadReport:
     raw.create_if_missing()
     documents = inspect_documents(writes, raw.dataset)
     batch = document_batch(documents, raw.dataset, from_feed=True, require_stamp=False)
-    with cached(batch):
-        return _merge(raw, raw.extent(), batch)
-
-
-def _latest(records: DataFrame) -> DataFrame:
-    return latest_per_key(records, ["record_key"], ["stamp", "position", "data"])
+    return _merge(raw, raw.extent(), batch)
 
 
 def _merge(raw: RawTable, before: Extent, batch: DataFrame, gate: BatchGate | None = None) -> LoadReport:
-    staged = stage_winners(raw, batch, _latest)
+    staged = stage_winners(raw, batch)
     if staged is None:
         return LoadReport(raw.dataset, before, before, merged=0)
     if gate:

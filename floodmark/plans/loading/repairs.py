@@ -12,7 +12,7 @@ from floodmark.functions.columns import present, quoted
 from floodmark.functions.json_values import with_members
 from floodmark.functions.payloads import Field, read_fields
 from floodmark.functions.times import iso_text
-from floodmark.operators.batches import row_batch
+from floodmark.operators.batches import packed, row_batch
 from floodmark.operators.documents import backfill_stamps, inspect_documents, lacks_stamp
 from floodmark.operators.keyed import with_keys, without_keys
 from floodmark.plans.loading.loads import working_copy
@@ -65,7 +65,7 @@ def reload_missed(raw: RawTable, source: DataFrame, fields: Sequence[Field]) ->
     missed = missed_changes(source, stored, key, raw.extent().watermark)
     missed = materialize(missed.where(F.col("cause") != "removed_at_source"), "missed")
     if missed.count:
-        raw.merge(raw.stage(row_batch(with_keys(source, missed.rows, [key]), raw.dataset)))
+        raw.merge(raw.stage(packed(row_batch(with_keys(source, missed.rows, [key]), raw.dataset))))
     return missed.rows.select(key, "cause")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from floodmark.datasets import PLAN_FIELDS, TRANSACTION_FIELDS, Dataset
 from floodmark.functions.payloads import schema_of
 from floodmark.session import configure
-from floodmark.storage.warehouse import extent_of, index_payloads
+from floodmark.storage.warehouse import Extent, extent_of, index_payloads
 
 _WRITE = "change_id bigint, committed_at timestamp"
 
@@ -40,8 +40,11 @@ class Exports:
     def payloads(self, dataset: Dataset) -> DataFrame:
         return self.table(dataset.raw_table)
 
+    def extent(self, dataset: Dataset) -> Extent:
+        return extent_of(index_payloads(self.payloads(dataset), dataset))
+
     def watermark(self, dataset: Dataset) -> datetime:
-        return extent_of(index_payloads(self.payloads(dataset), dataset)).watermark
+        return self.extent(dataset).watermark
 
     def user_documents(self) -> DataFrame:
         return self.table("user_documents")

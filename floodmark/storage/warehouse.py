@@ -69,8 +69,9 @@ class RawTable:
         self.table = Table(spark, path, key=["record_key"])
         self.rejects = Table(spark, f"{path}_rejects", key=["reject_id"])
 
-    def create_if_missing(self) -> None:
-        self.table.create_if_missing(RECORD_SCHEMA)
+    def create_if_missing(self) -> bool:
+        """Create the table empty, and say whether it was missing."""
+        return self.table.create_if_missing(RECORD_SCHEMA)
 
     def import_if_missing(self, payloads: DataFrame) -> None:
         """Start the table as a copy of a raw table kept elsewhere. An existing one is left alone."""

@@ -1,7 +1,5 @@
 """Keep the raw tables current, without letting a late old version overwrite a newer one."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,21 +7,21 @@ from floodmark.datasets import TRANSACTION_FIELDS, TRANSACTIONS, USER_FIELDS, US
 from floodmark.functions.payloads import field_count, read_fields
 from floodmark.operators.batches import document_batch, row_batch, stage_winners
 from floodmark.operators.documents import backfill_stamps, inspect_documents
-from floodmark.operators.keyed import newer_than
 from floodmark.plans.loading.loads import working_copy
-from floodmark.session import cached
 from floodmark.sources.exports import Exports
 from floodmark.storage.warehouse import RawTable, Warehouse
 from floodmark.streaming.feeds import replay, writes_of
 
 
 def merge_newer(raw: RawTable, batch: DataFrame) -> None:
-    """Upsert the records that beat the stored ones by stamp, and then by ``change_id``."""
+    """Upsert the records that beat the stored ones by stamp, and then by ``change_id``.
+
+    The batch's winners are only offered to the table, so a batch costs its own size, not the table's.
+    """
     raw.create_if_missing()
-    newer = partial(newer_than, stored=raw.records(), key=["record_key"], order=["stamp", "change_id"])
-    staged = stage_winners(raw, batch, newer)
+    staged = stage_winners(raw, batch)
     if staged is not None:
-        raw.table.upsert(staged)
+        raw.table.offer(staged, ["stamp", "change_id"])
 
 
 class RawTransactionSink:
@@ -52,8 +50,7 @@ class RawUserSink:
     def apply(self, batch: DataFrame) -> None:
         documents = inspect_documents(writes_of(batch, *self.feeds), USERS)
         stamped = backfill_stamps(documents, F.col("committed_at"))
-        with cached(document_batch(stamped, USERS, from_feed=True)) as parsed:
-            merge_newer(self.raw, parsed)
+        merge_newer(self.raw, document_batch(stamped, USERS, from_feed=True))
 
     def read(self) -> DataFrame:
         return read_fields(self.raw.payloads(), USER_FIELDS, field_count())

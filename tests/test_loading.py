@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from floodmark.datasets import TRANSACTIONS, USERS, Dataset
 from floodmark.functions.times import EPOCH
-from floodmark.operators.batches import row_batch
+from floodmark.operators.batches import packed, row_batch
 from floodmark.operators.incremental import LoadOptions, load_documents, load_table, merge_rows
+from floodmark.plans.loading import steps
 from floodmark.plans.loading.files import ingest, quarantine_transaction_lines
 from floodmark.plans.loading.loads import load_all_sources, read_back
 from floodmark.plans.loading.repairs import mark_removed, repair_missed_changes, stamped_copy
@@ -68,6 +69,35 @@ def test_the_latest_version_wins_and_null_keys_are_set_aside(spark, raw):
     assert tuples(raw.rejects.read(), "problem") == [("no_key",)]
 
 
+@pytest.mark.parametrize("keyless", [0, 10])
+def test_a_load_reads_each_source_row_once(spark, raw, tmp_path, keyless):
+    pulled = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            pulled.add(len(batch))
+            yield batch
+
+    rows = spark.range(100).select(F.when(F.col("id") >= keyless, F.col("id")).alias("id"), F.lit(NOON).alias("at"))
+    source = rows.mapInArrow(count, rows.schema)
+    assert (load_table(raw, source).merged, pulled.value, raw.rejects.exists()) == (100 - keyless, 100, keyless > 0)
+    before = files_under(tmp_path)
+    assert (load_table(raw, source).merged, pulled.value, files_under(tmp_path)) == (0, 200, before)
+
+
+def test_ensuring_raw_tables_creates_empty_ones_once(spark, awkward_dir, tmp_path):
+    first, before = tuples(steps.ensure_raw_table(spark, awkward_dir, str(tmp_path))), files_under(tmp_path)
+    assert [(created, count > 0) for _, created, count in first] == [(True, False), (False, True), (True, False)]
+    again = tuples(steps.ensure_raw_table(spark, awkward_dir, str(tmp_path)))
+    assert again == [(name, False, count) for name, _, count in first] and files_under(tmp_path) == before
+
+
+def test_the_steps_select_by_the_loaders_rule(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(LoadOptions, "selects", lambda *_: F.lit(False))
+    assert steps.filter_rows_since(spark, awkward_dir).isEmpty()
+    assert steps.filter_documents_since(spark, awkward_dir).isEmpty()
+
+
 def test_watermarks_compare_instants_and_not_text(spark, raw):
     stamps = ["2025-01-01T10:00:00+01:00", "2025-01-01T09:30:00+00:00"]
     given_rows = [[json.dumps({"id": str(n), "at": stamp})] for n, stamp in enumerate(stamps)]
@@ -153,7 +183,7 @@ def test_tasks_that_are_run_again_are_counted_once(spark, raw):
 
     rows = spark.range(0, 1000, 1, 4).withColumn("at", F.lit(NOON))
     flaky = rows.mapInArrow(fail_first_try, rows.schema)
-    assert raw.stage(row_batch(flaky, THINGS)).count == 1000
+    assert raw.stage(packed(row_batch(flaky, THINGS))).count == 1000
     assert load_table(raw, flaky).after == extent_of(raw.records())
     assert raw.extent().row_count == 1000
 
