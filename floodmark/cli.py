@@ -78,7 +78,7 @@ def _stream(arguments: argparse.Namespace) -> None:
     """Keep a table current from the feed files that arrive in a landing folder."""
     warehouse = Warehouse(_spark(), arguments.warehouse)
     sink = SINKS[arguments.sink](warehouse)
-    stream = read_landed(warehouse.spark, arguments.landing, *sink.feeds)
+    stream = read_landed(warehouse.spark, arguments.landing, *sink.feeds, batch_bytes=arguments.batch_bytes)
     trigger = {"processingTime": arguments.every} if arguments.every else {}
     follow(stream, sink, f"{warehouse.path}/progress/{arguments.sink}", **trigger).awaitTermination()
 
@@ -135,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("sink", choices=SINKS)
     stream.add_argument("landing", help="the folder with one subfolder of Parquet files per feed")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
+    stream.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     commands["compact"].add_argument("tables", nargs="+", help="names of the warehouse's tables")
     commands["compact"].add_argument("--buckets", type=int, help="from now on use so many buckets, or 0 for none")
     run.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from 'list'")

@@ -21,7 +21,6 @@ from floodmark.datasets import (
 from floodmark.functions.payloads import Field, read_fields
 from floodmark.operators.keyed import latest_per_key, lookup, with_keys, without_keys
 from floodmark.storage.scratch import materialize
-from floodmark.storage.table import Table
 from floodmark.storage.warehouse import RawTables
 
 # The marts round amounts to cents and rates to six places, and show times as they were written.
@@ -65,16 +64,15 @@ def with_owner(transactions: DataFrame, plans: DataFrame) -> DataFrame:
     return lookup(transactions, owners, "plan_id").select(*columns)
 
 
-def handed_over(fact: DataFrame, plans: Table, since_version: int) -> DataFrame:
-    """The fact rows whose plan has got another owner since a version of ``plans``, with that owner.
+def handed_over(fact: DataFrame, earlier: DataFrame, changed: DataFrame) -> DataFrame:
+    """The fact rows of the ``changed`` plans that had another owner ``earlier``, with the new one.
 
     Few changes to a plan are of its owner. Those plans are written out first, so that Spark knows
     their size and, if it is small, does not shuffle the fact.
     """
     owner = ["plan_id", "customer_uid"]
-    changed = plans.upserted_since(since_version).select(*owner)
-    earlier = with_keys(plans.read(since_version), changed, ["plan_id"])
-    new_owners = materialize(without_keys(changed, earlier, owner), "new-owners")
+    old_owners = with_keys(earlier, changed, ["plan_id"])
+    new_owners = materialize(without_keys(changed.select(*owner), old_owners, owner), "new-owners")
     if not new_owners.count:
         return fact.where(F.lit(False))
     return (

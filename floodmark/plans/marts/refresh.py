@@ -27,7 +27,8 @@ def fact_changes(fact: DataFrame, loaded: DataFrame, plans: Table, since_version
     flagged = flag_keys(loaded, fact, "txn_id", into="_is_known")
     owned = with_owner(flagged, needed_by(plans.read(), loaded, "plan_id"))
     kind = F.when(F.col("_is_known"), "updated").otherwise("inserted")
-    older = without_keys(handed_over(fact, plans, since_version), loaded, ["txn_id"])
+    moved = handed_over(fact, plans.read(since_version), plans.upserted_since(since_version))
+    older = without_keys(moved, loaded, ["txn_id"])
     return owned.select(*fact.columns, kind.alias("change_kind")).union(
         older.select(*fact.columns, F.lit("owner_changed"))
     )

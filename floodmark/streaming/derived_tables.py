@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from floodmark.datasets import COMMIT_ORDER, TRANSACTION_COLUMNS
 from floodmark.functions.columns import present
 from floodmark.functions.money import is_movement, signed_amount, total
-from floodmark.operators.keyed import latest_per_key, lookup, needed_by, newer_than, with_keys
+from floodmark.operators.keyed import latest_per_key, lookup, needed_by, newer_than, overlay, with_keys
 from floodmark.plans.marts.models import handed_over, in_model_types, with_owner
 from floodmark.plans.reports.balances import ACCOUNT
 from floodmark.sources.exports import Exports
 from floodmark.storage.scratch import materialize
+from floodmark.storage.table import Table
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.feeds import replay, writes_of
 
@@ -23,6 +24,19 @@ def _before_all_writes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"committed_at": never.cast("timestamp"), "change_id": never.cast("bigint")})
 
 
+def _advance(table: Table, writes: DataFrame, shown: int, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Upsert the writes that are later than the stored rows, in one scan of the table.
+
+    Returns the rows that version ``shown`` had for the keys in ``batch`` or changed since, and the
+    current rows of the changed keys.
+    """
+    pending = table.upserted_since(shown)
+    keys = batch.select(*table.key).union(pending.select(*table.key))
+    earlier = materialize(needed_by(table.read(shown), keys, *table.key), "earlier").rows
+    table.upsert(newer_than(writes, overlay(earlier, pending, table.key), table.key, COMMIT_ORDER))
+    return earlier, table.upserted_since(shown)
+
+
 class FactSink:
     """The fact, kept current from both feeds. A plan's new owner reaches its earlier rows too."""
 
@@ -44,13 +58,13 @@ class FactSink:
         """Update the owners, then the fact, which notes the version of the owners that it shows."""
         plan_writes = writes_of(batch, "plan_changes").where(present("plan_id"))
         plan_writes = plan_writes.select("plan_id", "customer_uid", *COMMIT_ORDER)
-        self.owners.upsert(newer_than(plan_writes, self.owners.read(), ["plan_id"], COMMIT_ORDER))
+        earlier, changed = _advance(self.owners, plan_writes, self.fact.commit().notes["owners"], batch)
 
         fact = self.fact.read()
         writes = writes_of(batch, "transaction_changes").where(present("txn_id"))
-        owners = needed_by(self.owners.read(), writes, "plan_id")
+        owners = overlay(earlier, changed, ["plan_id"])
         written = self._as_fact(newer_than(writes, fact, ["txn_id"], COMMIT_ORDER), owners)
-        moved = handed_over(fact, self.owners, self.fact.commit().notes["owners"])
+        moved = handed_over(fact, earlier, changed)
         changes = latest_per_key(written.unionByName(moved), ["txn_id"], COMMIT_ORDER)
         self.fact.upsert(changes, owners=self.owners.version())
 
@@ -86,11 +100,8 @@ class BalanceSink:
         commits is made good by the next batch, and nothing is posted twice.
         """
         writes = self._contributions(writes_of(batch, *self.feeds).where(present("txn_id")))
-        self.states.upsert(newer_than(writes, self.states.read(), ["txn_id"], COMMIT_ORDER))
-
-        shown = self.balances.commit().notes["states"]
-        newer = self.states.upserted_since(shown)
-        taken_back = self._postings(with_keys(self.states.read(shown), newer, ["txn_id"]), -1)
+        earlier, newer = _advance(self.states, writes, self.balances.commit().notes["states"], writes)
+        taken_back = self._postings(with_keys(earlier, newer, ["txn_id"]), -1)
         postings = materialize(self._summed(self._postings(newer, 1).union(taken_back)), "postings").rows
         touched = with_keys(self.balances.read(), postings, ACCOUNT)
         self.balances.upsert(self._summed(touched.union(postings)), states=self.states.version())
@@ -142,22 +153,30 @@ class OrphanAlertSink:
     def apply(self, batch: DataFrame) -> None:
         plan_writes = writes_of(batch, "plan_changes").where(present("plan_id"))
         first_writes = plan_writes.groupBy("plan_id").agg(F.min("committed_at").alias("committed_at"))
-        earlier = self._unknown_at(first_writes, F.col("committed_at"), batch).where("is_open")
-        self.plans.upsert(earlier.select("plan_id", F.col("committed_at").alias("known_since")))
+        stored = materialize(needed_by(self.plans.read(), batch, "plan_id"), "known-plans").rows
+        earlier = self._unknown_at(first_writes, F.col("committed_at"), stored).where("is_open")
+        learned = self.plans.stage(earlier.select("plan_id", F.col("committed_at").alias("known_since")))
+        self.plans.upsert(learned)
+        known = overlay(stored, learned.rows, ["plan_id"])
 
         arrived = writes_of(batch, "transaction_changes").where(present("plan_id"))
         arrived = arrived.select(*self.columns).distinct().withColumn("was_open", F.lit(False))
-        waiting = with_keys(self.read(), first_writes, ["plan_id"]).withColumn("was_open", F.lit(True))
-        decided = self._unknown_at(arrived.union(waiting), F.col("committed_at") + self.grace, batch)
+        waiting = self.waiting_for(first_writes).withColumn("was_open", F.lit(True))
+        decided = self._unknown_at(arrived.union(waiting), F.col("committed_at") + self.grace, known)
         changed = decided.where(F.col("is_open") != F.col("was_open"))
         self.alerts.upsert(changed.select(*self.columns, "is_open"))
 
     def read(self) -> DataFrame:
         return self.alerts.read().where("is_open").select(*self.columns)
 
-    def _unknown_at(self, rows: DataFrame, moment: Column, batch: DataFrame) -> DataFrame:
-        """Add ``is_open``: whether the row's plan, one named in ``batch``, was unknown at ``moment``."""
-        plans = needed_by(self.plans.read(), batch, "plan_id").withColumn("is_stored", F.lit(True))
+    def waiting_for(self, plans: DataFrame) -> DataFrame:
+        """The open alerts of distinct ``plans``, of which one may have most of the alerts."""
+        return lookup(self.read(), plans.select("plan_id"), "plan_id", how="inner")
+
+    @staticmethod
+    def _unknown_at(rows: DataFrame, moment: Column, known: DataFrame) -> DataFrame:
+        """Add ``is_open``: whether the row's plan was not among the ``known`` ones at ``moment``."""
+        plans = known.withColumn("is_stored", F.lit(True))
         came_later = F.coalesce(F.col("known_since") > moment, F.lit(False))
         return lookup(rows, plans, "plan_id").withColumn("is_open", F.isnull("is_stored") | came_later)
 

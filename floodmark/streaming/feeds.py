@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from floodmark.functions.columns import or_zero
-from floodmark.session import in_parallel
+from floodmark.session import cached, in_parallel
 from floodmark.sources.exports import SCHEMAS, Exports
 from floodmark.storage.files import Folder
 from floodmark.storage.scratch import scratch_path
@@ -37,11 +37,15 @@ def writes_of(batch: DataFrame, feed: str) -> DataFrame:
     return batch.where(F.col("feed") == feed).drop("feed")
 
 
-def read_landed(spark: SparkSession, landing_dir: str, *feeds: str) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere under ``<landing_dir>/<feed>``."""
+def read_landed(spark: SparkSession, landing_dir: str, *feeds: str, batch_bytes: int | None = None) -> DataFrame:
+    """A stream of the Parquet files that arrive anywhere under ``<landing_dir>/<feed>``.
+
+    With ``batch_bytes``, a batch takes about that much of each feed and a backlog waits its turn.
+    """
+    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
 
     def stream(feed: str) -> DataFrame:
-        reader = spark.readStream.schema(SCHEMAS[feed])
+        reader = spark.readStream.schema(SCHEMAS[feed]).options(**limit)
         return reader.parquet(f"{landing_dir}/{feed}", recursiveFileLookup=True)
 
     return merge_feeds({feed: stream(feed) for feed in feeds})
@@ -49,8 +53,13 @@ def read_landed(spark: SparkSession, landing_dir: str, *feeds: str) -> DataFrame
 
 def follow(stream: DataFrame, sink: Sink, progress_dir: str, **trigger: Any) -> StreamingQuery:
     """Apply ``stream`` to ``sink`` from where it last stopped; by default until it runs dry."""
+
+    def apply(batch: DataFrame, _number: int) -> None:
+        with cached(batch):
+            sink.apply(batch)
+
     return (
-        stream.writeStream.foreachBatch(lambda batch, _: sink.apply(batch))
+        stream.writeStream.foreachBatch(apply)
         .option("checkpointLocation", progress_dir)
         .trigger(**(trigger or {"availableNow": True}))
         .start()

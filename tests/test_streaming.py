@@ -1,8 +1,10 @@
 """Sinks must end in the same tables whatever the order, copies, batches and failures."""
 
+from collections import Counter
 from contextlib import suppress
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,12 +13,13 @@ from pyspark.sql import functions as F
 
 from floodmark.cli import main
 from floodmark.plans.statements import statement
+from floodmark.sources.exports import Exports
 from floodmark.storage.archive import DailyArchive
 from floodmark.storage.files import Folder
 from floodmark.storage.table import Table
 from floodmark.streaming import derived_tables, journals, raw_tables
 from floodmark.streaming.feeds import follow, merge_feeds, read_landed
-from tests.support import assert_matches_sql, at, frame, tuples
+from tests.support import assert_matches_sql, at, final_plan, frame, tuples
 
 JOBS = [
     raw_tables.stream_upsert_transactions,
@@ -159,3 +162,42 @@ def test_an_alert_is_withdrawn_only_by_a_plan_committed_in_time(spark, warehouse
     assert deliver("transaction_changes", 7, "10:00:00") == [(7,)]
     assert deliver("plan_changes", 2, "11:00:00.000001") == [(7,)]
     assert deliver("plan_changes", 1, "11:00:00") == []
+
+
+def test_the_alerts_of_a_hot_plan_are_split_over_tasks(spark, warehouse, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    set_conf("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", 1000)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", 1000)
+    alerts = spark.range(0, 30_000, 1, 8).selectExpr(
+        "id change_id", "'t' txn_id", "if(id % 3 = 0, 'hot', string(id)) plan_id", "now() committed_at", "true is_open"
+    )
+    sink = derived_tables.OrphanAlertSink(warehouse)
+    sink.alerts.replace(alerts)
+    assert "skew=true" in final_plan(sink.waiting_for(alerts.groupBy("plan_id").count()))
+
+
+def test_a_batch_opens_no_raw_table_and_each_derived_table_once(spark, warehouse, awkward_dir, monkeypatch):
+    exports, opened, read = Exports(spark, awkward_dir), Counter(), Table.read
+    raw = raw_tables.RawTransactionSink(warehouse)
+    raw.raw.import_if_missing(exports.payloads(raw.raw.dataset))
+    sinks = [
+        raw,
+        derived_tables.FactSink(warehouse).start_from(exports.transactions(), exports.plans()),
+        derived_tables.BalanceSink(warehouse).start_from(exports.transactions()),
+        derived_tables.OrphanAlertSink(warehouse).start_from(exports.plans()),
+    ]
+    monkeypatch.setattr(Table, "read", lambda table, *version: opened.update([table.name]) or read(table, *version))
+    for sink in sinks:
+        sink.apply(merge_feeds({feed: exports.table(feed) for feed in sink.feeds}))
+    assert set(opened.values()) == {1} and raw.raw.table.name not in opened
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, tmp_path):
+    for change_id in range(3):
+        write = frame(spark, "plan_changes", {"change_id": change_id})
+        write.write.parquet(str(tmp_path / f"plan_changes/{change_id}"))
+    batches = []
+    sink = SimpleNamespace(apply=lambda batch: batches.append(tuples(batch, "change_id")))
+    stream = read_landed(spark, str(tmp_path), "plan_changes", batch_bytes=1)
+    follow(stream, sink, str(tmp_path / "progress")).awaitTermination()
+    assert sorted(batches) == [[(0,)], [(1,)], [(2,)]]
