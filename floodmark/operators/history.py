@@ -32,7 +32,7 @@ def changes_in(states: DataFrame, key: str, tracked: Sequence[str]) -> OrderedGr
 
 def version_history(states: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:
     """A slowly changing dimension: one row per version, valid until the next one opens."""
-    versions = changes_in(states, key, tracked).add(
+    versions = changes_in(states, key, tracked).stored().add(
         version_no=running_total(F.lit(1)), successor=following("committed_at")
     )
     return versions.frame().select(

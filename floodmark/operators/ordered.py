@@ -114,6 +114,10 @@ class OrderedGroups:
         """Keep some rows. Later scans reuse the slices, and with them the shuffle."""
         return replace(self, rows=self.rows.where(condition))
 
+    def stored(self) -> "OrderedGroups":
+        """Write sliced rows out, since ``add`` reads those twice and would repeat all work before it."""
+        return replace(self, rows=materialize(self.rows, "sliced").rows) if self.is_sliced else self
+
     def reorder(self, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
         """``rows``, derived one to one from ``frame()``, in the same groups but another order."""
         if not self.is_sliced:

@@ -11,7 +11,9 @@ from floodmark.operators.checks import Check, dangling, key_violations, run_chec
 from floodmark.operators.documents import identify_documents
 from floodmark.operators.profile import profile_columns
 from floodmark.plans.marts.models import Models
+from floodmark.session import in_parallel
 from floodmark.sources.exports import Exports
+from floodmark.storage.scratch import materialize
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,14 @@ def check_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     The tests cover each mart's key, null and shared business ids, and the links from fact to plan
     to user.
     """
-    return mart_check_results(Models(Exports(spark, data_dir)))
+    models = Models(Exports(spark, data_dir))
+    # Several checks need each dimension's ids, which are therefore parsed once and kept.
+    models.users, models.plans = in_parallel(
+        spark,
+        lambda: materialize(models.users.select("user_id", "uid"), "user-ids").rows,
+        lambda: materialize(models.plans.select("plan_id", "customer_uid"), "plan-ids").rows,
+    )
+    return mart_check_results(models)
 
 
 def profile_mart_columns(spark: SparkSession, data_dir: str) -> DataFrame:

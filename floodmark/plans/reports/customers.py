@@ -12,6 +12,7 @@ from floodmark.operators.keyed import lookup
 from floodmark.operators.ordered import OrderedGroups, running_total
 from floodmark.plans.marts.models import Models
 from floodmark.sources.exports import Exports
+from floodmark.storage.scratch import materialize
 
 
 def with_customer(rows: DataFrame, plans: DataFrame) -> DataFrame:
@@ -106,13 +107,15 @@ def velocity(
     A sliding frame would add up every window anew. Instead a transaction enters a running total
     at its own time and leaves it ``span`` later, and reads the total once all of its instant is in.
     """
+    group = ["customer_uid", "currency"]
     dated = with_customer(transactions.where(is_live() & present("txn_timestamp")), plans)
+    # Ordering looks at its input more than once, and the join is the costly part.
+    dated = materialize(dated.select(*group, "txn_id", "txn_timestamp", "amount"), "dated").rows
     time, size = F.unix_micros("txn_timestamp"), or_zero(F.abs("amount"))
 
     def event(at: Column, sign: int) -> Column:
         return F.struct(at.alias("at"), F.lit(sign == 0).alias("reads"), F.lit(sign).alias("sign"))
 
-    group = ["customer_uid", "currency"]
     steps = F.array(event(time, 1), event(time, 0), event(time + micros(span), -1))
     events = dated.select(*group, "txn_id", size.alias("size"), F.inline(steps))
     totals = OrderedGroups.of(events, group, ["at", "reads", "txn_id"]).add(

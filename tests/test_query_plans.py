@@ -3,8 +3,10 @@
 import pytest
 
 from floodmark.catalog import jobs
+from floodmark.operators.ordered import SLICE_ROWS_SETTING
 from floodmark.plans.loading.files import validate_transactions
 from floodmark.sources.exports import Exports
+from floodmark.storage.layout import Layout
 from tests.support import final_plan
 
 JOBS = jobs()
@@ -40,3 +42,24 @@ def test_filters_do_not_parse_a_payload_again(spark, awkward_dir, plan_of):
 
 def test_matching_sells_needs_one_shuffle_when_no_account_is_large(plan_of):
     assert plan_of("match_sells_to_buys").count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "name, tables, most",
+    [
+        ("plan_history", ["savings_plan", "plan_changes"], 2),
+        ("customer_velocity", ["savings_plan", "savings_transaction"], 1),
+        ("check_marts", ["staging_users", "staging_savings_plan", "staging_savings_transaction"], 1),
+    ],
+)
+def test_slicing_and_checks_do_not_multiply_source_scans(plan_of, set_conf, monkeypatch, name, tables, most):
+    plans, write = [], Layout.write
+
+    def recorded(layout, rows, path):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(layout, rows, path)
+
+    set_conf(SLICE_ROWS_SETTING, 3)
+    monkeypatch.setattr(Layout, "write", recorded)
+    plans.append(plan_of(name))
+    assert all(1 <= "".join(plans).count(f"/{table}.parquet") <= most for table in tables)
