@@ -1,7 +1,5 @@
 """Strict parsing and inspection of JSON that nobody has validated yet, as variants."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +11,6 @@ _JSON_TYPES = {"OB": "object", "AR": "array", "ST": "string", "BO": "boolean", "
 _OBJECT_START = r"^\s*\{"
 _JSON_NUMBER = r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z"
 
-# A number format with enough optional places for the smallest double.
-_PLAIN_DOUBLE = "0." + "#" * 340
-
 
 def parse_objects(lines: DataFrame, column: str, into: str = "document") -> DataFrame:
     """Add each line as a variant, or null unless it is exactly one object without repeated names.
@@ -62,12 +57,6 @@ def integer_text(value: Column) -> Column:
     return F.when(is_integer, value.cast("string"))
 
 
-def plain_number(value: Column) -> Column:
-    """A JSON number in decimal notation, without an exponent or trailing fraction zeros."""
-    expanded = F.call_function("format_number", value.cast("double"), F.lit(_PLAIN_DOUBLE))
-    return F.when(F.schema_of_variant(value) == "DOUBLE", expanded).otherwise(value.cast("string"))
-
-
 def exact_decimal(line: Column, document: Column, name: str, decimal_type: str) -> Column:
     """A field holding a JSON number, bare or in a string, rounded half away from zero.
 
@@ -85,14 +74,3 @@ def exact_decimal(line: Column, document: Column, name: str, decimal_type: str)
         .when(magnitude < 1e39, F.from_json(line, f"{quoted(name)} {decimal_type}")[name])
     )
     return F.when(text.rlike(_JSON_NUMBER), number)
-
-
-def with_members(document: Column, texts: Mapping[str, Column]) -> Column:
-    """The JSON text of an object with some fields set to strings. A null leaves its field alone."""
-    entries = [part for name, text in texts.items() for part in (F.lit(name), text.cast("variant"))]
-    members = F.map_zip_with(
-        document.cast("map<string,variant>"),
-        F.map_filter(F.create_map(*entries), lambda _, text: text.isNotNull()),
-        lambda _, old, new: F.coalesce(new, old),
-    )
-    return F.to_json(members)

@@ -7,8 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
 
-from floodmark.functions.columns import computed_once, quoted
-from floodmark.functions.times import INSTANT_FORMAT, WALL_CLOCK_FORMAT, iso_text, without_utc_offset
+from floodmark.functions.columns import literal, quoted
+from floodmark.functions.json_text import field_text_sql
+from floodmark.functions.times import INSTANT_FORMAT, ISO_DATE, ISO_TIME, WALL_CLOCK_FORMAT, iso_text
 
 # By default Spark would leave out null fields and cut nested times to milliseconds.
 _LOSSLESS = {
@@ -55,32 +56,45 @@ def pack(columns: Iterable[StructField], within: Column | None = None) -> Column
     return F.to_json(F.struct(*map(packed, columns)), _LOSSLESS)
 
 
-def read_fields(payloads: DataFrame, fields: Sequence[Field], *also: Column | str) -> DataFrame:
-    """Typed columns from the payloads in ``data``, parsed once, followed by the columns ``also``.
+def read_fields(payloads: DataFrame, fields: Sequence[Field], *also: Column | str, column: str = "data") -> DataFrame:
+    """Typed columns from the payloads in ``column``, parsed once, followed by the columns ``also``.
 
     Names are case-sensitive, and absent or JSON null gives null. A string column takes a string's
-    content or the compact JSON of any other value. ``timestamp`` honours an offset and
-    ``timestamp_ntz`` drops it. Decimals round half away from zero. A value that does not convert
-    or fit fails the job.
+    content or the compact JSON of any other value, with numbers as they were written. ``timestamp``
+    honours an offset and ``timestamp_ntz`` drops it. Decimals round half away from zero. A value
+    that does not convert or fit fails the job, as does a date or time that is not ISO-8601.
     """
-    schema = ", ".join(
-        f"{quoted(field.source)} {'string' if field.is_temporal else field.type}"
-        for field in fields
-    )
-    parsed = computed_once(payloads, _parsed=F.from_json("data", schema, {"mode": "FAILFAST"}))
-    return parsed.select(*(_typed(field).alias(field.name) for field in fields), *also)
+    parse, typed = _reading(fields, quoted(column))
+    return payloads.selectExpr("*", parse).select(*map(F.expr, typed), *also)
 
 
-def _typed(field: Field) -> Column:
-    value = F.col("_parsed")[field.source]
+def read_fields_sql(table: str, fields: Sequence[Field]) -> str:
+    """The query that ``read_fields`` runs, for a view."""
+    parse, typed = _reading(fields, "data")
+    return f"SELECT {', '.join(typed)} FROM (SELECT data, {parse} FROM {table})"
+
+
+def _reading(fields: Sequence[Field], payload: str) -> tuple[str, list[str]]:
+    """SQL that parses a payload, behind a generator so that no filter repeats it, and for each field."""
+    schema = ", ".join(f"{quoted(field.source)} {'string' if field.is_temporal else field.type}" for field in fields)
+    parse = f"explode(array(from_json({payload}, {literal(schema)}, map('mode', 'FAILFAST')))) AS _parsed"
+    return parse, [f"{_typed(field, payload)} AS {quoted(field.name)}" for field in fields]
+
+
+def _typed(field: Field, payload: str) -> str:
+    value = f"_parsed.{quoted(field.source)}"
+    if field.type == "string":
+        return field_text_sql(payload, quoted(field.source), value)
     if field.is_temporal:
-        return without_utc_offset(value).cast(field.type)
+        # A cast alone would take a bare year. Reading a zone is its slowest part, so UTC's is dropped.
+        is_iso = f"{value} RLIKE {literal(ISO_DATE if field.type == 'date' else ISO_TIME)}"
+        return f"CAST(if({is_iso}, replace({value}, '+00:00', ''), 'not ISO-8601: ' || {value}) AS {field.type})"
     if not field.is_decimal:
         return value
     # The JSON reader would take the string "12,50" for 1250; a variant cast refuses it.
-    has_comma = F.col("data").rlike(rf'"\Q{field.source}\E"\s*:\s*"[^",]*,')
-    strict = F.variant_get(F.parse_json("data"), f'$["{field.source}"]', field.type)
-    return F.when(has_comma, strict).otherwise(value)
+    with_comma, path = rf'"\Q{field.source}\E"\s*:\s*"[^",]*,', f'$["{field.source}"]'
+    strict = f"variant_get(parse_json({payload}), {literal(path)}, '{field.type}')"
+    return f"if({payload} RLIKE {literal(with_comma)}, {strict}, {value})"
 
 
 def field_count() -> Column:

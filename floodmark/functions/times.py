@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 _OFFSET = r"([+-])(\d{2}):(\d{2})"
-_ISO_TIME = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|{_OFFSET})?\z"
+ISO_DATE = r"^\d{4}-\d\d-\d\d\z"
+ISO_TIME = rf"^\d{{4}}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?(Z|{_OFFSET})?\z"
 
 WALL_CLOCK_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 INSTANT_FORMAT = WALL_CLOCK_FORMAT + "xxx"
@@ -21,7 +22,7 @@ def without_utc_offset(text: Column) -> Column:
 
 def instant(text: Column) -> Column:
     """The instant that an ISO-8601 date and time names; null for any other text."""
-    return F.when(text.rlike(_ISO_TIME), without_utc_offset(text).try_cast("timestamp"))
+    return F.when(text.rlike(ISO_TIME), without_utc_offset(text).try_cast("timestamp"))
 
 
 def offset_minutes(text: Column) -> Column:

@@ -5,13 +5,8 @@ from pyspark.sql import functions as F
 
 from floodmark.datasets import Dataset
 from floodmark.functions.columns import computed_once
-from floodmark.functions.json_values import (
-    integer_text,
-    member,
-    parse_objects,
-    string_value,
-    with_members,
-)
+from floodmark.functions.json_text import json_string, with_member
+from floodmark.functions.json_values import integer_text, member, parse_objects, string_value
 from floodmark.functions.times import instant, iso_text
 
 
@@ -61,6 +56,9 @@ def backfill_stamps(documents: DataFrame, stamp: Column) -> DataFrame:
 
 
 def normalized(dataset: Dataset) -> Column:
-    """An inspected document as a payload: id and stamp unwrapped, all other fields kept."""
-    texts = {dataset.key: F.col("record_key"), dataset.stamp: F.col("stamp_text")}
-    return with_members(F.col("document"), texts)
+    """An inspected document as a payload: its own text, with the id and the stamp as plain strings."""
+    payload = F.col("doc")
+    for name, text in {dataset.key: "record_key", dataset.stamp: "stamp_text"}.items():
+        is_plain = string_value(member(F.col("document"), name)).isNotNull()
+        payload = with_member(payload, name, F.when(~is_plain, json_string(F.col(text))))
+    return payload

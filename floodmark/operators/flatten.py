@@ -2,10 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from floodmark.functions.json_values import json_type, plain_number
+from floodmark.functions.columns import quoted
+from floodmark.functions.json_text import NUMBER_MARK, marked_numbers_sql, plain_number
+from floodmark.functions.json_values import json_type
 from floodmark.storage.scratch import materialize
 
 # Most documents are done after the first pass. Later passes see only the deeper remainder.
@@ -13,11 +15,13 @@ FIRST_PASS_LEVELS = 4
 LATER_PASS_LEVELS = 16
 
 
-def flatten(documents: DataFrame, key: str, document: Column) -> DataFrame:
-    """The leaves of each variant: ``key``, ``leaf_path``, ``json_type`` and ``leaf_value``.
+def flatten(documents: DataFrame, key: str, column: str) -> DataFrame:
+    """The leaves of the JSON in ``column``: ``key``, ``leaf_path``, ``json_type`` and ``leaf_value``.
 
     A leaf is a scalar, a JSON null, or an empty array or object; its path is a JSON Pointer.
+    Numbers are taken from the text, so they keep every digit.
     """
+    document = F.parse_json(F.expr(marked_numbers_sql(quoted(column))))
     nodes = documents.select(key, F.lit("").alias("leaf_path"), document.alias("node"))
     levels, leaves = FIRST_PASS_LEVELS, []
     while True:
@@ -46,9 +50,10 @@ def _descend(nodes: DataFrame, key: str) -> DataFrame:
 
 def _describe(nodes: DataFrame, key: str) -> DataFrame:
     kind, text = F.col("json_type"), F.col("node").cast("string")
-    value = F.when(kind == "number", plain_number(F.col("node")))
+    value = F.when(kind == "number", plain_number(F.replace(text, F.lit(NUMBER_MARK))))
     is_branch = kind.isin("object", "array") & ~text.isin("{}", "[]")
-    return nodes.withColumn("json_type", json_type(F.col("node"))).select(
+    named = F.when(text.startswith(NUMBER_MARK), "number").otherwise(json_type(F.col("node")))
+    return nodes.withColumn("json_type", named).select(
         key,
         "leaf_path",
         "json_type",

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodmark.functions.columns import computed_once
+from floodmark.functions.columns import computed_once, quoted
 from floodmark.functions.json_values import exact_decimal, parse_objects
-from floodmark.functions.payloads import Field
+from floodmark.functions.payloads import Field, read_fields
 from floodmark.functions.times import instant
 
 
@@ -19,8 +19,8 @@ def validate_lines(lines: DataFrame, column: str, fields: Sequence[Field], key:
     """
     parsed = parse_objects(lines, column)
     line = F.when(F.col("document").isNotNull(), F.col(column))
-    texts = F.json_tuple(line, *(field.source for field in fields))
-    with_texts = parsed.select("*", texts.alias(*(_text(field.name) for field in fields)))
+    texts = [Field(_text(field.name), "string", field.source) for field in fields]
+    with_texts = read_fields(parsed.withColumn("_object", line), texts, *map(quoted, parsed.columns), column="_object")
     values = {field.name: _convert(field, F.col(column)) for field in fields}
 
     reason = F.when(F.col("document").isNull(), "broken").when(F.col(key).isNull(), "no_key")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from floodmark.datasets import EXPORT_TIME, PLANS, TRANSACTION_FIELDS, TRANSACTIONS, USERS, Dataset
 from floodmark.functions.columns import present, quoted
-from floodmark.functions.json_values import with_members
+from floodmark.functions.json_text import json_string, with_member
 from floodmark.functions.payloads import Field, read_fields
 from floodmark.functions.times import iso_text
 from floodmark.operators.batches import packed, row_batch
@@ -26,7 +26,7 @@ from floodmark.storage.warehouse import RECORD_COLUMNS, RawTable, Warehouse
 def stamped_copy(lines: DataFrame, dataset: Dataset, run_time: datetime) -> DataFrame:
     """The lines that have an id, with ``run_time`` written into those that lack a stamp."""
     documents = inspect_documents(lines, dataset).where(present("record_key"))
-    stamped = with_members(F.col("document"), {dataset.stamp: F.col("stamp_text")})
+    stamped = with_member(F.col("doc"), dataset.stamp, json_string(F.col("stamp_text")))
     doc = F.when(lacks_stamp(), stamped).otherwise(F.col("doc"))
     return backfill_stamps(documents, F.lit(run_time)).select(
         "line_id", doc.alias("doc"), "record_key", "stamp_state", "stamp"
@@ -44,7 +44,7 @@ def mark_removed(raw: RawTable, source: DataFrame, run_time: datetime) -> DataFr
     is_unmarked = F.col("deleted_at").isNull()
     gone = materialize(gone, "removed", unmarked=F.count_if(is_unmarked))
     if gone.measures["unmarked"]:
-        marked = with_members(F.parse_json("data"), {"deleted_at": iso_text(F.lit(run_time))})
+        marked = with_member(F.col("data"), "deleted_at", json_string(iso_text(F.lit(run_time))))
         raw.amend(gone.rows.where(is_unmarked).withColumn("data", marked))
     return gone.rows.select(
         F.lit(raw.dataset.name).alias("dataset"),

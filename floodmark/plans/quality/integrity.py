@@ -7,6 +7,7 @@ from floodmark.datasets import PLANS, TRANSACTIONS, USERS, Dataset
 from floodmark.functions.columns import labelled_union, present
 from floodmark.functions.json_values import parse_objects
 from floodmark.functions.money import is_live
+from floodmark.functions.payloads import Field, read_fields
 from floodmark.operators.checks import Check, dangling, key_violations, run_checks
 from floodmark.operators.documents import identify_documents
 from floodmark.operators.profile import profile_columns
@@ -50,7 +51,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     exports = Exports(spark, data_dir)
     plans = exports.plans()
     documents = parse_objects(exports.user_documents(), "doc").where(present("document"))
-    uids = documents.select(F.get_json_object("doc", "$.Uid"))
+    uids = read_fields(documents, [Field("uid", "string", "Uid")], column="doc")
     return orphans(TRANSACTIONS, exports.transactions(), "plan_id", plans.select("plan_id")).union(
         orphans(PLANS, plans, "customer_uid", uids)
     )

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from floodmark.datasets import TRANSACTIONS, USERS
-from floodmark.functions.columns import computed_once, labelled_union
-from floodmark.functions.json_values import json_type, member, parse_objects
+from floodmark.functions.columns import labelled_union
+from floodmark.functions.json_values import json_type, parse_objects
+from floodmark.functions.payloads import Field, read_fields
 from floodmark.operators.flatten import flatten
 from floodmark.sources.exports import Exports
 
@@ -54,7 +55,5 @@ def flatten_user_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Paths are JSON Pointers, and wrappers such as ``$oid`` are ordinary objects.
     """
-    payloads, document = Exports(spark, data_dir).payloads(USERS), F.col("document")
-    users = computed_once(payloads, document=F.parse_json("data"))
-    users = users.withColumn("user_id", member(document, USERS.key).cast("string"))
-    return flatten(users, "user_id", document)
+    users = read_fields(Exports(spark, data_dir).payloads(USERS), [Field("user_id", "string", USERS.key)], "data")
+    return flatten(users, "user_id", "data")

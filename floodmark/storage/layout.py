@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from floodmark.functions.columns import quoted
+from floodmark.functions.columns import literal, quoted
 
 
 @dataclass(frozen=True)
@@ -34,12 +34,11 @@ class Layout:
         if not self.buckets:
             return spark.read.schema(schema).parquet(path)
         key = ", ".join(map(quoted, self.key))
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
         with _passing_table_name(spark) as name:
             spark.sql(
                 f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
                 f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS "
-                f"LOCATION '{location}'"
+                f"LOCATION {literal(path)}"
             )
             return spark.table(name)
 

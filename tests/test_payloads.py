@@ -55,6 +55,9 @@ def test_fields_convert(spark, json_value, kind, expected):
         ("10000000000000000", "decimal(18,2)"),
         ('"2025-02-30"', "date"),
         ('"soon"', "timestamp_ntz"),
+        ("2025", "timestamp_ntz"),
+        ('"2025-03-04"', "timestamp"),
+        ('"2025-03-04 junk"', "date"),
     ],
 )
 def test_a_value_that_does_not_convert_fails(spark, json_value, kind):
@@ -160,7 +163,7 @@ def test_flatten_reaches_any_depth_and_writes_plain_numbers(spark):
     deep = "[" * 30 + '{"a/~b": {}}' + "]" * 30
     text = f'{{"deep": {deep}, "n": [1.50, 100.0, 1e21, -1.5e-7, 0.0], "": false, "s": "[1]"}}'
     documents = frame(spark, "id int, data string", [1, text])
-    leaves = flatten(documents, "id", F.parse_json("data")).drop("id")
+    leaves = flatten(documents, "id", "data").drop("id")
     assert tuples(leaves) == [
         ("/", "boolean", "false"),
         ("/deep" + "/0" * 30 + "/a~1~0b", "object", None),
