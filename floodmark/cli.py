@@ -8,14 +8,13 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import SparkSession
 
 from floodmark.catalog import jobs, summary
-from floodmark.datasets import LOAD_ORDER
 from floodmark.plans.loading.live import load_live
 from floodmark.plans.loading.loads import report_table
 from floodmark.plans.marts.build import MartBuilder, StoredModels
 from floodmark.plans.marts.refresh import refresh_fact
 from floodmark.plans.quality.integrity import mart_check_results
 from floodmark.session import cached
-from floodmark.settings import read_sources
+from floodmark.settings import read_datasets, read_sources
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming import derived_tables, journals, raw_tables
 from floodmark.streaming.feeds import follow, read_landed
@@ -47,9 +46,11 @@ def _spark() -> SparkSession:
 
 def _load(arguments: argparse.Namespace) -> None:
     """Load new and changed records from the live sources into the raw tables."""
-    sources = read_sources(arguments.sources)
+    sources, listed = read_sources(arguments.sources), read_datasets(arguments.sources)
+    if unknown := set(arguments.only) - {each.name for each in listed}:
+        raise SystemExit(f"{arguments.sources} does not list {', '.join(sorted(unknown))}")
     warehouse = Warehouse(_spark(), arguments.warehouse)
-    datasets = [each for each in LOAD_ORDER if not arguments.only or each.name in arguments.only]
+    datasets = [each for each in listed if not arguments.only or each.name in arguments.only]
     lookback = timedelta(hours=arguments.lookback_hours)
     reports = load_live(warehouse, sources, datetime.now(UTC), lookback, datasets)
     report_table(warehouse.spark, reports).show(truncate=False)
@@ -129,7 +130,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load, build, stream, run = (commands[name] for name in ("load", "build", "stream", "run"))
     load.add_argument("sources", help="a TOML file that describes the sources")
-    load.add_argument("--only", nargs="+", choices=[each.name for each in LOAD_ORDER])
+    load.add_argument("--only", nargs="+", default=[], help="load just these of the listed sources")
     load.add_argument("--lookback-hours", type=float, default=0, help="reread this far back")
     build.add_argument("--incremental", action="store_true", help="write only changed fact rows")
     stream.add_argument("sink", choices=SINKS)

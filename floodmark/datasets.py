@@ -8,18 +8,19 @@ from floodmark.functions.payloads import Field
 
 @dataclass(frozen=True)
 class Dataset:
-    """All that the loader needs to know about a source."""
+    """All that the loader needs to know about a source, which is a table unless it holds ``documents``."""
 
     name: str
     key: str
     stamp: str = "updated_at"
+    documents: bool = False
 
     @property
     def raw_table(self) -> str:
         return f"staging_{self.name}"
 
 
-USERS = Dataset("users", key="_id", stamp="last_updated_at")
+USERS = Dataset("users", key="_id", stamp="last_updated_at", documents=True)
 TRANSACTIONS = Dataset("savings_transaction", key="txn_id")
 PLANS = Dataset("savings_plan", key="plan_id")
 LOAD_ORDER = (USERS, TRANSACTIONS, PLANS)

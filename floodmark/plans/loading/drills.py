@@ -19,7 +19,7 @@ from floodmark.functions.columns import labelled_union, present
 from floodmark.functions.times import EPOCH
 from floodmark.operators.incremental import LoadOptions, load_table
 from floodmark.operators.keyed import latest_per_key
-from floodmark.plans.loading.loads import Sources, load_all, load_in_turn, working_copy
+from floodmark.plans.loading.loads import exported_sources, load_all, load_in_turn, working_copy
 from floodmark.session import small_frame
 from floodmark.sources.exports import Exports
 from floodmark.storage.scratch import materialize
@@ -41,7 +41,7 @@ def rerun_without_changes(
     the raw table got a new version, which on the second day it should not.
     """
     exports = Exports(spark, data_dir)
-    warehouse, sources = working_copy(exports, LOAD_ORDER), Sources.exported(exports)
+    warehouse, sources = working_copy(exports, LOAD_ORDER), exported_sources(exports)
     rows = []
     for run_no, start in enumerate([run_time, run_time + timedelta(days=1)], start=1):
         versions = {each: warehouse.raw(each).table.version() for each in LOAD_ORDER}
@@ -73,7 +73,7 @@ def resume_interrupted_load(
             raise PlannedFailure(dataset.name)
 
     exports = Exports(spark, data_dir)
-    warehouse, sources = working_copy(exports, LOAD_ORDER), Sources.exported(exports)
+    warehouse, sources = working_copy(exports, LOAD_ORDER), exported_sources(exports)
     attempts = {
         "stopped": (run_time, LoadOptions(before_merge=fail)),
         "resumed": (run_time + timedelta(hours=1), LoadOptions()),

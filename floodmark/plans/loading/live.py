@@ -6,9 +6,9 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from floodmark.datasets import LOAD_ORDER, USERS, Dataset
+from floodmark.datasets import LOAD_ORDER, Dataset
 from floodmark.operators.incremental import LoadOptions, LoadReport, load_documents, load_table
-from floodmark.sources.database import Database, uuid_bounds
+from floodmark.sources.database import Database
 from floodmark.sources.document_store import DocumentStore
 from floodmark.sources.json_lines import read_json_lines
 from floodmark.storage.warehouse import Warehouse
@@ -16,7 +16,7 @@ from floodmark.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class LiveSources:
-    """The database of plans and transactions, and a store or a JSON Lines folder of users."""
+    """The database that holds the tables, and a store or a JSON Lines folder of users."""
 
     database: Database
     users: DocumentStore | str
@@ -39,18 +39,18 @@ def load_live(
 
     def load(dataset: Dataset) -> LoadReport:
         raw = warehouse.raw(dataset)
-        if dataset == USERS:
+        if dataset.documents:
             raw.create_if_missing()
-            lines = _user_lines(warehouse, sources, raw.extent().watermark - lookback)
+            lines = _user_lines(warehouse, sources, dataset.stamp, raw.extent().watermark - lookback)
             return load_documents(raw, lines, run_time, options)
-        bounds = uuid_bounds(sources.connections)
+        bounds = sources.database.key_bounds(warehouse.spark, dataset.name, dataset.key, sources.connections)
         rows = sources.database.read(warehouse.spark, dataset.name, dataset.key, bounds)
         return load_table(raw, rows, options)
 
     return [load(dataset) for dataset in datasets]
 
 
-def _user_lines(warehouse: Warehouse, sources: LiveSources, since: datetime) -> DataFrame:
+def _user_lines(warehouse: Warehouse, sources: LiveSources, stamp: str, since: datetime) -> DataFrame:
     if isinstance(sources.users, DocumentStore):
-        return sources.users.read(warehouse.spark, USERS.stamp, since)
+        return sources.users.read(warehouse.spark, stamp, since)
     return read_json_lines(warehouse.spark, sources.users)

@@ -1,7 +1,6 @@
 """The scheduled load of users, transactions and plans."""
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import partial, reduce
 
@@ -33,18 +32,12 @@ REPORT_SCHEMA = """
     updated bigint, rows_after bigint, watermark_after timestamp
 """
 
+# Sources in load order, not yet read: lines of documents, or typed rows.
+Sources = Mapping[Dataset, DataFrame]
 
-@dataclass(frozen=True)
-class Sources:
-    """The three sources, not yet read: lines of user documents and two typed tables."""
 
-    users: DataFrame
-    transactions: DataFrame
-    plans: DataFrame
-
-    @classmethod
-    def exported(cls, exports: Exports) -> "Sources":
-        return cls(exports.user_documents(), exports.transactions(), exports.plans())
+def exported_sources(exports: Exports, datasets: Sequence[Dataset] = LOAD_ORDER) -> Sources:
+    return {each: exports.user_documents() if each == USERS else exports.table(each.name) for each in datasets}
 
 
 def working_copy(
@@ -63,10 +56,10 @@ def working_copy(
 def load_in_turn(
     warehouse: Warehouse, sources: Sources, run_time: datetime, options: LoadOptions
 ) -> Iterator[LoadReport]:
-    """Load users, transactions and plans, yielding each report once that load has committed."""
-    yield load_documents(warehouse.raw(USERS), sources.users, run_time, options)
-    yield load_table(warehouse.raw(TRANSACTIONS), sources.transactions, options)
-    yield load_table(warehouse.raw(PLANS), sources.plans, options)
+    """Load each source by its own watermark, yielding its report once that load has committed."""
+    for dataset, rows in sources.items():
+        raw = warehouse.raw(dataset)
+        yield load_documents(raw, rows, run_time, options) if dataset.documents else load_table(raw, rows, options)
 
 
 def load_all(
@@ -113,7 +106,7 @@ def load_all_sources(
     """
     exports = Exports(spark, data_dir)
     warehouse = working_copy(exports, LOAD_ORDER, warehouse_dir)
-    return report_table(spark, load_all(warehouse, Sources.exported(exports), run_time))
+    return report_table(spark, load_all(warehouse, exported_sources(exports), run_time))
 
 
 def load_user_documents(
@@ -174,7 +167,7 @@ def load_into_empty_warehouse(
     with a usable stamp is due.
     """
     warehouse = Warehouse(spark, warehouse_dir)
-    load_all(warehouse, Sources.exported(Exports(spark, data_dir)), run_time)
+    load_all(warehouse, exported_sources(Exports(spark, data_dir)), run_time)
 
     def stored(dataset: Dataset) -> DataFrame:
         name, record_id = F.lit(dataset.name), F.col("record_key").alias("record_id")

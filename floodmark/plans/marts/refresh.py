@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from floodmark.datasets import EXPORT_TIME, LOAD_ORDER, PLANS, TRANSACTIONS, Dataset
 from floodmark.operators.incremental import load_table
 from floodmark.operators.keyed import flag_keys, needed_by, without_keys
-from floodmark.plans.loading.loads import Sources, load_all, working_copy
+from floodmark.plans.loading.loads import exported_sources, load_all, working_copy
 from floodmark.plans.marts.build import MartBuilder, mart_table, raw_versions
 from floodmark.plans.marts.models import handed_over, typed_plans, typed_transactions, with_owner
 from floodmark.session import in_parallel
@@ -70,7 +70,7 @@ def refresh_warehouse(
     """
     exports = Exports(spark, data_dir)
     warehouse = working_copy(exports, LOAD_ORDER, warehouse_dir)
-    load_all(warehouse, Sources.exported(exports), run_time)
+    load_all(warehouse, exported_sources(exports), run_time)
     return MartBuilder(warehouse).build_all()
 
 

@@ -1,4 +1,4 @@
-"""The TOML file that says where the live sources are. See ``sources.example.toml``."""
+"""The TOML file that says which sources to load and where they are. See ``sources.example.toml``."""
 
 import os
 import tomllib
@@ -6,11 +6,17 @@ from collections.abc import Mapping
 from pathlib import Path
 from string import Template
 
+from floodmark.datasets import LOAD_ORDER, Dataset
 from floodmark.plans.loading.live import LiveSources
 from floodmark.sources.database import Database
 from floodmark.sources.document_store import DocumentStore
 
 
+def read_datasets(path: str | Path) -> tuple[Dataset, ...]:
+    """The file's ``[[sources]]`` in their order; without any, users, transactions and plans."""
+    return tuple(Dataset(**entry) for entry in tomllib.loads(Path(path).read_text()).get("sources", ())) or LOAD_ORDER
+
+
 def read_sources(path: str) -> LiveSources:
     """Read the file. ``${NAME}`` stands for an environment variable, which keeps secrets out."""
     settings = tomllib.loads(Path(path).read_text())

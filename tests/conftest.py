@@ -1,3 +1,5 @@
+from datetime import datetime
+
 import pytest
 from pyspark.sql import SparkSession
 
@@ -53,7 +55,9 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
-    return write_exports(tmp_path_factory.mktemp("awkward"), **Awkward(seed=1).tables())
+    times = [None, datetime(1970, 1, 1), datetime(2025, 1, 1), datetime(2025, 1, 1, 0, 0, 0, 1)]
+    events = [{"event_id": key or None, "ts": time} for key in range(5) for time in times[: key or None] * 2]
+    return write_exports(tmp_path_factory.mktemp("awkward"), events=events, **Awkward(seed=1).tables())
 
 
 @pytest.fixture(scope="session")

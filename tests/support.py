@@ -14,6 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from floodmark.session import as_struct, small_frame
 from floodmark.sources.exports import SCHEMAS
 
+# A table that the library knows only from a list of sources.
+EVENTS = "event_id bigint, ts timestamp_ntz, props string"
+
 
 def data_dir(scale):
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
@@ -32,7 +35,7 @@ def frame(spark, schema, *rows):
 
 def write_exports(folder, **tables):
     """Write a folder of exports in which the tables that are not given are empty."""
-    for name, schema in SCHEMAS.items():
+    for name, schema in {**SCHEMAS, "events": EVENTS}.items():
         table = pa.Table.from_pylist(tables.get(name, []), to_arrow_schema(as_struct(schema)))
         pq.write_table(table, Path(folder) / f"{name}.parquet")
     return str(folder)

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from floodmark.cli import main
-from floodmark.datasets import PLANS, TRANSACTION_FIELDS, TRANSACTIONS
+from floodmark.datasets import PLANS, TRANSACTION_FIELDS, TRANSACTIONS, Dataset
 from floodmark.functions.payloads import read_fields
 from floodmark.operators.incremental import load_table
 from floodmark.plans.loading.live import LiveSources, load_live
@@ -144,6 +144,22 @@ def test_from_sources_to_checked_marts_on_the_command_line(spark, database, ware
     assert main(["check", warehouse.path]) == 1
 
 
+def test_a_further_table_takes_one_entry_in_the_sources_file(spark, database, warehouse, tmp_path):
+    invoices = Dataset("invoices", key="number", stamp="changed_at")
+    rows = spark.range(-5, 95).select(F.col("id").alias("number"), F.lit(NOW).alias("changed_at"))
+    rows.write.jdbc(database.url, invoices.name)
+    settings = tmp_path / "sources.toml"
+    settings.write_text(
+        f'database.url = "{database.url}"\nusers.files = ""\n'
+        '[[sources]]\nname = "invoices"\nkey = "number"\nstamp = "changed_at"'
+    )
+    assert main(["load", warehouse.path, str(settings)]) == 0
+    assert warehouse.payloads(invoices).count() == 100
+    assert database.key_bounds(spark, invoices.name, invoices.key, 4) == [20, 45, 70]
+    with pytest.raises(SystemExit, match="does not list users"):
+        main(["load", warehouse.path, str(settings), "--only", "users"])
+
+
 def test_missing_marts_are_told_apart_from_failed_checks(warehouse, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["check", warehouse.path])
