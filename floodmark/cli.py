@@ -11,6 +11,7 @@ from floodmark.catalog import jobs, summary
 from floodmark.plans.loading.live import load_live
 from floodmark.plans.loading.loads import report_table
 from floodmark.plans.marts.build import MartBuilder, StoredModels
+from floodmark.plans.marts.published import publish_models
 from floodmark.plans.marts.refresh import refresh_fact
 from floodmark.plans.quality.integrity import mart_check_results
 from floodmark.session import cached
@@ -57,7 +58,7 @@ def _load(arguments: argparse.Namespace) -> None:
 
 
 def _build(arguments: argparse.Namespace) -> None:
-    """Build the dimensions and the fact from the raw tables."""
+    """Build the dimensions and the fact from the raw tables, and publish all models in the catalog."""
     builder = MartBuilder(Warehouse(_spark(), arguments.warehouse))
     if arguments.incremental:
         builder.build_users()
@@ -65,6 +66,7 @@ def _build(arguments: argparse.Namespace) -> None:
     else:
         builder.build_all()
         builder.describe().drop("column_names").show(truncate=False)
+    publish_models(builder.warehouse, arguments.database or builder.warehouse.database() or "floodmark")
 
 
 def _check(arguments: argparse.Namespace) -> int:
@@ -133,6 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--only", nargs="+", default=[], help="load just these of the listed sources")
     load.add_argument("--lookback-hours", type=float, default=0, help="reread this far back")
     build.add_argument("--incremental", action="store_true", help="write only changed fact rows")
+    build.add_argument("--database", help="where in the catalog the first build publishes; floodmark by default")
     stream.add_argument("sink", choices=SINKS)
     stream.add_argument("landing", help="the folder with one subfolder of Parquet files per feed")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from floodmark.datasets import PLANS, TRANSACTIONS
@@ -81,15 +81,22 @@ class MartBuilder:
         return publish_view(name, mart_table(self.warehouse, name).replace(rows, **notes))
 
 
-def _describe(name: str, materialized: str, model: DataFrame) -> DataFrame:
+def freshness(model: DataFrame) -> list[Column]:
+    """Aggregates of a model: its rows, the soft-deleted ones among them, and its newest change."""
     is_users = "last_updated_at" in model.columns
+    return [
+        F.count("*").alias("row_count"),
+        F.count(F.lit(None) if is_users else "deleted_at").alias("deleted_count"),
+        F.max("last_updated_at" if is_users else "updated_at").alias("newest_update"),
+    ]
+
+
+def _describe(name: str, materialized: str, model: DataFrame) -> DataFrame:
     return model.agg(
         F.lit(name).alias("model"),
         F.lit(materialized).alias("materialized"),
         F.lit(",".join(model.columns)).alias("column_names"),
-        F.count("*").alias("row_count"),
-        F.count(F.lit(None) if is_users else "deleted_at").alias("deleted_count"),
-        F.max("last_updated_at" if is_users else "updated_at").alias("newest_update"),
+        *freshness(model),
     )
 
 

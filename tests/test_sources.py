@@ -141,6 +141,7 @@ def test_from_sources_to_checked_marts_on_the_command_line(spark, database, ware
     main(["load", warehouse.path, str(settings), "--only", TRANSACTIONS.name])
     main(["build", warehouse.path, "--incremental"])
     assert fact.commit().action == "upsert"
+    assert tuples(spark.newSession().table("floodmark.fct_transactions")) == tuples(fact.read())
     assert main(["check", warehouse.path]) == 1
 
 
