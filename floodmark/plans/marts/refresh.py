@@ -39,12 +39,13 @@ def refresh_fact(warehouse: Warehouse) -> DataFrame:
 
     The fact's commit notes which versions of its inputs it reflects. So a refresh covers every
     load since the last one, and after a failure it can simply be run again. The fact is built in
-    full if it has no such note, or if the dimension was rebuilt without it.
+    full if it has no such note, or if one of those inputs has since been replaced whole.
     """
     fact, versions = mart_table(warehouse, "fct_transactions"), raw_versions(warehouse)
     dimension = mart_table(warehouse, "dim_savings_plans")
     reflected = fact.commit().notes if fact.exists() else {}
-    if not reflected or dimension.replaced_since(reflected["dimension"]):
+    inputs = {"dimension": dimension, **{each.name: warehouse.raw(each).table for each in (TRANSACTIONS, PLANS)}}
+    if not reflected or any(table.replaced_since(reflected[name]) for name, table in inputs.items()):
         return MartBuilder(warehouse).build_fact().withColumn("change_kind", F.lit("inserted"))
 
     def loaded(dataset: Dataset) -> DataFrame:
