@@ -35,15 +35,17 @@ def rate_bars(transactions: DataFrame) -> DataFrame:
     return bars.withColumn("weighted_rate", F.when(present("weighted_rate"), within_range))
 
 
+def with_last_quote(rows: DataFrame, transactions: DataFrame) -> DataFrame:
+    """Add ``donor``: the last quote for each row's currency up to its time, or null."""
+    donors = quotes(transactions).select("txn_id", "currency", "txn_timestamp", "rate")
+    return as_of_join(rows, donors, on="currency", time="txn_timestamp", tie_break="txn_id", into="donor")
+
+
 def filled_rates(transactions: DataFrame) -> DataFrame:
     """Each live transaction without a positive rate, with the last quote for its currency."""
     columns = ["txn_id", "currency", "txn_timestamp"]
     unrated = transactions.where(is_live() & (or_zero("rate") <= 0)).select(*columns)
-    donors = quotes(transactions).select(*columns, "rate")
-    filled = as_of_join(
-        unrated, donors, on="currency", time="txn_timestamp", tie_break="txn_id", into="donor"
-    )
-    return filled.select(
+    return with_last_quote(unrated, transactions).select(
         *columns,
         F.col("donor.rate").alias("filled_rate"),
         F.col("donor.txn_id").alias("donor_txn_id"),
