@@ -5,17 +5,14 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from floodmark.functions.columns import let
+
 _SCAN_BLOCK = 128
 
 # Spark's UTF-32 is big-endian, and drops one such mark from the start of what it decodes.
 _BYTE_ORDER_MARK = b"\x00\x00\xfe\xff"
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once even if a lambda in the body uses it often."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """For each integer of an array, zero combined with all the integers before it.
 

@@ -14,7 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from floodmark.llm.expressions import let, matches, reach_before, replace_spans
+from floodmark.functions.columns import let
+from floodmark.llm.expressions import matches, reach_before, replace_spans
 from floodmark.llm.frames import prepared, with_current_length
 from floodmark.llm.pii_labelers import BASE_KINDS, VOTED_KINDS, BaseKind, VotedKind
 from floodmark.llm.weak_supervision import SpanClassifier, train_classifier

@@ -19,8 +19,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from floodmark.functions.columns import let
 from floodmark.llm.arrays import HASH_MULTIPLIER, bounds, byte_strings, flat_bytes, rank_in_run, starts_run
-from floodmark.llm.expressions import let
 from floodmark.llm.frames import (
     Numbered,
     bucket,
