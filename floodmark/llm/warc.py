@@ -79,7 +79,7 @@ def write_archives(
     """
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     described = {"payload": payload, "digest": F.unhex(F.sha2(payload, 256)), "size": F.length(payload)}
-    stored = numbered(pages.select(F.col("page_id").cast("long"), "url").withColumns(described), "pages")
+    stored = numbered(pages.withColumns(described).select(F.col("page_id").cast("long"), "url", *described), "pages")
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     record = partial(_page_record, date=date, namespace=uuid.uuid4())
     dictionary = _train_dictionary(stored, record, sample_records)
