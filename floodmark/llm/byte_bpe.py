@@ -9,7 +9,8 @@ position. The positions, which are the bulk, are written once and never shuffled
 
 import base64
 from collections.abc import Iterator
-from functools import partial
+from dataclasses import dataclass
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -34,6 +35,39 @@ _BLOCK_SCHEMA = "doc_ids array<long>, word_counts array<int>, positions binary,
 _POSITIONS_PER_BATCH = 500_000
 
 
+@dataclass(frozen=True)
+class Splitter:
+    """Splits texts exactly as the tiktoken library does.
+
+    That library and ``regex`` may follow different versions of Unicode. The few texts that hold a
+    ``disputed`` character are split by a slower pattern, in which the classes are ``corrected``.
+    """
+
+    plain: regex.Pattern
+    corrected: regex.Pattern
+    disputed: str
+
+    def __call__(self, texts: pa.Array) -> list[pa.Array]:
+        special = [False] * len(texts)
+        if self.disputed:
+            special = pc.match_substring_regex(texts, f"[{self.disputed}]").to_pylist()
+        patterns = (self.corrected if is_special else self.plain for is_special in special)
+        return [pa.array(pattern.findall(text), pa.string()) for pattern, text in zip(patterns, strings(texts))]
+
+
+@cache
+def splitter_for(pattern: str) -> Splitter:
+    characters = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([value]): value for value in range(256)}
+    corrected, disputed = pattern, ""
+    for name in sorted(set(regex.findall(r"\\p\{\w+\}", pattern))):
+        probe = tiktoken.Encoding(name, pat_str=name, mergeable_ranks=single_bytes, special_tokens={})
+        theirs = bytes(probe.encode_ordinary(characters)).decode()
+        if differing := "".join(sorted(set(theirs) ^ set(regex.findall(name, characters)))):
+            corrected, disputed = corrected.replace(name, f"[{name}~~[{differing}]]"), disputed + differing
+    return Splitter(regex.compile(pattern), regex.compile(corrected, regex.VERSION1), disputed)
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """The token-byte table of a file whose lines are a token in base 64 and its rank."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
@@ -50,7 +84,7 @@ def encode_documents(
     null. Of equal pairs the leftmost merges first. Other columns are ignored; no rows give none.
     """
     texts = prepared(docs).select(F.col("doc_id").cast("long"), "text")
-    split = partial(_split_blocks, pattern=pattern, block_bytes=block_bytes)
+    split = partial(_split_blocks, splitter=splitter_for(pattern), block_bytes=block_bytes)
     blocks = numbered(texts.mapInArrow(split, _BLOCK_SCHEMA), "word-blocks")
 
     spark = docs.sparkSession
@@ -96,11 +130,10 @@ def _expand(shrunk: bytes) -> np.ndarray:
     return planes.T.ravel().view(ID_TYPE)
 
 
-def _split_blocks(batches: Iterator[pa.RecordBatch], pattern: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
-    splitter = regex.compile(pattern)
+def _split_blocks(batches: Iterator[pa.RecordBatch], splitter: Splitter, block_bytes: int) -> Iterator[pa.RecordBatch]:
     doc_ids, counts, words, size = [], [], [], 0
     for batch in batches:
-        split = [pa.array(splitter.findall(text), pa.string()) for text in strings(batch["text"])]
+        split = splitter(batch["text"])
         doc_ids += batch["doc_id"].to_pylist()
         counts += map(len, split)
         words.append(pa.concat_arrays(split).dictionary_encode())
