@@ -117,12 +117,14 @@ def _region(lines: list[Line], elements: list[Element], dense: np.ndarray, prose
 
 
 def _dense_run(lines: list[Line], elements: list[Element], dense: np.ndarray, prose: np.ndarray) -> tuple[int, int]:
-    """On a page without containers: from the first dense line to the last, and the prose beside them."""
+    """Without a container: the dense lines of the weighty stretches between menus, and the prose beside."""
 
     def is_prose(at: int) -> bool:
         return 0 <= at < len(lines) and 2 * prose[at] > len(lines[at].text) and elements[lines[at].element].tag != "div"
 
-    first, last = np.flatnonzero(dense)[[0, -1]]
+    stretch = _link_lists(lines, elements).cumsum()
+    weights = np.bincount(stretch, dense)
+    first, last = np.flatnonzero(dense * (4 * weights[stretch] >= weights.max()))[[0, -1]]
     while is_prose(first - 1):
         first -= 1
     while is_prose(last + 1):
