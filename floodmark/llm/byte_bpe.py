@@ -43,15 +43,16 @@ class Splitter:
     ``disputed`` character are split by a slower pattern, in which the classes are ``corrected``.
     """
 
-    plain: regex.Pattern
-    corrected: regex.Pattern
+    plain: str
+    corrected: str
     disputed: str
 
     def __call__(self, texts: pa.Array) -> list[pa.Array]:
         special = [False] * len(texts)
         if self.disputed:
             special = pc.match_substring_regex(texts, f"[{self.disputed}]").to_pylist()
-        patterns = (self.corrected if is_special else self.plain for is_special in special)
+        plain = regex.compile(self.plain)
+        patterns = (regex.compile(self.corrected, regex.VERSION1) if is_special else plain for is_special in special)
         return [pa.array(pattern.findall(text), pa.string()) for pattern, text in zip(patterns, strings(texts))]
 
 
@@ -65,7 +66,7 @@ def splitter_for(pattern: str) -> Splitter:
         theirs = bytes(probe.encode_ordinary(characters)).decode()
         if differing := "".join(sorted(set(theirs) ^ set(regex.findall(name, characters)))):
             corrected, disputed = corrected.replace(name, f"[{name}~~[{differing}]]"), disputed + differing
-    return Splitter(regex.compile(pattern), regex.compile(corrected, regex.VERSION1), disputed)
+    return Splitter(pattern, corrected, disputed)
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
