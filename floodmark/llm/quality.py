@@ -26,8 +26,9 @@ _PENALTIES = (0.01, 0.1, 1.0, 10.0)
 _CALIBRATION_BINS = 500
 _EXAMPLES_PER_TASK = 250_000
 
-# A statistic that hardly varies among the labelled rows must not make all other rows look far away.
+# One unusual statistic must not put a text beyond the kernel's reach of every labelled row.
 _LEAST_SPREAD = 0.02
+_MOST_SPREADS = 3.0
 
 
 @dataclass(frozen=True)
@@ -35,15 +36,17 @@ class FourierFeatures:
     """Maps statistics to features whose inner products approximate a Gaussian kernel, and a one."""
 
     centre: np.ndarray
+    spread: np.ndarray
     frequencies: np.ndarray
 
     @classmethod
     def draw(cls, centre: np.ndarray, spread: np.ndarray, count: int, seed: int) -> "FourierFeatures":
-        bandwidths = np.maximum(spread, _LEAST_SPREAD) * np.sqrt(len(spread))
-        return cls(centre, np.random.default_rng(seed).normal(size=(len(spread), count // 2)) / bandwidths[:, None])
+        """The kernel's bandwidth is the typical distance between two standardised rows."""
+        frequencies = np.random.default_rng(seed).normal(size=(len(spread), count // 2)) / np.sqrt(2 * len(spread))
+        return cls(centre, np.maximum(spread, _LEAST_SPREAD), frequencies)
 
     def __call__(self, statistics: np.ndarray) -> np.ndarray:
-        angles = (statistics - self.centre) @ self.frequencies
+        angles = ((statistics - self.centre) / self.spread).clip(-_MOST_SPREADS, _MOST_SPREADS) @ self.frequencies
         waves = np.hstack([np.cos(angles), np.sin(angles)]) / np.sqrt(angles.shape[1])
         return np.column_stack([waves, np.ones(len(waves))])
 
