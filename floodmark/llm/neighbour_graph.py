@@ -13,7 +13,6 @@ brute force on a sample of nodes, and fresh projections are added while recall i
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
