@@ -163,7 +163,7 @@ def test_the_forecast_is_not_thrown_by_a_launch_or_a_step(spark):
     }
     days = [(name, FIRST_DAY + timedelta(day), count) for (name, day), count in counts.items()]
     deposits = frame(spark, "currency string, day date, n int", *days).selectExpr(
-        "currency", "timestamp(day) txn_timestamp", "'buy' side", "NULL deleted_at", "explode(array_repeat(1, n)) amount"
+        "currency", "timestamp(day) txn_timestamp", "'buy' side", "NULL deleted_at", "explode(array_repeat(1,n)) amount"
     )
     rows = tuples(forecast.forecast(deposits, FIRST_DAY))
     for name in levels:
