@@ -85,8 +85,8 @@ def erase_users(spark: SparkSession, data_dir: str, user_ids: DataFrame | None =
 
     marts = StoredModels(warehouse)
     rows = {
-        "dim_users": marts.users.select("user_id", "uid", F.lit(False)).toDF("record_id", "uid", "unlinked"),
+        "dim_users": marts.users.select("user_id", "uid", F.lit(False)),
         "dim_savings_plans": owned(marts.plans, "plan_id", "customer_uid"),
         "fct_transactions": owned(marts.fact, "txn_id", "user_id"),
     }
-    return labelled_union("model", rows)
+    return labelled_union("model", {name: mart.toDF("record_id", "uid", "unlinked") for name, mart in rows.items()})

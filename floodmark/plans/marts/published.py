@@ -109,8 +109,8 @@ def _as_a_reader_finds(session: SparkSession, database: str) -> list[Row]:
         owner = next((name for name in ("uid", "customer_uid", "user_id") if name in model.columns), None)
         return model.agg(
             *freshness(model),
-            total("amount" if "amount" in model.columns else F.lit(0), scale=2),
-            F.count_distinct(owner) if owner else F.lit(0),
+            total("amount" if "amount" in model.columns else F.lit(0), scale=2).alias("amount_total"),
+            (F.count_distinct(owner) if owner else F.lit(0)).alias("owner_count"),
         )
 
     models = {name: session.table(f"{quoted(database)}.{name}") for name in (*VIEWS, *MART_KEYS)}
