@@ -25,6 +25,23 @@ def directions(data: np.ndarray, count: int, dtype: str) -> np.ndarray:
     return vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
 
 
+def mean_directions(groups: pa.Array, dtype: str) -> pa.Array:
+    """For each list of packed vectors, the mean of their directions, in double precision."""
+    means = (directions(np.frombuffer(b"".join(group), np.uint8), len(group), dtype) for group in groups.to_pylist())
+    return pa.array((vectors.mean(axis=0).tobytes() for vectors in means), pa.binary())
+
+
+def near_centres(vectors: pa.Array, centres: pa.Array, dtype: str, threshold: float) -> pa.Array:
+    """Whether each vector is safely within half the threshold's angle of its centre."""
+    near, sizes = np.zeros(len(vectors), bool), np.diff(flat_bytes(vectors)[1])
+    for rows in (np.flatnonzero(sizes == size) for size in np.unique(sizes)):
+        own = directions(flat_bytes(vectors.take(rows))[0], len(rows), dtype)
+        middles = flat_bytes(centres.take(rows))[0].view(np.float64).reshape(own.shape)
+        least = (np.sqrt((1 + threshold) / 2) + 1e-9) * np.linalg.norm(middles, axis=1)
+        near[rows] = np.einsum("ij,ij->i", own, middles) > least
+    return pa.array(near)
+
+
 def by_space(nodes: pa.RecordBatch, dtype: str) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
     """The nodes of each space, which can be compared with each other, and their directions."""
     nodes = nodes.sort_by("space")

@@ -13,12 +13,23 @@ brute force on a sample of nodes, and fresh projections are added while recall i
 from dataclasses import dataclass
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
+from floodmark.functions.columns import or_zero
 from floodmark.llm.frames import bucket, grouped, prepared
-from floodmark.llm.neighbour_cells import by_space, compare_cells, count_tiles, count_true_links, pack_vectors, project
+from floodmark.llm.neighbour_cells import (
+    by_space,
+    compare_cells,
+    count_tiles,
+    count_true_links,
+    mean_directions,
+    near_centres,
+    pack_vectors,
+    project,
+)
 from floodmark.llm.vectors import is_direction
 from floodmark.operators.components import connected_components
 from floodmark.operators.keyed import lookup
@@ -26,6 +37,9 @@ from floodmark.storage.scratch import Written, materialize
 
 _NO_FLOOR = -2.0
 
+# A component's centre is the mean of so many nodes. Any centre gives the same links.
+_CENTRE_NODES = 16
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
@@ -97,17 +111,17 @@ class _Descent:
         nodes = lookup(nodes, graph.select("node", "saturated"), "node").withColumn("root", F.coalesce("root", "node"))
         nodes = materialize(nodes, "components", saturated=F.count_if("saturated"))
         counts = lookup(edges, nodes.rows.select(F.col("node").alias("peer"), "copies"), "peer")
-        counts = counts.select("node", F.col("copies").alias("listed"))
+        counts = counts.selectExpr("node", "copies AS listed", "bigint(NULL) AS links")
         if nodes.measures["saturated"]:
             counts = counts.unionByName(self._count_exactly(nodes.rows), allowMissingColumns=True)
-        links = counts.groupBy("node").agg(F.coalesce(*map(F.sum, reversed(counts.columns[1:]))).alias("links"))
+        links = counts.groupBy("node").agg(F.coalesce(F.sum("links"), F.sum("listed")).alias("links"))
 
         names = nodes.rows.groupBy("root").agg(F.min("least_id").alias("name"))
         described = lookup(lookup(nodes.rows, links, "node"), names, "root")
         component = F.coalesce("name", "vec_id").cast("long")
         vectors = lookup(self.rows.drop("vector"), described, "space", "digest").select(
             "vec_id",
-            F.coalesce(F.col("copies") - 1 + F.coalesce("links", F.lit(0)), F.lit(0)).alias("n_links"),
+            or_zero(F.col("copies") - 1 + or_zero("links")).alias("n_links"),
             component.alias("component_id"),
             F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
             "node",
@@ -216,31 +230,60 @@ class _Descent:
         return materialize(
             audited,
             "neighbours",
-            recall=F.coalesce(found, F.lit(0.0)) / probes if probes else F.lit(1.0),
+            recall=or_zero(found) / probes if probes else F.lit(1.0),
             growing=F.count_if("growing"),
-            links=F.coalesce(F.sum(links), F.lit(0)),
-            new_links=F.coalesce(F.sum(F.when(~F.col("saturated"), new_links)), F.lit(0)),
+            links=or_zero(F.sum(F.when(~F.col("saturated"), links))),
+            new_links=or_zero(F.sum(F.when(~F.col("saturated"), new_links))),
         )
 
     def _count_exactly(self, nodes: DataFrame) -> DataFrame:
-        """Each block of a component's saturated nodes meets each block of all its nodes."""
-        size = self.options.tile_size
-        blocks = nodes.groupBy("root").agg(
-            F.ceil(F.count_if("saturated") / size).alias("asking"), F.ceil(F.count("*") / size).alias("answering")
+        """The links of the saturated nodes, as several (node, links) to be summed.
+
+        The *core* of a component lies so near its centre that all of it links. So only pairs with a
+        node outside the core are compared, and a crowd of near copies takes linear time.
+        """
+        vectors, dtype, threshold = self.nodes.select("node", "vector"), self.kernel["dtype"], self.options.threshold
+
+        @F.arrow_udf("binary")
+        def mean(groups: pa.Array) -> pa.Array:
+            return mean_directions(groups, dtype)
+
+        @F.arrow_udf("boolean")
+        def in_core(own: pa.Array, centres: pa.Array) -> pa.Array:
+            return near_centres(own, centres, dtype, threshold)
+
+        place = F.row_number().over(Window.partitionBy("root").orderBy("digest"))
+        sampled = nodes.where("saturated").withColumn("place", place).where(F.col("place") <= _CENTRE_NODES)
+        centres = lookup(sampled, vectors, "node").groupBy("root").agg(mean(F.collect_list("vector")).alias("centre"))
+        members = lookup(lookup(nodes, centres, "root", how="inner"), vectors, "node").select(
+            "root", "node", "copies", "vector", "saturated", in_core("vector", "centre").alias("core")
         )
-        members = lookup(nodes, blocks.where(F.col("asking") > 0), "root", how="inner")
+        members = materialize(members, "crowds").rows
+
+        saturated, core = F.col("saturated"), F.col("core")
+        cores = members.where(core).groupBy("root").agg(F.sum("copies").alias("core_copies"))
+        within_core = lookup(members.where(saturated & core), cores, "root").selectExpr("node", "core_copies - copies")
+        tiles = self._tiles(members, [(saturated & core, ~core), (saturated & ~core, F.lit(True))])
+        compared = grouped(tiles, "cell").mapInArrow(partial(count_tiles, **self.kernel), "node long, links long")
+        return compared.union(within_core)
+
+    def _tiles(self, members: DataFrame, meetings: list[tuple[Column, Column]]) -> DataFrame:
+        """Within a component, each block of a meeting's askers meets each block of its answerers."""
+        sides = [side for meeting in meetings for side in meeting]
+        counts = F.array(*(F.ceil(F.count_if(side) / self.options.tile_size) for side in sides))
+        counted = lookup(members, members.groupBy("root").agg(counts.alias("blocks")), "root")
+
+        def cells(side: int) -> Column:
+            asks, own, others = side % 2 == 0, F.col("blocks")[side], F.col("blocks")[side ^ 1]
 
-        def tiles(asks: bool, own: str, other: str) -> Column:
-            def tile(block: Column) -> Column:
-                pair = [bucket(F.col(own), "node"), block][:: 1 if asks else -1]
-                return F.struct(F.xxhash64("root", *pair).alias("cell"), F.lit(asks).alias("asks"))
+            def cell(other_block: Column) -> Column:
+                pair = (bucket(own, "node"), other_block) if asks else (other_block, bucket(own, "node"))
+                return F.struct(F.xxhash64("root", F.lit(side // 2), *pair).alias("cell"), F.lit(asks).alias("asks"))
 
-            return F.transform(F.sequence(F.lit(0).cast("long"), F.col(other) - 1), tile)
+            met = F.transform(F.sequence(F.lit(0).cast("long"), others - 1), cell)
+            return F.when(sides[side] & (others > 0), met).otherwise(F.array())
 
-        answering, asking = tiles(False, "answering", "asking"), tiles(True, "asking", "answering")
-        roles = F.inline(F.when(F.col("saturated"), F.concat(answering, asking)).otherwise(answering))
-        dealt = lookup(members, self.nodes.select("node", "vector"), "node").select("node", "copies", "vector", roles)
-        return grouped(dealt, "cell").mapInArrow(partial(count_tiles, **self.kernel), "node long, links long")
+        return counted.select("node", "copies", "vector", F.inline(F.concat(*map(cells, range(len(sides))))))
 
 
 def _entries(graph: DataFrame, *more: str) -> DataFrame:

@@ -38,6 +38,8 @@ def test_pairs_chains_crowds_and_odd_vectors_match_brute_force(spark):
     vectors += [near for vector in vectors[:40] for near in around(chance, vector, 1, 0.04)]
     # Two tight crowds that link with each other, although each fills its members' lists by itself.
     vectors += around(chance, centre, 90, 0.005) + around(chance, around(chance, centre, 1, 0.06)[0], 60, 0.005)
+    # A loose crowd with a tight core, in which some lists saturate and others do not.
+    vectors += around(chance, -centre, 70, 0.06) + around(chance, -centre, 45, 0.01)
     vectors += [[np.cos(step / 4), np.sin(step / 4), *[0.0] * 14] for step in range(12)]
     rows = [(at, vector, 0) for at, vector in enumerate(vectors)]
     odd = [None, [], [0.0] * 16, [None] + [1.0] * 15, [np.nan] * 16, [np.inf] + [1.0] * 15, [1.0, 2.0]]
