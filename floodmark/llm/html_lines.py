@@ -47,6 +47,8 @@ CONTENT_WORDS = frozenset("article content entry main post story".split())
 DESCRIBING_WORDS = frozenset("category has no tag with without".split())
 
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits already lie beyond Unicode, and Python refuses to read a number of thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -76,7 +78,7 @@ class Line:
 def read_lines(html: str) -> tuple[list[Line], list[Element]]:
     """A page's lines, and its elements in the order of their start tags after one for the page."""
     reader = _LineReader()
-    reader.feed(html)
+    reader.feed(_LONG_REFERENCE.sub(r"&#\1", html))
     reader.close()
     return reader.lines, reader.elements
 

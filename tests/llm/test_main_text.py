@@ -52,8 +52,9 @@ def test_the_whole_article_and_nothing_else(layout):
         ('<p>Cut off</p><![odd]></b></div><a href="', "Cut off"),
         (f"<nav>{MENU}</nav><script>only()</script>", ""),
         ("<div>" * 20_000 + "deep" + "</span>" * 20_000, "deep"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
     ],
-    ids=["plain", "references", "unclosed", "link", "broken", "furniture", "deep"],
+    ids=["plain", "references", "unclosed", "link", "broken", "furniture", "deep", "endless reference"],
 )
 def test_small_and_broken_pages(html, text):
     assert main_text(html) == text
