@@ -66,7 +66,8 @@ def numbered(rows: DataFrame, label: str) -> Numbered:
     spark = prepared(rows).sparkSession
     rows = rows.withColumn("row", F.monotonically_increasing_id())
     rows = rows.withColumn("part", F.shiftright("row", _ROW_BITS))
-    layout, path, seen = Layout(["part"], shuffle_partitions(spark)), scratch_path(spark, label), Observation()
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    layout, path, seen = Layout(["part"], buckets), scratch_path(spark, label), Observation()
     layout.write(rows.observe(seen, F.count("*").alias("rows")), path)
     return Numbered(layout.read(spark, rows.schema, path), seen.get["rows"])
 

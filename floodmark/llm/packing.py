@@ -19,7 +19,7 @@ from tokenizers import Tokenizer
 
 from floodmark.llm.arrays import binary_array, bounds, flat_bytes, join_runs, rank_in_run, split_words, strings
 from floodmark.llm.bin_completion import pack
-from floodmark.llm.frames import bucket, ceil_div, numbered, prepared
+from floodmark.llm.frames import bucket, ceil_div, grouped, numbered, prepared
 from floodmark.llm.lexicon import ID_TYPE, Lexicon
 from floodmark.storage.scratch import materialize
 
@@ -79,7 +79,7 @@ def place_lengths(lengths: DataFrame, count: int, capacity: int, group_pieces: i
     settled = []
     while True:
         groups = max(1, ceil_div(count, group_pieces))
-        dealt = lengths.withColumn("group", bucket(groups, "row")).repartition(4 * groups, "group")
+        dealt = grouped(lengths.withColumn("group", bucket(groups, "row")), "group")
         places = dealt.groupBy("group").applyInArrow(
             lambda group: _pack_group(group, capacity, search_steps),
             "row long, length long, sequence_id long, offset long, emptiest boolean",
