@@ -1,6 +1,7 @@
 import hashlib
 import html
 import re
+import runpy
 import zlib
 from collections import Counter
 
@@ -95,3 +96,9 @@ def test_quality_scores_predict_the_held_out_labels(spark):
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 3 == 1) for row in scores)
     unseen = [row for row in scores if row["held_out"] and row["doc_id"] in labels]
     assert np.mean([row["predicted"] == labels[row["doc_id"]] for row in unseen]) > 0.94
+
+
+def test_a_query_runs_from_the_command_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["floodmark.llm", "page_texts", data_dir("sf0.001"), f"{tmp_path}/texts"])
+    runpy.run_module("floodmark.llm", run_name="__main__")
+    assert spark.read.parquet(f"{tmp_path}/texts").count() == len(table("pages", "page_id", scale="sf0.001"))
