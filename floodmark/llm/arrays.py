@@ -62,7 +62,7 @@ def join_runs(parts: pa.Array, counts: np.ndarray) -> pa.Array:
 
 def byte_strings(column: pa.Array) -> list[bytes]:
     """A text or binary column as ``bytes``. Null is empty."""
-    return column.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    return column.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
 def strings(column: pa.Array) -> list[str]:

@@ -24,7 +24,7 @@ def vocabulary_file(name: str, folder: str | None = None) -> str:
 class Lexicon:
     """Remembers what ``encode`` gave for about ``limit`` words, and then starts afresh."""
 
-    def __init__(self, encode: Callable[[list[bytes]], pa.Array], limit: int = 750_000):
+    def __init__(self, encode: Callable[[list[bytes]], pa.Array], limit: int = 1_300_000):
         self._encode, self._limit = encode, limit
         self._forget()
 
@@ -38,8 +38,8 @@ class Lexicon:
         if len(unknown):
             fresh = [distinct[place] for place in unknown.tolist()]
             slots[unknown] = len(self._ids) + np.arange(len(fresh))
-            self._slots.update(zip(fresh, slots[unknown].tolist()))
             self._ids = pa.concat_arrays([self._ids, self._encode(fresh)])
+            self._slots.update(zip(fresh, slots[unknown].tolist()))
         return self._ids.take(slots).take(words.indices)
 
     def _forget(self) -> None:

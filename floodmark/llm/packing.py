@@ -5,8 +5,7 @@ bounded groups, each of which one task packs by bin completion. The emptiest seq
 is then opened again and packed with those of the others, so that grouping costs next to nothing.
 """
 
-import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial, reduce
 from pathlib import Path
 
@@ -15,16 +14,14 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from floodmark.llm.arrays import binary_array, bounds, flat_bytes, join_runs, rank_in_run, split_words, strings
+from floodmark.llm.arrays import binary_array, bounds, flat_bytes, rank_in_run
 from floodmark.llm.bin_completion import pack
 from floodmark.llm.frames import bucket, ceil_div, grouped, numbered, prepared
-from floodmark.llm.lexicon import ID_TYPE, Lexicon
+from floodmark.llm.lexicon import ID_TYPE
+from floodmark.llm.tokenizing import TextEncoder
 from floodmark.storage.scratch import materialize
 
-_WORDS_PER_CALL = 256
-
 
 def pack_documents(
     docs: DataFrame,
@@ -32,7 +29,7 @@ def pack_documents(
     capacity: int = 4096,
     end_id: int = 1,
     group_pieces: int = 32_768,
-    search_steps: int = 1_000_000,
+    search_steps: int = 400_000,
 ) -> DataFrame:
     """One row per piece: doc_id, piece, start, length, ids, sequence_id and offset.
 
@@ -66,10 +63,10 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
     """Tokenize and cut documents. The tokenizer, whose size is fixed, is broadcast."""
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
+    tokenizer = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text("utf-8")})
     texts = prepared(docs).select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(
-        partial(_cut_documents, definition=definition, capacity=capacity, end_id=end_id),
+        partial(_cut_documents, tokenizer=tokenizer, capacity=capacity, end_id=end_id),
         "doc_id long, piece int, start long, length long, ids binary",
     )
 
@@ -112,12 +109,14 @@ def _pack_group(group: pa.Table, capacity: int, search_steps: int) -> pa.Table:
 
 
 def _cut_documents(
-    batches: Iterator[pa.RecordBatch], definition: Broadcast, capacity: int, end_id: int
+    batches: Iterator[pa.RecordBatch], tokenizer: Broadcast, capacity: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encode = None
+    # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
+    kept = tokenizer.value
+    if "encoder" not in kept:
+        kept["encoder"] = TextEncoder(kept["definition"])
     for batch in batches:
-        encode = encode or _text_encoder(definition.value)
-        data, edges = flat_bytes(encode(batch["text"]))
+        data, edges = flat_bytes(kept["encoder"](batch["text"]))
         edges = edges // ID_TYPE.itemsize
         ids, totals = np.insert(data.view(ID_TYPE), edges[1:], end_id), np.diff(edges) + 1
         owner = np.repeat(np.arange(len(totals)), -(-totals // capacity))
@@ -132,34 +131,3 @@ def _cut_documents(
                 "ids": binary_array(ids, bounds(lengths)),
             }
         )
-
-
-def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    """Texts to packed ids. A tokenizer that drops white space sees each distinct word only once."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-
-    def ids_of(text: str) -> np.ndarray:
-        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-
-    probe = " One word,\tor\n\n two\x0b\x0c\r3 "
-    if not np.array_equal(ids_of(probe), np.concatenate([ids_of(word) for word in probe.split()])):
-        return lambda texts: pa.array([ids_of(text).tobytes() for text in strings(texts)], pa.binary())
-
-    # No word holds a line break, so as a token of its own it marks where each word's ids end.
-    tokenizer.add_special_tokens(["\n"])
-    separator = tokenizer.token_to_id("\n")
-
-    def encode_words(words: list[bytes]) -> pa.Array:
-        lines = (b"\n".join(words[at : at + _WORDS_PER_CALL]) for at in range(0, len(words), _WORDS_PER_CALL))
-        ids = np.concatenate([ids_of(text.decode(errors="replace") + "\n") for text in lines])
-        ends = np.flatnonzero(ids == separator)
-        return binary_array(np.delete(ids, ends), np.append(0, ends - np.arange(len(ends))))
-
-    lexicon = Lexicon(encode_words)
-
-    def encode(texts: pa.Array) -> pa.Array:
-        words, counts = split_words(texts)
-        return join_runs(lexicon.ids_of(words), counts)
-
-    return encode

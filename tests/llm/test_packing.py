@@ -3,6 +3,7 @@ import struct
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +12,7 @@ from tokenizers import Tokenizer
 from floodmark.llm.bin_completion import best_fit_decreasing, lower_bound, pack
 from floodmark.llm.lexicon import vocabulary_file
 from floodmark.llm.packing import assemble_sequences, pack_documents
+from floodmark.llm.tokenizing import TextEncoder
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support import records
 
@@ -48,6 +50,15 @@ def test_the_search_beats_best_fit_and_falls_back_on_it():
     assert pack(sizes, 1000, steps=0) == best_fit_decreasing(sizes, 1000)
 
 
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts():
+    tokenizer, chance = Tokenizer.from_file(vocabulary_file("word_bpe_49k.json")), random.Random(0)
+    parts = [*"aZé.,'s t!?1İΣ\n\u0301\xa0\x1c\x85 日ǅ", "<|endoftext|>", "'ll"]
+    texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(8000)]
+    expected = [one.ids for one in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    found = TextEncoder(tokenizer.to_str())(pa.array(texts)).to_pylist()
+    assert found == [struct.pack(f"<{len(ids)}I", *ids) for ids in expected]
+
+
 def expected_pieces(rows, path, capacity):
     tokenizer, pieces = Tokenizer.from_file(path), Counter()
     for doc_id, text in rows:
