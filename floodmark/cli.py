@@ -14,6 +14,7 @@ from floodmark.plans.marts.build import MartBuilder, StoredModels
 from floodmark.plans.marts.published import publish_models
 from floodmark.plans.marts.refresh import refresh_fact
 from floodmark.plans.quality.integrity import mart_check_results
+from floodmark.publishing import published_in
 from floodmark.session import cached
 from floodmark.settings import read_datasets, read_sources
 from floodmark.storage.warehouse import Warehouse
@@ -66,7 +67,8 @@ def _build(arguments: argparse.Namespace) -> None:
     else:
         builder.build_all()
         builder.describe().drop("column_names").show(truncate=False)
-    publish_models(builder.warehouse, arguments.database or builder.warehouse.database() or "floodmark")
+    database = arguments.database or published_in(_spark(), arguments.warehouse) or "floodmark"
+    publish_models(builder.warehouse, database)
 
 
 def _check(arguments: argparse.Namespace) -> int:

@@ -27,7 +27,7 @@ from floodmark.plans.loading.loads import exported_sources, load_all, working_co
 from floodmark.plans.marts.build import MART_KEYS, VIEWS, MartBuilder, freshness
 from floodmark.plans.marts.models import modelled
 from floodmark.plans.marts.refresh import refresh_fact
-from floodmark.publishing import create_view
+from floodmark.publishing import create_view, publish_in, published_in, refresh_view
 from floodmark.session import in_parallel, small_frame
 from floodmark.sources.exports import Exports
 from floodmark.storage.warehouse import Warehouse
@@ -42,7 +42,9 @@ _SIGHTINGS = """
 
 def publish_models(warehouse: Warehouse, database: str) -> None:
     """Show the warehouse's tables in ``database`` from now on, and the typed views over the raw ones."""
-    warehouse.publish_in(database)
+    publish_in(warehouse.spark, warehouse.path, database)
+    for table in warehouse.tables():
+        refresh_view(warehouse.path, table)
     for name, (dataset, fields) in zip(VIEWS, _VIEW_SOURCES, strict=True):
         warehouse.raw(dataset).create_if_missing()
         typed = read_fields_sql(f"{quoted(database)}.{dataset.raw_table}", modelled(fields))
@@ -64,7 +66,7 @@ def publish_marts_in_catalog(
     """
     exports = Exports(spark, data_dir)
     warehouse = working_copy(exports, LOAD_ORDER, warehouse_dir)
-    database = database or warehouse.database() or f"floodmark_{uuid4().hex}"
+    database = database or published_in(spark, warehouse.path) or f"floodmark_{uuid4().hex}"
     publish_models(warehouse, database)
     builder = MartBuilder(warehouse)
     phases = {

@@ -11,11 +11,32 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from floodmark.functions.columns import literal, quoted
+from floodmark.storage.files import Folder
 from floodmark.storage.table import Table
 
+_DATABASE_FILE = "database.txt"
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {literal(location)}")
+
+def published_in(spark: SparkSession, warehouse_dir: str) -> str | None:
+    """The database of the catalog that shows a warehouse's tables, if there is one."""
+    folder = Folder(spark, warehouse_dir)
+    return folder.read_text(_DATABASE_FILE) if folder.has(_DATABASE_FILE) else None
+
+
+def publish_in(spark: SparkSession, warehouse_dir: str, database: str) -> None:
+    """Note in the warehouse that the commits of any job are from now on to be shown in ``database``."""
+    if (earlier := published_in(spark, warehouse_dir)) is None:
+        Folder(spark, warehouse_dir).publish_text(_DATABASE_FILE, database)
+    elif earlier != database:
+        raise ValueError(f"{warehouse_dir} is already published in {earlier}")
+
+
+def refresh_view(warehouse_dir: str, table: Table) -> None:
+    """Point a table's view at its current version, if its warehouse is published."""
+    if database := published_in(table.spark, warehouse_dir):
+        location = literal(f"{warehouse_dir}/catalog")
+        table.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}")
+        create_view(table.spark, database, table.name, table_query(table))
 
 
 def create_view(spark: SparkSession, database: str, name: str, query: str) -> None:

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from floodmark.datasets import Dataset
 from floodmark.functions.times import from_micros, without_utc_offset
 from floodmark.operators.keyed import without_keys
-from floodmark.publishing import create_database, create_view, table_query
+from floodmark.publishing import refresh_view
 from floodmark.session import configure
 from floodmark.storage.files import Folder
 from floodmark.storage.scratch import Written, scratch_path
@@ -21,8 +22,6 @@ from floodmark.storage.table import Table
 RECORD_SCHEMA = "record_key string, stamp timestamp, change_id bigint, data string"
 RECORD_COLUMNS = ("record_key", "stamp", "change_id", "data")
 
-_DATABASE_FILE = "database.txt"
-
 
 class RawTables(Protocol):
     """Anything that resolves a dataset to its raw table: a warehouse or a folder of exports."""
@@ -144,31 +143,12 @@ class Warehouse:
         return self.raw(dataset).extent().watermark
 
     def table(self, name: str, *key: str) -> Table:
-        return Table(self.spark, f"{self.path}/{name}", key, on_commit=self._show)
+        return Table(self.spark, f"{self.path}/{name}", key, on_commit=partial(refresh_view, self.path))
 
     def tables(self) -> list[Table]:
         found = map(self.table, Folder(self.spark, self.path).subfolders())
         return [table for table in found if table.exists()]
 
-    def database(self) -> str | None:
-        """The database of the catalog that shows the tables, if they have been published."""
-        folder = Folder(self.spark, self.path)
-        return folder.read_text(_DATABASE_FILE) if folder.has(_DATABASE_FILE) else None
-
-    def publish_in(self, database: str) -> None:
-        """Show every table as a view in ``database``, now and after each commit of any job."""
-        if self.database() is None:
-            Folder(self.spark, self.path).publish_text(_DATABASE_FILE, database)
-        if self.database() != database:
-            raise ValueError(f"{self.path} is already published in {self.database()}")
-        for table in self.tables():
-            self._show(table)
-
-    def _show(self, table: Table) -> None:
-        if database := self.database():
-            create_database(self.spark, database, f"{self.path}/catalog")
-            create_view(self.spark, database, table.name, table_query(table))
-
 
 def _newest_micros() -> Column:
     return F.unix_micros(F.max("stamp"))

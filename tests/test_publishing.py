@@ -11,6 +11,7 @@ from floodmark.plans.marts.build import MART_KEYS, VIEWS, MartBuilder
 from floodmark.plans.marts.models import Models
 from floodmark.plans.marts.published import publish_models
 from floodmark.plans.marts.refresh import refresh_fact
+from floodmark.publishing import publish_in
 from floodmark.sources.exports import Exports
 from floodmark.storage.warehouse import Warehouse
 from tests.support import at, frame, tuples
@@ -23,7 +24,7 @@ def database():
 
 def test_a_view_follows_every_kind_of_commit(spark, tmp_path, database):
     schema, warehouse = "k int, `the v` int", Warehouse(spark, str(tmp_path / "it's a warehouse"))
-    warehouse.publish_in(database)
+    publish_in(spark, warehouse.path, database)
     table, reader = Warehouse(spark, warehouse.path).table("pairs", "k"), spark.newSession()
 
     def offer(*rows):
@@ -42,7 +43,7 @@ def test_a_view_follows_every_kind_of_commit(spark, tmp_path, database):
         commit()
         assert tuples(reader.table(f"{database}.pairs")) == tuples(table.read())
     with pytest.raises(ValueError, match="already published"):
-        warehouse.publish_in("another")
+        publish_in(spark, warehouse.path, "another")
 
 
 def test_a_new_session_reads_all_models_after_a_refresh_and_a_failed_build(spark, awkward_dir, database):
