@@ -72,11 +72,29 @@ class JaccardJoin:
         dropped = self._classify(corpus).where(~F.col("kept")).select("row")
         return corpus.attach(dropped, "left_anti").select(document_columns(docs, F.col("text")))
 
+    def pairs(self, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Every link between different sets, and which document stands for each set.
+
+        Links are (doc_id, other_id, jaccard), the smaller set first. Members are (doc_id,
+        representative_id), for the documents that have words. A crowd of near copies has a link for
+        each of its pairs, so use ``components`` where the classes are enough.
+        """
+        corpus = numbered_documents(docs.select("doc_id", "text"))
+        profiles, sets = self._distinct_sets(corpus)
+        tiles = self._outsider_tiles(self._hub_members(corpus, sets).withColumn("label", F.col("row")))
+        links = self._links(corpus, sets, tiles, every=True).distinct()
+        for end, name in (("node", "doc_id"), ("peer", "other_id")):
+            links = lookup(links, sets.select("row", "first.doc_id").toDF(end, name), end)
+        representatives = sets.select("fingerprint", F.col("first.doc_id").alias("representative_id"))
+        members = lookup(profiles, representatives, "fingerprint", how="inner")
+        return links.select("doc_id", "other_id", "jaccard"), members.select("doc_id", "representative_id")
+
     @property
     def _ratio(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10_000)
 
-    def _classify(self, corpus: Numbered) -> DataFrame:
+    def _distinct_sets(self, corpus: Numbered) -> tuple[DataFrame, DataFrame]:
+        """Each document's profile, and for each set one ``row`` that has it and its ``first`` document."""
         profiles = corpus.rows.select("row", F.col("record.doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
             partial(_profile, width=self.width),
             "row long, doc_id long, n_shingles long, fingerprint binary, signature binary",
@@ -92,8 +110,10 @@ class JaccardJoin:
                 F.first("signature").alias("signature"),
             )
         )
-        sets = materialize(sets, "sets").rows
+        return profiles, materialize(sets, "sets").rows
 
+    def _classify(self, corpus: Numbered) -> DataFrame:
+        profiles, sets = self._distinct_sets(corpus)
         labelled = _labelled(sets.select("fingerprint", "row", "first", "copies"), self._roots(corpus, sets))
         leaders = labelled.groupBy("label").agg(F.min("first").alias("leader"), F.sum("copies").alias("size"))
         led = lookup(labelled.select("fingerprint", "label"), leaders, "label")
@@ -184,15 +204,14 @@ class JaccardJoin:
         contested = lookup(crowds, split, "hub", "band", how="inner")
         return contested.select("band", F.explode(tiles).alias("tile"), "row", "label")
 
-    def _links(self, corpus: Numbered, sets: DataFrame, tiles: DataFrame) -> DataFrame:
+    def _links(self, corpus: Numbered, sets: DataFrame, tiles: DataFrame, every: bool = False) -> DataFrame:
         signed = lookup(tiles, sets.select("row", "n_shingles", "signature"), "row")
         contenders = grouped(signed, *_TILE).mapInArrow(
             partial(_screen_tiles, threshold=self._ratio), "band int, tile long, row long, label long"
         )
         texts = corpus.attach(contenders, "inner").select(*_MEMBERS.names, "text")
-        return grouped(texts, *_TILE).mapInArrow(
-            partial(_link_tiles, width=self.width, threshold=self._ratio), "node long, peer long, jaccard double"
-        )
+        link = partial(_link_tiles, width=self.width, threshold=self._ratio, every=every)
+        return grouped(texts, *_TILE).mapInArrow(link, "node long, peer long, jaccard double")
 
 
 def _below(count: str) -> Column:
@@ -290,7 +309,9 @@ def _screen_tiles(batches: Iterator[pa.RecordBatch], threshold: Fraction) -> Ite
     return record_batches(contenders(), _MEMBERS)
 
 
-def _link_tiles(batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
+def _link_tiles(
+    batches: Iterator[pa.RecordBatch], width: int, threshold: Fraction, every: bool
+) -> Iterator[pa.RecordBatch]:
     def members() -> Iterator[tuple]:
         for batch in batches:
             sets = shingle_sets(batch["text"], width)
@@ -299,7 +320,7 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], width: int, threshold: Fracti
     def links() -> Iterator[tuple]:
         for band, _, (rows, labels, sizes, sets) in _tiles(members()):
             finer = [bitmap(shingles, 4 * _signature_bits(band)) for shingles in sets]
-            for one, other, similarity in Tile(sizes, finer, labels, threshold).links(sets):
+            for one, other, similarity in Tile(sizes, finer, labels, threshold).links(sets, every):
                 yield rows[one], rows[other], similarity
 
     return record_batches(links(), _LINKS)

@@ -70,8 +70,8 @@ class Tile:
             contends[one] |= len(others) > 0
         return np.flatnonzero(contends)
 
-    def links(self, sets: Sequence[np.ndarray]) -> Iterator[tuple[int, int, float]]:
-        """Similar pairs and their similarity: not all, but enough to connect what all would."""
+    def links(self, sets: Sequence[np.ndarray], every: bool) -> Iterator[tuple[int, int, float]]:
+        """Similar pairs and their similarity: ``every`` one, or just enough to connect the same sets."""
         labels = self._labels
         for one in range(len(sets) - 1):
             for other in self._bounded(one, self._strangers(one)).tolist():
@@ -79,7 +79,8 @@ class Tile:
                     continue
                 common, total = overlap(sets[one], sets[other]), len(sets[one]) + len(sets[other])
                 if self._is_similar(common, total):
-                    labels[labels == labels[other]] = labels[one]
+                    if not every:
+                        labels[labels == labels[other]] = labels[one]
                     yield one, other, common / (total - common)
 
     def _strangers(self, one: int) -> np.ndarray:

@@ -56,6 +56,17 @@ def test_crowds_of_near_copies_lose_no_link_between_tiles(spark):
     assert assert_matches_brute_force(spark, [*enumerate(texts)], JaccardJoin(tile_sets=12, common_shingles=20))
 
 
+def test_pairs_are_all_the_links_between_different_sets(spark):
+    texts = [edited(prose(seed % 3, 100), seed, 1 + seed % 2) for seed in range(60)]
+    sets = [shingles(text, 5) for text in texts]
+    similarities = {(a, b): len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a, b in combinations(range(60), 2)}
+    links, members = JaccardJoin(tile_sets=8).pairs(documents(spark, [*enumerate([*texts, f" {texts[7]}", None])]))
+    assert sorted((min(a, b), max(a, b), value) for a, b, value in tuples(links)) == [
+        (*pair, value) for pair, value in similarities.items() if value >= 0.8
+    ]
+    assert tuples(members) == [*zip(range(60), range(60)), (60, 7)]
+
+
 def test_another_width_and_threshold(spark):
     chance = random.Random(2)
     texts = [" ".join(f"w{chance.randrange(60)}" for _ in range(chance.randrange(25))) for _ in range(200)]
