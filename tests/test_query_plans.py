@@ -49,20 +49,19 @@ def test_matching_sells_needs_one_shuffle_when_no_account_is_large(plan_of):
 @pytest.mark.parametrize(
     "name, tables, most",
     [
-        # One scan each for the sample, the first window and the summaries of its slices.
-        ("plan_history", ["savings_plan", "plan_changes"], 3),
+        # Besides the cached sample, one scan for the first window and one for the summaries of its slices.
+        ("plan_history", ["savings_plan", "plan_changes"], 2),
         ("customer_velocity", ["savings_plan", "savings_transaction"], 1),
         ("check_marts", ["staging_users", "staging_savings_plan", "staging_savings_transaction"], 1),
     ],
 )
-def test_slicing_and_checks_do_not_multiply_source_scans(plan_of, set_conf, monkeypatch, name, tables, most):
-    plans, write = [], Layout.write
-
-    def recorded(layout, rows, path):
-        plans.append(rows._jdf.queryExecution().executedPlan().toString())
-        write(layout, rows, path)
-
+def test_slicing_and_checks_do_not_multiply_source_scans(spark, awkward_dir, set_conf, monkeypatch, name, tables, most):
+    computed, write = [], Layout.write
     set_conf(SLICE_ROWS_SETTING, 3)
-    monkeypatch.setattr(Layout, "write", recorded)
-    plans.append(plan_of(name))
-    assert all(1 <= "".join(plans).count(f"/{table}.parquet") <= most for table in tables)
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(Layout, "write", lambda layout, rows, path: computed.append(rows) or write(layout, rows, path))
+    computed.append(JOBS[name](spark, awkward_dir))
+    leaves = [rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in computed]
+    scans = [own.apply(at).simpleString(100) for own in leaves for at in range(own.size())]
+    for table in tables:
+        assert 1 <= sum(f"/{table}.parquet" in scan for scan in scans) <= most
