@@ -5,7 +5,9 @@ smoothed with a Gaussian and the values are clustered about a threshold. The den
 a region of the page, so that an article keeps its headings and short paragraphs.
 """
 
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from itertools import compress
 from operator import attrgetter
 
 import numpy as np
@@ -23,6 +25,14 @@ _CONTAINERS = frozenset("article body center div form html main section td".spli
 _SIGMA = 1.0
 _RADIUS = 3
 
+# How many times more text counts that is marked as content, or that follows a title this closely.
+_FAVOUR = 3
+_TITLE_LINES = 5
+# The characters of a line that gives no more than a name and a date.
+_SHORT_LINE = 60
+
+_MARKUP = attrgetter("parent", "tag", "classes")
+
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """``pages`` with ``text`` and ``n_chars`` in place of ``html`` and of any columns of those names.
@@ -50,9 +60,8 @@ def main_text(html: str) -> str:
         return ""
     ratios = smooth(np.log1p(prose / np.maximum([line.tags for line in lines], 1)))
     dense = prose * (ratios >= threshold(ratios))
-    first, end = _region(lines, elements, dense if dense.any() else prose, prose)
-    wanted &= ~_link_lists(lines, elements)
-    return "\n".join(lines[at].text for at in range(first, end) if wanted[at])
+    wanted &= _Page(lines, elements, prose, dense if dense.any() else prose).content()
+    return "\n".join(line.text for line in compress(lines, wanted))
 
 
 def smooth(values: np.ndarray) -> np.ndarray:
@@ -83,68 +92,97 @@ def _furniture(elements: list[Element], prose: np.ndarray) -> np.ndarray:
     return changes.cumsum()[:-1] > 0
 
 
-def _link_lists(lines: list[Line], elements: list[Element]) -> np.ndarray:
-    """Lines that are mostly links, unless they are headings or a lone paragraph."""
-    tags = [elements[line.element].tag for line in lines]
-    linked = np.array([line.link_characters > 0.6 * len(line.text) for line in lines])
-    linked &= np.array([tag not in HEADINGS for tag in tags])
-    beside = np.append(linked[1:], False) | np.append(False, linked[:-1])
-    return linked & (beside | (np.array(tags) != "p"))
-
-
-def _region(lines: list[Line], elements: list[Element], dense: np.ndarray, prose: np.ndarray) -> tuple[int, int]:
-    """The lines of the container with the most dense text, and of what continues or heads it."""
-    holders, articles = [0], [None]
-    for number, element in enumerate(elements[1:], 1):
-        holds = element.tag in _CONTAINERS and (element.is_content or element.end - element.first > 1)
-        holders.append(number if holds else holders[element.parent])
-        articles.append(number if element.tag == "article" else articles[element.parent])
-
-    # An article comes before what readers say about it, so text counts less the later it starts.
-    weights, dense_before = Counter(), bounds(dense)
-    for at in np.flatnonzero(prose):
-        holder = holders[lines[at].element]
-        earliness = 1 - dense_before[elements[holder].first] / (2 * dense_before[-1])
-        weights[holder] += earliness * (dense[at] + 3 * prose[at] * elements[holder].in_content)
-    titled = {articles[number] for number, element in enumerate(elements) if element.tag == "h1"} - {None}
-    best = max(weights, key=lambda holder: (articles[holder] in titled, weights[holder]))
-    if articles[best] is not None:
-        return elements[articles[best]].first, elements[articles[best]].end
-    if elements[best].tag in ("body", "html"):
-        return _dense_run(lines, elements, dense, prose)
-    first, end = _with_twins(elements, best)
-    return _from_title(lines, elements, prose, first), end
-
-
-def _dense_run(lines: list[Line], elements: list[Element], dense: np.ndarray, prose: np.ndarray) -> tuple[int, int]:
-    """Without a container: the dense lines of the weighty stretches between menus, and the prose beside."""
-
-    def is_prose(at: int) -> bool:
-        return 0 <= at < len(lines) and 2 * prose[at] > len(lines[at].text) and elements[lines[at].element].tag != "div"
-
-    stretch = _link_lists(lines, elements).cumsum()
-    weights = np.bincount(stretch, dense)
-    first, last = np.flatnonzero(dense * (4 * weights[stretch] >= weights.max()))[[0, -1]]
-    while is_prose(first - 1):
-        first -= 1
-    while is_prose(last + 1):
-        last += 1
-    return first, last + 1
-
-
-def _with_twins(elements: list[Element], number: int) -> tuple[int, int]:
-    """An article may be split over sibling sections that are marked up alike."""
-    chosen = elements[number]
-    if not chosen.classes and chosen.tag != "section":
-        return chosen.first, chosen.end
-    markup = attrgetter("parent", "tag", "classes")
-    twins = [other for other in elements if markup(other) == markup(chosen)]
-    return twins[0].first, twins[-1].end
-
-
-def _from_title(lines: list[Line], elements: list[Element], prose: np.ndarray, first: int) -> int:
-    """Go back to the article's title if it stands a few lines before its body."""
-    for at in range(first, max(first - 5, -1), -1):
-        if prose[at] and elements[lines[at].element].tag == "h1":
-            return at
-    return first
+class _Page:
+    """A page's lines with their characters of ``prose``, and of ``dense`` prose, and its containers."""
+
+    def __init__(self, lines: list[Line], elements: list[Element], prose: np.ndarray, dense: np.ndarray):
+        self.lines, self.elements, self.prose, self.dense = lines, elements, prose, dense
+        self.tags = [elements[line.element].tag for line in lines]
+        # For each element, the nearest container of several lines and the nearest article around it.
+        self.holders, self.articles = [0], [None]
+        for number, element in enumerate(elements[1:], 1):
+            holds = element.tag in _CONTAINERS and (element.is_content or element.end - element.first > 1)
+            self.holders.append(number if holds else self.holders[element.parent])
+            self.articles.append(number if element.tag == "article" else self.articles[element.parent])
+
+    def content(self) -> np.ndarray:
+        """The lines of the container with the most dense text, and of what continues or heads it."""
+        best, link_lists = self._densest(), self._link_lists()
+        if (article := self.articles[best]) is not None:
+            first, end = self.elements[article].first, self.elements[article].end
+        elif self.elements[best].tag in ("body", "html"):
+            first, end = self._dense_run(link_lists.cumsum())
+        else:
+            first, end = self._with_twins(self.elements[best])
+            first = first if (title := self._title_before(first)) is None else title
+        chosen = np.zeros(len(self.lines), bool)
+        chosen[first:end] = True
+        for listing in self._record_lists(self.elements[best], end):
+            chosen[listing] = False
+        return chosen & ~link_lists
+
+    def _densest(self) -> int:
+        """An article follows its title and precedes what readers say, so both count in a container's favour."""
+        weights, dense_before = Counter(), bounds(self.dense)
+        for at in np.flatnonzero(self.prose):
+            holder = self.holders[self.lines[at].element]
+            weights[holder] += self.dense[at] + _FAVOUR * self.prose[at] * self.elements[holder].in_content
+        titled = {self.articles[line.element] for line, tag in zip(self.lines, self.tags) if tag == "h1"} - {None}
+
+        def merit(holder: int) -> tuple[bool, float]:
+            element = self.elements[holder]
+            earliness = 1 - dense_before[element.first] / (2 * dense_before[-1])
+            has_title = element.tag not in ("body", "html") and self._title_before(element.first) is not None
+            return self.articles[holder] in titled, weights[holder] * earliness * (1 + _FAVOUR * has_title)
+
+        return max(weights, key=merit)
+
+    def _title_before(self, first: int) -> int | None:
+        """The line of a title that is at ``first``, or a few lines and at most one paragraph before it."""
+        for at in range(first, max(first - _TITLE_LINES, -1), -1):
+            if self.tags[at] == "h1" and self.prose[at]:
+                return at if np.count_nonzero(self.prose[at + 1 : first] >= _SHORT_LINE) <= 1 else None
+        return None
+
+    def _link_lists(self) -> np.ndarray:
+        """Lines that are mostly links, unless they are headings or a lone paragraph."""
+        linked = np.array([line.link_characters > 0.6 * len(line.text) for line in self.lines])
+        linked &= np.array([tag not in HEADINGS for tag in self.tags])
+        beside = np.append(linked[1:], False) | np.append(False, linked[:-1])
+        return linked & (beside | (np.array(self.tags) != "p"))
+
+    def _dense_run(self, stretch: np.ndarray) -> tuple[int, int]:
+        """Without a container: the dense lines of the weighty stretches between menus, and the prose beside."""
+
+        def is_prose(at: int) -> bool:
+            is_paragraph = 0 <= at < len(self.lines) and self.tags[at] != "div"
+            return is_paragraph and 2 * self.prose[at] > len(self.lines[at].text)
+
+        weights = np.bincount(stretch, self.dense)
+        first, last = np.flatnonzero(self.dense * (4 * weights[stretch] >= weights.max()))[[0, -1]]
+        while is_prose(first - 1):
+            first -= 1
+        while is_prose(last + 1):
+            last += 1
+        return first, last + 1
+
+    def _with_twins(self, chosen: Element) -> tuple[int, int]:
+        """An article may be split over sibling sections that share a class, or else the rank of their headings."""
+        twins = [other for other in self.elements if _MARKUP(other) == _MARKUP(chosen) and other.end > other.first]
+        if not chosen.classes and chosen.tag != "section":
+            opening = self.tags[chosen.first]
+            twins = [twin for twin in twins if twin is chosen or self.tags[twin.first] == opening in HEADINGS]
+        return twins[0].first, twins[-1].end
+
+    def _record_lists(self, chosen: Element, end: int) -> Iterator[slice]:
+        """Comments and teasers that bear no telling name: like boxes, each opened by a short line, at the end."""
+        boxes = defaultdict(list)
+        for element in self.elements:
+            if element.tag in ("article", "div") and chosen.first < element.first < element.end - 1 < end:
+                boxes[_MARKUP(element)].append(element)
+        for markup, alike in boxes.items():
+            openings = [(self.tags[box.first], len(self.lines[box.first].text)) for box in alike]
+            are_records = len(alike) > 1 and all(tag not in HEADINGS and size < _SHORT_LINE for tag, size in openings)
+            if are_records and markup != _MARKUP(chosen) and not self.dense[alike[-1].end : end].any():
+                parent = self.elements[alike[0].parent]
+                yield slice(parent.first if chosen.first < parent.first == alike[0].first - 1 else alike[0].first, end)

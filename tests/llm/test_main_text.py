@@ -21,6 +21,7 @@ BODY = (
 MENU = "<ul>" + "".join(f'<li><a href="/{number}">Section {number}</a></li>' for number in range(8)) + "</ul>"
 HEAD = '<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>var t="</p>";</script></head>'
 REMARKS = "".join(f'<div class="x7"><b>Reader</b><p>{line(seed, 45)}</p></div>' for seed in range(10, 16))
+ADVERT_BREAK = f'</div><div class="advert"><p>{line(6, 30)}</p></div><div class="t">'
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1>{MENU}</header><div class="ad">{line(3, 20)}</div><!-- note -->
@@ -31,6 +32,10 @@ LAYOUTS = {
         <div class="sidebar"><p>{line(4, 200)}</p><p>More</p></div></div><p hidden>{line(5, 300)}</p>""",
     "nameless": f"""<div class="a1">{MENU}</div><div class="a2">{line(3, 12)}</div><div class="a3">{TITLE}{BODY}</div>
         <div class="a4">{REMARKS}</div><div class="a5">{MENU}<p>{line(4, 15)}</p></div>""",
+    "remarks inside": f"<article>{TITLE}{BODY}<div><h3>Six remarks</h3>{REMARKS}</div></article>",
+    "long plain remarks": f"<div>{TITLE}{BODY}</div><div>{''.join(f'<p>{line(n, 60)}</p>' for n in range(6))}</div>",
+    "split by an advert": f"""{MENU}<div>{TITLE}<div class="t">{BODY.replace("<h2>", ADVERT_BREAK + "<h2>")}</div></div>
+        <div>{REMARKS}</div>""",
     "table": f"<table><tr><td>{MENU}<td>{TITLE}{BODY}<td>{line(3, 9)}<br>{MENU}</tr><tr><td>{line(4, 8)}</table>",
     "flat": f"{MENU}{TITLE}{BODY}{MENU}<div>{line(3, 6)}</div>",
     "wrapped in a form": f"<form>{MENU}<div>{TITLE}{BODY}{MENU}</div></form>",
@@ -60,6 +65,12 @@ def test_small_and_broken_pages(html, text):
     assert main_text(html) == text
 
 
+def test_nameless_sections_belong_together_by_their_headings():
+    sections = "".join(f"<div><h2>Part {n}</h2><p>{line(n, 20 + 30 * n)}</p></div>" for n in range(3))
+    expected = ["A short title", *(text for n in range(3) for text in (f"Part {n}", line(n, 20 + 30 * n)))]
+    assert main_text(f"{MENU}<div>{TITLE}{sections}<div>{MENU}<p>{line(9, 9)}</p></div></div>").split("\n") == expected
+
+
 FRAGMENTS = "<p> </p> <div> </div> <a> <li> <td> <article> </article> <nav> <h1> <br/> <script> <!-- <![ & text".split()
 
 
