@@ -171,7 +171,11 @@ class JaccardJoin:
         """The shingles that recur most within batches, sorted, and the magnitude of their counts."""
         counts = texts.select("text").mapInArrow(partial(_recurring, width=self.width), "shingle long, uses long")
         totals = counts.groupBy("shingle").agg(F.sum("uses").alias("uses"))
-        top = totals.orderBy(F.desc("uses"), "shingle").limit(self.common_shingles).toArrow()
+        floors = [1 << power for power in range(1, 48)]
+        reaching = F.array(*(F.count_if(F.col("uses") >= floor) for floor in floors))
+        stored = materialize(totals, "recurring", reaching=reaching)
+        floor = next(floor for floor, many in zip(floors, stored.measures["reaching"]) if many <= self.common_shingles)
+        top = stored.rows.where(F.col("uses") >= floor).toArrow()
         shingles = top["shingle"].to_numpy().view(np.uint64)
         order = np.argsort(shingles)
         magnitudes = np.log2(top["uses"].to_numpy()).astype(np.uint8)

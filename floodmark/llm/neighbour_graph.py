@@ -100,7 +100,8 @@ class _Descent:
         nodes = self.rows.where(F.col("digest").isNotNull()).groupBy("space", "digest").agg(
             F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")
         )
-        self.nodes = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes").rows
+        stored = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
+        self.nodes, self.count = stored.rows, stored.count
 
     def result(self) -> NearDuplicates:
         graph, ties, recalls = self._descend()
@@ -151,7 +152,8 @@ class _Descent:
     def _true_links(self) -> DataFrame:
         """The number of links of each audited node that has any, by brute force over all nodes."""
         nodes = self.nodes.select("node", "space", "vector")
-        sample = self.nodes.orderBy("digest").limit(self.options.audit_nodes).select(nodes.columns).toArrow()
+        drawn = self.nodes.where(bucket(max(1, self.count // self.options.audit_nodes), "digest") == 0)
+        sample = drawn.orderBy("digest").limit(self.options.audit_nodes).select(nodes.columns).toArrow()
         probes = {
             space: (own["node"].to_numpy(), vectors)
             for batch in sample.combine_chunks().to_batches()

@@ -53,7 +53,7 @@ def test_crowds_of_near_copies_lose_no_link_between_tiles(spark):
     texts += [edited(texts[seed], -seed, 1) for seed in range(0, 150, 2)]
     texts += [f"{boilerplate} {prose(seed, seed % 30)}" for seed in range(10, 90)]
     random.Random(0).shuffle(texts)
-    assert assert_matches_brute_force(spark, [*enumerate(texts)], JaccardJoin(tile_sets=12, common_shingles=20))
+    assert assert_matches_brute_force(spark, [*enumerate(texts)], JaccardJoin(tile_sets=12, common_shingles=150))
 
 
 def test_pairs_are_all_the_links_between_different_sets(spark):
