@@ -7,11 +7,13 @@ from pathlib import Path
 
 import pytest
 import zstandard
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException, PythonException
 
+from floodmark.llm import warc
 from floodmark.llm.warc import read_archives, write_archives
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
-from tests.support import frame, records
+from tests.support import frame, records, tuples
 
 SCHEMA = "page_id long, url string, html string"
 HTML = [f"<html><body><nav>Home About Contact</nav><p>{prose(seed)}</p></body></html>" for seed in range(300)]
@@ -68,6 +70,19 @@ def test_an_archive_leads_with_its_dictionary_and_records_stand_alone(spark, fol
     assert whole.startswith(b"WARC/1.1\r\nWARC-Type: warcinfo") and record in whole
 
 
+def test_tasks_that_are_run_again_archive_each_page_once(spark, tmp_path, monkeypatch):
+    def fail_first_try(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    archives = warc._archives
+    monkeypatch.setattr(warc, "_archives", lambda batches, **options: fail_first_try(archives(batches, **options)))
+    pages = frame(spark, SCHEMA, *PAGES[:300]).repartition(3)
+    write_archives(pages.mapInArrow(fail_first_try, pages.schema), str(tmp_path / "new"), archive_bytes=120_000)
+    assert tuples(read_archives(spark, str(tmp_path / "new")), "page_id") == [(at,) for at in range(300)]
+
+
 def test_a_damaged_archive_fails_the_job(spark, folder, tmp_path):
     # Deliberately cut off inside the last record.
     (tmp_path / "cut.warc.zst").write_bytes(next(folder.glob("*.warc.zst")).read_bytes()[:-20])
