@@ -94,8 +94,7 @@ def encode_documents(
         partial(_encode_words, ranks=spark.sparkContext.broadcast(read_ranks(ranks_path))),
         "row long, slots binary, id_counts binary, ids binary",
     )
-    answers = encoded.groupBy("row").agg(F.collect_list(F.struct("slots", "id_counts", "ids")).alias("answers"))
-    answered = blocks.attach(answers).select("doc_ids", "word_counts", "positions", "answers")
+    answered = blocks.gather(encoded, "answers").select("doc_ids", "word_counts", "positions", "answers")
     return answered.mapInArrow(_reassemble, "doc_id long, n_tokens long, ids binary")
 
 

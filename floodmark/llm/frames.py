@@ -54,22 +54,34 @@ class Numbered:
 
     rows: DataFrame
     count: int
+    buckets: int
 
     def attach(self, facts: DataFrame, how: str = "left") -> DataFrame:
         """Join ``facts`` by ``row``, shuffling only them."""
-        addressed = facts.withColumn("part", F.shiftright("row", _ROW_BITS))
-        return self.rows.join(addressed.hint("shuffle_hash"), ["part", "row"], how).drop("part")
+        return self._join(_with_part(facts), how)
+
+    def gather(self, facts: DataFrame, into: str, how: str = "left") -> DataFrame:
+        """Give each row the list of its ``facts``, which one shuffle both groups and delivers."""
+        details = F.struct(*(name for name in facts.columns if name != "row"))
+        delivered = _with_part(facts).repartition(self.buckets, "part")
+        return self._join(delivered.groupBy("part", "row").agg(F.collect_list(details).alias(into)), how)
+
+    def _join(self, facts: DataFrame, how: str) -> DataFrame:
+        return self.rows.join(facts.hint("shuffle_hash"), ["part", "row"], how).drop("part")
+
+
+def _with_part(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("part", F.shiftright("row", _ROW_BITS))
 
 
 def numbered(rows: DataFrame, label: str) -> Numbered:
     """Number ``rows`` in the task that writes them, so that a retry cannot number them twice."""
     spark = prepared(rows).sparkSession
-    rows = rows.withColumn("row", F.monotonically_increasing_id())
-    rows = rows.withColumn("part", F.shiftright("row", _ROW_BITS))
+    rows = _with_part(rows.withColumn("row", F.monotonically_increasing_id()))
     buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
     layout, path, seen = Layout(["part"], buckets), scratch_path(spark, label), Observation()
     layout.write(rows.observe(seen, F.count("*").alias("rows")), path)
-    return Numbered(layout.read(spark, rows.schema, path), seen.get["rows"])
+    return Numbered(layout.read(spark, rows.schema, path), seen.get["rows"], buckets)
 
 
 def numbered_documents(docs: DataFrame) -> Numbered:

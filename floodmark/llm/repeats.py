@@ -72,8 +72,7 @@ def _cut(corpus: Numbered, window: int, shard_bytes: int, whole_characters: bool
         return _cut_texts(texts, covered, whole_characters)
 
     spans = _repeated_spans(corpus, window, shard_bytes)
-    covered = spans.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("covered"))
-    return corpus.attach(covered).withColumn("cut", cut("text", "covered"))
+    return corpus.gather(spans, "covered").withColumn("cut", cut("text", "covered"))
 
 
 def _repeated_spans(corpus: Numbered, window: int, shard_bytes: int) -> DataFrame:
@@ -110,13 +109,12 @@ def _suspect_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> Data
 
 def _fetch(corpus: Numbered, places: DataFrame) -> DataFrame:
     """Add the ``bytes`` at each (row, start, length), reading each text once."""
-    details = [name for name in places.columns if name != "row"]
-    wanted = places.groupBy("row").agg(F.collect_list(F.struct(*details)).alias("places"))
 
     def slices(data: Column) -> Column:
         return F.transform("places", lambda at: at.withField("bytes", F.substring(data, at.start + 1, at.length)))
 
-    return corpus.attach(wanted, "inner").select("row", F.inline(let(F.col("text").cast("binary"), slices)))
+    wanted = corpus.gather(places, "places", "inner")
+    return wanted.select("row", F.inline(let(F.col("text").cast("binary"), slices)))
 
 
 def _search_shards(variants: DataFrame, window: int, shards: int) -> DataFrame:
