@@ -1,16 +1,23 @@
-"""What tasks do for the neighbour graph: compare the vectors of one bounded cell at a time."""
+"""What tasks do for the neighbour graph: compare the vectors of one bounded region, cell by cell."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 
-from floodmark.llm.arrays import HASH_MULTIPLIER, binary_array, bounds, flat_bytes, runs
+from floodmark.llm.arrays import HASH_MULTIPLIER, binary_array, bounds, flat_bytes, rank_in_run, runs
 
 Columns = dict[str, np.ndarray]
+# From a region's rows and their directions, the places of each cell's members among them.
+Cells = Callable[[pa.RecordBatch, np.ndarray], Iterator[np.ndarray]]
+# Proposed list entries: the places of their owners and peers, and their cosines.
+Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _ROWS_PER_BATCH = 50_000
+_CELLS_PER_MERGE = 1024
 
 
 def pack_vectors(vectors: pa.Array) -> pa.Array:
@@ -51,16 +58,35 @@ def by_space(nodes: pa.RecordBatch, dtype: str) -> Iterator[tuple[int, pa.Record
 
 
 def project(batches: Iterator[pa.RecordBatch], dtype: str, seeds: range) -> Iterator[pa.RecordBatch]:
-    """For each seed, a node's leaf: its space and its side of as many random planes as its depth."""
+    """For each seed, a node's region: its space and its side of as many random planes as its depth."""
     for batch in batches:
         for space, nodes, vectors in by_space(batch, dtype):
-            depth, leaves = nodes["depth"][0].as_py(), []
+            depth = nodes["depth"][0].as_py()
             for seed in seeds:
                 sides = vectors @ np.random.default_rng(seed).normal(size=(vectors.shape[1], depth)) > 0
                 path = sides @ (1 << np.arange(depth)) + (seed << depth)
-                leaves.append((path.astype(np.uint64) * HASH_MULTIPLIER).view(np.int64) ^ space)
-            ids = np.tile(nodes["node"].to_numpy(), len(seeds))
-            yield pa.record_batch({"node": ids, "leaf": np.concatenate(leaves)})
+                regions = (path.astype(np.uint64) * HASH_MULTIPLIER).view(np.int64) ^ space
+                yield pa.record_batch(
+                    {"node": nodes["node"], "room": nodes["room"], "seed": np.full(len(nodes), seed), "region": regions}
+                )
+
+
+def leaves(region: pa.RecordBatch, vectors: np.ndarray, trees: int, leaf_size: int) -> Iterator[np.ndarray]:
+    """The leaves of random projection trees. Cuts at the median divide even a crowd of near copies."""
+    chance = np.random.default_rng(abs(region["region"][0].as_py()))
+    for _ in range(trees if len(vectors) > leaf_size else 1):
+        parts = [np.arange(len(vectors))]
+        while len(parts[0]) > leaf_size:
+            heights = vectors @ chance.normal(size=vectors.shape[1])
+            parts = [half for part in parts for half in np.array_split(part[heights[part].argsort()], 2)]
+        yield from filter(len, parts)
+
+
+def neighbourhoods(region: pa.RecordBatch, vectors: np.ndarray) -> Iterator[np.ndarray]:
+    """For each node that is among the ``centres`` of any rows, those rows."""
+    centres, members = region["centres"].flatten().to_numpy(), pc.list_parent_indices(region["centres"]).to_numpy()
+    order = centres.argsort(kind="stable")
+    yield from np.split(members[order], runs(centres[order])[0][1:])
 
 
 def count_true_links(
@@ -80,41 +106,65 @@ def count_true_links(
         yield pa.record_batch({"node": probes.value[space][0][counts > 0], "links": counts[counts > 0]})
 
 
-def compare_cells(batches: Iterator[pa.RecordBatch], dtype: str, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Propose to each member of a cell the others that would enter its list.
+def compare_regions(
+    batches: Iterator[pa.RecordBatch], cells: Cells, dtype: str, threshold: float, most_links: int
+) -> Iterator[pa.RecordBatch]:
+    """Propose to each node of a region the best that it meets in all its cells there.
 
-    Lists are bounded, so each member is also tied to the least node that the cell's links connect
-    it with. No connection that was seen is thus forgotten.
+    Lists are bounded, so each member of a cell is also tied to the least node that the cell's links
+    connect it with. No connection that was seen is thus forgotten.
     """
 
-    def proposals() -> Iterator[Columns]:
-        for cell in _cells(batches):
-            nodes, capacities = cell["node"], cell["capacity"]
-            vectors = directions(cell["vector"], len(nodes), dtype)
-            cosines = vectors @ vectors.T
+    def proposals(region: pa.RecordBatch) -> Iterator[Columns]:
+        nodes, capacities, floors = (region[name].to_numpy() for name in ("node", "capacity", "floor"))
+        vectors = directions(flat_bytes(region["vector"])[0], len(nodes), dtype)
+        entries, ties = [], set()
+        for members in cells(region, vectors):
+            own = vectors[members]
+            cosines = own @ own.T
             np.fill_diagonal(cosines, -np.inf)
-            ranks = np.argsort(-cosines, axis=1)[:, : capacities.max()]
-            best = np.take_along_axis(cosines, ranks, axis=1)
-            wanted = (best > cell["floor"][:, None]) & (np.arange(best.shape[1]) < capacities[:, None])
-            yield _edges(nodes[wanted.nonzero()[0]], nodes[ranks[wanted]], best[wanted], is_tie=False)
+            entries.append(_nearest(members, cosines, capacities[members], floors[members]))
+            if len(entries) > _CELLS_PER_MERGE:
+                entries = [_best_entries(entries, capacities, threshold, most_links)]
             if (linked := cosines >= threshold).any():
-                roots = _least_connected(nodes, linked)
-                yield _edges(nodes[roots != nodes], roots[roots != nodes], 0.0, is_tie=True)
+                roots = _least_connected(members, linked)
+                ties.update((members * len(nodes) + roots)[roots != members].tolist())
+        owners, peers, cosines = _best_entries(entries, capacities, threshold, most_links)
+        yield _edges(nodes[owners], nodes[peers], cosines, is_tie=False)
+        tied, roots = np.divmod(np.fromiter(ties, np.int64), len(nodes))
+        yield _edges(nodes[tied], nodes[roots], 0.0, is_tie=True)
 
-    return _batched(proposals())
+    return _batched(edges for region in _groups(batches, "region") for edges in proposals(region.sort_by("node")))
 
 
 def count_tiles(batches: Iterator[pa.RecordBatch], dtype: str, threshold: float) -> Iterator[pa.RecordBatch]:
     """For each asking member of a tile, the copies of the answering members that it links with."""
 
-    def counts() -> Iterator[Columns]:
-        for tile in _cells(batches):
-            nodes, asks = tile["node"], tile["asks"]
-            vectors = directions(tile["vector"], len(nodes), dtype)
-            linked = (vectors[asks] @ vectors[~asks].T >= threshold) & (nodes[asks, None] != nodes[~asks])
-            yield {"node": nodes[asks], "links": linked @ tile["copies"][~asks]}
+    def counts(tile: pa.RecordBatch) -> Columns:
+        nodes, asks, copies = (tile[name].to_numpy(zero_copy_only=False) for name in ("node", "asks", "copies"))
+        vectors = directions(flat_bytes(tile["vector"])[0], len(nodes), dtype)
+        linked = (vectors[asks] @ vectors[~asks].T >= threshold) & (nodes[asks, None] != nodes[~asks])
+        return {"node": nodes[asks], "links": linked @ copies[~asks]}
+
+    return _batched(map(counts, _groups(batches, "cell")))
 
-    return _batched(counts())
+
+def _nearest(members: np.ndarray, cosines: np.ndarray, capacities: np.ndarray, floors: np.ndarray) -> Entries:
+    """For each member of a cell, the others that would enter its list."""
+    ranks = np.argsort(-cosines, axis=1)[:, : capacities.max()]
+    best = np.take_along_axis(cosines, ranks, axis=1)
+    wanted = (best > floors[:, None]) & (np.arange(best.shape[1]) < capacities[:, None])
+    return members[wanted.nonzero()[0]], members[ranks[wanted]], best[wanted]
+
+
+def _best_entries(entries: list[Entries], capacities: np.ndarray, threshold: float, most_links: int) -> Entries:
+    """Each owner's best distinct entries: as many as its capacity, or more if they are links."""
+    owners, peers, cosines = map(np.concatenate, zip(*entries))
+    order = np.unique(owners * len(capacities) + peers, return_index=True)[1]
+    order = order[np.lexsort((-cosines[order], owners[order]))]
+    room = np.where(cosines[order] >= threshold, most_links, capacities[owners[order]])
+    order = order[rank_in_run(owners[order]) < room]
+    return owners[order], peers[order], cosines[order]
 
 
 def _edges(nodes: np.ndarray, peers: np.ndarray, cosines: np.ndarray | float, is_tie: bool) -> Columns:
@@ -129,22 +179,11 @@ def _least_connected(nodes: np.ndarray, linked: np.ndarray) -> np.ndarray:
     return roots
 
 
-def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """The columns of each run of rows with one ``cell``, with their vectors' bytes end to end."""
-    held: Columns | None = None
-    for batch in batches:
-        data, edges = flat_bytes(batch["vector"])
-        columns = {name: batch[name].to_numpy(zero_copy_only=False) for name in batch.column_names if name != "vector"}
-        for start, count in zip(*runs(columns["cell"])):
-            cell = {name: values[start : start + count] for name, values in columns.items()}
-            cell["vector"] = data[edges[start] : edges[start + count]]
-            if held and held["cell"][0] == cell["cell"][0]:
-                cell = {name: np.concatenate([held[name], cell[name]]) for name in cell}
-            elif held:
-                yield held
-            held = cell
-    if held:
-        yield held
+def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Each run of rows with one ``key``, even where it spans batches."""
+    slices = (batch.slice(*run) for batch in batches for run in zip(*runs(batch[key].to_numpy())))
+    for _, parts in groupby(slices, lambda part: part[key][0].as_py()):
+        yield pa.concat_batches(list(parts))
 
 
 def _batched(parts: Iterator[Columns]) -> Iterator[pa.RecordBatch]:

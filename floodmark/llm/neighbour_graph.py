@@ -5,6 +5,9 @@ Measures" (2011). Identical vectors are one node. Every pass compares nodes with
 and keeps each node's best neighbours. The first cells are leaves of random projections; later ones
 hold the neighbours of one node, so that neighbours of neighbours meet.
 
+Cells that lie close together form a bounded *region*. A vector is shuffled once to a region, however
+many of its cells it is in, and only the best of what it meets there comes back.
+
 A list whose every entry is a link is saturated, and doubles. A node that saturates even the largest
 list has its links counted exactly, in tiles, against its component. Each pass is audited against
 brute force on a sample of nodes, and fresh projections are added while recall is short.
@@ -19,14 +22,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from floodmark.functions.columns import or_zero
-from floodmark.llm.frames import bucket, grouped, prepared
+from floodmark.llm.frames import bucket, ceil_div, grouped, prepared
 from floodmark.llm.neighbour_cells import (
+    Cells,
     by_space,
-    compare_cells,
+    compare_regions,
     count_tiles,
     count_true_links,
+    leaves,
     mean_directions,
     near_centres,
+    neighbourhoods,
     pack_vectors,
     project,
 )
@@ -59,7 +65,8 @@ class NeighbourDescent:
     """Vectors with one label link if their cosine, in double precision, is at least ``threshold``.
 
     Lists start at ``neighbours`` entries and grow to ``most_neighbours``. Seeding takes
-    ``projections`` trees with leaves of about ``leaf_size``. The audit broadcasts ``audit_nodes``
+    ``projections`` trees with leaves of at most ``leaf_size``. They grow in regions of about
+    ``region_bytes`` of vectors, ``trees_per_region`` in each. The audit broadcasts ``audit_nodes``
     vectors. Passes end when recall reaches ``least_recall``, no list is about to grow and under
     ``settled_share`` of the links are new. If ``most_passes`` do not reach that recall, the job fails.
     """
@@ -69,6 +76,8 @@ class NeighbourDescent:
     most_neighbours: int = 32
     projections: int = 12
     leaf_size: int = 256
+    region_bytes: int = 2 << 20
+    trees_per_region: int = 4
     tile_size: int = 1024
     audit_nodes: int = 2048
     least_recall: float = 0.99
@@ -132,12 +141,16 @@ class _Descent:
     def _descend(self) -> tuple[DataFrame, DataFrame, list[float]]:
         """The final lists, ties that span all links ever seen, and the recall after each pass."""
         options, truth = self.options, self._true_links()
-        graph, ties, recalls = None, [], []
+        trees = min(options.projections, options.trees_per_region)
+        draws = ceil_div(options.projections, trees)
+        graph, homes, ties, recalls = None, None, [], []
         for number in range(options.most_passes):
-            cells = [] if graph is None else [self._neighbourhoods(graph.rows)]
+            found = [] if graph is None else [self._compare(self._around(graph.rows, homes), neighbourhoods, graph)]
             if not recalls or recalls[-1] < options.least_recall:
-                cells.append(self._leaves(range(number * options.projections, (number + 1) * options.projections)))
-            proposals = self._compare(reduce(DataFrame.union, cells), graph)
+                regions = self._regions(range(number * draws, (number + 1) * draws))
+                homes = regions.where(F.col("seed") == number * draws)
+                found.append(self._compare(regions, partial(leaves, trees=trees, leaf_size=options.leaf_size), graph))
+            proposals = materialize(reduce(DataFrame.union, found), "proposals").rows
             ties.append(proposals.where("is_tie").select("node", "peer"))
             graph = self._merge(proposals.where(~F.col("is_tie")), graph, truth)
             measured = graph.measures
@@ -164,36 +177,44 @@ class _Descent:
         totals = partial_counts.groupBy("node").agg(F.sum("links").alias("true_links"))
         return nodes.sparkSession.createDataFrame(totals.toArrow())
 
-    def _leaves(self, seeds: range) -> DataFrame:
-        """Cells (cell, node) of nodes on the same sides of random planes. Crowded leaves are split."""
-        size = self.options.leaf_size
-        depths = self.nodes.groupBy("space").agg(F.ceil(F.log2(F.ceil(F.count("*") / size))).alias("depth"))
-        leaves = lookup(self.nodes.select("node", "space", "vector"), depths, "space").mapInArrow(
-            partial(project, dtype=self.kernel["dtype"], seeds=seeds), "node long, leaf long"
+    def _regions(self, seeds: range) -> DataFrame:
+        """(seed, region, node) for nodes on the same sides of random planes. Crowded regions are split."""
+        fitting = F.floor(self.options.region_bytes / F.max(F.length("vector")))
+        room = F.greatest(fitting, F.lit(self.options.leaf_size))
+        depth = F.ceil(F.log2(F.ceil(F.count("*") / room)))
+        spaces = self.nodes.groupBy("space").agg(room.alias("room"), depth.alias("depth"))
+        placed = lookup(self.nodes.select("node", "space", "vector"), spaces, "space").mapInArrow(
+            partial(project, dtype=self.kernel["dtype"], seeds=seeds), "node long, room long, seed long, region long"
         )
-        crowded = leaves.groupBy("leaf").agg(F.ceil(F.count("*") / (2 * size)).alias("parts")).where(F.col("parts") > 1)
-        part = bucket(F.coalesce("parts", F.lit(1)), "node", "leaf")
-        return lookup(leaves, crowded, "leaf").select(F.xxhash64("leaf", part).alias("cell"), "node")
+        parts = F.ceil(F.count("*") / (2 * F.max("room")))
+        crowded = placed.groupBy("region").agg(parts.alias("parts")).where(F.col("parts") > 1)
+        region = F.xxhash64("region", bucket(F.coalesce("parts", F.lit(1)), "node", "region")).alias("region")
+        return materialize(lookup(placed, crowded, "region").select("seed", region, "node"), "regions").rows
+
+    def _around(self, graph: DataFrame, homes: DataFrame) -> DataFrame:
+        """(region, node, centres): the nodes of a region to whose cells a node belongs.
 
-    def _neighbourhoods(self, graph: DataFrame) -> DataFrame:
-        """For each node with a new neighbour, a cell of its list and its best reverse neighbours."""
+        Each node with a new neighbour is the centre of a cell of its list and its best reverse neighbours.
+        """
         reverse = _entries(graph).withColumns({"node": F.col("peer"), "peer": F.col("node")})
         around = _entries(graph).union(_best(reverse, self.options.neighbours))
         cells = around.groupBy("node").agg(F.collect_set("peer").alias("peers"), F.bool_or("new").alias("changed"))
-        members = F.explode(F.array_append("peers", F.col("node")))
-        return cells.where("changed").select(F.xxhash64("node").alias("cell"), members.alias("node"))
+        members = lookup(cells.where("changed"), homes, "node").select(
+            "region", F.col("node").alias("centre"), F.explode(F.array_append("peers", F.col("node"))).alias("node")
+        )
+        return members.groupBy("region", "node").agg(F.collect_list("centre").alias("centres"))
 
-    def _compare(self, cells: DataFrame, graph: Written | None) -> DataFrame:
+    def _compare(self, members: DataFrame, cells: Cells, graph: Written | None) -> DataFrame:
         nodes = self.nodes.select("node", "vector")
         first = {"capacity": self.options.neighbours, "floor": _NO_FLOOR}
         if graph is None:
             nodes = nodes.withColumns({name: F.lit(value) for name, value in first.items()})
         else:
             nodes = lookup(nodes, graph.rows.select("node", *first), "node").fillna(first)
-        proposals = grouped(lookup(cells, nodes, "node"), "cell").mapInArrow(
-            partial(compare_cells, **self.kernel), "node long, peer long, cosine double, is_tie boolean"
+        return grouped(lookup(members, nodes, "node"), "region").mapInArrow(
+            partial(compare_regions, cells=cells, **self.kernel, most_links=self.options.most_neighbours),
+            "node long, peer long, cosine double, is_tie boolean",
         )
-        return materialize(proposals, "proposals").rows
 
     def _merge(self, proposals: DataFrame, graph: Written | None, truth: DataFrame) -> Written:
         """Each node's list, with the capacity and the floor that proposals must meet in the next pass."""

@@ -1,8 +1,10 @@
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from floodmark.llm.neighbour_cells import compare_regions, leaves, neighbourhoods
 from floodmark.llm.neighbour_graph import NeighbourDescent
 from tests.llm.corpus import components, with_clashing_columns
 from tests.support import frame, records, tuples
@@ -31,7 +33,8 @@ def around(chance, centre, count, noise):
     return (centre / np.linalg.norm(centre) + chance.normal(0, noise, (count, len(centre)))).tolist()
 
 
-def test_pairs_chains_crowds_and_odd_vectors_match_brute_force(spark):
+@pytest.mark.parametrize("regions", [{}, {"region_bytes": 4096}], ids=["one region", "many regions"])
+def test_pairs_chains_crowds_and_odd_vectors_match_brute_force(spark, regions):
     chance = np.random.default_rng(0)
     centre = chance.normal(size=16)
     vectors = chance.normal(size=(300, 16)).tolist()
@@ -48,7 +51,7 @@ def test_pairs_chains_crowds_and_odd_vectors_match_brute_force(spark):
     rows += [rows[2], *((3000 + at, vectors[350], 0) for at in range(200))]
 
     embeddings = with_clashing_columns(frame(spark, SCHEMA, *rows).repartition(3))
-    result = NeighbourDescent(leaf_size=32, tile_size=40, least_recall=0.999).run(embeddings)
+    result = NeighbourDescent(leaf_size=32, tile_size=40, least_recall=0.999, **regions).run(embeddings)
     assert Counter(tuples(result.vectors.drop("node"))) == brute_force(rows)
     assert min(edge["cosine"] for edge in records(result.edges)) >= 0.93
 
@@ -69,3 +72,29 @@ def test_passes_go_on_until_the_audit_is_met(spark):
 def test_tables_with_nothing_to_compare(spark, rows):
     vectors = NeighbourDescent().run(frame(spark, SCHEMA, *rows)).vectors
     assert Counter(tuples(vectors.drop("node"))) == brute_force(rows)
+
+
+def test_every_tree_divides_a_crowd_into_bounded_leaves():
+    crowd = np.array(around(np.random.default_rng(2), np.ones(8), 1000, 1e-9))
+    found = list(leaves(pa.record_batch({"region": [-5]}), crowd, trees=3, leaf_size=50))
+    assert max(map(len, found)) <= 50
+    assert np.bincount(np.concatenate(found)).tolist() == [3] * 1000
+
+
+def test_a_region_proposes_the_best_of_all_its_cells_once():
+    chance, count = np.random.default_rng(3), 1500
+    vectors = chance.normal(size=(count, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    centres, met = [[] for _ in range(count)], [set() for _ in range(count)]
+    for centre in range(count):
+        members = {centre, *chance.integers(count, size=6).tolist()}
+        for node in members:
+            centres[node].append(centre)
+            met[node] |= members - {node}
+    alike = {name: [value] * count for name, value in {"region": 7, "capacity": 3, "floor": -2.0}.items()}
+    region = pa.record_batch({"node": range(count), "centres": centres, "vector": map(bytes, vectors), **alike})
+
+    proposed = pa.Table.from_batches(compare_regions([region[900:], region[:900]], neighbourhoods, "f8", 0.93, 32))
+    nearest = [sorted(met[node], key=lambda peer: -vectors[node] @ vectors[peer])[:3] for node in range(count)]
+    expected = [(node, peer) for node in range(count) for peer in nearest[node]]
+    assert list(zip(proposed["node"].to_pylist(), proposed["peer"].to_pylist())) == expected
