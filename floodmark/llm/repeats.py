@@ -6,10 +6,12 @@ run of windows with one anchor. Dealing segments to shards by anchor thus brings
 a window into one suffix array, and the result is exact across the corpus.
 
 Three things keep the shards small. A segment whose anchor occurs once cannot repeat and is never
-fetched. Identical segments are counted and enter their shard once. And the segments of an anchor
-too common for one shard are cut again under longer anchors, in the end under whole windows.
+fetched. Identical segments repeat throughout, so they enter their shard once, and only if a segment
+without a copy shares their anchor. And the segments of an anchor too common for one shard are cut
+again under longer anchors, in the end under whole windows.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial, reduce
 
@@ -32,7 +34,7 @@ from floodmark.llm.frames import (
 )
 from floodmark.llm.suffix_arrays import permuted_common_prefixes, suffix_array
 from floodmark.operators.keyed import lookup
-from floodmark.storage.scratch import materialize
+from floodmark.storage.scratch import Written, materialize
 
 _SPANS = "array<struct<start: int, end: int>>"
 _SPAN_TYPE = pa.struct([("start", pa.int32()), ("end", pa.int32())])
@@ -82,16 +84,17 @@ def _repeated_spans(corpus: Numbered, window: int, shard_bytes: int) -> DataFram
         suspects = _suspect_segments(pieces, window, anchor_bytes)
         one_place = [F.first(name).alias(name) for name in ("row", "start", "length")]
         distinct = suspects.groupBy("anchor", "digest").agg(F.count("*").alias("copies"), *one_place)
-        variants = materialize(distinct, "variants", size=F.sum("length"))
-
-        loads = variants.rows.groupBy("anchor").agg(F.sum("length").alias("load"))
-        crowded = materialize(loads.where((F.col("load") > shard_bytes) & F.lit(anchor_bytes < window)), "crowded")
-        fitting = variants.rows.join(crowded.rows, "anchor", "left_anti") if crowded.count else variants.rows
-        shards = max(1, ceil_div(variants.measures["size"] or 0, shard_bytes))
-        found.append(_at_each_place(suspects, _search_shards(_fetch(corpus, fitting), window, shards)))
-        if not crowded.count:
+        variants = materialize(distinct, "variants").rows
+
+        anchors = _undecided_anchors(variants, shard_bytes if anchor_bytes < window else math.inf)
+        fitting = lookup(variants, anchors.rows.where(~F.col("crowded")).select("anchor"), "anchor", how="inner")
+        shards = max(1, ceil_div(anchors.measures["fitting_bytes"] or 0, shard_bytes))
+        repeats = _search_shards(_fetch(corpus, fitting), window, shards).union(_copied_whole(variants))
+        found.append(_at_each_place(suspects, repeats))
+        if not anchors.measures["crowded"]:
             break
-        pieces = _fetch(corpus, suspects.join(crowded.rows, "anchor", "left_semi").select("row", "start", "length"))
+        crowded = suspects.join(anchors.rows.where("crowded"), "anchor", "left_semi")
+        pieces = _fetch(corpus, crowded.select("row", "start", "length"))
     return reduce(DataFrame.union, found)
 
 
@@ -107,6 +110,19 @@ def _suspect_segments(pieces: DataFrame, window: int, anchor_bytes: int) -> Data
     return materialize(lookup(segments.drop("recurs"), shared, "anchor", how="inner"), "suspects").rows
 
 
+def _undecided_anchors(variants: DataFrame, most_bytes: float) -> Written:
+    """The anchors with a segment that has no copy, and whether their bytes are too ``crowded`` for a shard."""
+    loads = variants.groupBy("anchor").agg(F.sum("length").alias("load"), F.min("copies").alias("fewest"))
+    anchors = loads.where(F.col("fewest") == 1).select("anchor", "load", (F.col("load") > most_bytes).alias("crowded"))
+    fitting_bytes = F.sum(F.when(~F.col("crowded"), F.col("load")))
+    return materialize(anchors, "anchors", fitting_bytes=fitting_bytes, crowded=F.count_if("crowded"))
+
+
+def _copied_whole(variants: DataFrame) -> DataFrame:
+    whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
+    return variants.where(F.col("copies") > 1).select("anchor", "digest", whole.alias("spans"))
+
+
 def _fetch(corpus: Numbered, places: DataFrame) -> DataFrame:
     """Add the ``bytes`` at each (row, start, length), reading each text once."""
 
@@ -191,7 +207,7 @@ def _rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
 
 
 def _search(shard: pa.Table, window: int) -> pa.Table:
-    """The spans of repeated windows in each of a shard's distinct segments that has any."""
+    """The spans of repeated windows in a shard's segments. Those with copies are there only to be matched."""
     data, edges = flat_bytes(shard["bytes"].combine_chunks())
     # Symbol 1 ends each segment and 0 the shard, so bytes move up by two.
     text = np.append(np.insert(data.astype(np.uint16) + 2, edges[1:], 1), np.uint16(0))
@@ -201,7 +217,7 @@ def _search(shard: pa.Table, window: int) -> pa.Table:
 
     sizes = np.diff(edges) + 1
     starts = bounds(sizes)
-    repeated = repeated[:-1] | np.repeat(shard["copies"].to_numpy() > 1, sizes)
+    repeated = repeated[:-1] & np.repeat(shard["copies"].to_numpy() == 1, sizes)
     repeated &= np.repeat(starts[1:], sizes) - np.arange(len(repeated)) > window
     first, after = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     owner = np.searchsorted(starts, first, "right") - 1

@@ -64,6 +64,16 @@ def test_a_line_too_common_for_a_shard_is_split_by_longer_anchors(spark):
     assert_matches_brute_force(spark, [*enumerate(texts)], 200, shard_bytes=2_000)
 
 
+def test_excerpts_are_found_in_a_text_whose_every_segment_has_a_copy(spark):
+    original = prose(1, 900)
+    excerpts = [f"<{original[400 * at : 400 * at + 195 + at]}>" for at in range(10)]
+    assert_matches_brute_force(spark, [*enumerate([original, original, *excerpts])], 200, shard_bytes=2_000)
+
+
+def test_a_corpus_of_nothing_but_copies(spark):
+    assert_matches_brute_force(spark, [*enumerate([prose(1), prose(2)] * 2)], 200)
+
+
 @pytest.mark.parametrize("window", [1, 14, 33])
 def test_random_texts_of_two_letters(spark, window):
     chance = random.Random(window)
