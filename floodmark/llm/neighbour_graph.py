@@ -6,14 +6,15 @@ and keeps each node's best neighbours. The first cells are leaves of random proj
 hold the neighbours of one node, so that neighbours of neighbours meet.
 
 Cells that lie close together form a bounded *region*. A vector is shuffled once to a region, however
-many of its cells it is in, and only the best of what it meets there comes back.
+many of its cells it is in, and only the best of what it meets there comes back. No join moves the
+vectors: they are stored in buckets, and what has to meet them is sent there.
 
 A list whose every entry is a link is saturated, and doubles. A node that saturates even the largest
 list has its links counted exactly, in tiles, against its component. Each pass is audited against
 brute force on a sample of nodes, and fresh projections are added while recall is short.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import FloatType
 
 from floodmark.functions.columns import or_zero
-from floodmark.llm.frames import bucket, ceil_div, grouped, prepared
+from floodmark.llm.frames import bucket, ceil_div, grouped, numbered, prepared
 from floodmark.llm.neighbour_cells import (
     Cells,
     by_space,
@@ -109,8 +110,8 @@ class _Descent:
         nodes = self.rows.where(F.col("digest").isNotNull()).groupBy("space", "digest").agg(
             F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")
         )
-        stored = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-        self.nodes, self.count = stored.rows, stored.count
+        self.stored = numbered(grouped(nodes, "space", "digest"), "nodes")
+        self.nodes, self.count = self.stored.rows.drop("part").withColumnRenamed("row", "node"), self.stored.count
 
     def result(self) -> NearDuplicates:
         graph, ties, recalls = self._descend()
@@ -138,6 +139,11 @@ class _Descent:
         )
         return NearDuplicates(vectors, edges, recalls)
 
+    def _with_vectors(self, facts: DataFrame) -> DataFrame:
+        """Add the vector of each fact's ``node``, shuffling only the facts."""
+        vectors = replace(self.stored, rows=self.stored.rows.select("part", "row", "vector"))
+        return vectors.attach(facts.withColumnRenamed("node", "row"), "inner").withColumnRenamed("row", "node")
+
     def _descend(self) -> tuple[DataFrame, DataFrame, list[float]]:
         """The final lists, ties that span all links ever seen, and the recall after each pass."""
         options, truth = self.options, self._true_links()
@@ -183,9 +189,12 @@ class _Descent:
         room = F.greatest(fitting, F.lit(self.options.leaf_size))
         depth = F.ceil(F.log2(F.ceil(F.count("*") / room)))
         spaces = self.nodes.groupBy("space").agg(room.alias("room"), depth.alias("depth"))
+        # Once written, the spaces have a known size, and few of them are joined without a shuffle.
+        spaces = materialize(spaces, "spaces").rows
         placed = lookup(self.nodes.select("node", "space", "vector"), spaces, "space").mapInArrow(
             partial(project, dtype=self.kernel["dtype"], seeds=seeds), "node long, room long, seed long, region long"
         )
+        placed = materialize(placed, "projections").rows
         parts = F.ceil(F.count("*") / (2 * F.max("room")))
         crowded = placed.groupBy("region").agg(parts.alias("parts")).where(F.col("parts") > 1)
         region = F.xxhash64("region", bucket(F.coalesce("parts", F.lit(1)), "node", "region")).alias("region")
@@ -205,13 +214,12 @@ class _Descent:
         return members.groupBy("region", "node").agg(F.collect_list("centre").alias("centres"))
 
     def _compare(self, members: DataFrame, cells: Cells, graph: Written | None) -> DataFrame:
-        nodes = self.nodes.select("node", "vector")
         first = {"capacity": self.options.neighbours, "floor": _NO_FLOOR}
         if graph is None:
-            nodes = nodes.withColumns({name: F.lit(value) for name, value in first.items()})
+            members = members.withColumns({name: F.lit(value) for name, value in first.items()})
         else:
-            nodes = lookup(nodes, graph.rows.select("node", *first), "node").fillna(first)
-        return grouped(lookup(members, nodes, "node"), "region").mapInArrow(
+            members = lookup(members, graph.rows.select("node", *first), "node").fillna(first)
+        return grouped(self._with_vectors(members), "region").mapInArrow(
             partial(compare_regions, cells=cells, **self.kernel, most_links=self.options.most_neighbours),
             "node long, peer long, cosine double, is_tie boolean",
         )
@@ -265,7 +273,7 @@ class _Descent:
         The *core* of a component lies so near its centre that all of it links. So only pairs with a
         node outside the core are compared, and a crowd of near copies takes linear time.
         """
-        vectors, dtype, threshold = self.nodes.select("node", "vector"), self.kernel["dtype"], self.options.threshold
+        dtype, threshold = self.kernel["dtype"], self.options.threshold
 
         @F.arrow_udf("binary")
         def mean(groups: pa.Array) -> pa.Array:
@@ -277,8 +285,10 @@ class _Descent:
 
         place = F.row_number().over(Window.partitionBy("root").orderBy("digest"))
         sampled = nodes.where("saturated").withColumn("place", place).where(F.col("place") <= _CENTRE_NODES)
-        centres = lookup(sampled, vectors, "node").groupBy("root").agg(mean(F.collect_list("vector")).alias("centre"))
-        members = lookup(lookup(nodes, centres, "root", how="inner"), vectors, "node").select(
+        centres = self._with_vectors(sampled).groupBy("root").agg(mean(F.collect_list("vector")).alias("centre"))
+        centres = materialize(centres, "centres").rows
+        in_crowds = lookup(nodes, centres.select("root"), "root", how="inner")
+        members = lookup(self._with_vectors(in_crowds), centres, "root").select(
             "root", "node", "copies", "vector", "saturated", in_core("vector", "centre").alias("core")
         )
         members = materialize(members, "crowds").rows
