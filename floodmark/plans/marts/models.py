@@ -20,7 +20,7 @@ from floodmark.datasets import (
 )
 from floodmark.functions.payloads import Field, read_fields
 from floodmark.operators.keyed import latest_per_key, lookup, with_keys, without_keys
-from floodmark.storage.scratch import materialize
+from floodmark.storage.scratch import Written, materialize
 from floodmark.storage.warehouse import RawTables
 
 # The marts round amounts to cents and rates to six places, and show times as they were written.
@@ -64,19 +64,23 @@ def with_owner(transactions: DataFrame, plans: DataFrame) -> DataFrame:
     return lookup(transactions, owners, "plan_id").select(*columns)
 
 
-def handed_over(fact: DataFrame, earlier: DataFrame, changed: DataFrame) -> DataFrame:
-    """The fact rows of the ``changed`` plans that had another owner ``earlier``, with the new one.
+def new_owners(earlier: DataFrame, changed: DataFrame) -> Written:
+    """The ``changed`` plans that had another owner ``earlier``, with the new one.
 
-    Few changes to a plan are of its owner. Those plans are written out first, so that Spark knows
-    their size and, if it is small, does not shuffle the fact.
+    Few changes to a plan are of its owner. Those plans are written out, so that Spark knows their
+    size and, if it is small, joins them to the fact without shuffling it.
     """
     owner = ["plan_id", "customer_uid"]
     old_owners = with_keys(earlier, changed, ["plan_id"])
-    new_owners = materialize(without_keys(changed.select(*owner), old_owners, owner), "new-owners")
-    if not new_owners.count:
+    return materialize(without_keys(changed.select(*owner), old_owners, owner), "new-owners")
+
+
+def handed_over(fact: DataFrame, owners: Written) -> DataFrame:
+    """The fact rows whose plan has another owner in ``owners``, with that one."""
+    if not owners.count:
         return fact.where(F.lit(False))
     return (
-        lookup(fact, new_owners.rows, "plan_id", how="inner")
+        lookup(fact, owners.rows, "plan_id", how="inner")
         .where(~F.col("user_id").eqNullSafe(F.col("customer_uid")))
         .withColumn("user_id", F.col("customer_uid"))
         .drop("customer_uid")

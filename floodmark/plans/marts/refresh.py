@@ -10,7 +10,7 @@ from floodmark.operators.incremental import load_table
 from floodmark.operators.keyed import flag_keys, needed_by, without_keys
 from floodmark.plans.loading.loads import exported_sources, load_all, working_copy
 from floodmark.plans.marts.build import MartBuilder, mart_table, raw_versions
-from floodmark.plans.marts.models import handed_over, typed_plans, typed_transactions, with_owner
+from floodmark.plans.marts.models import handed_over, new_owners, typed_plans, typed_transactions, with_owner
 from floodmark.session import in_parallel
 from floodmark.sources.exports import Exports
 from floodmark.storage.scratch import materialize
@@ -27,7 +27,7 @@ def fact_changes(fact: DataFrame, loaded: DataFrame, plans: Table, since_version
     flagged = flag_keys(loaded, fact, "txn_id", into="_is_known")
     owned = with_owner(flagged, needed_by(plans.read(), loaded, "plan_id"))
     kind = F.when(F.col("_is_known"), "updated").otherwise("inserted")
-    moved = handed_over(fact, plans.read(since_version), plans.upserted_since(since_version))
+    moved = handed_over(fact, new_owners(plans.read(since_version), plans.upserted_since(since_version)))
     older = without_keys(moved, loaded, ["txn_id"])
     return owned.select(*fact.columns, kind.alias("change_kind")).union(
         older.select(*fact.columns, F.lit("owner_changed"))

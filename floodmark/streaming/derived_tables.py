@@ -9,10 +9,10 @@ from floodmark.datasets import COMMIT_ORDER, TRANSACTION_COLUMNS
 from floodmark.functions.columns import present
 from floodmark.functions.money import is_movement, signed_amount, total
 from floodmark.operators.keyed import latest_per_key, lookup, needed_by, newer_than, overlay, with_keys
-from floodmark.plans.marts.models import handed_over, in_model_types, with_owner
+from floodmark.plans.marts.models import handed_over, in_model_types, new_owners, with_owner
 from floodmark.plans.reports.balances import ACCOUNT
 from floodmark.sources.exports import Exports
-from floodmark.storage.scratch import materialize
+from floodmark.storage.scratch import Written, materialize
 from floodmark.storage.table import Table
 from floodmark.storage.warehouse import Warehouse
 from floodmark.streaming.feeds import replay, writes_of
@@ -60,17 +60,28 @@ class FactSink:
         plan_writes = plan_writes.select("plan_id", "customer_uid", *COMMIT_ORDER)
         earlier, changed = _advance(self.owners, plan_writes, self.fact.commit().notes["owners"], batch)
 
-        fact = self.fact.read()
         writes = writes_of(batch, "transaction_changes").where(present("txn_id"))
+        handovers = new_owners(earlier, changed)
+        fact = self._stored_rows(writes, handovers)
         owners = overlay(earlier, changed, ["plan_id"])
         written = self._as_fact(newer_than(writes, fact, ["txn_id"], COMMIT_ORDER), owners)
-        moved = handed_over(fact, earlier, changed)
+        moved = handed_over(fact, handovers)
         changes = latest_per_key(written.unionByName(moved), ["txn_id"], COMMIT_ORDER)
         self.fact.upsert(changes, owners=self.owners.version())
 
     def read(self) -> DataFrame:
         return self.fact.read().drop(*COMMIT_ORDER)
 
+    def _stored_rows(self, writes: DataFrame, handovers: Written) -> DataFrame:
+        """At least the rows that a batch touches. Writes and handovers share one scan of the fact."""
+        fact = self.fact.read()
+        if not handovers.count:
+            return fact
+        written = writes.select("txn_id", F.lit(True).alias("is_written")).distinct()
+        moved = handovers.rows.select("plan_id", F.lit(True).alias("is_moved"))
+        touched = lookup(lookup(fact, written, "txn_id"), moved, "plan_id").where("is_written OR is_moved")
+        return materialize(touched.select(*fact.columns), "touched").rows
+
     @staticmethod
     def _as_fact(transactions: DataFrame, owners: DataFrame) -> DataFrame:
         typed = in_model_types(transactions.select(*TRANSACTION_COLUMNS, *COMMIT_ORDER))

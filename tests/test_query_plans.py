@@ -1,12 +1,15 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from floodmark.catalog import jobs
 from floodmark.operators.ordered import SLICE_ROWS_SETTING
 from floodmark.plans.loading.files import validate_transactions
 from floodmark.sources.exports import Exports
 from floodmark.storage.layout import Layout
+from floodmark.streaming.derived_tables import FactSink
+from floodmark.streaming.feeds import merge_feeds
 from tests.support import final_plan
 
 JOBS = jobs()
@@ -20,6 +23,20 @@ def plan_of(spark, awkward_dir, set_conf):
     return lambda name: JOBS[name](spark, awkward_dir)._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.fixture
+def written(set_conf, monkeypatch):
+    """Every DataFrame that the test writes to a table or to scratch space."""
+    frames, write = [], Layout.write
+    set_conf("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(Layout, "write", lambda layout, rows, path: frames.append(rows) or write(layout, rows, path))
+    return frames
+
+
+def scans_of(location, frames):
+    leaves = [rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in frames]
+    return sum(location in own.apply(at).simpleString(100) for own in leaves for at in range(own.size()))
+
+
 @pytest.mark.parametrize("name", READ_ONLY)
 def test_no_python_no_pairs_and_no_forced_broadcast(plan_of, name):
     plan = plan_of(name)
@@ -55,13 +72,17 @@ def test_matching_sells_needs_one_shuffle_when_no_account_is_large(plan_of):
         ("check_marts", ["staging_users", "staging_savings_plan", "staging_savings_transaction"], 1),
     ],
 )
-def test_slicing_and_checks_do_not_multiply_source_scans(spark, awkward_dir, set_conf, monkeypatch, name, tables, most):
-    computed, write = [], Layout.write
+def test_slicing_and_checks_do_not_multiply_source_scans(spark, awkward_dir, set_conf, written, name, tables, most):
     set_conf(SLICE_ROWS_SETTING, 3)
-    set_conf("spark.sql.maxMetadataStringLength", 1000)
-    monkeypatch.setattr(Layout, "write", lambda layout, rows, path: computed.append(rows) or write(layout, rows, path))
-    computed.append(JOBS[name](spark, awkward_dir))
-    leaves = [rows._jdf.queryExecution().sparkPlan().collectLeaves() for rows in computed]
-    scans = [own.apply(at).simpleString(100) for own in leaves for at in range(own.size())]
+    result = JOBS[name](spark, awkward_dir)
     for table in tables:
-        assert 1 <= sum(f"/{table}.parquet" in scan for scan in scans) <= most
+        assert 1 <= scans_of(f"/{table}.parquet", [*written, result]) <= most
+
+
+def test_a_batch_that_changes_owners_scans_the_live_fact_once(spark, awkward_dir, warehouse, written):
+    exports = Exports(spark, awkward_dir)
+    sink = FactSink(warehouse).start_from(exports.transactions(), exports.plans())
+    writes = merge_feeds({feed: exports.table(feed) for feed in sink.feeds})
+    sink.apply(writes.withColumn("customer_uid", F.lit("heir")))
+    assert scans_of("/live_fct_transactions/", written) == 1
+    assert not sink.read().where("user_id = 'heir'").isEmpty()
