@@ -5,6 +5,9 @@ of a key, and ``problem``, which says why a record is refused and is null for al
 rows keep their ``data`` as a struct until they are stored, so only the winners are packed as JSON.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -80,21 +83,28 @@ def packed(batch: DataFrame) -> DataFrame:
     return batch.withColumn("data", pack(kind, F.col("data"))) if isinstance(kind, StructType) else batch
 
 
-def stage_winners(raw: RawTable, batch: DataFrame) -> Written | None:
+@contextmanager
+def extracted(batch: DataFrame) -> Iterator[Written]:
+    """Read a batch's source once, into scratch space, counting its ``accepted`` and ``refused`` records."""
+    extract = materialize(batch, "batch", accepted=F.count_if(is_accepted()), refused=F.count("problem"))
+    try:
+        yield extract
+    finally:
+        discard(batch.sparkSession, extract.path)
+
+
+def stage_winners(raw: RawTable, extract: Written) -> Written | None:
     """Stage each key's latest accepted record, while setting the refused ones aside.
 
-    The source is read once, into scratch space. That write counts both kinds of record, so that
-    nothing is written to the warehouse for a kind that the batch lacks.
+    Nothing is written to the warehouse for a kind of record that the extract lacks.
     """
-    extract = materialize(batch, "batch", refused=F.count("problem"))
-    refused = extract.measures["refused"]
-    winners = latest_per_key(extract.rows.where(is_accepted()), ["record_key"], ["stamp", "position"])
+    batch, counts = extract.rows, extract.measures
+    winners = latest_per_key(batch.where(is_accepted()), ["record_key"], ["stamp", "position"])
     staged, _ = in_parallel(
         batch.sparkSession,
-        lambda: raw.stage(packed(winners)) if extract.count > refused else None,
-        lambda: raw.set_aside(packed(extract.rows.where(~is_accepted()))) if refused else None,
+        lambda: raw.stage(packed(winners)) if counts["accepted"] else None,
+        lambda: raw.set_aside(packed(batch.where(~is_accepted()))) if counts["refused"] else None,
     )
-    discard(batch.sparkSession, extract.path)
     return staged
 
 

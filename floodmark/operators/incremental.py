@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from floodmark.datasets import Dataset
-from floodmark.operators.batches import document_batch, is_accepted, row_batch, stage_winners, stamp_of
+from floodmark.operators.batches import document_batch, extracted, is_accepted, row_batch, stage_winners, stamp_of
 from floodmark.operators.documents import backfill_stamps, inspect_documents, lacks_stamp
 from floodmark.operators.keyed import latest_per_key, without_keys
-from floodmark.session import cached
+from floodmark.session import cached, in_parallel
 from floodmark.storage.warehouse import Extent, RawTable
 
 BatchGate = Callable[[Dataset, DataFrame], None]
@@ -111,9 +111,15 @@ def merge_documents(raw: RawTable, writes: DataFrame) -> LoadReport:
 
 
 def _merge(raw: RawTable, before: Extent, batch: DataFrame, gate: BatchGate | None = None) -> LoadReport:
-    staged = stage_winners(raw, batch)
+    with extracted(batch) as extract:
+        keys = extract.rows.where(is_accepted()).select("record_key").distinct()
+        staged, kept = in_parallel(
+            batch.sparkSession,
+            lambda: stage_winners(raw, extract),
+            lambda: raw.extent_without(keys) if before.row_count and extract.measures["accepted"] else before,
+        )
     if staged is None:
         return LoadReport(raw.dataset, before, before, merged=0)
     if gate:
         gate(raw.dataset, staged.rows)
-    return LoadReport(raw.dataset, before, raw.merge(staged), staged.count)
+    return LoadReport(raw.dataset, before, raw.merge(staged, kept), staged.count)

@@ -65,7 +65,8 @@ def reload_missed(raw: RawTable, source: DataFrame, fields: Sequence[Field]) ->
     missed = missed_changes(source, stored, key, raw.extent().watermark)
     missed = materialize(missed.where(F.col("cause") != "removed_at_source"), "missed")
     if missed.count:
-        raw.merge(raw.stage(packed(row_batch(with_keys(source, missed.rows, [key]), raw.dataset))))
+        staged = raw.stage(packed(row_batch(with_keys(source, missed.rows, [key]), raw.dataset)))
+        raw.merge(staged, raw.extent_without(staged.rows))
     return missed.rows.select(key, "cause")
 
 

@@ -98,11 +98,12 @@ class RawTable:
         """Write a batch of one record per key, for ``merge`` to take in."""
         return self.table.stage(records.select(*RECORD_COLUMNS), newest_micros=_newest_micros())
 
-    def merge(self, batch: Written) -> Extent:
-        """Replace or add the staged records, whatever their stamps, and return the new extent."""
-        extent = Extent(batch.count, **batch.measures)
-        if self.table.commit().folders:
-            extent += extent_of(without_keys(self.records(), batch.rows, ["record_key"]))
+    def extent_without(self, replacing: DataFrame) -> Extent:
+        return extent_of(without_keys(self.records(), replacing, ["record_key"]))
+
+    def merge(self, batch: Written, kept: Extent) -> Extent:
+        """Replace or add the staged records, whatever their stamps, and return their extent plus ``kept``."""
+        extent = kept + Extent(batch.count, **batch.measures)
         self.table.upsert(batch, row_count=extent.row_count, newest_micros=extent.newest_micros)
         return extent
 

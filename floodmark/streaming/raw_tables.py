@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from floodmark.datasets import TRANSACTION_FIELDS, TRANSACTIONS, USER_FIELDS, USERS
 from floodmark.functions.payloads import field_count, read_fields
-from floodmark.operators.batches import document_batch, row_batch, stage_winners
+from floodmark.operators.batches import document_batch, extracted, row_batch, stage_winners
 from floodmark.operators.documents import backfill_stamps, inspect_documents
 from floodmark.plans.loading.loads import working_copy
 from floodmark.sources.exports import Exports
@@ -19,7 +19,8 @@ def merge_newer(raw: RawTable, batch: DataFrame) -> None:
     The batch's winners are only offered to the table, so a batch costs its own size, not the table's.
     """
     raw.create_if_missing()
-    staged = stage_winners(raw, batch)
+    with extracted(batch) as extract:
+        staged = stage_winners(raw, extract)
     if staged is not None:
         raw.table.offer(staged, ["stamp", "change_id"])
 
