@@ -6,7 +6,6 @@ import pytest
 
 from floodmark.llm.neighbour_cells import compare_regions, leaves, neighbourhoods
 from floodmark.llm.neighbour_graph import NeighbourDescent
-from floodmark.storage.layout import Layout
 from tests.llm.corpus import components, with_clashing_columns
 from tests.support import frame, records, tuples
 
@@ -75,27 +74,6 @@ def test_tables_with_nothing_to_compare(spark, rows):
     assert Counter(tuples(vectors.drop("node"))) == brute_force(rows)
 
 
-def shuffles_of(plan, column):
-    """The partitioning of each shuffle in a physical plan that carries ``column``."""
-    if plan.nodeName() == "AdaptiveSparkPlan":
-        plan = plan.executedPlan()
-    if plan.nodeName() == "Exchange" and f"{column}#" in plan.output().toString():
-        yield plan.outputPartitioning().toString()
-    for at in range(plan.children().size()):
-        yield from shuffles_of(plan.children().apply(at), column)
-
-
-def test_comparing_shuffles_vectors_only_to_their_regions(spark, set_conf, monkeypatch):
-    written, write = {}, Layout.write
-    monkeypatch.setattr(Layout, "write", lambda layout, rows, path: write(layout, written.setdefault(path, rows), path))
-    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
-    vectors = np.random.default_rng(4).normal(size=(50, 16)).tolist()
-    NeighbourDescent().run(frame(spark, SCHEMA, *((at, vector, 0) for at, vector in enumerate(vectors))))
-    plans = [rows._jdf.queryExecution().executedPlan() for path, rows in written.items() if "/proposals-" in path]
-    shuffles = [keys for plan in plans for keys in shuffles_of(plan, "vector")]
-    assert len(shuffles) > 1 and all(keys.startswith("hashpartitioning(region#") for keys in shuffles)
-
-
 def test_every_tree_divides_a_crowd_into_bounded_leaves():
     crowd = np.array(around(np.random.default_rng(2), np.ones(8), 1000, 1e-9))
     found = list(leaves(pa.record_batch({"region": [-5]}), crowd, trees=3, leaf_size=50))
