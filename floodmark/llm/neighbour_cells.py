@@ -33,20 +33,26 @@ def directions(data: np.ndarray, count: int, dtype: str) -> np.ndarray:
 
 
 def mean_directions(groups: pa.Array, dtype: str) -> pa.Array:
-    """For each list of packed vectors, the mean of their directions, in double precision."""
-    means = (directions(np.frombuffer(b"".join(group), np.uint8), len(group), dtype) for group in groups.to_pylist())
-    return pa.array((vectors.mean(axis=0).tobytes() for vectors in means), pa.binary())
+    """For each list of packed vectors, the mean of their directions, or the first if they cancel out."""
 
+    def mean(group: list[bytes]) -> bytes:
+        middle = directions(np.frombuffer(b"".join(group), np.uint8), len(group), dtype).mean(axis=0).astype(dtype)
+        return middle.tobytes() if middle.any() else group[0]
 
-def near_centres(vectors: pa.Array, centres: pa.Array, dtype: str, threshold: float) -> pa.Array:
-    """Whether each vector is safely within half the threshold's angle of its centre."""
-    near, sizes = np.zeros(len(vectors), bool), np.diff(flat_bytes(vectors)[1])
+    return pa.array(map(mean, groups.to_pylist()), pa.binary())
+
+
+def angles_from(vectors: pa.Array, centres: pa.Array, dtype: str) -> pa.Array:
+    """The angle between each vector and its centre."""
+    cosines, sizes = np.zeros(len(vectors)), np.diff(flat_bytes(vectors)[1])
     for rows in (np.flatnonzero(sizes == size) for size in np.unique(sizes)):
-        own = directions(flat_bytes(vectors.take(rows))[0], len(rows), dtype)
-        middles = flat_bytes(centres.take(rows))[0].view(np.float64).reshape(own.shape)
-        least = (np.sqrt((1 + threshold) / 2) + 1e-9) * np.linalg.norm(middles, axis=1)
-        near[rows] = np.einsum("ij,ij->i", own, middles) > least
-    return pa.array(near)
+        own, middles = (directions(flat_bytes(side.take(rows))[0], len(rows), dtype) for side in (vectors, centres))
+        cosines[rows] = np.einsum("ij,ij->i", own, middles)
+    return pa.array(angle_of(cosines))
+
+
+def angle_of(cosines: np.ndarray | float) -> np.ndarray:
+    return np.arccos(np.clip(cosines, -1, 1))
 
 
 def by_space(nodes: pa.RecordBatch, dtype: str) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
@@ -92,18 +98,20 @@ def neighbourhoods(region: pa.RecordBatch, vectors: np.ndarray) -> Iterator[np.n
 def count_true_links(
     batches: Iterator[pa.RecordBatch], dtype: str, threshold: float, probes: Broadcast
 ) -> Iterator[pa.RecordBatch]:
-    """By brute force, how many of a partition's nodes each probe links with."""
-    links = {space: np.zeros(len(ids), np.int64) for space, (ids, _) in probes.value.items()}
+    """By brute force, how many of a partition's nodes each probe links with, and their copies."""
+    totals = {space: np.zeros((2, len(ids)), np.int64) for space, (ids, _) in probes.value.items()}
     for batch in batches:
         for space, nodes, vectors in by_space(batch, dtype):
-            if space in links:
+            if space in totals:
                 ids, probing = probes.value[space]
+                peers, copies = nodes["node"].to_numpy(), nodes["copies"].to_numpy()
                 for start in range(0, len(nodes), 1024):
                     part = slice(start, start + 1024)
-                    linked = (probing @ vectors[part].T >= threshold) & (ids[:, None] != nodes["node"].to_numpy()[part])
-                    links[space] += linked.sum(axis=1)
-    for space, counts in links.items():
-        yield pa.record_batch({"node": probes.value[space][0][counts > 0], "links": counts[counts > 0]})
+                    linked = (probing @ vectors[part].T >= threshold) & (ids[:, None] != peers[part])
+                    totals[space] += linked.sum(axis=1), linked @ copies[part]
+    for space, (links, copies) in totals.items():
+        ids = probes.value[space][0]
+        yield pa.record_batch({"node": ids, "links": links, "copies": copies}).filter(links > 0)
 
 
 def compare_regions(
@@ -137,14 +145,36 @@ def compare_regions(
     return _batched(edges for region in _groups(batches, "region") for edges in proposals(region.sort_by("node")))
 
 
+def reach_tiles(batches: Iterator[pa.RecordBatch], dtype: str) -> Iterator[pa.RecordBatch]:
+    """For each crowd's centre that asks in a tile, the answering nodes within its ``reach``, an angle."""
+    for tile in _groups(batches, "cell"):
+        asks = tile["asks"].to_numpy(zero_copy_only=False)
+        centres, nodes = tile.filter(asks), tile.filter(~asks).select(["node", "vector"])
+        vectors = directions(flat_bytes(tile["vector"])[0], len(tile), dtype)
+        angles = angle_of(vectors[asks] @ vectors[~asks].T)
+        pairs = np.argwhere(angles <= centres["reach"].to_numpy()[:, None])
+        for start in range(0, len(pairs), len(tile)):
+            crowds, near = pairs[start : start + len(tile)].T
+            reached = nodes.take(near).append_column("crowd", centres["node"].take(crowds))
+            yield reached.append_column("angle", pa.array(angles[crowds, near]))
+
+
 def count_tiles(batches: Iterator[pa.RecordBatch], dtype: str, threshold: float) -> Iterator[pa.RecordBatch]:
-    """For each asking member of a tile, the copies of the answering members that it links with."""
+    """For each member of a tile that links with its other side, the copies that it links with there.
+
+    A saturated member that answers gets 0, since it counts those links where it asks.
+    """
 
     def counts(tile: pa.RecordBatch) -> Columns:
-        nodes, asks, copies = (tile[name].to_numpy(zero_copy_only=False) for name in ("node", "asks", "copies"))
+        nodes, asks, copies, saturated = (
+            tile[name].to_numpy(zero_copy_only=False) for name in ("node", "asks", "copies", "saturated")
+        )
         vectors = directions(flat_bytes(tile["vector"])[0], len(nodes), dtype)
         linked = (vectors[asks] @ vectors[~asks].T >= threshold) & (nodes[asks, None] != nodes[~asks])
-        return {"node": nodes[asks], "links": linked @ copies[~asks]}
+        links = np.zeros(len(nodes), np.int64)
+        links[asks], links[~asks] = linked @ copies[~asks], copies[asks] @ linked
+        known = {name: tile[name].to_numpy()[links > 0] for name in ("crowd", "root", "node")}
+        return known | {"links": np.where(saturated & ~asks, 0, links)[links > 0]}
 
     return _batched(map(counts, _groups(batches, "cell")))
 

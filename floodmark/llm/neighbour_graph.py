@@ -9,7 +9,8 @@ Cells that lie close together form a bounded *region*. A vector is shuffled once
 many of its cells it is in, and only the best of what it meets there comes back.
 
 A list whose every entry is a link is saturated, and doubles. A node that saturates even the largest
-list has its links counted exactly, in tiles, against its component. Each pass is audited against
+list has its links counted exactly, in tiles, against every node of its label that could link with it,
+and components that those links join are merged. Each pass and the final counts are audited against
 brute force on a sample of nodes, and fresh projections are added while recall is short.
 """
 
@@ -25,16 +26,18 @@ from floodmark.functions.columns import or_zero
 from floodmark.llm.frames import bucket, ceil_div, grouped, prepared
 from floodmark.llm.neighbour_cells import (
     Cells,
+    angle_of,
+    angles_from,
     by_space,
     compare_regions,
     count_tiles,
     count_true_links,
     leaves,
     mean_directions,
-    near_centres,
     neighbourhoods,
     pack_vectors,
     project,
+    reach_tiles,
 )
 from floodmark.llm.vectors import is_direction
 from floodmark.operators.components import connected_components
@@ -43,21 +46,25 @@ from floodmark.storage.scratch import Written, materialize
 
 _NO_FLOOR = -2.0
 
-# A component's centre is the mean of so many nodes. Any centre gives the same links.
+# A crowd's centre is the mean of so many nodes. Any centre gives the same links.
 _CENTRE_NODES = 16
 
+# Bounds on angles leave this much room for rounding. Pairs within it are compared.
+_SLACK = 1e-5
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """``vectors`` has vec_id, n_links, component_id, kept and the ``node`` that stands for the vector.
 
     ``edges`` (node, peer, cosine) are the links in the neighbour lists, in both directions.
-    ``recalls`` has the audited recall after each pass.
+    ``recalls`` has the audited recall after each pass, and ``recall`` that of the final link counts.
     """
 
     vectors: DataFrame
     edges: DataFrame
     recalls: list[float]
+    recall: float
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,8 @@ class NeighbourDescent:
     ``projections`` trees with leaves of at most ``leaf_size``. They grow in regions of about
     ``region_bytes`` of vectors, ``trees_per_region`` in each. The audit broadcasts ``audit_nodes``
     vectors. Passes end when recall reaches ``least_recall``, no list is about to grow and under
-    ``settled_share`` of the links are new. If ``most_passes`` do not reach that recall, the job fails.
+    ``settled_share`` of the links are new, provided that the final link counts reach that recall too.
+    If ``most_passes`` do not reach it, the job fails.
     """
 
     threshold: float = 0.93
@@ -100,6 +108,7 @@ class _Descent:
     def __init__(self, options: NeighbourDescent, embeddings: DataFrame, component: str):
         self.options = options
         self.kernel = {"dtype": {"float": "f4", "double": "f8"}[component], "threshold": options.threshold}
+        self.link_angle = float(angle_of(options.threshold))
         vector = F.col("embedding").cast(f"array<{component}>")
         usable = is_direction(vector) & F.col("label").isNotNull()
         packed = F.arrow_udf(pack_vectors, "binary")(F.when(usable, vector).otherwise(F.array()))
@@ -113,40 +122,28 @@ class _Descent:
         self.nodes, self.count = stored.rows, stored.count
 
     def result(self) -> NearDuplicates:
-        graph, ties, recalls = self._descend()
-        listed = _entries(graph).where(F.col("cosine") >= self.options.threshold)
-        edges = _both_ways(listed).groupBy("node", "peer").agg(F.max("cosine").alias("cosine"))
-
-        nodes = lookup(self.nodes.drop("vector"), connected_components(ties), "node")
-        nodes = lookup(nodes, graph.select("node", "saturated"), "node").withColumn("root", F.coalesce("root", "node"))
-        nodes = materialize(nodes, "components", saturated=F.count_if("saturated"))
-        counts = lookup(edges, nodes.rows.select(F.col("node").alias("peer"), "copies"), "peer")
-        counts = counts.selectExpr("node", "copies AS listed", "bigint(NULL) AS links")
-        if nodes.measures["saturated"]:
-            counts = counts.unionByName(self._count_exactly(nodes.rows), allowMissingColumns=True)
-        links = counts.groupBy("node").agg(F.coalesce(F.sum("links"), F.sum("listed")).alias("links"))
-
-        names = nodes.rows.groupBy("root").agg(F.min("least_id").alias("name"))
-        described = lookup(lookup(nodes.rows, links, "node"), names, "root")
+        graph, counted, recalls = self._descend()
+        names = counted.rows.groupBy("root").agg(F.min("least_id").alias("name"))
+        described = lookup(counted.rows, names, "root")
         component = F.coalesce("name", "vec_id").cast("long")
         vectors = lookup(self.rows.drop("vector"), described, "space", "digest").select(
             "vec_id",
-            or_zero(F.col("copies") - 1 + or_zero("links")).alias("n_links"),
+            or_zero(F.col("copies") - 1 + F.col("links")).alias("n_links"),
             component.alias("component_id"),
             F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
             "node",
         )
-        return NearDuplicates(vectors, edges, recalls)
+        return NearDuplicates(vectors, self._edges(graph), recalls, counted.measures["recall"])
 
-    def _descend(self) -> tuple[DataFrame, DataFrame, list[float]]:
-        """The final lists, ties that span all links ever seen, and the recall after each pass."""
+    def _descend(self) -> tuple[DataFrame, Written, list[float]]:
+        """The final lists, the nodes as counted from them, and the recall after each pass."""
         options, truth = self.options, self._true_links()
         trees = min(options.projections, options.trees_per_region)
         draws = ceil_div(options.projections, trees)
-        graph, homes, ties, recalls = None, None, [], []
+        graph, homes, ties, recalls, recall = None, None, [], [], 0.0
         for number in range(options.most_passes):
             found = [] if graph is None else [self._compare(self._around(graph.rows, homes), neighbourhoods, graph)]
-            if not recalls or recalls[-1] < options.least_recall:
+            if graph is None or recall < options.least_recall:
                 regions = self._regions(range(number * draws, (number + 1) * draws))
                 homes = regions.where(F.col("seed") == number * draws)
                 found.append(self._compare(regions, partial(leaves, trees=trees, leaf_size=options.leaf_size), graph))
@@ -154,17 +151,18 @@ class _Descent:
             ties.append(proposals.where("is_tie").select("node", "peer"))
             graph = self._merge(proposals.where(~F.col("is_tie")), graph, truth)
             measured = graph.measures
-            recalls.append(measured["recall"])
+            recalls.append(recall := measured["recall"])
             settled = not measured["growing"] and measured["new_links"] <= options.settled_share * measured["links"]
-            if recalls[-1] >= options.least_recall and (number and settled or not graph.count):
-                break
-        if recalls[-1] < options.least_recall:
-            raise RuntimeError(f"Recall is {recalls[-1]:.3f} after {len(recalls)} passes; use more projections")
-        return graph.rows, reduce(DataFrame.union, ties).distinct(), recalls
+            may_end = number and settled or not graph.count or number + 1 == options.most_passes
+            if recall >= options.least_recall and may_end:
+                counted = self._count(graph.rows, reduce(DataFrame.union, ties).distinct(), truth)
+                if (recall := counted.measures["recall"]) >= options.least_recall:
+                    return graph.rows, counted, recalls
+        raise RuntimeError(f"Recall is {recall:.3f} after {len(recalls)} passes; use more projections")
 
     def _true_links(self) -> DataFrame:
-        """The number of links of each audited node that has any, by brute force over all nodes."""
-        nodes = self.nodes.select("node", "space", "vector")
+        """The nodes and the copies that each audited node links with, if any, by brute force over all nodes."""
+        nodes = self.nodes.select("node", "space", "vector", "copies")
         drawn = self.nodes.where(bucket(max(1, self.count // self.options.audit_nodes), "digest") == 0)
         sample = drawn.orderBy("digest").limit(self.options.audit_nodes).select(nodes.columns).toArrow()
         probes = {
@@ -173,8 +171,8 @@ class _Descent:
             for space, own, vectors in by_space(batch, self.kernel["dtype"])
         }
         count = partial(count_true_links, **self.kernel, probes=nodes.sparkSession.sparkContext.broadcast(probes))
-        partial_counts = nodes.mapInArrow(count, "node long, links long")
-        totals = partial_counts.groupBy("node").agg(F.sum("links").alias("true_links"))
+        partial_counts = nodes.mapInArrow(count, "node long, links long, copies long").groupBy("node")
+        totals = partial_counts.agg(F.sum("links").alias("true_links"), F.sum("copies").alias("true_copies"))
         return nodes.sparkSession.createDataFrame(totals.toArrow())
 
     def _regions(self, seeds: range) -> DataFrame:
@@ -246,8 +244,8 @@ class _Descent:
 
         # There are at most audit_nodes true counts.
         audited = lists.join(F.broadcast(truth), "node", "left")
-        listable = F.when(F.col("true_links") > 0, F.least("true_links", F.lit(options.most_neighbours)))
-        found = F.sum(links / listable)
+        # Saturated nodes are yet to be counted exactly, and are audited then.
+        found = F.sum(F.when(F.col("saturated"), F.col("true_links")).otherwise(links) / F.col("true_links"))
         new_links = F.size(F.filter("entries", lambda one: one.new & (one.cosine >= options.threshold)))
         probes = truth.count()
         return materialize(
@@ -259,54 +257,108 @@ class _Descent:
             new_links=or_zero(F.sum(F.when(~F.col("saturated"), new_links))),
         )
 
-    def _count_exactly(self, nodes: DataFrame) -> DataFrame:
-        """The links of the saturated nodes, as several (node, links) to be summed.
+    def _edges(self, graph: DataFrame) -> DataFrame:
+        listed = _entries(graph).where(F.col("cosine") >= self.options.threshold)
+        return _both_ways(listed).groupBy("node", "peer").agg(F.max("cosine").alias("cosine"))
+
+    def _count(self, graph: DataFrame, ties: DataFrame, truth: DataFrame) -> Written:
+        """Each node with its ``root`` and its ``links``, the copies of other nodes that it links with.
 
-        The *core* of a component lies so near its centre that all of it links. So only pairs with a
-        node outside the core are compared, and a crowd of near copies takes linear time.
+        Links with a saturated end are counted exactly, and the others are taken from the lists.
+        """
+        nodes = lookup(self.nodes.drop("vector"), connected_components(ties), "node")
+        nodes = lookup(nodes, graph.select("node", "saturated"), "node").withColumn("root", F.coalesce("root", "node"))
+        stored = materialize(nodes.fillna({"saturated": False}), "components", saturated=F.count_if("saturated"))
+        nodes, unsaturated = stored.rows, ~F.col("saturated")
+        peers = nodes.where(unsaturated).select(F.col("node").alias("peer"), "copies")
+        listed = lookup(self._edges(graph), peers, "peer").groupBy("node").agg(F.sum("copies").alias("listed"))
+        nodes, links = lookup(nodes, listed, "node"), or_zero(F.when(unsaturated, F.col("listed")))
+        if stored.measures["saturated"]:
+            crosses = F.col("root") != F.col("crowd")
+            exact = materialize(self._count_exactly(stored.rows), "exact", crossing=F.count_if(crosses))
+            nodes = lookup(nodes, exact.rows.groupBy("node").agg(F.sum("links").alias("exact")), "node")
+            links += or_zero("exact")
+            if exact.measures["crossing"]:
+                bridges = exact.rows.where(crosses).selectExpr("root AS node", "crowd AS peer").distinct()
+                merged = connected_components(bridges).selectExpr("node AS root", "root AS merged")
+                nodes = lookup(nodes, merged, "root").withColumn("root", F.coalesce("merged", "root"))
+
+        nodes = nodes.select("space", "digest", "node", "copies", "least_id", "root", links.alias("links"))
+        found, probes = F.sum(F.col("links") / F.col("true_copies")), truth.count()
+        recall = or_zero(found) / probes if probes else F.lit(1.0)
+        return materialize(nodes.join(F.broadcast(truth), "node", "left"), "counted", recall=recall)
+
+    def _within_reach(self, nodes: DataFrame) -> DataFrame:
+        """For each ``crowd``, all nodes that could link with it, with their ``angle`` from its centre.
+
+        A crowd is the saturated nodes of one component. By the triangle inequality, what links with
+        one of them lies within the crowd's radius plus the threshold's angle of its centre.
         """
-        vectors, dtype, threshold = self.nodes.select("node", "vector"), self.kernel["dtype"], self.options.threshold
+        vectors, dtype = self.nodes.select("space", "node", "vector"), self.kernel["dtype"]
 
         @F.arrow_udf("binary")
         def mean(groups: pa.Array) -> pa.Array:
             return mean_directions(groups, dtype)
 
-        @F.arrow_udf("boolean")
-        def in_core(own: pa.Array, centres: pa.Array) -> pa.Array:
-            return near_centres(own, centres, dtype, threshold)
+        @F.arrow_udf("double")
+        def angle(own: pa.Array, centres: pa.Array) -> pa.Array:
+            return angles_from(own, centres, dtype)
 
-        place = F.row_number().over(Window.partitionBy("root").orderBy("digest"))
-        sampled = nodes.where("saturated").withColumn("place", place).where(F.col("place") <= _CENTRE_NODES)
-        centres = lookup(sampled, vectors, "node").groupBy("root").agg(mean(F.collect_list("vector")).alias("centre"))
-        members = lookup(lookup(nodes, centres, "root", how="inner"), vectors, "node").select(
-            "root", "node", "copies", "vector", "saturated", in_core("vector", "centre").alias("core")
-        )
+        members = lookup(vectors, nodes.where("saturated").select("node", "root", "digest"), "node", how="inner")
         members = materialize(members, "crowds").rows
+        place = F.row_number().over(Window.partitionBy("root").orderBy("digest"))
+        sampled = members.withColumn("place", place).where(F.col("place") <= _CENTRE_NODES)
+        centres = sampled.groupBy("root").agg(mean(F.sort_array(F.collect_list("vector"))).alias("centre"))
+        angles = lookup(members, centres, "root").withColumn("angle", angle("vector", "centre"))
+        reaches = angles.groupBy("space", "root", "centre").agg(F.max("angle") + self.link_angle + _SLACK)
+        reaches = materialize(reaches.toDF(*vectors.columns, "reach"), "centres").rows
+
+        is_node = F.isnull("reach")
+        tiles = self._tiles(reaches.unionByName(vectors, allowMissingColumns=True), "space", [(~is_node, is_node)])
+        near = tiles.mapInArrow(partial(reach_tiles, dtype=dtype), "node long, vector binary, crowd long, angle double")
+        return materialize(lookup(near, nodes.select("node", "root", "copies", "saturated"), "node"), "reached").rows
 
-        saturated, core = F.col("saturated"), F.col("core")
-        cores = members.where(core).groupBy("root").agg(F.sum("copies").alias("core_copies"))
-        within_core = lookup(members.where(saturated & core), cores, "root").selectExpr("node", "core_copies - copies")
-        tiles = self._tiles(members, [(saturated & core, ~core), (saturated & ~core, F.lit(True))])
-        compared = grouped(tiles, "cell").mapInArrow(partial(count_tiles, **self.kernel), "node long, links long")
-        return compared.union(within_core)
+    def _count_exactly(self, nodes: DataFrame) -> DataFrame:
+        """(crowd, root, node, links) for the nodes that link with a crowd, with ``links`` to be summed.
+
+        The *core* of a crowd lies so near its centre that all of it links. Only nodes whose angle leaves
+        it open are compared with the core, so crowds of near copies take linear time.
+        """
+        near, angle = self._within_reach(nodes), F.col("angle")
+        own = F.col("saturated") & (F.col("root") == F.col("crowd"))
+        core = own & (angle < self.link_angle / 2 - _SLACK)
+        cores = near.where(core).groupBy("crowd").agg(F.max(angle).alias("radius"))
+        near = lookup(near, cores, "crowd")
+        sure = angle + F.col("radius") < self.link_angle - _SLACK
+        unsure = ~sure & (angle - F.col("radius") <= self.link_angle + _SLACK)
+
+        totals = near.where(sure).groupBy("crowd").agg(
+            F.sum("copies").alias("sure_copies"), F.sum(F.when(core, F.col("copies"))).alias("core_copies")
+        )
+        links = F.when(core, F.col("sure_copies") - F.col("copies")).when(~F.col("saturated"), F.col("core_copies"))
+        implied = lookup(near.where(sure), totals, "crowd").select("crowd", "root", "node", or_zero(links))
+        compared = self._tiles(near, "crowd", [(core, unsure), (own & ~core, F.lit(True))]).mapInArrow(
+            partial(count_tiles, **self.kernel), "crowd long, root long, node long, links long"
+        )
+        return compared.union(implied).groupBy("crowd", "root", "node").agg(F.sum("links").alias("links"))
 
-    def _tiles(self, members: DataFrame, meetings: list[tuple[Column, Column]]) -> DataFrame:
-        """Within a component, each block of a meeting's askers meets each block of its answerers."""
+    def _tiles(self, members: DataFrame, key: str, meetings: list[tuple[Column, Column]]) -> DataFrame:
+        """Among members with one ``key``, each block of a meeting's askers meets each block of its answerers."""
         sides = [side for meeting in meetings for side in meeting]
         counts = F.array(*(F.ceil(F.count_if(side) / self.options.tile_size) for side in sides))
-        counted = lookup(members, members.groupBy("root").agg(counts.alias("blocks")), "root")
+        counted = lookup(members, members.groupBy(key).agg(counts.alias("blocks")), key)
 
         def cells(side: int) -> Column:
             asks, own, others = side % 2 == 0, F.col("blocks")[side], F.col("blocks")[side ^ 1]
 
             def cell(other_block: Column) -> Column:
                 pair = (bucket(own, "node"), other_block) if asks else (other_block, bucket(own, "node"))
-                return F.struct(F.xxhash64("root", F.lit(side // 2), *pair).alias("cell"), F.lit(asks).alias("asks"))
+                return F.struct(F.xxhash64(key, F.lit(side // 2), *pair).alias("cell"), F.lit(asks).alias("asks"))
 
             met = F.transform(F.sequence(F.lit(0).cast("long"), others - 1), cell)
             return F.when(sides[side] & (others > 0), met).otherwise(F.array())
 
-        return counted.select("node", "copies", "vector", F.inline(F.concat(*map(cells, range(len(sides))))))
+        return grouped(counted.select(*members.columns, F.inline(F.concat(*map(cells, range(len(sides)))))), "cell")
 
 
 def _entries(graph: DataFrame, *more: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 
 from floodmark.llm.neighbour_cells import compare_regions, leaves, neighbourhoods
-from floodmark.llm.neighbour_graph import NeighbourDescent
+from floodmark.llm.neighbour_graph import NeighbourDescent, _Descent
 from tests.llm.corpus import components, with_clashing_columns
 from tests.support import frame, records, tuples
 
@@ -56,6 +56,32 @@ def test_pairs_chains_crowds_and_odd_vectors_match_brute_force(spark, regions):
     assert min(edge["cosine"] for edge in records(result.edges)) >= 0.93
 
 
+def two_crowds(chance, cosine, size):
+    first, second = np.eye(64)[:2]
+    centres = first, cosine * first + np.sqrt(1 - cosine**2) * second
+    return [vector for centre in centres for vector in around(chance, centre, size, 1e-6)]
+
+
+def test_crowds_that_share_no_leaf_are_counted_and_merged(spark):
+    # Every median cut parts the two crowds of a label. All, about half and none of their pairs link.
+    chance = np.random.default_rng(4)
+    labels = [two_crowds(chance, cosine, 256) for cosine in (0.95, 0.93, 0.92)]
+    rows = [(1000 * label + at, vector, label) for label, own in enumerate(labels) for at, vector in enumerate(own)]
+    rows += [rows[0], rows[600]]
+    result = NeighbourDescent().run(frame(spark, SCHEMA, *rows))
+    found, expected = Counter(tuples(result.vectors.drop("node"))), brute_force(rows)
+    assert sum(row[1] for row in found.elements()) == sum(row[1] for row in expected.elements())
+    assert found == expected and result.recall == 1
+
+
+def test_the_audit_sees_links_lost_beyond_the_longest_list(spark, monkeypatch):
+    reached = _Descent._within_reach
+    monkeypatch.setattr(_Descent, "_within_reach", lambda *given: reached(*given).where("root = crowd"))
+    rows = [(at, vector, 0) for at, vector in enumerate(two_crowds(np.random.default_rng(5), 0.95, 64))]
+    with pytest.raises(RuntimeError, match="Recall is 0.496"):
+        NeighbourDescent(neighbours=32, leaf_size=64, most_passes=1).run(frame(spark, SCHEMA, *rows))
+
+
 def test_passes_go_on_until_the_audit_is_met(spark):
     chance = np.random.default_rng(1)
     rows = [(at, vector, 0) for at, vector in enumerate(chance.normal(size=(1500, 6)).tolist())]
