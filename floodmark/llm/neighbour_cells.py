@@ -18,6 +18,7 @@ Entries = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 _ROWS_PER_BATCH = 50_000
 _CELLS_PER_MERGE = 1024
+_COSINES_AT_ONCE = 1 << 21
 
 
 def pack_vectors(vectors: pa.Array) -> pa.Array:
@@ -105,8 +106,9 @@ def count_true_links(
             if space in totals:
                 ids, probing = probes.value[space]
                 peers, copies = nodes["node"].to_numpy(), nodes["copies"].to_numpy()
-                for start in range(0, len(nodes), 1024):
-                    part = slice(start, start + 1024)
+                step = max(1, _COSINES_AT_ONCE // len(ids))
+                for start in range(0, len(nodes), step):
+                    part = slice(start, start + step)
                     linked = (probing @ vectors[part].T >= threshold) & (ids[:, None] != peers[part])
                     totals[space] += linked.sum(axis=1), linked @ copies[part]
     for space, (links, copies) in totals.items():

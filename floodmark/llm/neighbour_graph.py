@@ -11,7 +11,8 @@ many of its cells it is in, and only the best of what it meets there comes back.
 A list whose every entry is a link is saturated, and doubles. A node that saturates even the largest
 list has its links counted exactly, in tiles, against every node of its label that could link with it,
 and components that those links join are merged. Each pass and the final counts are audited against
-brute force on a sample of nodes, and fresh projections are added while recall is short.
+brute force on a sample of nodes, and fresh projections are added while recall is short. *Ordinary*
+nodes, whose links are too few to saturate a list, must reach that recall by themselves too.
 """
 
 from dataclasses import dataclass
@@ -52,19 +53,25 @@ _CENTRE_NODES = 16
 # Bounds on angles leave this much room for rounding. Pairs within it are compared.
 _SLACK = 1e-5
 
+# Blocks of audited nodes double until they hold this much of vectors.
+_AUDIT_BLOCK_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class NearDuplicates:
     """``vectors`` has vec_id, n_links, component_id, kept and the ``node`` that stands for the vector.
 
     ``edges`` (node, peer, cosine) are the links in the neighbour lists, in both directions.
-    ``recalls`` has the audited recall after each pass, and ``recall`` that of the final link counts.
+    ``recalls`` has the audited recall after each pass, and ``recall`` that of the final link counts. Each
+    is the lower of two: over all audited nodes with links, and over the ordinary ones, whose final figure
+    is ``ordinary_recall``. A recall is None, for unmeasured, if there is no such node.
     """
 
     vectors: DataFrame
     edges: DataFrame
-    recalls: list[float]
-    recall: float
+    recalls: list[float | None]
+    recall: float | None
+    ordinary_recall: float | None
 
 
 @dataclass(frozen=True)
@@ -73,10 +80,11 @@ class NeighbourDescent:
 
     Lists start at ``neighbours`` entries and grow to ``most_neighbours``. Seeding takes
     ``projections`` trees with leaves of at most ``leaf_size``. They grow in regions of about
-    ``region_bytes`` of vectors, ``trees_per_region`` in each. The audit broadcasts ``audit_nodes``
-    vectors. Passes end when recall reaches ``least_recall``, no list is about to grow and under
-    ``settled_share`` of the links are new, provided that the final link counts reach that recall too.
-    If ``most_passes`` do not reach it, the job fails.
+    ``region_bytes`` of vectors, ``trees_per_region`` in each. The audit draws about ``audit_nodes``
+    nodes, and further blocks until ``audit_ordinary`` of them are ordinary or none is left. Passes end
+    when recall reaches ``least_recall``, no list is about to grow and under ``settled_share`` of the
+    links are new, provided that the final link counts reach that recall too. If ``most_passes`` do not
+    reach it, the job fails.
     """
 
     threshold: float = 0.93
@@ -91,6 +99,7 @@ class NeighbourDescent:
     least_recall: float = 0.99
     settled_share: float = 0.002
     most_passes: int = 30
+    audit_ordinary: int = 300
 
     def run(self, embeddings: DataFrame) -> NearDuplicates:
         """Link the rows of ``embeddings`` (vec_id, embedding, label); other columns are ignored.
@@ -109,6 +118,7 @@ class _Descent:
         self.options = options
         self.kernel = {"dtype": {"float": "f4", "double": "f8"}[component], "threshold": options.threshold}
         self.link_angle = float(angle_of(options.threshold))
+        self.is_ordinary = F.col("true_links") < options.most_neighbours
         vector = F.col("embedding").cast(f"array<{component}>")
         usable = is_direction(vector) & F.col("label").isNotNull()
         packed = F.arrow_udf(pack_vectors, "binary")(F.when(usable, vector).otherwise(F.array()))
@@ -118,8 +128,9 @@ class _Descent:
         nodes = self.rows.where(F.col("digest").isNotNull()).groupBy("space", "digest").agg(
             F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("least_id")
         )
-        stored = materialize(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-        self.nodes, self.count = stored.rows, stored.count
+        nodes = nodes.withColumn("node", F.monotonically_increasing_id())
+        stored = materialize(nodes, "nodes", width=F.max(F.length("vector")))
+        self.nodes, self.count, self.width = stored.rows, stored.count, stored.measures["width"]
 
     def result(self) -> NearDuplicates:
         graph, counted, recalls = self._descend()
@@ -133,17 +144,17 @@ class _Descent:
             F.coalesce(F.col("vec_id") == component, F.lit(False)).alias("kept"),
             "node",
         )
-        return NearDuplicates(vectors, self._edges(graph), recalls, counted.measures["recall"])
+        return NearDuplicates(vectors, self._edges(graph), recalls, **counted.measures)
 
-    def _descend(self) -> tuple[DataFrame, Written, list[float]]:
+    def _descend(self) -> tuple[DataFrame, Written, list[float | None]]:
         """The final lists, the nodes as counted from them, and the recall after each pass."""
         options, truth = self.options, self._true_links()
         trees = min(options.projections, options.trees_per_region)
         draws = ceil_div(options.projections, trees)
-        graph, homes, ties, recalls, recall = None, None, [], [], 0.0
+        graph, homes, ties, recalls, recall = None, None, [], [], None
         for number in range(options.most_passes):
             found = [] if graph is None else [self._compare(self._around(graph.rows, homes), neighbourhoods, graph)]
-            if graph is None or recall < options.least_recall:
+            if graph is None or self._is_short(recall):
                 regions = self._regions(range(number * draws, (number + 1) * draws))
                 homes = regions.where(F.col("seed") == number * draws)
                 found.append(self._compare(regions, partial(leaves, trees=trees, leaf_size=options.leaf_size), graph))
@@ -154,26 +165,59 @@ class _Descent:
             recalls.append(recall := measured["recall"])
             settled = not measured["growing"] and measured["new_links"] <= options.settled_share * measured["links"]
             may_end = number and settled or not graph.count or number + 1 == options.most_passes
-            if recall >= options.least_recall and may_end:
+            if may_end and not self._is_short(recall):
                 counted = self._count(graph.rows, reduce(DataFrame.union, ties).distinct(), truth)
-                if (recall := counted.measures["recall"]) >= options.least_recall:
+                if not self._is_short(recall := counted.measures["recall"]):
                     return graph.rows, counted, recalls
         raise RuntimeError(f"Recall is {recall:.3f} after {len(recalls)} passes; use more projections")
 
-    def _true_links(self) -> DataFrame:
-        """The nodes and the copies that each audited node links with, if any, by brute force over all nodes."""
+    def _is_short(self, recall: float | None) -> bool:
+        """Recall is unmeasured only if every node was audited and none has a link, so none is missed."""
+        return recall is not None and recall < self.options.least_recall
+
+    def _true_links(self) -> pa.Table:
+        """The nodes and the copies that each audited node links with, if any. No node is drawn twice."""
+        options, place = self.options, bucket(max(1, self.count), "space", "digest")
+        blocks, start, size, ordinary = [], 0, options.audit_nodes, 0
+        while True:
+            # Once enough nodes have links, only ordinary ones are added, so the counts fit a broadcast.
+            has_room = F.lit(sum(map(len, blocks)) < options.audit_nodes)
+            blocks.append(self._brute_force(place.between(start, start + size - 1), has_room | self.is_ordinary))
+            start, ordinary = start + size, ordinary + self._count_ordinary(blocks[-1])
+            if ordinary >= options.audit_ordinary or start >= self.count:
+                return pa.concat_tables(blocks).combine_chunks()
+            size = max(size, min(2 * size, _AUDIT_BLOCK_BYTES // self.width))
+
+    def _count_ordinary(self, truth: pa.Table) -> int:
+        return int((truth["true_links"].to_numpy() < self.options.most_neighbours).sum())
+
+    def _audit(self, nodes: DataFrame, label: str, truth: pa.Table, share: Column, **measures: Column) -> Written:
+        """Store ``nodes`` and measure their recalls, given the ``share`` of its true links that a node has."""
+
+        def mean(among: Column, probes: int) -> Column:
+            return or_zero(F.sum(F.when(among, share))) / probes if probes else F.lit(None).cast("double")
+
+        ordinary = mean(self.is_ordinary, self._count_ordinary(truth))
+        recall = F.least(mean(F.lit(True), len(truth)), ordinary)
+        audited = nodes.join(F.broadcast(nodes.sparkSession.createDataFrame(truth)), "node", "left")
+        return materialize(audited, label, recall=recall, ordinary_recall=ordinary, **measures)
+
+    def _brute_force(self, drawn: Column, kept: Column) -> pa.Table:
+        """Compare the ``drawn`` nodes with all nodes, and collect the true counts that are to be ``kept``."""
         nodes = self.nodes.select("node", "space", "vector", "copies")
-        drawn = self.nodes.where(bucket(max(1, self.count // self.options.audit_nodes), "digest") == 0)
-        sample = drawn.orderBy("digest").limit(self.options.audit_nodes).select(nodes.columns).toArrow()
+        sample = self.nodes.where(drawn).select(nodes.columns).toArrow()
         probes = {
             space: (own["node"].to_numpy(), vectors)
             for batch in sample.combine_chunks().to_batches()
             for space, own, vectors in by_space(batch, self.kernel["dtype"])
         }
-        count = partial(count_true_links, **self.kernel, probes=nodes.sparkSession.sparkContext.broadcast(probes))
+        shared = nodes.sparkSession.sparkContext.broadcast(probes)
+        count = partial(count_true_links, **self.kernel, probes=shared)
         partial_counts = nodes.mapInArrow(count, "node long, links long, copies long").groupBy("node")
         totals = partial_counts.agg(F.sum("links").alias("true_links"), F.sum("copies").alias("true_copies"))
-        return nodes.sparkSession.createDataFrame(totals.toArrow())
+        found = totals.where(kept).toArrow()
+        shared.unpersist()
+        return found
 
     def _regions(self, seeds: range) -> DataFrame:
         """(seed, region, node) for nodes on the same sides of random planes. Crowded regions are split."""
@@ -214,7 +258,7 @@ class _Descent:
             "node long, peer long, cosine double, is_tie boolean",
         )
 
-    def _merge(self, proposals: DataFrame, graph: Written | None, truth: DataFrame) -> Written:
+    def _merge(self, proposals: DataFrame, graph: Written | None, truth: pa.Table) -> Written:
         """Each node's list, with the capacity and the floor that proposals must meet in the next pass."""
         options = self.options
         entries = proposals.drop("is_tie").withColumns({"new": F.lit(True), "capacity": F.lit(options.neighbours)})
@@ -242,16 +286,13 @@ class _Descent:
             (links >= options.most_neighbours).alias("saturated"),
         ).withColumn("floor", F.coalesce(F.try_element_at("entries", "capacity").cosine, F.lit(_NO_FLOOR)))
 
-        # There are at most audit_nodes true counts.
-        audited = lists.join(F.broadcast(truth), "node", "left")
-        # Saturated nodes are yet to be counted exactly, and are audited then.
-        found = F.sum(F.when(F.col("saturated"), F.col("true_links")).otherwise(links) / F.col("true_links"))
         new_links = F.size(F.filter("entries", lambda one: one.new & (one.cosine >= options.threshold)))
-        probes = truth.count()
-        return materialize(
-            audited,
+        return self._audit(
+            lists,
             "neighbours",
-            recall=or_zero(found) / probes if probes else F.lit(1.0),
+            truth,
+            # Saturated nodes are yet to be counted exactly, and are audited then.
+            F.when(F.col("saturated"), F.col("true_links")).otherwise(links) / F.col("true_links"),
             growing=F.count_if("growing"),
             links=or_zero(F.sum(F.when(~F.col("saturated"), links))),
             new_links=or_zero(F.sum(F.when(~F.col("saturated"), new_links))),
@@ -261,7 +302,7 @@ class _Descent:
         listed = _entries(graph).where(F.col("cosine") >= self.options.threshold)
         return _both_ways(listed).groupBy("node", "peer").agg(F.max("cosine").alias("cosine"))
 
-    def _count(self, graph: DataFrame, ties: DataFrame, truth: DataFrame) -> Written:
+    def _count(self, graph: DataFrame, ties: DataFrame, truth: pa.Table) -> Written:
         """Each node with its ``root`` and its ``links``, the copies of other nodes that it links with.
 
         Links with a saturated end are counted exactly, and the others are taken from the lists.
@@ -284,9 +325,7 @@ class _Descent:
                 nodes = lookup(nodes, merged, "root").withColumn("root", F.coalesce("merged", "root"))
 
         nodes = nodes.select("space", "digest", "node", "copies", "least_id", "root", links.alias("links"))
-        found, probes = F.sum(F.col("links") / F.col("true_copies")), truth.count()
-        recall = or_zero(found) / probes if probes else F.lit(1.0)
-        return materialize(nodes.join(F.broadcast(truth), "node", "left"), "counted", recall=recall)
+        return self._audit(nodes, "counted", truth, F.col("links") / F.col("true_copies"))
 
     def _within_reach(self, nodes: DataFrame) -> DataFrame:
         """For each ``crowd``, all nodes that could link with it, with their ``angle`` from its centre.

@@ -82,6 +82,31 @@ def test_the_audit_sees_links_lost_beyond_the_longest_list(spark, monkeypatch):
         NeighbourDescent(neighbours=32, leaf_size=64, most_passes=1).run(frame(spark, SCHEMA, *rows))
 
 
+def test_a_crowd_does_not_hide_that_rare_pairs_are_missed(spark):
+    chance = np.random.default_rng(6)
+    vectors = chance.normal(size=(2043, 64)).tolist()
+    vectors += [around(chance, vector, 1, 0.04)[0] for vector in vectors[:5]]
+    rows = [(at, vector, 0) for at, vector in enumerate(vectors)]
+    rows += [(3000 + at, vector, 1) for at, vector in enumerate(around(chance, np.ones(64), 1024, 1e-3))]
+    weak = NeighbourDescent(neighbours=32, projections=1, leaf_size=64, audit_nodes=256, most_passes=1)
+    with pytest.raises(RuntimeError, match=r"Recall is 0\.[02468]00"):
+        weak.run(frame(spark, SCHEMA, *rows))
+
+
+def test_the_audit_draws_blocks_until_enough_nodes_are_ordinary(spark):
+    chance = np.random.default_rng(7)
+    vectors = chance.normal(size=(960, 64)).tolist()
+    vectors += [around(chance, vector, 1, 0.01)[0] for vector in vectors[:40]]
+    embeddings = frame(spark, SCHEMA, *((at, vector, 0) for at, vector in enumerate(vectors)))
+    truth = _Descent(NeighbourDescent(audit_nodes=64, audit_ordinary=20), embeddings, "float")._true_links()
+    assert 20 <= len(truth["node"].unique()) == len(truth) < 80
+
+
+def test_recall_is_unmeasured_if_nothing_links(spark):
+    result = NeighbourDescent().run(frame(spark, SCHEMA, (1, [1.0], 0)))
+    assert {*result.recalls} == {None} and result.recall is result.ordinary_recall is None
+
+
 def test_passes_go_on_until_the_audit_is_met(spark):
     chance = np.random.default_rng(1)
     rows = [(at, vector, 0) for at, vector in enumerate(chance.normal(size=(1500, 6)).tolist())]
