@@ -47,30 +47,12 @@ def table_query(table: Table) -> str:
     """SQL for the rows that ``table.read()`` gives now."""
     commit = table.commit()
     schema = StructType.fromJson(commit.schema)
-    columns = ", ".join(map(quoted, schema.names))
-    same_key = " AND ".join(f"one.{name} <=> other.{name}" for name in map(quoted, commit.key))
 
     def files(names: Sequence[str]) -> str:
         return "parquet." + quoted(table.path_of(names[0] if len(names) == 1 else "{" + ",".join(names) + "}"))
 
-    def latest(names: Sequence[str], order: Sequence[str]) -> str:
-        key, descending = ", ".join(map(quoted, commit.key)), ", ".join(f"{name} DESC" for name in order)
-        rank = f"row_number() OVER (PARTITION BY {key} ORDER BY {descending})"
-        return f"SELECT {columns} FROM (SELECT {columns}, {rank} AS _rank FROM {files(names)}) WHERE _rank = 1"
-
-    def unless(rows: str, others: str, condition: str) -> str:
-        return f"SELECT {columns} FROM ({rows}) one LEFT ANTI JOIN ({others}) other ON {condition}"
-
     if commit.base is None:
         nulls = (f"CAST(NULL AS {column.dataType.simpleString()}) AS {quoted(column.name)}" for column in schema)
         return f"SELECT {', '.join(nulls)} WHERE false"
-    rows = f"SELECT {columns} FROM {files([commit.base])}"
-    if commit.batches:
-        newer = latest(commit.batches, ["_metadata.file_path"])
-        rows = f"{unless(rows, newer, same_key)} UNION ALL {newer}"
-    if commit.offers:
-        order = list(map(quoted, commit.order))
-        offered, stored = (f"struct({', '.join(f'{side}.{name}' for name in order)})" for side in ("one", "other"))
-        newer = unless(latest(commit.offers, order), rows, f"{same_key} AND {offered} <= {stored}")
-        rows = f"{unless(rows, newer, same_key)} UNION ALL {newer}"
-    return rows
+    batches = f"(SELECT *, _metadata.file_path AS _file FROM {files(commit.batches)})"
+    return commit.query().format(base=files([commit.base]), batches=batches)

@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from floodmark.operators.keyed import latest_per_key, newer_than, overlay, with_keys
+from floodmark.functions.columns import quoted
+from floodmark.operators.keyed import with_keys
 from floodmark.session import as_struct, small_frame
 from floodmark.storage.files import Folder, new_path
 from floodmark.storage.layout import Layout
@@ -30,7 +31,7 @@ _DIGITS = 10
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its last full write, the batches upserted since, and then the offers."""
+    """One version of a table: its last full write, the batches appended since, and which versions were offers."""
 
     version: int
     action: str
@@ -39,13 +40,39 @@ class Commit:
     buckets: int
     base: str | None = None
     batches: Sequence[str] = ()
-    offers: Sequence[str] = ()
+    offered: Sequence[int] = ()
     order: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def folders(self) -> list[str]:
-        return [self.base, *self.batches, *self.offers] if self.base else []
+        return [self.base, *self.batches] if self.base else []
+
+    def query(self, with_base: bool = True) -> str:
+        """SQL for the rows, as a template over ``{base}`` and ``{batches}``, whose rows name their ``_file``.
+
+        A key's last upsert, or else its base row, stands until a later offer is greater by ``order``.
+        """
+        names, keys = _quoted(StructType.fromJson(self.schema).names), _quoted(self.key)
+        columns, key, order = ", ".join(names), ", ".join(keys), _quoted(self.order)
+        if not self.batches:
+            return f"SELECT {columns} FROM {{base}}"
+        same_key = " AND ".join(f"one.{name} {'<=>' if len(keys) > 1 else '='} other.{name}" for name in keys)
+        batch = f"bigint(substr(substring_index(_file, '/', -2), 1, {_DIGITS}))"
+        rows, best_first = f"SELECT {columns}, {batch} AS _batch FROM {{batches}}", "_batch DESC"
+        if self.offered:
+            deciding = ", ".join(name if name in keys + order else "NULL" for name in names)
+            rows += f" UNION ALL SELECT {deciding}, 0 FROM {{base}} one LEFT SEMI JOIN {{batches}} other ON {same_key}"
+            upserted = f"max(if(_batch IN ({', '.join(map(str, self.offered))}), 0, _batch)) OVER (PARTITION BY {key})"
+            rows = f"SELECT * FROM (SELECT *, {upserted} AS _upserted FROM ({rows})) WHERE _batch >= _upserted"
+            best_first = ", ".join([*(f"{name} DESC" for name in order), "_batch"])
+        winners = appended = f"SELECT {columns} FROM {{batches}}"
+        if self.offered or len(self.batches) > 1:
+            ranked = f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {best_first}) AS _rank FROM ({rows})"
+            winners = f"SELECT {columns} FROM ({ranked}) WHERE _rank = 1 AND _batch > 0"
+        replaced = winners if self.offered else appended
+        kept = f"SELECT {columns} FROM {{base}} one LEFT ANTI JOIN ({replaced}) other ON {same_key}"
+        return f"{kept} UNION ALL {winners}" if with_base else winners
 
 
 class Table:
@@ -79,7 +106,11 @@ class Table:
         version = version or self.version()
         if not version:
             raise FileNotFoundError(f"There is no table at {self._folder.path}")
-        return Commit(**json.loads(self._folder.read_text(_commit_file(version))))
+        stored = json.loads(self._folder.read_text(_commit_file(version)))
+        # Older commit files list their offered batches apart.
+        if offers := stored.pop("offers", None):
+            stored |= {"batches": stored["batches"] + offers, "offered": [int(name[:_DIGITS]) for name in offers]}
+        return Commit(**stored)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the given version, by default the last. Later commits do not alter them."""
@@ -88,13 +119,7 @@ class Table:
             return self._scan(commit)
         schema, layout = StructType.fromJson(commit.schema), Layout(commit.key, commit.buckets)
         rows = layout.read(self.spark, schema, self.path_of(commit.base))
-        if commit.batches:
-            keys = self._scan(commit, *commit.batches)
-            rows = overlay(rows, self._newest(commit, commit.batches), commit.key, replaced=keys)
-        if commit.offers:
-            winners = newer_than(self._scan(commit, *commit.offers), rows, commit.key, commit.order)
-            rows = overlay(rows, winners, commit.key)
-        return rows
+        return self._resolve(commit, rows) if commit.batches else rows
 
     def replaced_since(self, version: int) -> bool:
         return any(commit.action == "replace" for commit in self._commits_since(version))
@@ -108,7 +133,7 @@ class Table:
         last, names = self.commit(), [each.folders[-1] for each in later if each.action in ("upsert", "offer")]
         if "offer" in actions:
             return with_keys(self.read(), self._scan(last, *names), last.key)
-        return self._newest(last, names)
+        return self._resolve(replace(last, batches=names, offered=[])) if names else self._scan(last)
 
     def create_if_missing(self, schema: StructType | str) -> bool:
         """Create the table empty, and say whether it was missing."""
@@ -139,26 +164,14 @@ class Table:
         """Replace or add ``rows``, one per key. Columns that the table lacks are not kept."""
         staged = rows if isinstance(rows, Written) else self.stage(rows)
         self.create_if_missing(staged.rows.schema)
-        if not staged.count:
-            return
-        last = self.commit()
-        commit = replace(last, version=last.version + 1, action="upsert", offers=[], notes=notes)
-        if last.base is None:
-            return self._publish(_based_on(commit, staged))
-        if int(_name(staged)[:_DIGITS]) != commit.version:
-            raise ValueError(f"{self._folder.path} has changed since the batch was staged")
-        decided = []
-        if last.offers:
-            decided = [self._write(self.upserted_since(last.version - len(last.offers)), Layout(), last.version)]
-        self._publish(replace(commit, batches=[*last.batches, *map(_name, [*decided, staged])]))
+        self._append(self.commit(), staged, action="upsert", notes=notes)
 
     def offer(self, staged: Written, order: Sequence[str]) -> None:
         """Upsert only the rows that are greater by ``order``. Readers decide that, so nothing is read."""
         last = self.commit()
-        if last.base is None:
-            return self.upsert(staged)
-        offers = [*last.offers, _name(staged)]
-        self._publish(replace(last, version=last.version + 1, action="offer", offers=offers, order=order, notes={}))
+        if last.offered and list(order) != last.order:
+            raise ValueError(f"{self._folder.path} has offers by {last.order}; compact it before changing the order")
+        self._append(last, staged, action="offer", offered=[*last.offered, last.version + 1], order=order, notes={})
 
     def compact(self, buckets: int | None = None) -> None:
         """Rewrite the table as one full write, so that reads join nothing; ``buckets`` changes its layout."""
@@ -196,13 +209,18 @@ class Table:
             return small_frame(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*map(self.path_of, names))
 
-    def _newest(self, commit: Commit, batches: Sequence[str]) -> DataFrame:
-        """One scan, however many batches there are: a file's folder tells its version."""
-        rows = self._scan(commit, *batches)
-        if len(batches) < 2:
-            return rows
-        version = F.substring_index("_metadata.file_path", "/", -2).substr(1, _DIGITS).cast("long")
-        return latest_per_key(rows.withColumn("_version", version), commit.key, ["_version"]).drop("_version")
+    def _resolve(self, commit: Commit, base: DataFrame | None = None) -> DataFrame:
+        """The batches' winners, laid over ``base`` if it is given. A file's folder tells its version."""
+        batches = self._scan(commit, *commit.batches).withColumn("_file", F.col("_metadata.file_path"))
+        return self.spark.sql(commit.query(with_base=base is not None), base=base, batches=batches)
+
+    def _append(self, last: Commit, staged: Written, **changes: Any) -> None:
+        if not staged.count:
+            return
+        commit = replace(last, version=last.version + 1, batches=[*last.batches, _name(staged)], **changes)
+        if last.base and int(_name(staged)[:_DIGITS]) != commit.version:
+            raise ValueError(f"{self._folder.path} has changed since the batch was staged")
+        self._publish(commit if last.base else _based_on(commit, staged))
 
     def _publish(self, commit: Commit) -> None:
         self._folder.publish_text(_commit_file(commit.version), json.dumps(asdict(commit)))
@@ -210,7 +228,7 @@ class Table:
 
 
 def _based_on(commit: Commit, staged: Written) -> Commit:
-    return replace(commit, base=_name(staged) if staged.count else None, batches=[], offers=[])
+    return replace(commit, base=_name(staged) if staged.count else None, batches=[], offered=[])
 
 
 def _commit_file(version: int) -> str:
@@ -219,3 +237,7 @@ def _commit_file(version: int) -> str:
 
 def _name(staged: Written) -> str:
     return staged.path.rpartition("/")[2]
+
+
+def _quoted(names: Sequence[str]) -> list[str]:
+    return [quoted(name).replace("{", "{{").replace("}", "}}") for name in names]

@@ -1,6 +1,8 @@
 """Tables that commit all or nothing, their buckets, scratch space and the archive."""
 
+import json
 import random
+from dataclasses import asdict
 from datetime import date
 
 import pytest
@@ -60,6 +62,23 @@ def test_upserts_never_rewrite_the_base_and_replacing_keeps_the_layout(spark, ta
     assert table.read().count() == 20_001
 
 
+def test_offers_and_upserts_share_one_list_and_write_only_their_batch(spark, table):
+    table.replace(frame(spark, PAIRS, (1, 5), (2, 5), (3, 5)))
+    table.offer(table.stage(frame(spark, PAIRS, (1, 9), (2, 9), (3, 0))), ["v"])
+    table.upsert(frame(spark, PAIRS, (1, 1)))
+    assert len(table.commit().batches) == 2 and not table.unused_folders()
+    assert tuples(table.read()) == [(1, 1), (2, 9), (3, 5)]
+
+
+def test_a_commit_file_that_lists_its_offers_apart_is_read(spark, table, tmp_path):
+    table.replace(frame(spark, PAIRS, (1, 5), (2, 5)))
+    staged = table.stage(frame(spark, PAIRS, (1, 9), (2, 0)))
+    older = asdict(table.commit()) | {"version": 2, "offers": [staged.path.rpartition("/")[2]], "order": ["v"]}
+    del older["offered"]
+    (tmp_path / table.name / "commits/0000000002.json").write_text(json.dumps(older))
+    assert tuples(table.read()) == [(1, 9), (2, 5)]
+
+
 def test_plans_do_not_grow_with_the_number_of_commits(spark, table):
     def plan_sizes():
         return [final_plan(rows).count("Scan parquet") for rows in (table.read(), table.upserted_since(1))]
