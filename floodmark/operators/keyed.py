@@ -11,6 +11,18 @@ from pyspark.sql import functions as F
 
 from floodmark.functions.columns import all_of, present
 
+# The most rows of a batch that a join may broadcast. So many UUIDs are about 7 MB.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def shuffled_if_many(rows: DataFrame, count: int) -> DataFrame:
+    """``rows`` as either side of a join that must not broadcast its ``count`` rows if they are many.
+
+    Spark sizes a side by its compressed files and the share of their columns that is read. So it
+    can take millions of keys for a few megabytes, and gather them all in one process.
+    """
+    return rows.hint("merge") if count > MAX_BROADCAST_ROWS else rows
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row that is greatest by ``order``, with nulls lowest.

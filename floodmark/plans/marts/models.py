@@ -19,7 +19,7 @@ from floodmark.datasets import (
     USERS,
 )
 from floodmark.functions.payloads import Field, read_fields
-from floodmark.operators.keyed import latest_per_key, lookup, with_keys, without_keys
+from floodmark.operators.keyed import latest_per_key, lookup, shuffled_if_many, with_keys, without_keys
 from floodmark.storage.scratch import Written, materialize
 from floodmark.storage.warehouse import RawTables
 
@@ -80,7 +80,7 @@ def handed_over(fact: DataFrame, owners: Written) -> DataFrame:
     if not owners.count:
         return fact.where(F.lit(False))
     return (
-        lookup(fact, owners.rows, "plan_id", how="inner")
+        lookup(fact, shuffled_if_many(owners.rows, owners.count), "plan_id", how="inner")
         .where(~F.col("user_id").eqNullSafe(F.col("customer_uid")))
         .withColumn("user_id", F.col("customer_uid"))
         .drop("customer_uid")

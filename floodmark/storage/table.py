@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from floodmark.functions.columns import quoted
-from floodmark.operators.keyed import with_keys
+from floodmark.operators.keyed import MAX_BROADCAST_ROWS, with_keys
 from floodmark.session import as_struct, small_frame
 from floodmark.storage.files import Folder, new_path
 from floodmark.storage.layout import Layout
@@ -43,6 +43,7 @@ class Commit:
     offered: Sequence[int] = ()
     order: Sequence[str] = ()
     notes: Mapping[str, Any] = field(default_factory=dict)
+    batch_rows: int = 0
 
     @property
     def folders(self) -> list[str]:
@@ -52,17 +53,20 @@ class Commit:
         """SQL for the rows, as a template over ``{base}`` and ``{batches}``, whose rows name their ``_file``.
 
         A key's last upsert, or else its base row, stands until a later offer is greater by ``order``.
+        The batches' keys are shuffled once they are many, however small their files are.
         """
         names, keys = _quoted(StructType.fromJson(self.schema).names), _quoted(self.key)
         columns, key, order = ", ".join(names), ", ".join(keys), _quoted(self.order)
         if not self.batches:
             return f"SELECT {columns} FROM {{base}}"
         same_key = " AND ".join(f"one.{name} {'<=>' if len(keys) > 1 else '='} other.{name}" for name in keys)
+        hint = "/*+ MERGE(other) */ " if self.batch_rows > MAX_BROADCAST_ROWS else ""
         batch = f"bigint(substr(substring_index(_file, '/', -2), 1, {_DIGITS}))"
         rows, best_first = f"SELECT {columns}, {batch} AS _batch FROM {{batches}}", "_batch DESC"
         if self.offered:
             deciding = ", ".join(name if name in keys + order else "NULL" for name in names)
-            rows += f" UNION ALL SELECT {deciding}, 0 FROM {{base}} one LEFT SEMI JOIN {{batches}} other ON {same_key}"
+            rivals = f"SELECT {hint}{deciding}, 0 FROM {{base}} one LEFT SEMI JOIN {{batches}} other ON {same_key}"
+            rows += f" UNION ALL {rivals}"
             upserted = f"max(if(_batch IN ({', '.join(map(str, self.offered))}), 0, _batch)) OVER (PARTITION BY {key})"
             rows = f"SELECT * FROM (SELECT *, {upserted} AS _upserted FROM ({rows})) WHERE _batch >= _upserted"
             best_first = ", ".join([*(f"{name} DESC" for name in order), "_batch"])
@@ -71,7 +75,7 @@ class Commit:
             ranked = f"SELECT *, row_number() OVER (PARTITION BY {key} ORDER BY {best_first}) AS _rank FROM ({rows})"
             winners = f"SELECT {columns} FROM ({ranked}) WHERE _rank = 1 AND _batch > 0"
         replaced = winners if self.offered else appended
-        kept = f"SELECT {columns} FROM {{base}} one LEFT ANTI JOIN ({replaced}) other ON {same_key}"
+        kept = f"SELECT {hint}{columns} FROM {{base}} one LEFT ANTI JOIN ({replaced}) other ON {same_key}"
         return f"{kept} UNION ALL {winners}" if with_base else winners
 
 
@@ -217,7 +221,8 @@ class Table:
     def _append(self, last: Commit, staged: Written, **changes: Any) -> None:
         if not staged.count:
             return
-        commit = replace(last, version=last.version + 1, batches=[*last.batches, _name(staged)], **changes)
+        batches, batch_rows = [*last.batches, _name(staged)], last.batch_rows + staged.count
+        commit = replace(last, version=last.version + 1, batches=batches, batch_rows=batch_rows, **changes)
         if last.base and int(_name(staged)[:_DIGITS]) != commit.version:
             raise ValueError(f"{self._folder.path} has changed since the batch was staged")
         self._publish(commit if last.base else _based_on(commit, staged))
@@ -228,7 +233,7 @@ class Table:
 
 
 def _based_on(commit: Commit, staged: Written) -> Commit:
-    return replace(commit, base=_name(staged) if staged.count else None, batches=[], offered=[])
+    return replace(commit, base=_name(staged) if staged.count else None, batches=[], offered=[], batch_rows=0)
 
 
 def _commit_file(version: int) -> str:

@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 from floodmark.datasets import COMMIT_ORDER, TRANSACTION_COLUMNS
 from floodmark.functions.columns import present
 from floodmark.functions.money import is_movement, signed_amount, total
-from floodmark.operators.keyed import latest_per_key, lookup, needed_by, newer_than, overlay, with_keys
+from floodmark.operators.keyed import (
+    latest_per_key,
+    lookup,
+    needed_by,
+    newer_than,
+    overlay,
+    shuffled_if_many,
+    with_keys,
+)
 from floodmark.plans.marts.models import handed_over, in_model_types, new_owners, with_owner
 from floodmark.plans.reports.balances import ACCOUNT
 from floodmark.sources.exports import Exports
@@ -24,17 +32,19 @@ def _before_all_writes(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"committed_at": never.cast("timestamp"), "change_id": never.cast("bigint")})
 
 
-def _advance(table: Table, writes: DataFrame, shown: int, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _advance(table: Table, writes: DataFrame, shown: int, batch: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Upsert the writes that are later than the stored rows, in one scan of the table.
 
-    Returns the rows that version ``shown`` had for the keys in ``batch`` or changed since, and the
-    current rows of the changed keys.
+    Returns the rows that version ``shown`` had for the keys in ``batch`` or changed since, the
+    current rows of the changed keys, and the most rows that either can have.
     """
     pending = table.upserted_since(shown)
     keys = batch.select(*table.key).union(pending.select(*table.key))
-    earlier = materialize(needed_by(table.read(shown), keys, *table.key), "earlier").rows
-    table.upsert(newer_than(writes, overlay(earlier, pending, table.key), table.key, COMMIT_ORDER))
-    return earlier, table.upserted_since(shown)
+    size = keys.count()
+    earlier = materialize(needed_by(table.read(shown), shuffled_if_many(keys, size), *table.key), "earlier").rows
+    stored = overlay(shuffled_if_many(earlier, size), pending, table.key)
+    table.upsert(newer_than(writes, shuffled_if_many(stored, size), table.key, COMMIT_ORDER))
+    return earlier, table.upserted_since(shown), size
 
 
 class FactSink:
@@ -50,7 +60,8 @@ class FactSink:
         """Create the tables that do not exist yet from an export."""
         owners = _before_all_writes(plans.select("plan_id", "customer_uid"))
         self.owners.fill_if_missing(owners)
-        fact = self._as_fact(_before_all_writes(transactions), self.owners.read())
+        stored = self.owners.read()
+        fact = self._as_fact(_before_all_writes(transactions), shuffled_if_many(stored, stored.count()))
         self.fact.fill_if_missing(fact, owners=self.owners.version())
         return self
 
@@ -58,13 +69,14 @@ class FactSink:
         """Update the owners, then the fact, which notes the version of the owners that it shows."""
         plan_writes = writes_of(batch, "plan_changes").where(present("plan_id"))
         plan_writes = plan_writes.select("plan_id", "customer_uid", *COMMIT_ORDER)
-        earlier, changed = _advance(self.owners, plan_writes, self.fact.commit().notes["owners"], batch)
+        earlier, changed, size = _advance(self.owners, plan_writes, self.fact.commit().notes["owners"], batch)
 
         writes = writes_of(batch, "transaction_changes").where(present("txn_id"))
-        handovers = new_owners(earlier, changed)
-        fact = self._stored_rows(writes, handovers)
-        owners = overlay(earlier, changed, ["plan_id"])
-        written = self._as_fact(newer_than(writes, fact, ["txn_id"], COMMIT_ORDER), owners)
+        handovers = new_owners(earlier, shuffled_if_many(changed, size))
+        fact = self._stored_rows(shuffled_if_many(writes, size), handovers)
+        owners = overlay(shuffled_if_many(earlier, size), changed, ["plan_id"])
+        newer = newer_than(writes, shuffled_if_many(fact, size), ["txn_id"], COMMIT_ORDER)
+        written = self._as_fact(newer, shuffled_if_many(owners, size))
         moved = handed_over(fact, handovers)
         changes = latest_per_key(written.unionByName(moved), ["txn_id"], COMMIT_ORDER)
         self.fact.upsert(changes, owners=self.owners.version())
@@ -73,13 +85,16 @@ class FactSink:
         return self.fact.read().drop(*COMMIT_ORDER)
 
     def _stored_rows(self, writes: DataFrame, handovers: Written) -> DataFrame:
-        """At least the rows that a batch touches. Writes and handovers share one scan of the fact."""
+        """At least the rows that may beat a write or change hands. Both come from one scan of the fact."""
         fact = self.fact.read()
         if not handovers.count:
             return fact
         written = writes.select("txn_id", F.lit(True).alias("is_written")).distinct()
-        moved = handovers.rows.select("plan_id", F.lit(True).alias("is_moved"))
-        touched = lookup(lookup(fact, written, "txn_id"), moved, "plan_id").where("is_written OR is_moved")
+        moved = shuffled_if_many(handovers.rows, handovers.count).select("plan_id", F.lit(True).alias("is_moved"))
+        # A starting row loses to any write, so it need not be shuffled to meet one.
+        from_feed = present("committed_at") | present("change_id")
+        needed = lookup(fact, moved, "plan_id").where(F.col("is_moved") | from_feed)
+        touched = lookup(needed, written, "txn_id").where("is_written OR is_moved")
         return materialize(touched.select(*fact.columns), "touched").rows
 
     @staticmethod
@@ -111,11 +126,11 @@ class BalanceSink:
         commits is made good by the next batch, and nothing is posted twice.
         """
         writes = self._contributions(writes_of(batch, *self.feeds).where(present("txn_id")))
-        earlier, newer = _advance(self.states, writes, self.balances.commit().notes["states"], writes)
-        taken_back = self._postings(with_keys(earlier, newer, ["txn_id"]), -1)
-        postings = materialize(self._summed(self._postings(newer, 1).union(taken_back)), "postings").rows
-        touched = with_keys(self.balances.read(), postings, ACCOUNT)
-        self.balances.upsert(self._summed(touched.union(postings)), states=self.states.version())
+        earlier, newer, size = _advance(self.states, writes, self.balances.commit().notes["states"], writes)
+        taken_back = self._postings(with_keys(earlier, shuffled_if_many(newer, size), ["txn_id"]), -1)
+        postings = materialize(self._summed(self._postings(newer, 1).union(taken_back)), "postings")
+        touched = with_keys(self.balances.read(), shuffled_if_many(postings.rows, postings.count), ACCOUNT)
+        self.balances.upsert(self._summed(touched.union(postings.rows)), states=self.states.version())
 
     def read(self) -> DataFrame:
         return self.balances.read().where(F.col("movement_count") > 0)
@@ -162,17 +177,19 @@ class OrphanAlertSink:
         return self
 
     def apply(self, batch: DataFrame) -> None:
+        size = batch.count()
         plan_writes = writes_of(batch, "plan_changes").where(present("plan_id"))
         first_writes = plan_writes.groupBy("plan_id").agg(F.min("committed_at").alias("committed_at"))
-        stored = materialize(needed_by(self.plans.read(), batch, "plan_id"), "known-plans").rows
+        needed = materialize(needed_by(self.plans.read(), shuffled_if_many(batch, size), "plan_id"), "known-plans")
+        stored = shuffled_if_many(needed.rows, size)
         earlier = self._unknown_at(first_writes, F.col("committed_at"), stored).where("is_open")
         learned = self.plans.stage(earlier.select("plan_id", F.col("committed_at").alias("known_since")))
         self.plans.upsert(learned)
-        known = overlay(stored, learned.rows, ["plan_id"])
+        known = shuffled_if_many(overlay(stored, learned.rows, ["plan_id"]), size)
 
         arrived = writes_of(batch, "transaction_changes").where(present("plan_id"))
         arrived = arrived.select(*self.columns).distinct().withColumn("was_open", F.lit(False))
-        waiting = self.waiting_for(first_writes).withColumn("was_open", F.lit(True))
+        waiting = self.waiting_for(shuffled_if_many(first_writes, size)).withColumn("was_open", F.lit(True))
         decided = self._unknown_at(arrived.union(waiting), F.col("committed_at") + self.grace, known)
         changed = decided.where(F.col("is_open") != F.col("was_open"))
         self.alerts.upsert(changed.select(*self.columns, "is_open"))

@@ -9,7 +9,7 @@ from floodmark.datasets import PLAN_COLUMNS, TRANSACTION_FIELDS
 from floodmark.functions.columns import present
 from floodmark.functions.money import is_live
 from floodmark.functions.payloads import schema_of
-from floodmark.operators.keyed import needed_by
+from floodmark.operators.keyed import needed_by, shuffled_if_many
 from floodmark.plans.marts.build import MartBuilder, mart_table
 from floodmark.plans.marts.models import in_model_types, modelled, with_owner
 from floodmark.sources.exports import SCHEMAS, Exports
@@ -49,8 +49,9 @@ class EnrichedTransactionSink:
 
     def apply(self, batch: DataFrame) -> None:
         writes = in_model_types(writes_of(batch, *self.feeds).where(present("txn_id")))
-        plans = needed_by(self.plans.read(), writes, "plan_id")
-        self.archive.append_new(with_owner(writes.distinct(), plans), commit_days(writes))
+        size = writes.count()
+        plans = needed_by(self.plans.read(), shuffled_if_many(writes, size), "plan_id")
+        self.archive.append_new(with_owner(writes.distinct(), shuffled_if_many(plans, size)), commit_days(writes))
 
     def read(self) -> DataFrame:
         return self.archive.read().drop("commit_day")

@@ -1,15 +1,19 @@
 """Properties of the physical plans that matter on a large cluster."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from floodmark.catalog import jobs
 from floodmark.operators.ordered import SLICE_ROWS_SETTING
 from floodmark.plans.loading.files import validate_transactions
-from floodmark.sources.exports import Exports
+from floodmark.session import as_struct
+from floodmark.sources.exports import SCHEMAS, Exports
 from floodmark.storage.layout import Layout
-from floodmark.streaming.derived_tables import FactSink
+from floodmark.storage.scratch import materialize
+from floodmark.streaming.derived_tables import BalanceSink, FactSink, OrphanAlertSink
 from floodmark.streaming.feeds import merge_feeds
+from floodmark.streaming.journals import EnrichedTransactionSink
 from tests.support import final_plan
 
 JOBS = jobs()
@@ -86,3 +90,45 @@ def test_a_batch_that_changes_owners_scans_the_live_fact_once(spark, awkward_dir
     sink.apply(writes.withColumn("customer_uid", F.lit("heir")))
     assert scans_of("/live_fct_transactions/", written) == 1
     assert not sink.read().where("user_id = 'heir'").isEmpty()
+
+
+MANY = 110_000
+
+
+def many_rows(spark, table, *values):
+    """Rows with one plan and transaction each, whose files are far below Spark's broadcast threshold."""
+    rows = spark.range(MANY).selectExpr("concat('t', id) txn_id", "concat('p', id) plan_id", "'buy' side", *values)
+    return materialize(rows.to(as_struct(SCHEMAS[table])), table).rows
+
+
+def enriching_from(warehouse, plans):
+    sink = EnrichedTransactionSink(warehouse)
+    sink.plans.replace(plans)
+    return sink
+
+
+@pytest.mark.parametrize(
+    "name, outcome, count",
+    [
+        ("fact", "user_id = 'heir' AND amount = 2", MANY),
+        ("balances", "balance = 2", MANY),
+        ("alerts", "true", 0),
+        ("enriched", "user_id = 'founder' AND amount = 2", MANY),
+    ],
+)
+def test_a_sink_broadcasts_nothing_of_a_large_batch(spark, warehouse, monkeypatch, name, outcome, count):
+    transactions = many_rows(spark, "savings_transaction", "1 amount")
+    plans = many_rows(spark, "savings_plan", "'founder' customer_uid")
+    frames, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: frames.append(to._df) or write(to, path))
+    sink = {
+        "fact": lambda: FactSink(warehouse).start_from(transactions, plans),
+        "balances": lambda: BalanceSink(warehouse).start_from(transactions),
+        "alerts": lambda: OrphanAlertSink(warehouse).start_from(plans),
+        "enriched": lambda: enriching_from(warehouse, plans),
+    }[name]()
+    change = ["id change_id", "timestamp'2025-07-01' committed_at", "2 amount", "'heir' customer_uid"]
+    sink.apply(merge_feeds({feed: many_rows(spark, feed, *change) for feed in sink.feeds}))
+    for rows in (*frames, sink.read()):
+        assert "Broadcast" not in rows._jdf.queryExecution().sparkPlan().toString()
+    assert sink.read().where(outcome).count() == sink.read().count() == count

@@ -110,6 +110,29 @@ def test_a_bucketed_table_is_read_without_shuffling_it(spark, table, set_conf):
     assert not [each for each in spark.catalog.listTables() if not each.isTemporary]
 
 
+@pytest.mark.parametrize("action", ["upsert", "offer"])
+def test_batches_are_broadcast_only_while_their_rows_are_few(spark, table, action):
+    def append(start, end):
+        staged = table.stage(spark.range(start, end).selectExpr("int(id) k", "1 v"))
+        if action == "upsert":
+            table.upsert(staged)
+        else:
+            table.offer(staged, ["v"])
+
+    def counts():
+        return table.read().groupBy("v").count()
+
+    table.replace(frame(spark, PAIRS, (-1, 0), (0, 0)))
+    append(0, 60_000)
+    assert "Broadcast" in final_plan(counts())
+    append(60_000, 120_000)
+    assert "Broadcast" not in final_plan(counts())
+    assert tuples(counts()) == [(0, 1), (1, 120_000)]
+    table.compact()
+    append(-1, 0)
+    assert "Broadcast" in final_plan(counts())
+
+
 def test_the_command_line_compacts_a_table_into_another_layout(spark, warehouse):
     table = warehouse.table("pairs", "k")
     table.replace(frame(spark, PAIRS, (1, 0), (2, 0)))
